@@ -1,0 +1,14 @@
+"""Referring to columns whose names come from the data, such as CSV headers."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def quoted(name: str) -> str:
+    """The name as a SQL identifier, so that dots, spaces and backticks mean nothing special."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def column(name: str) -> Column:
+    """The column with exactly this name."""
+    return F.col(quoted(name))
