@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
-from trackside.functions.names import quoted
+from trackside.functions.expressions import quoted, text_array
 
 # CSV fields that stand for a missing value, as spreadsheets and dataframe tools write them.
 MISSING_TOKENS = [
@@ -34,8 +34,7 @@ MISSING_TOKENS = [
 
 def token_to_null(text: Column) -> Column:
     """Null for a missing token; any other text stays as it is, white space included."""
-    tokens = F.split(F.lit("|".join(MISSING_TOKENS)), r"\|")
-    return F.when(~F.array_contains(tokens, text), text)
+    return F.when(~F.array_contains(text_array(MISSING_TOKENS), text), text)
 
 
 def nan_to_null(number: Column | str) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trackside.functions.names import quoted
+from trackside.functions.expressions import quoted
 
 NEGLIGIBLE = 1e-9
 

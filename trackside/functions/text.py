@@ -7,6 +7,8 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trackside.functions.expressions import evaluated_once, text_array
+
 # What a missing code looks like once some tool has turned it into text.
 BLANK_CODES = ["", "nan", "None", "<NA>"]
 
@@ -25,8 +27,8 @@ def _ascii_folds() -> dict[str, str]:
 
 def _expand_ligatures(text: Column) -> Column:
     """Spell out the characters that fold to several, such as the fi ligature or a fraction."""
-    pairs = ",".join(f"{char}:{fold}" for char, fold in _ascii_folds().items() if len(fold) > 1)
-    expansions = F.str_to_map(F.lit(pairs))
+    several = {char: fold for char, fold in _ascii_folds().items() if len(fold) > 1}
+    expansions = F.map_from_arrays(text_array(several), text_array(several.values()))
     spelt_out = F.transform(
         F.regexp_extract_all(text, F.lit("(?s)."), 0),
         lambda character: F.coalesce(F.try_element_at(expansions, character), character),
@@ -46,7 +48,9 @@ def name_key(name: Column) -> Column:
     single = {char: fold for char, fold in _ascii_folds().items() if len(fold) == 1}
     folded = F.translate(_expand_ligatures(name), "".join(single), "".join(single.values()))
     ascii_only = F.regexp_replace(folded, r"[^\x00-\x7F]+", "")
-    return F.trim(F.regexp_replace(ascii_only, "[^A-Z0-9]+", " "))
+    key = F.trim(F.regexp_replace(ascii_only, "[^A-Z0-9]+", " "))
+    # Put this way, the null test that Spark adds to a join need not compute the key.
+    return F.when(name.isNotNull(), F.coalesce(key, F.lit("")))
 
 
 def padded_code(code: Column, width: int) -> Column:
@@ -55,11 +59,14 @@ def padded_code(code: Column, width: int) -> Column:
     Every ``.0`` and the surrounding white space go. Zeros are added after any sign, and a
     code that is too long is never cut.
     """
-    text = F.replace(code.cast("string"), F.lit(".0"))
-    text = F.regexp_replace(text, r"(?U)\A\s+|(?<!\s)\s++\z", "")
-    zeros = F.repeat(F.lit("0"), width - F.length(text))
-    after_sign = F.when(text.rlike(r"\A[+-]"), 2).otherwise(1)
-    return F.when(~text.isin(BLANK_CODES), F.overlay(text, zeros, after_sign, 0))
+
+    def pad(text: Column) -> Column:
+        zeros = F.repeat(F.lit("0"), width - F.length(text))
+        after_sign = F.when(text.rlike(r"\A[+-]"), 2).otherwise(1)
+        return F.when(~text.isin(BLANK_CODES), F.overlay(text, zeros, after_sign, 0))
+
+    without_decimals = F.replace(code.cast("string"), F.lit(".0"))
+    return evaluated_once(F.regexp_replace(without_decimals, r"(?U)\A\s+|(?<!\s)\s++\z", ""), pad)
 
 
 def is_numeral(text: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from trackside.errors import MissingInputError
 from trackside.functions.missing import can_hold_nan, nan_to_null
-from trackside.functions.names import column, quoted
+from trackside.functions.expressions import column, quoted
 from trackside.functions.text import padded_code
 
 

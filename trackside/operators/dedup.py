@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
 from trackside.functions.missing import missing_in_row
-from trackside.functions.names import quoted
+from trackside.functions.expressions import quoted
 
 _FIXED_WIDTH = NumericType | BooleanType | DateType | TimestampNTZType
 

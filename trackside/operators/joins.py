@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
 from trackside.errors import BadDataError
-from trackside.functions.names import quoted
+from trackside.functions.expressions import quoted
 from trackside.operators.skew import salted_join
 from trackside.sources.scratch import store_and_measure
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackside.functions.names import quoted
+from trackside.functions.expressions import quoted
 
 ROWS_PER_TASK = 2_000_000
 SALTS = 64

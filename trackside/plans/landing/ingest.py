@@ -18,7 +18,7 @@ from trackside.plans.landing.records import (
 from trackside.schemas import SCHEMAS
 from trackside.session import side_by_side
 from trackside.sinks.parquet_tables import write_parquet
-from trackside.sources.csv_tables import leniently
+from trackside.sources.csv_tables import leniently, with_types
 from trackside.sources.deliveries import DATASETS, LOOKUPS, PUNCTUALITY
 from trackside.sources.scratch import scratch_folder
 from trackside.sources.tables import load
@@ -40,14 +40,11 @@ def typed_punctuality(files: DataFrame, *file_columns: str) -> DataFrame:
     text = accepted_records(files, PUNCTUALITY).select(*identity, *known_columns(PUNCTUALITY))
     delivered = DATASETS[PUNCTUALITY].columns.values()
     declared = [column for column in SCHEMAS[PUNCTUALITY] if column.name in delivered]
-    values = {column.name: leniently(F.col(column.name), column.dataType) for column in declared}
-    unreadable = sum(
-        (F.isnotnull(column.name) & F.isnull(values[column.name])).cast("int")
-        for column in declared
-        if column.dataType != StringType()
-    )
-    typed = (value.alias(name) for name, value in values.items())
-    return text.select(*identity, *typed, unreadable.alias("n_unreadable"))
+    numbers = [column for column in declared if column.dataType != StringType()]
+    n_null = F.expr(" + ".join(f"int({column.name} IS NULL)" for column in numbers))
+    typed = with_types(text.withColumn("n_missing", n_null), numbers, leniently)
+    n_unreadable = (n_null - F.col("n_missing")).alias("n_unreadable")
+    return typed.select(*identity, *(column.name for column in declared), n_unreadable)
 
 
 def numbered_lookup(files: DataFrame, dataset: str, headers: list[str]) -> DataFrame:

@@ -88,7 +88,8 @@ def _refuse(faulty: DataFrame) -> None:
 def accepted_records(files: DataFrame, dataset: str) -> DataFrame:
     """The usable records of one dataset, each with its file's ``header`` and its ``fields``."""
     lines = _lines(files.where(F.col("dataset") == dataset))
-    return lines.where("record_no > 0 AND NOT is_overlong")
+    accepted = lines.where("record_no > 0 AND NOT is_overlong")
+    return accepted.withColumn("fields", F.transform("fields", token_to_null))
 
 
 def rejects(files: DataFrame) -> DataFrame:
@@ -108,7 +109,7 @@ def rejects(files: DataFrame) -> DataFrame:
 
 def field(header: str) -> Column:
     """An accepted record's text under a header; null if it is absent or a missing token."""
-    return token_to_null(field_under(header, "header", "fields"))
+    return field_under(header, "header", "fields")
 
 
 def known_columns(dataset: str) -> list[Column]:

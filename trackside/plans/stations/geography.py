@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackside.functions.names import quoted
+from trackside.functions.expressions import quoted
 from trackside.functions.text import padded_code
 from trackside.operators.columns import stack, with_padded_codes
 from trackside.operators.dedup import first_per_key, most_complete_per_key

@@ -1,6 +1,6 @@
 -- uses: name_keys, repaired_codes
 SELECT table_name, lookup_key, count(*) AS n_rows, min(src_pos) AS first_pos,
-       count(DISTINCT narrow) AS n_targets
+       count(DISTINCT if(table_name = 'gares', wide, narrow)) AS n_targets
 FROM (
     SELECT 'gares', gare_clean, src_pos, code_commune FROM gares JOIN name_keys ON name = nom_gare
     UNION ALL

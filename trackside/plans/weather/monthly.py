@@ -6,11 +6,10 @@ position share the work, and a label's two positions are never added together.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackside.functions.numbers import snap_to_zero
-from trackside.operators.joins import lookup_join
 from trackside.operators.ordering import sort_rows, with_dense_rank
 from trackside.operators.rollup import roll_up
 from trackside.plans.punctuality.records import Span, load_span
@@ -30,25 +29,14 @@ from trackside.sources.csv_tables import read_csv_files
 WEATHER_MONTHLY = schema_of(*STATION_MONTH, *MEASURES)
 
 
-def position_months(responses: DataFrame, span: Span, measures: Sequence[str] = MEASURES) -> DataFrame:
+def position_months(
+    responses: DataFrame, span: Span, measures: Sequence[str] = MEASURES
+) -> DataFrame:
     """Monthly figures per position, from the days within the span."""
     steps = current_steps(responses, measures, keep=span.contains("obs_day"))
     return roll_up(steps, POSITION_MONTH, {name: MEASURE_REDUCERS[name] for name in measures})
 
 
-def chosen_months(
-    responses: DataFrame, wanted: DataFrame, *counts: Column, span: Span | None = None
-) -> DataFrame:
-    """Monthly figures for the ``wanted`` position-months only; other positions stay packed."""
-    months = wanted.groupBy(POSITION).agg(F.collect_set("month_start").alias("wanted_months"))
-    keep = F.expr("array_contains(wanted_months, month_start)")
-    steps = current_steps(
-        lookup_join(responses, months, POSITION, "inner"),
-        keep=keep & span.contains("obs_day") if span else keep,
-    )
-    return roll_up(steps, POSITION_MONTH, MEASURE_REDUCERS, *counts)
-
-
 def without_positions(station_months: DataFrame) -> DataFrame:
     """Drop the position. A label keeps two rows for a month only if their figures differ."""
     return station_months.select(WEATHER_MONTHLY.names).distinct()

@@ -1,6 +1,7 @@
 -- uses: check_weather_responses
 SELECT response_id, epoch_ms((instant + utc_offset_s) * 1000) AS local_time, latitude, longitude,
-       nullif(COLUMNS('_(mean|max|min|sum|duration)$'), 'NaN'::DOUBLE)
+       CASE WHEN NOT isnan(COLUMNS('_(mean|max|min|sum|duration)$'))
+            THEN COLUMNS('_(mean|max|min|sum|duration)$') END
 FROM (
     SELECT response_id, latitude, longitude, utc_offset_s,
            unnest(range(time_start, time_end, interval_s)) AS instant,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, FloatType, IntegralType, StructType
 
 from trackside.errors import SettingsError
-from trackside.functions.names import column
+from trackside.functions.expressions import column
 
 ROWS_PER_REQUEST = 500
 

@@ -1,6 +1,6 @@
 """Reading headed CSV files as tables, with columns bound by name and types declared."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType, DoubleType, LongType, StringType, Struct
 from trackside.errors import MissingInputError
 from trackside.functions.csv_text import field_under, header_fields, split_fields, split_records
 from trackside.functions.missing import token_to_null
-from trackside.functions.names import column
+from trackside.functions.expressions import quoted
 from trackside.functions.numbers import to_count, to_number
 from trackside.operators.columns import empty_table, require_columns
 from trackside.sources import filesystem
@@ -44,34 +44,41 @@ def read_csv_table(
     """The declared columns of a CSV table. Absent columns and unreadable values are errors."""
     text = read_csv_text(spark, path, separator)
     require_columns({path: (text, schema.names)})
-    origin = F.lit(path)
-    return text.select(
-        [_strictly(column(f.name), f.dataType, origin).alias(f.name) for f in schema]
-    )
+    return with_types(text.select([quoted(name) for name in schema.names]), schema, _strict(F.lit(path)))
 
 
-def typed_columns(
-    headers: Sequence[str], names: Mapping[str, str], types: Mapping[str, DataType]
-) -> list[Column]:
-    """Each text column under its name in ``names``, read leniently as its type in ``types``.
+def with_types(
+    text: DataFrame, columns: Iterable[StructField], read: Callable[[Column, DataType], Column]
+) -> DataFrame:
+    """Replace the listed text columns by ``read(text, type)``.
 
-    Unknown headers keep their name and stay text.
+    Columns of one type are read in one loop. Spelt out for each column of a wide table, the
+    generated code would be too long for the JVM to compile, and ten times slower.
     """
-    columns = []
-    for header in headers:
-        name = names.get(header, header)
-        text = token_to_null(column(header))
-        columns.append(leniently(text, types.get(name, StringType())).alias(name))
-    return columns
+    by_type = {}
+    for field in columns:
+        by_type.setdefault(field.dataType, []).append(field.name)
+
+    def read_all(kind: DataType) -> Column:
+        return F.transform(F.array(*map(quoted, by_type[kind])), lambda each: read(each, kind))
+
+    arrays = {kind: f"_{kind.simpleString()}_values" for kind in by_type}
+    values = {
+        name: F.expr(f"{arrays[kind]}[{place}]")
+        for kind, names in by_type.items()
+        for place, name in enumerate(names)
+    }
+    parsed = text.withColumns({array: read_all(kind) for kind, array in arrays.items()})
+    return parsed.withColumns(values).drop(*arrays.values())
 
 
 def leniently(text: Column, kind: DataType) -> Column:
-    """The text as a value of the given type, or null if it is not one."""
+    """The text as a value of the given type, or null if it is missing or not such a value."""
     if kind == LongType():
         return to_count(text)
     if kind == DoubleType():
         return to_number(text)
-    return text.try_cast(kind)
+    return token_to_null(text).try_cast(kind)
 
 
 def read_csv_files(spark: SparkSession, folder: str, pattern: str, schema: StructType) -> DataFrame:
@@ -94,19 +101,18 @@ def read_csv_files(spark: SparkSession, folder: str, pattern: str, schema: Struc
     is_sound = F.col("header").isNotNull() & has_columns & (F.size("fields") == F.size("header"))
     # Inside a filter the check is evaluated whichever columns the caller goes on to use.
     is_data = F.when(is_sound, F.col("place") > 0).otherwise(_unreadable(origin, F.col("record")))
+    texts = (field_under(name, "header", "fields").alias(name) for name in schema.names)
+    not_text = [field for field in schema if field.dataType != StringType()]
+    typed = with_types(records.where(is_data).select(origin, *texts), not_text, _strict(origin))
+    return typed.drop("file")
 
-    def value(name: str, kind: DataType) -> Column:
-        text = field_under(name, "header", "fields")
-        return (text if kind == StringType() else _strictly(text, kind, origin)).alias(name)
-
-    return records.where(is_data).select([value(f.name, f.dataType) for f in schema])
 
+def _strict(origin: Column) -> Callable[[Column, DataType], Column]:
+    def read(text: Column, kind: DataType) -> Column:
+        value = F.coalesce(text.try_cast(kind), _unreadable(origin, text))
+        return F.when(token_to_null(text).isNotNull(), value)
 
-def _strictly(text: Column, kind: DataType, origin: Column) -> Column:
-    present = token_to_null(text)
-    if kind == StringType():
-        return present
-    return F.when(present.isNotNull(), F.coalesce(text.try_cast(kind), _unreadable(origin, text)))
+    return read
 
 
 def _unreadable(origin: Column, text: Column) -> Column:

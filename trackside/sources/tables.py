@@ -5,12 +5,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from trackside.errors import MissingInputError
 from trackside.schemas import COLUMN_TYPES, SCHEMAS
 from trackside.session import side_by_side
 from trackside.sources import filesystem
-from trackside.sources.csv_tables import read_csv_text, typed_columns
+from trackside.sources.csv_tables import leniently, read_csv_text, with_types
 from trackside.sources.deliveries import DATASETS, LOOKUPS
 
 
@@ -44,11 +45,11 @@ def _read(spark: SparkSession, name: str, path: str) -> DataFrame:
         return spark.read.parquet(path)
     text = read_csv_text(spark, path)
     layout = DATASETS.get(name)
-    is_as_delivered = layout and not set(layout.required).isdisjoint(text.columns)
-    names = layout.column_names(text.columns) if is_as_delivered else {}
-    columns = typed_columns(text.columns, names, COLUMN_TYPES)
+    if layout and not set(layout.required).isdisjoint(text.columns):
+        text = text.toDF(*layout.column_names(text.columns).values())
+    fields = [StructField(c, COLUMN_TYPES.get(c, StringType())) for c in text.columns]
     if name in LOOKUPS and "src_pos" not in text.columns:
         # One task reads a file from top to bottom, so this pair sorts like the rows on disk.
         place = F.struct("_metadata.file_path", F.monotonically_increasing_id().alias("row"))
-        columns.insert(0, place.alias("src_pos"))
-    return text.select(columns)
+        text = text.withColumn("src_pos", place)
+    return with_types(text, fields, leniently)

@@ -9,8 +9,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from trackside.operators.rollup import roll_up
 from trackside.plans.weather.feed import clean_readings, gale_readings
-from trackside.plans.weather.monthly import chosen_months
-from trackside.plans.weather.responses import malformed, months_spanned, usable
+from trackside.plans.weather.responses import current_steps, malformed, months_spanned, usable
 from trackside.schemas import MEASURE_REDUCERS, MEASURES, POSITION, POSITION_MONTH, schema_of
 from trackside.session import side_by_side
 from trackside.sinks.batches import BatchTable, KeyedTable
@@ -45,8 +44,8 @@ class ArchiveFollower:
             ],
         )
         counts = F.count("*").alias("n_steps"), F.count_distinct("response_id").alias("n_responses")
-        touched = chosen_months(self.archive.read(), months_spanned(added), *counts)
-        self.months.upsert(batch_id, touched)
+        steps = current_steps(self.archive.read(), wanted=months_spanned(added).distinct())
+        self.months.upsert(batch_id, roll_up(steps, POSITION_MONTH, MEASURE_REDUCERS, *counts))
 
     def read(self) -> DataFrame:
         """The figures of each position and month."""
