@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackside.errors import MissingInputError
+from trackside.functions.expressions import quoted
 from trackside.functions.numbers import sum_or_zero
 from trackside.operators.columns import small_table
 from trackside.operators.profile import column_census
@@ -54,9 +55,8 @@ def _land(files: DataFrame, dataset: str, headers: list[str], path: str) -> list
         records = records.orderBy("file_id", "record_no")
     write_csv(records.select([F.get("texts", i).alias(h) for i, h in enumerate(headers)]), path)
 
-    by_place = [f"column_{place}" for place in range(len(headers))]
-    written = read_csv_text(files.sparkSession, path, names=by_place)
-    census = column_census(written, n_chars=lambda column: sum_or_zero(F.length(column.name)))
+    written = read_csv_text(files.sparkSession, path)
+    census = column_census(written, n_chars=lambda each: sum_or_zero(F.length(quoted(each.name))))
     columns = written.agg(census).first()[0]
     log.info("Landed %s: %d rows, %d columns", dataset, columns[0].n_rows, len(columns))
     return [(dataset, h, c.n_rows, c.n_missing, c.n_chars) for h, c in zip(headers, columns)]

@@ -14,6 +14,25 @@ from trackside.functions.expressions import column, quoted
 from trackside.functions.text import padded_code
 
 
+def column_names(
+    headers: Sequence[str], known: Mapping[str, str] | None = None, reserved: Iterable[str] = ()
+) -> list[str]:
+    """A distinct column name for each header: the one in ``known``, or else the header itself.
+
+    Spark ignores case in names, so ``DATE`` after ``Date`` gets an underscore.
+    """
+    unused = {header: name for header, name in (known or {}).items() if header in headers}
+    taken = {name.lower() for name in ["", *unused.values(), *reserved]}
+    names = []
+    for header in headers:
+        name = header
+        while name.lower() in taken:
+            name += "_"
+        names.append(unused.pop(header, name))
+        taken.add(names[-1].lower())
+    return names
+
+
 def require_columns(needs: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> None:
     """Fail with one error that names every required column that any of the tables lacks."""
     problems = [

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from trackside.operators.columns import stack
+from trackside.operators.columns import column_names, stack
 from trackside.operators.ordering import with_total_before
 from trackside.plans.landing.records import (
     accepted_records,
@@ -52,13 +52,13 @@ def numbered_lookup(files: DataFrame, dataset: str, headers: list[str]) -> DataF
 
     It has every known column, and one for each unknown one among ``headers``.
     """
-    layout = DATASETS[dataset]
-    names = layout.column_names([*layout.columns, *headers], reserved=["src_pos", "file_id"])
+    known = DATASETS[dataset].columns
+    headers = list(dict.fromkeys([*known, *headers]))
+    names = column_names(headers, known, reserved=["src_pos", "file_id"])
+    text = F.struct([field(header).alias(name) for header, name in zip(headers, names, strict=True)])
     records = accepted_records(files, dataset)
     starts = with_total_before(records.groupBy("file_id").count(), ["file_id"], "count", "start")
-    texts = records.select(
-        "file_id", "record_no", F.struct([field(h).alias(n) for h, n in names.items()]).alias("text")
-    )
+    texts = records.select("file_id", "record_no", text.alias("text"))
     place = F.row_number().over(Window.partitionBy("file_id").orderBy("record_no"))
     return texts.join(starts, "file_id").select(
         (F.col("start") + place).alias("src_pos"), "file_id", "text.*"

@@ -1,6 +1,6 @@
 """Reading headed CSV files as tables, with columns bound by name and types declared."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,31 +11,36 @@ from trackside.functions.csv_text import field_under, header_fields, split_field
 from trackside.functions.missing import token_to_null
 from trackside.functions.expressions import quoted
 from trackside.functions.numbers import to_count, to_number
-from trackside.operators.columns import empty_table, require_columns
+from trackside.operators.columns import column_names, empty_table, require_columns
 from trackside.sources import filesystem
 
+_DIALECT = {"escape": '"', "multiLine": True}
+
 
 def read_csv_text(
-    spark: SparkSession, path: str, separator: str = ",", names: Sequence[str] | None = None
+    spark: SparkSession, path: str, separator: str = ",", known: Mapping[str, str] | None = None
 ) -> DataFrame:
     """A CSV file, or a folder of files with one header, with every column as text.
 
-    Nothing is inferred, so codes keep their zeros. Quoted fields may span lines, which means
-    that each file is read by one task: large tables should come as many files. ``names``
-    replaces the header; without it, files whose headers differ are an error.
+    Headers in ``known`` get the column name given there. Nothing is inferred, so codes keep
+    their zeros. Quoted fields may span lines, which means that each file is read by one task:
+    large tables should come as many files.
     """
     if not filesystem.exists(spark, path):
         raise MissingInputError(f"Missing table: {path}")
-    return spark.read.csv(
+    header = [name or "" for name in spark.read.csv(path, sep=separator, **_DIALECT).first() or []]
+    distinct = column_names(header)
+    text = spark.read.csv(
         path,
-        schema=names and StructType([StructField(name, StringType()) for name in names]),
+        StructType([StructField(name, StringType()) for name in distinct]),
         sep=separator,
         header=True,
-        escape='"',
-        multiLine=True,
-        enforceSchema=bool(names),
+        # Spark checks each file's header against these names, if they could be kept as they are.
+        enforceSchema=distinct != header,
         mode="FAILFAST",
+        **_DIALECT,
     )
+    return text.toDF(*column_names(header, known))
 
 
 def read_csv_table(
@@ -44,7 +49,7 @@ def read_csv_table(
     """The declared columns of a CSV table. Absent columns and unreadable values are errors."""
     text = read_csv_text(spark, path, separator)
     require_columns({path: (text, schema.names)})
-    return with_types(text.select([quoted(name) for name in schema.names]), schema, _strict(F.lit(path)))
+    return with_types(text.select(*map(quoted, schema.names)), schema, _strict(F.lit(path)))
 
 
 def with_types(

@@ -1,6 +1,5 @@
 """The four datasets that arrive as CSV files, and how their headers map to columns."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,21 +23,6 @@ class Dataset:
         """The columns that the required headers stand for."""
         return [self.columns[header] for header in self.required]
 
-    def column_names(self, headers: Iterable[str], reserved: Iterable[str] = ()) -> dict[str, str]:
-        """The column for each header. An unknown header keeps its name if that is still free.
-
-        Spark ignores case in names, so ``DATE`` next to ``date`` gets an underscore.
-        """
-        taken = {name.lower() for name in ["", *self.columns.values(), *reserved]}
-        names = {}
-        for header in dict.fromkeys(headers):
-            name = self.columns.get(header, header)
-            while header not in self.columns and name.lower() in taken:
-                name += "_"
-            taken.add(name.lower())
-            names[header] = name
-        return names
-
 
 PUNCTUALITY = "regularite_liaisons"
 LOOKUPS = ["gares", "communes", "departements"]

@@ -43,10 +43,7 @@ def find_table(spark: SparkSession, folder: str, name: str) -> str | None:
 def _read(spark: SparkSession, name: str, path: str) -> DataFrame:
     if path.endswith(".parquet"):
         return spark.read.parquet(path)
-    text = read_csv_text(spark, path)
-    layout = DATASETS.get(name)
-    if layout and not set(layout.required).isdisjoint(text.columns):
-        text = text.toDF(*layout.column_names(text.columns).values())
+    text = read_csv_text(spark, path, known=DATASETS[name].columns if name in DATASETS else None)
     fields = [StructField(c, COLUMN_TYPES.get(c, StringType())) for c in text.columns]
     if name in LOOKUPS and "src_pos" not in text.columns:
         # One task reads a file from top to bottom, so this pair sorts like the rows on disk.
