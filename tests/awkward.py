@@ -76,6 +76,7 @@ ODD_PERIODS = ["2023-01-15", "2024-02-29", "2023-02-30", "2023-13", " 2023-05",
 REMARKS = [None, "", "NA", " padded ", 'a "quote", a\\ and\na break', "#1\r\n2\r3\\", "é;ß", "007"]
 
 HEADER = "Date;Gare de départ;Trains prévus;Commentaire"
+AREA_HEADER = "code_departement,nom_departement,code_region,nom_region"
 FILES = [
     ("regularite_liaisons", f'{HEADER}\n2023-12;ECUME;3.0;"a;b\n""c"""\n\n2024-01;JUMELLE;12,5;NA\n'),
     ("regularite_liaisons", f"\N{BYTE ORDER MARK}\r\n{HEADER}\r\n2024-02;DEUX RIVES\r\n1;2;3;4;5\r\n \r\n"),
@@ -90,7 +91,7 @@ FILES = [
     ("gares", "Nom_Gare;Trigramme\nJumelle;JUM\n"),
     ("communes", "COM,DEP,REG\n30189,30,76\n1,2,3,4\n1033.0,1,84\n"),
     ("communes", "REG,DEP,COM,ARR\n76,34,30189,x\n"),
-    ("departements", 'code_departement,nom_departement\n30,"Garrigue, la"\n1,Premier\n01,\n'),
+    ("departements", f'{AREA_HEADER}\n30,"Garrigue, la",7,Sud\n1,Premier,84,Est\n01,\n'),
 ]
 
 

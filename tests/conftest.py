@@ -1,10 +1,11 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from tests.awkward import write_awkward_tables
-from trackside.session import build_session
+from trackside.session import build_session, overridden
 from trackside.sources.scratch import scratch_scope
 
 
@@ -33,19 +34,8 @@ def _own_scratch_space():
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def apply(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(overridden(spark, settings))
 
 
 @pytest.fixture(scope="session")

@@ -1,11 +1,18 @@
-"""Every query that has a definition in SQL gives the same table as that definition."""
+"""Every query that has a definition in SQL gives the same table, by a plan that can scale."""
+
+import re
 
 import pytest
 
 from tests.comparing import DEFINITIONS, assert_same_table, defined
+from tests.plans import physical_plan
 from trackside import queries
 
+UNWANTED = r"CartesianProduct|NestedLoopJoin|EvalPython|Sort .*\n.*Exchange SinglePartition"
+
 
 @pytest.mark.parametrize("name", [name for name in queries.__all__ if name in DEFINITIONS])
 def test_query_equals_its_definition(spark, tables, name):
-    assert_same_table(getattr(queries, name)(spark, tables).toArrow(), defined(name, tables))
+    result = getattr(queries, name)(spark, tables)
+    assert not re.search(UNWANTED, physical_plan(result))
+    assert_same_table(result.toArrow(), defined(name, tables))

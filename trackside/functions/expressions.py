@@ -17,8 +17,8 @@ def column(name: str) -> Column:
 
 
 def text_array(texts: Iterable[str]) -> Column:
-    """A constant array of one-line texts, sent to Spark in one call however many they are."""
-    return F.split(F.lit("\n".join(texts)), "\n")
+    """A constant array of texts without tabs, sent to Spark in one call however many they are."""
+    return F.split(F.lit("\t".join(texts)), "\t")
 
 
 def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:

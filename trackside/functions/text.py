@@ -30,8 +30,8 @@ def _expand_ligatures(text: Column) -> Column:
     several = {char: fold for char, fold in _ascii_folds().items() if len(fold) > 1}
     expansions = F.map_from_arrays(text_array(several), text_array(several.values()))
     spelt_out = F.transform(
-        F.regexp_extract_all(text, F.lit("(?s)."), 0),
-        lambda character: F.coalesce(F.try_element_at(expansions, character), character),
+        F.regexp_extract_all(text, F.lit(r"(?s)[\x00-\x7F]+|."), 0),
+        lambda piece: F.coalesce(F.try_element_at(expansions, piece), piece),
     )
     # No ASCII character or Latin-1 letter expands, so most names skip the slow lookup.
     may_expand = text.rlike(r"[^\x00-\x7F\xC0-\xFF]")

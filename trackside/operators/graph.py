@@ -4,7 +4,9 @@ Each runs until it has converged, however long that takes. Several steps are cha
 Spark job, whose result is stored; that keeps plans short and makes a lost executor cost one job.
 """
 
-from itertools import combinations_with_replacement, count
+import math
+from contextlib import AbstractContextManager
+from itertools import combinations_with_replacement, count, pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -12,8 +14,10 @@ from pyspark.sql import functions as F
 
 from trackside.operators.joins import Lookup, lookup_join
 from trackside.operators.skew import ROWS_PER_TASK, find_hot_keys, salted_join
+from trackside.session import overridden
 from trackside.sources.scratch import store, store_and_measure
 
+_EDGES_PER_PARTITION = 250_000
 _HOPS_PER_JOB = 4
 _RANK_STEPS_PER_JOB = 8
 
@@ -34,16 +38,26 @@ class _Wiring:
         self.is_empty = measured["size"] == 0
         may_have_hubs = measured["size"] > rows_per_task
         self._is_hub = find_hot_keys(self.edges, ["src"], rows_per_task) if may_have_hubs else None
+        self._n_partitions = max(2, math.ceil(measured["size"] / _EDGES_PER_PARTITION))
 
     def step(self, state: DataFrame, *combine: Column) -> DataFrame:
         """Send each node's state along its edges, and combine what arrives at each node."""
         senders = state.withColumnRenamed("node", "src")
         if self._is_hub is None:
-            sent = self.edges.join(senders, "src")
+            # The state is already partitioned by node, and all steps share one shuffle of the edges.
+            sent = self.edges.join(senders.hint("shuffle_hash"), "src")
         else:
             sent = salted_join(self.edges, senders, ["src"], "inner", self._is_hub)
         return sent.groupBy(F.col("dst").alias("node")).agg(*combine)
 
+    def planned_once(self) -> AbstractContextManager:
+        """For running chained steps. Their size is known, so replanning after each is wasted."""
+        settings = {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": str(self._n_partitions),
+        }
+        return overridden(self.edges.sparkSession, settings)
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """The distinct edges between different nodes, each in both directions."""
@@ -65,7 +79,8 @@ def connected_components(edges: DataFrame, rows_per_task: int = ROWS_PER_TASK) -
         state = wiring.nodes.selectExpr("node", f"struct(xxhash64(node, {level}), node) AS leader")
         for _ in range(_HOPS_PER_JOB):
             state = wiring.step(state, F.min("leader").alias("leader"))
-        groups = Lookup(state.selectExpr("node", "leader.node AS component"))
+        with wiring.planned_once():
+            groups = Lookup(state.selectExpr("node", "leader.node AS component"))
         levels.append(groups)
         edges = groups.join_to(wiring.edges, ["src"], node="src", component="src_group")
         edges = groups.join_to(edges, ["dst"], node="dst", component="dst_group")
@@ -100,7 +115,8 @@ def shortest_paths(
     while True:
         for _ in range(_HOPS_PER_JOB):
             state = wiring.step(state, *combine)
-        state, measured = store_and_measure(state, improved=F.count_if("improved"))
+        with wiring.planned_once():
+            state, measured = store_and_measure(state, improved=F.count_if("improved"))
         if not measured["improved"]:
             return wiring.nodes.join(state, "node", "left").select("node", "best.*")
 
@@ -123,48 +139,50 @@ def page_rank(
     shares = lookup_join(edges, outgoing, ["src"]).select("src", "dst", share.alias("share"))
     wiring = _Wiring(shares, rows_per_task)
 
+    # The residuals of a job's steps. Each step passes on the last and moves the others down,
+    # so all steps are the same computation.
     residuals = [f"residual_{step}" for step in range(_RANK_STEPS_PER_JOB + 1)]
+    moves = [("score", "score"), *pairwise(residuals)]
+    combine = [F.expr(f"max({old}) FILTER (WHERE stays) AS {new}") for new, old in moves]
+    combine.append(F.expr(f"coalesce(sum({residuals[-1]} * share), 0D) AS {residuals[-1]}"))
+    score = F.expr(f"score + {' + '.join(residuals)}")
     products = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(residuals, 2))
-    state = wiring.nodes.selectExpr("node", "0D AS score", "1D AS residual_0")
-    plain_steps = np.eye(len(residuals))[-1]
-    extrapolate, expected = True, float("inf")
+    measures = {
+        "worst": F.max(F.abs(residuals[-1])),
+        "left": F.sum(F.abs(residuals[-1])),
+        "total": F.sum(score),
+        "products": F.expr(f"array({products})"),
+    }
+
+    state = wiring.nodes.withColumns({"score": F.lit(0.0)} | dict.fromkeys(residuals, F.lit(1.0)))
+    extrapolate, expected = True, math.inf
     while True:
-        for step, name in enumerate(residuals[1:]):
-            kept = [F.expr(f"max({c}) FILTER (WHERE stays) AS {c}") for c in state.columns[1:]]
-            state = wiring.step(state, *kept, F.expr(_received(residuals[step], name)))
-        state, measured = store_and_measure(
-            state,
-            worst=F.max(F.abs(residuals[-1])),
-            left=F.sum(F.abs(residuals[-1])),
-            total=F.expr(f"sum(score + {' + '.join(residuals)})"),
-            products=F.expr(f"array({products})"),
-        )
-        if (measured["worst"] or 0.0) <= tolerance:
-            score = F.expr(f"score + {' + '.join(residuals)}")
-            return state.select("node", (score / (measured["total"] or 1.0)).alias("rank"))
+        for _ in range(_RANK_STEPS_PER_JOB):
+            state = wiring.step(state, *combine)
+        with wiring.planned_once():
+            state, measured = store_and_measure(state, **measures)
+        if wiring.is_empty or measured["worst"] <= tolerance:
+            return state.select("node", (score / F.lit(measured["total"])).alias("rank"))
         # Plain steps are certain to converge at this rate; fall back to them if it is missed.
         extrapolate = extrapolate and measured["left"] <= expected
         expected = measured["left"] * damping**_RANK_STEPS_PER_JOB
-        mix = _least_residual_mix(measured["products"]) if extrapolate else plain_steps
-        state = state.selectExpr(
-            "node",
-            f"score + {_weighted(residuals, 1 - np.cumsum(mix))} AS score",
-            f"{_weighted(residuals, mix)} AS residual_0",
+        mix = _least_residual_mix(measured["products"]) if extrapolate else np.eye(len(residuals))[-1]
+        state = state.withColumns(
+            {
+                "score": F.col("score") + _weighted(residuals, 1 - np.cumsum(mix)),
+                residuals[-1]: _weighted(residuals, mix),
+            }
         )
 
 
-def _received(sent: str, name: str) -> str:
-    return f"coalesce(sum({sent} * share), 0D) AS {name}"
-
-
-def _weighted(names: list[str], weights: np.ndarray) -> str:
-    return " + ".join(f"{name} * {w:.17e}" for name, w in zip(names, weights, strict=True))
+def _weighted(names: list[str], weights: np.ndarray) -> Column:
+    return F.expr(" + ".join(f"{name} * {w:.17e}" for name, w in zip(names, weights, strict=True)))
 
 
 def _least_residual_mix(products: list[float]) -> np.ndarray:
     """Weights, adding up to 1, of the mix of a job's steps that leaves the least residual.
 
-    This reduced-rank extrapolation (Sidi, 2008) saves about three steps in four.
+    This reduced-rank extrapolation (Sidi, 2008) saves more than half of the steps.
     """
     size = _RANK_STEPS_PER_JOB + 1
     gram = np.zeros((size, size))

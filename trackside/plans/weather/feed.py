@@ -20,6 +20,7 @@ from trackside.schemas import MEASURE_REDUCERS, MEASURES, POSITION, POSITION_DAY
 from trackside.sources.tables import load
 
 GALE_KMH = 70
+GALE_COLUMNS = ["reading_id", *POSITION_DAY, "wind_gusts_10m_max"]
 
 
 def clean_readings(readings: DataFrame) -> DataFrame:
@@ -30,7 +31,8 @@ def clean_readings(readings: DataFrame) -> DataFrame:
 
 def gale_readings(readings: DataFrame) -> DataFrame:
     """The readings with a gust of gale force, whether or not they were revised later."""
-    return clean_readings(readings).where(F.col("wind_gusts_10m_max") >= GALE_KMH)
+    gales = readings.where(nan_to_null("wind_gusts_10m_max") >= GALE_KMH)
+    return gales.select(*GALE_COLUMNS, month_start("obs_day").alias("month_start"))
 
 
 def current_readings(readings: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:

@@ -1,7 +1,7 @@
 """Parquet tables that grow by numbered batches, for jobs that may be stopped and run again.
 
 Each batch is a folder, which counts only once Spark has marked it ``_SUCCESS``. Writing a
-batch that already counts does nothing, so a replay can neither lose nor double any row.
+batch that already counts changes nothing, so a replay can neither lose nor double any row.
 """
 
 import re
@@ -36,7 +36,10 @@ class BatchTable:
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch unless it is already complete, and return it as stored."""
         folder = self._folder(batch_id)
-        if not filesystem.exists(self.spark, f"{folder}/_SUCCESS"):
+        if filesystem.exists(self.spark, f"{folder}/_SUCCESS"):
+            # A stream saves its state only while its rows are computed, in a replay too.
+            rows.write.format("noop").mode("append").save()
+        else:
             writer = rows.select(self.schema.names).write
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.parquet(folder, mode="overwrite")

@@ -46,11 +46,10 @@ class JdbcDatabase:
             raise SettingsError("The database's JDBC URL is missing.")
 
     def append(self, table: str, rows: DataFrame, export_id: str) -> int:
-        sent = Observation()
-        writer = rows.observe(sent, F.count("*").alias("rows")).write
-        writer.options(batchsize=ROWS_PER_REQUEST, numPartitions=self.max_connections)
+        n_rows = rows.count()
+        writer = rows.write.options(batchsize=ROWS_PER_REQUEST, numPartitions=self.max_connections)
         writer.jdbc(self.url, table, mode="append", properties=dict(self.properties))
-        return sent.get["rows"]
+        return n_rows
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
 
-from trackside.errors import MissingInputError
+from trackside.errors import BadDataError, MissingInputError
 from trackside.functions.csv_text import field_under, header_fields, split_fields, split_records
 from trackside.functions.missing import token_to_null
 from trackside.functions.expressions import quoted
@@ -93,8 +93,12 @@ def read_csv_files(spark: SparkSession, folder: str, pattern: str, schema: Struc
     length or a value of the wrong type, fails the read. Text is taken as written. Each file
     is held in memory as one value, so this suits many moderate files.
     """
-    if not filesystem.count_files(spark, folder, pattern):
+    sizes = filesystem.sizes(spark, folder, pattern)
+    if not sizes:
         return empty_table(spark, schema)
+    if blank := [path for path, size in sizes.items() if not size]:
+        # Spark would pass over these without a word.
+        raise BadDataError(f"Unreadable CSV in {', '.join(blank)}: no header")
     comma, body, origin = F.lit(","), F.col("value"), F.col("file")
     files = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern).select(
         F.col("_metadata.file_path").alias("file"), header_fields(body, comma).alias("header"), body

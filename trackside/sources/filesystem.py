@@ -27,6 +27,11 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in _matches(spark, folder, pattern)]
 
 
+def sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The size in bytes of each file below the folder that matches a glob pattern."""
+    return {each.getPath().toString(): each.getLen() for each in _matches(spark, folder, pattern)}
+
+
 def _matches(spark: SparkSession, folder: str, pattern: str):
     literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
     system, location = locate(spark, f"{literal_folder}/{pattern}")

@@ -17,7 +17,7 @@ class FileLoader:
     """Appends each file's typed records once. Faulty files are set aside and stop nothing."""
 
     def __init__(self, folder: str, files: DataFrame):
-        spark = files.sparkSession
+        self.spark = spark = files.sparkSession
         self.records = BatchTable(spark, f"{folder}/records", self._typed(files).schema)
         self.rejected = BatchTable(spark, f"{folder}/rejected", rejects(files).schema)
         unseen = files.where(F.col("dataset") == PUNCTUALITY).dropDuplicates(["file_id"])
@@ -51,5 +51,4 @@ class FileLoader:
 def stream_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Stream a folder's delivered files through a ``FileLoader``."""
     job = FileLoader(scratch_folder(spark, "stream"), replay_table(spark, folder, "landed_files"))
-    catch_up(job.writers)
-    return job.read()
+    return catch_up(job)

@@ -1,7 +1,7 @@
 """Streams of punctuality records.
 
 No record is too late for these jobs, so they set no watermark and their state is never
-dropped. It holds ids and small tallies only; on a cluster, keep it in RocksDB.
+dropped. It holds only keys, ids and a few figures.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +17,14 @@ from trackside.plans.stations.matching import (
     load_label_rules,
     stations_clean,
 )
-from trackside.plans.weather.feed import gale_readings
-from trackside.schemas import POSITION, ROUTE_MONTH, STATION_MONTH
+from trackside.plans.weather.feed import GALE_COLUMNS, gale_readings
+from trackside.schemas import POSITION, ROUTE, ROUTE_MONTH, STATION_MONTH
 from trackside.sinks.batches import BatchTable, KeyedTable
 from trackside.sinks.monthly import in_months, months_of
 from trackside.sources.scratch import scratch_folder
 from trackside.streaming.runner import append_to, catch_up, each_batch, replay_table
 
+_TOTALLED = ["trains_planned", "late_arrivals"]
 _GALE_SALTS = 8
 
 
@@ -31,7 +32,7 @@ class GeographyEnricher:
     """Appends each record once, with the region of its departure."""
 
     def __init__(self, folder: str, records: DataFrame, label_areas: DataFrame):
-        self._spark, self._path = records.sparkSession, f"{folder}/records"
+        self.spark, self._path = records.sparkSession, f"{folder}/records"
         unseen = with_month(records).dropna(subset="month_start").dropDuplicates(["record_id"])
         regions = label_areas.select("gare_depart", "code_region")
         enriched = lookup_join(unseen, regions, ["gare_depart"]).fillna("unknown", "code_region")
@@ -40,7 +41,7 @@ class GeographyEnricher:
 
     def records(self) -> DataFrame:
         """The stored records."""
-        return self._spark.read.schema(self._schema).parquet(self._path)
+        return self.spark.read.schema(self._schema).parquet(self._path)
 
     def read(self) -> DataFrame:
         """What each region has reported for each month."""
@@ -60,12 +61,12 @@ class CorrectedTotals:
     """
 
     def __init__(self, folder: str, records: DataFrame):
-        spark, figures = records.sparkSession, ["trains_planned", "late_arrivals"]
+        self.spark = spark = records.sparkSession
         current = (
-            versions(records, figures)
+            versions(records, _TOTALLED)
             .groupBy(F.xxhash64(*ROUTE_MONTH), *ROUTE_MONTH)
             .agg(
-                F.max_by(F.struct(*figures), F.struct(*VERSION_ORDER)).alias("figures"),
+                F.max_by(F.struct(*_TOTALLED), F.struct(*VERSION_ORDER)).alias("figures"),
                 (F.min("record_id") != F.max("record_id")).alias("is_corrected"),
             )
             .select(*ROUTE_MONTH, "figures.*", "is_corrected")
@@ -101,7 +102,7 @@ class UnmatchedLabelWatch:
     """Puts each label that matches no catalogue entry on a list, as soon as it first appears."""
 
     def __init__(self, folder: str, records: DataFrame, rules: DataFrame, entries: DataFrame):
-        spark = records.sparkSession
+        self.spark = spark = records.sparkSession
         labelled = records.select("record_id", "gare_depart", "published_at").dropna()
         screened = apply_label_rules(lookup_join(labelled, rules, ["gare_depart"]))
         known_keys = entries.select("gare_clean").distinct()
@@ -133,12 +134,12 @@ class GalePairing:
     """Pairs records with the gales at their departure that month, whichever arrives first."""
 
     def __init__(self, folder: str, records: DataFrame, readings: DataFrame, stations: DataFrame):
-        self._spark, self._path = records.sparkSession, f"{folder}/pairs"
+        self.spark, self._path = records.sparkSession, f"{folder}/pairs"
         located = Lookup(stations)
         of_record = ["record_id", *STATION_MONTH, "late_arrivals"]
         of_gale = ["obs_day", "wind_gusts_10m_max"]
         dated = with_month(records).select(of_record).dropna(subset=STATION_MONTH)
-        gales = gale_readings(readings).select("reading_id", *POSITION, "month_start", *of_gale)
+        gales = gale_readings(readings)
 
         # A hub's records are spread over several tasks; gales are rare, so each goes to all.
         salted = located.join_to(dated, ["gare_depart"], "semi").dropDuplicates(["record_id"])
@@ -153,47 +154,35 @@ class GalePairing:
 
     def read(self) -> DataFrame:
         """Each pair of a record and a gale reading, once."""
-        return self._spark.read.schema(self._schema).parquet(self._path)
+        return self.spark.read.schema(self._schema).parquet(self._path)
 
 
-def _replay_records(spark: SparkSession, folder: str) -> DataFrame:
-    return replay_table(spark, folder, "regularite_liaisons")
+def _replay_records(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return replay_table(spark, folder, "regularite_liaisons", *columns)
 
 
 def stream_geography_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """Stream a folder's punctuality table through a ``GeographyEnricher``."""
     records, areas = _replay_records(spark, folder), load_label_areas(spark, folder)
-    job = GeographyEnricher(scratch_folder(spark, "stream"), records, areas)
-    catch_up(job.writers)
-    return job.read()
+    return catch_up(GeographyEnricher(scratch_folder(spark, "stream"), records, areas))
 
 
 def stream_corrected_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Stream a folder's punctuality table through ``CorrectedTotals``."""
-    job = CorrectedTotals(scratch_folder(spark, "stream"), _replay_records(spark, folder))
-    catch_up(job.writers)
-    return job.read()
+    records = _replay_records(spark, folder, "periode", "service", *ROUTE, *VERSION_ORDER, *_TOTALLED)
+    return catch_up(CorrectedTotals(scratch_folder(spark, "stream"), records))
 
 
 def stream_unmatched_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Stream a folder's punctuality table through an ``UnmatchedLabelWatch``."""
-    job = UnmatchedLabelWatch(
-        scratch_folder(spark, "stream"),
-        _replay_records(spark, folder),
-        load_label_rules(spark, folder),
-        load_entries(spark, folder),
-    )
-    catch_up(job.writers)
-    return job.read()
+    records = _replay_records(spark, folder, "record_id", "gare_depart", "published_at")
+    rules, entries = load_label_rules(spark, folder), load_entries(spark, folder)
+    return catch_up(UnmatchedLabelWatch(scratch_folder(spark, "stream"), records, rules, entries))
 
 
 def stream_records_with_gales(spark: SparkSession, folder: str) -> DataFrame:
     """Stream a folder's punctuality table and daily feed through a ``GalePairing``."""
-    job = GalePairing(
-        scratch_folder(spark, "stream"),
-        _replay_records(spark, folder),
-        replay_table(spark, folder, "weather_daily"),
-        stations_clean(spark, folder),
-    )
-    catch_up(job.writers)
-    return job.read()
+    records = _replay_records(spark, folder, "record_id", "periode", "gare_depart", "late_arrivals")
+    readings = replay_table(spark, folder, "weather_daily", *GALE_COLUMNS)
+    stations = stations_clean(spark, folder)
+    return catch_up(GalePairing(scratch_folder(spark, "stream"), records, readings, stations))

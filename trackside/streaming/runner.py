@@ -2,36 +2,59 @@
 
 import math
 from collections.abc import Callable
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from trackside.schemas import SCHEMAS
+from trackside.session import overridden
 from trackside.sources import filesystem
 from trackside.sources.scratch import scratch_folder, scratch_scope
 from trackside.sources.tables import load
 
 _FILES_PER_BATCH = 4
 
+# The jobs never drop state, so it belongs on disk and not on the executors' heap.
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = {
+    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def watch_folder(spark: SparkSession, path: str, table: str, files_per_batch: int) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream under the table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
 
+class StreamingJob(Protocol):
+    """What all streaming jobs have in common."""
 
-def replay_table(spark: SparkSession, folder: str, table: str, n_batches: int = 3) -> DataFrame:
-    """A stored table as a stream of several batches, to backfill a streaming job.
+    spark: SparkSession
+    writers: list[DataStreamWriter]
+
+    def read(self) -> DataFrame:
+        """The result so far, from the job's stored tables."""
+
+
+def watch_folder(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int
+) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
+def replay_table(
+    spark: SparkSession, folder: str, table: str, *columns: str, n_batches: int = 3
+) -> DataFrame:
+    """A stored table, or some of its columns, as a stream of several batches, to backfill a job.
 
     A table of many files is read where it is. One with too few is first cut into more files.
     """
     path = f"{folder}/{table}.parquet"
+    rows = load(spark, folder, table).select(list(columns) or "*")
     if filesystem.count_files(spark, path, "*.parquet") < n_batches:
-        rows, path = load(spark, folder, table), scratch_folder(spark, "replay")
+        path = scratch_folder(spark, "replay")
         rows_per_file = math.ceil(rows.count() / (n_batches * _FILES_PER_BATCH))
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="append")
     n_files = filesystem.count_files(spark, path, "*.parquet")
-    return watch_folder(spark, path, table, math.ceil(n_files / n_batches))
+    return watch_folder(spark, path, rows.schema, math.ceil(n_files / n_batches))
 
 
 def each_batch(
@@ -55,13 +78,20 @@ def append_to(stream: DataFrame, checkpoint: str, path: str) -> DataStreamWriter
     return stream.writeStream.format("parquet").options(checkpointLocation=checkpoint, path=path)
 
 
-def catch_up(writers: list[DataStreamWriter]) -> None:
-    """Process everything that has arrived, and stop. To run for good, ``start()`` each writer."""
-    queries = []
+def start(job: StreamingJob, **trigger: str | bool) -> list[StreamingQuery]:
+    """Start or resume a job under a trigger such as ``processingTime="1 minute"``."""
+    has_own_choice = job.spark.conf.get(_PROVIDER, None) is not None
+    with overridden(job.spark, {} if has_own_choice else _STATE_ON_DISK):
+        return [writer.trigger(**trigger).start() for writer in job.writers]
+
+
+def catch_up(job: StreamingJob) -> DataFrame:
+    """Process everything that has arrived, stop, and return the job's result."""
+    queries = start(job, availableNow=True)
     try:
-        queries.extend(writer.trigger(availableNow=True).start() for writer in writers)
         for query in queries:
             query.awaitTermination()
     finally:
         for query in queries:
             query.stop()
+    return job.read()

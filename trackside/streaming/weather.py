@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from trackside.operators.rollup import roll_up
-from trackside.plans.weather.feed import clean_readings, gale_readings
+from trackside.plans.weather.feed import GALE_COLUMNS, clean_readings, gale_readings
 from trackside.plans.weather.responses import current_steps, malformed, months_spanned, usable
 from trackside.schemas import MEASURE_REDUCERS, MEASURES, POSITION, POSITION_MONTH, schema_of
 from trackside.session import side_by_side
@@ -28,7 +28,7 @@ class ArchiveFollower:
     """
 
     def __init__(self, folder: str, responses: DataFrame):
-        spark = responses.sparkSession
+        self.spark = spark = responses.sparkSession
         months = schema_of(*POSITION_MONTH, *MEASURES, n_steps="bigint", n_responses="bigint")
         self.archive = BatchTable(spark, f"{folder}/responses", responses.schema)
         self.malformed = BatchTable(spark, f"{folder}/malformed", malformed(responses).schema)
@@ -60,7 +60,7 @@ class MonthCloser:
     """
 
     def __init__(self, folder: str, readings: DataFrame):
-        self._spark, self._late_path = readings.sparkSession, f"{folder}/late_readings"
+        self.spark, self._late_path = readings.sparkSession, f"{folder}/late_readings"
         is_late = F.to_date("received_at") > F.date_add(F.last_day("obs_day"), GRACE_DAYS)
         judged = clean_readings(readings).withColumns(
             {"is_late": is_late, "slot": F.when(~is_late, F.day("obs_day"))}
@@ -74,7 +74,7 @@ class MonthCloser:
             .agg(F.count_if("is_late").alias("n_late"), F.expr(f"array({slots})").alias("days"))
         )
         schema = self._figures(open_months).schema
-        self.months = KeyedTable(self._spark, f"{folder}/months", schema, POSITION_MONTH)
+        self.months = KeyedTable(self.spark, f"{folder}/months", schema, POSITION_MONTH)
         late = readings.where(is_late).dropDuplicates(["reading_id"])
         self._late_schema = late.schema
         self.writers = [
@@ -93,7 +93,7 @@ class MonthCloser:
 
     def late_readings(self) -> DataFrame:
         """The readings that came after their month had closed."""
-        return self._spark.read.schema(self._late_schema).parquet(self._late_path)
+        return self.spark.read.schema(self._late_schema).parquet(self._late_path)
 
     def read(self) -> DataFrame:
         """The figures of each position and month, with the number of late readings."""
@@ -108,6 +108,7 @@ class StormTracker:
     """
 
     def __init__(self, folder: str, readings: DataFrame):
+        self.spark = readings.sparkSession
         gales = gale_readings(readings).select(
             # Adding zero turns -0.0 into 0.0, which the state store would keep apart.
             *((F.col(name) + 0.0).alias(name) for name in POSITION),
@@ -122,7 +123,7 @@ class StormTracker:
             GroupStateTimeout.NoTimeout,
         )
         schema = self._per_position(episodes).schema
-        self.positions = KeyedTable(readings.sparkSession, f"{folder}/episodes", schema, POSITION)
+        self.positions = KeyedTable(self.spark, f"{folder}/episodes", schema, POSITION)
         self.writers = [each_batch(episodes, f"{folder}/checkpoint", self._store, "update")]
 
     @staticmethod
@@ -168,20 +169,17 @@ def stream_weather_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Stream a folder's archive through an ``ArchiveFollower``."""
     responses = replay_table(spark, folder, "weather_packed")
     job = ArchiveFollower(scratch_folder(spark, "stream"), responses)
-    catch_up(job.writers)
-    return job.read()
+    return catch_up(job)
 
 
 def stream_weather_month_close(spark: SparkSession, folder: str) -> DataFrame:
     """Stream a folder's daily feed through a ``MonthCloser``."""
     job = MonthCloser(scratch_folder(spark, "stream"), replay_table(spark, folder, "weather_daily"))
-    catch_up(job.writers)
-    return job.read()
+    return catch_up(job)
 
 
 def stream_storm_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Stream a folder's daily feed through a ``StormTracker``."""
-    readings = replay_table(spark, folder, "weather_daily")
+    readings = replay_table(spark, folder, "weather_daily", *GALE_COLUMNS)
     job = StormTracker(scratch_folder(spark, "stream"), readings)
-    catch_up(job.writers)
-    return job.read()
+    return catch_up(job)
