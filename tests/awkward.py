@@ -9,6 +9,7 @@ from pathlib import Path
 
 from tests.building import DAY, NAN, landed, reading, record, response, write_tables
 from trackside.schemas import CAUSE_PERCENTAGES, MEASURES
+from trackside.sources.deliveries import PUNCTUALITY
 
 GARES = [
     ("Val-d'Écume", "45.0, 1.0", "1033.0"),
@@ -75,19 +76,23 @@ ODD_PERIODS = ["2023-01-15", "2024-02-29", "2023-02-30", "2023-13", " 2023-05",
 
 REMARKS = [None, "", "NA", " padded ", 'a "quote", a\\ and\na break', "#1\r\n2\r3\\", "é;ß", "007"]
 
+MARK = "\N{BYTE ORDER MARK}"
 HEADER = "Date;Gare de départ;Trains prévus;Commentaire"
 AREA_HEADER = "code_departement,nom_departement,code_region,nom_region"
 FILES = [
-    ("regularite_liaisons", f'{HEADER}\n2023-12;ECUME;3.0;"a;b\n""c"""\n\n2024-01;JUMELLE;12,5;NA\n'),
-    ("regularite_liaisons", f"\N{BYTE ORDER MARK}\r\n{HEADER}\r\n2024-02;DEUX RIVES\r\n1;2;3;4;5\r\n \r\n"),
-    ("regularite_liaisons", 'x.y;Gare de départ;Date;DATE\n007;"ECUME";2024-01;"N/A"\n;5" gauge;;'),
-    ("regularite_liaisons", f"{HEADER}\n2024-01;PERDUE; -4 ;\n2024-01;12;99999999999999999999;\n"),
-    ("regularite_liaisons", HEADER),
-    ("regularite_liaisons", HEADER.replace(";", ",") + "\n2024-01,ECUME,1,\n"),
-    ("regularite_liaisons", "\n\n"),
+    (PUNCTUALITY, f'{HEADER}\n2023-12;ECUME;3.0;"a;b\n""c"""\n\n2024-01;JUMELLE;12,5;NA\n'),
+    (PUNCTUALITY, f"{MARK}\r\n{HEADER}\r\n2024-02;DEUX RIVES\r\n1;2;3;4;5\r\n \r\n"),
+    (PUNCTUALITY, 'x.y;Gare de départ;Date;DATE\n007;"ECUME";2024-01;"N/A"\n;5" gauge;;'),
+    (PUNCTUALITY, f"{HEADER}\n2024-01;PERDUE; -4 ;\n2024-01;12;99999999999999999999;\n"),
+    (PUNCTUALITY, HEADER),
+    (PUNCTUALITY, HEADER.replace(";", ",") + "\n2024-01,ECUME,1,\n"),
+    (PUNCTUALITY, "\n\n"),
     ("timetables", "a,b\n1,2\n"),
     ("gares", "Nom_Gare;Position géographique;Code commune\nVal-d'Écume;45, 1;01033\nNeuve;;\n"),
-    ("gares", "Code commune;Nom_Gare;Position géographique\n30189;Jumelle;46,2\n1;HORS CODE;47,3\n"),
+    (
+        "gares",
+        "Code commune;Nom_Gare;Position géographique\n30189;Jumelle;46,2\n1;HORS CODE;47,3\n",
+    ),
     ("gares", "Nom_Gare;Trigramme\nJumelle;JUM\n"),
     ("communes", "COM,DEP,REG\n30189,30,76\n1,2,3,4\n1033.0,1,84\n"),
     ("communes", "REG,DEP,COM,ARR\n76,34,30189,x\n"),

@@ -7,14 +7,14 @@ from pathlib import Path
 import pytest
 
 from tests.building import HERE, reading, record, response, rows_of, table
+from tests.comparing import assert_same_table, defined
+from tests.stopping import Stop, stop_at_call
 from trackside.operators.columns import small_table
 from trackside.plans.punctuality.history import CurrentRecordStore, revision_history
 from trackside.plans.punctuality.records import Span, load_records
 from trackside.plans.weather.incremental import ArchiveMonthStore, FeedMonthStore
 from trackside.sinks.batches import BatchTable
 from trackside.sinks.monthly import MonthlyTable
-from tests.comparing import assert_same_table, defined
-from tests.stopping import Stop, stop_at_call
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
 SPAN = Span(JANUARY, date(2024, 12, 31))
@@ -37,7 +37,8 @@ def test_a_merge_rewrites_only_the_months_that_change(spark, tmp_path):
     second = delivery(record(5, "2024-02-10", late_arrivals=None), record(6, "2024-03"), outdated)
     assert store.merge(2, second) == [FEBRUARY, MARCH]
     assert store.merge(1, first) == []
-    assert rows_of(store.current.read(), "record_id", "late_arrivals") == [(1, 10), (5, None), (6, 10)]
+    current = rows_of(store.current.read(), "record_id", "late_arrivals")
+    assert current == [(1, 10), (5, None), (6, 10)]
     assert january and data_files(tmp_path / "current" / "month_start=2024-01-01") == january
     rejected = rows_of(store.rejected.read(), "record_id", "reason")
     assert rejected == [(3, "bad_month"), (4, "no_service")]

@@ -22,7 +22,7 @@ from trackside.errors import BadDataError, ExportError, MissingInputError
 from trackside.jobs.export import EXPORTED_TABLES, SHORT_NAMES, export
 from trackside.jobs.extract import extract
 from trackside.jobs.run import Run
-from trackside.jobs.transform import transform
+from trackside.jobs.transform import LISTS, transform
 from trackside.jobs.weather import weather
 from trackside.sinks.destinations import ParquetFolder, SqliteDatabase
 from trackside.sources.deliveries import DATASETS, LOOKUPS, PUNCTUALITY
@@ -63,7 +63,8 @@ def test_extract_reports_what_it_landed_and_can_run_again(spark, tables, tmp_pat
             size = len(records)
             expected.append((dataset, header, size, size - len(texts), sum(map(len, texts))))
     for _ in range(2):
-        assert rows_of(queries.extract_raw_tables(spark, tables, str(tmp_path))) == in_order(expected)
+        report = queries.extract_raw_tables(spark, tables, str(tmp_path))
+        assert rows_of(report) == in_order(expected)
     in_file_order = [row["com"] or "" for row in delivered_rows(tables, "communes")]
     assert [row["COM"] for row in read_csv(tmp_path / "communes.csv")] == in_file_order
     assert {"empty", "overlong_record"} < {row["reason"] for row in read_rows(tmp_path, "rejected")}
@@ -100,7 +101,8 @@ def test_transform_checks_its_inputs_before_writing(spark, tmp_path):
 
 def test_weather_is_written_in_order_with_malformed_responses_aside(spark, awkward, tmp_path):
     result = queries.weather_monthly(spark, awkward, str(tmp_path))
-    written = [(r["gare_depart"], r["month_start"]) for r in read_csv(tmp_path / "weather_monthly.csv")]
+    rows = read_csv(tmp_path / "weather_monthly.csv")
+    written = [(row["gare_depart"], row["month_start"]) for row in rows]
     assert written == sorted(written) and len(written) == result.count()
     aside = [(r["response_id"], r["reason"]) for r in read_rows(tmp_path, "malformed_responses")]
     assert sorted(aside) == [(4, "ragged"), (15, "bad_step"), (16, "ragged")]
@@ -197,9 +199,10 @@ def test_full_run_equals_the_definitions_on_the_delivered_rows(spark, tables, tm
         name: [row | {"src_pos": place} for place, row in enumerate(delivered_rows(tables, name))]
         for name in LOOKUPS
     }
-    fixed = {n: read_rows(tables, n) for n in ["station_aliases", "foreign_labels", "weather_packed"]}
+    fixed = {name: read_rows(tables, name) for name in [*LISTS, "weather_packed"]}
     folder = write_tables(tmp_path / "expected", regularite_liaisons=records, **lookups, **fixed)
-    derived = [defined(n, folder).to_pylist() for n in ["stations_clean", "info_geo", "weather_monthly"]]
+    names = ["stations_clean", "info_geo", "weather_monthly"]
+    derived = [defined(name, folder).to_pylist() for name in names]
     counts = [Counter(row["gare_depart"] for row in rows) for rows in [records, *derived]]
     rain = Counter()
     for row in derived[-1]:
@@ -213,7 +216,8 @@ def test_full_run_equals_the_definitions_on_the_delivered_rows(spark, tables, tm
 
 
 def test_the_command_line_takes_plain_files_to_a_database(spark, tmp_path):
-    inbox = Path(write_tables(tmp_path / "in", weather_packed=[response(1, date(2024, 1, 31), [2.0, 3.0])]))
+    archive = [response(1, date(2024, 1, 31), [2.0, 3.0])]
+    inbox = Path(write_tables(tmp_path / "in", weather_packed=archive))
     for file in inbox.glob("*.parquet"):
         if file.stem != "weather_packed":
             file.unlink()

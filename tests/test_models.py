@@ -64,7 +64,8 @@ def test_forecasts_beat_the_last_rate(spark, sample):
 def test_a_forecast_never_sees_its_own_month_or_later_ones(spark, sample):
     monthly = route_months(load_records(spark, sample))
     all_late = F.expr("IF(month_start >= '2024-06-01', trains_ran, late_arrivals)")
-    changed = monthly.withColumns({"late_arrivals": all_late, "late_rate": all_late / F.col("trains_ran")})
+    changed = monthly.withColumn("late_arrivals", all_late)
+    changed = changed.withColumn("late_rate", F.expr("late_arrivals / trains_ran"))
 
     def until_june(months) -> list[float]:
         forecasts = forecast_late_rates(months).where("month_start <= '2024-06-01'")
@@ -86,7 +87,8 @@ def test_climate_zones_are_compact(spark, sample):
 
 
 def test_labels_that_were_held_out_are_linked_back(spark, sample):
-    located = defined("stations_clean", sample).to_pandas().drop_duplicates("gare_depart", keep=False)
+    stations = defined("stations_clean", sample).to_pandas()
+    located = stations.drop_duplicates("gare_depart", keep=False)
     answers = sorted(located.itertuples(index=False))[::2]
     # Misspellings made up for this test, of kinds that the model is not shown.
     damage = [
@@ -97,7 +99,8 @@ def test_labels_that_were_held_out_are_linked_back(spark, sample):
     respelt = {label: damage[i % 3](label.strip()) for i, (label, *_) in enumerate(answers)}
     records = load_records(spark, sample).replace(respelt, subset=ROUTE)
     labels = matchable_labels(records, load_label_rules(spark, sample))
-    links = {row.gare_depart: row for row in link_labels(records, labels, load_entries(spark, sample)).collect()}
+    result = link_labels(records, labels, load_entries(spark, sample))
+    links = {row.gare_depart: row for row in result.collect()}
 
     found = [links[respelt[label]] for label, *_ in answers]
     right = [(link.latitude, link.longitude) == at[1:] for link, at in zip(found, answers)]
@@ -114,7 +117,7 @@ def simulated(spark):
     """
     chance, rows = random.Random(9), []
     for route in range(30):
-        for month in (date(year, month, 1) for year in (2022, 2023, 2024) for month in range(1, 13)):
+        for month in (date(2022 + number // 12, number % 12 + 1, 1) for number in range(36)):
             is_winter, is_strike = month.month in (1, 2, 12), month == date(2023, 1, 1)
             snow = chance.uniform(0, route / 3) * is_winter + 5 * is_strike
             rate = 0.003 * route + 0.05 * is_winter + 0.2 * is_strike + 0.01 * snow
@@ -128,7 +131,7 @@ def simulated(spark):
         rows,
         "record_id bigint, service string, gare_depart string, gare_arrivee string, "
         "month_start date, trains_planned bigint, trains_cancelled bigint, trains_ran bigint, "
-        "late_arrivals bigint, late_rate double, " + ", ".join(f"{name} double" for name in WEATHER),
+        "late_arrivals bigint, late_rate double, " + ", ".join(f"{m} double" for m in WEATHER),
     )
 
 

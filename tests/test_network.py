@@ -39,7 +39,8 @@ def edge_table(spark, graph, value: str):
 def test_components_of_a_graph_with_a_hub_and_a_long_chain(spark, graph):
     graph = graph | dict.fromkeys(pairwise(range(1000, 1400)), 1) | {(7777, 7777): 1}
     members = defaultdict(set)
-    for node, component in connected_components(edge_table(spark, graph, "n"), ROWS_PER_TASK).collect():
+    found = connected_components(edge_table(spark, graph, "n"), ROWS_PER_TASK)
+    for node, component in found.collect():
         members[component].add(node)
     assert set(map(frozenset, members.values())) == brute_force.components(graph)
 

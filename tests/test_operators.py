@@ -151,7 +151,8 @@ def test_neighbours_are_the_same_when_a_key_is_split(spark, configure, hot):
         around = [None, *((value,) for *_, value in group), None]
         expected += [(*row, i + 1, around[i], around[i + 2]) for i, row in enumerate(group)]
     rows = small_table(spark, values, "key int, n int, value int")
-    assert rows_of(with_neighbours(rows, ["key"], ["n"], ["value"], hot and F.expr(hot))) == expected
+    linked = with_neighbours(rows, ["key"], ["n"], ["value"], hot and F.expr(hot))
+    assert rows_of(linked) == expected
 
 
 def test_reducers_without_values(spark):
@@ -227,7 +228,8 @@ def test_the_nearest_point_is_exact_in_crowds_at_the_pole_and_the_date_line(spar
         km, point = min((round(brute_force.great_circle_km(place, p), 8), p) for p in points)
         if km <= 50:
             expected[place] = (*point, pytest.approx(km, abs=1e-7))
-    tables = [small_table(spark, side * 2, "latitude double, longitude double") for side in (places, points)]
+    schema = "latitude double, longitude double"
+    tables = [small_table(spark, side * 2, schema) for side in (places, points)]
     found = nearest_points(*tables, max_km=50, points_per_cube=8).collect()
     assert len(found) == len(expected)
     assert {row[:2]: row[2:] for row in found} == expected

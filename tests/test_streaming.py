@@ -111,7 +111,8 @@ def test_streamed_files_give_the_records_of_a_batch_load(spark, tables):
     files = spark.read.parquet(f"{tables}/landed_files.parquet")
     records = queries.ingest_punctuality_files(spark, tables).join(files, "file_id")
     figures = "count(*)", "count(DISTINCT file_id)", "nvl(sum(trains_planned), 0)", "max(landed_at)"
-    expected = records.dropna(subset="gare_depart").groupBy("gare_depart").agg(*map(F.expr, figures))
+    labelled = records.dropna(subset="gare_depart")
+    expected = labelled.groupBy("gare_depart").agg(*map(F.expr, figures))
     assert rows_of(queries.stream_landed_files(spark, tables)) == rows_of(expected)
 
 

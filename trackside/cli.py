@@ -55,7 +55,8 @@ def _execute(
         case "run":
             Run(spark, options.inputs, options.folder, destination).proceed(options.until)
         case "starter-lists":
-            log.info("Wrote: %s", ", ".join(write_starter_lists(spark, options.folder)) or "nothing")
+            written = write_starter_lists(spark, options.folder)
+            log.info("Wrote: %s", ", ".join(written) or "nothing")
         case "query":
             result = getattr(queries, options.name)(spark, options.tables)
             if options.save:

@@ -102,7 +102,9 @@ def export_json_batches(spark: SparkSession, folder: str, output: str | None = N
         "batch_id", F.from_json("payload", "array<map<string, string>>").alias("objects")
     )
     received = objects.select(
-        "batch_id", F.size("objects").alias("batch_rows"), F.explode_outer("objects").alias("object")
+        "batch_id",
+        F.size("objects").alias("batch_rows"),
+        F.explode_outer("objects").alias("object"),
     )
     return received.select(
         *(

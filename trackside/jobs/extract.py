@@ -41,12 +41,13 @@ def extract(spark: SparkSession, deliveries: str, raw: str) -> DataFrame:
         raise MissingInputError(f"No usable file was delivered for: {', '.join(absent)}")
 
     set_aside = partial(write_parquet, rejects(files), f"{raw}/rejected.parquet")
-    landings = [partial(_land, files, name, headers[name], f"{raw}/{name}.csv") for name in DATASETS]
+    landings = [partial(_land, files, dataset, headers[dataset], raw) for dataset in DATASETS]
     *reports, _ = side_by_side(spark, [*landings, set_aside])
     return small_table(spark, [row for report in reports for row in report], _REPORT)
 
 
-def _land(files: DataFrame, dataset: str, headers: list[str], path: str) -> list[tuple]:
+def _land(files: DataFrame, dataset: str, headers: list[str], raw: str) -> list[tuple]:
+    path = f"{raw}/{dataset}.csv"
     records = accepted_records(files, dataset)
     texts = F.array([field(header) for header in headers]).alias("texts")
     records = records.select("file_id", "record_no", texts)

@@ -44,7 +44,7 @@ class _Wiring:
         """Send each node's state along its edges, and combine what arrives at each node."""
         senders = state.withColumnRenamed("node", "src")
         if self._is_hub is None:
-            # The state is already partitioned by node, and all steps share one shuffle of the edges.
+            # The state is already partitioned by node; all steps share one shuffle of the edges.
             sent = self.edges.join(senders.hint("shuffle_hash"), "src")
         else:
             sent = salted_join(self.edges, senders, ["src"], "inner", self._is_hub)
@@ -155,7 +155,7 @@ def page_rank(
     }
 
     state = wiring.nodes.withColumns({"score": F.lit(0.0)} | dict.fromkeys(residuals, F.lit(1.0)))
-    extrapolate, expected = True, math.inf
+    extrapolate, expected, last_step_only = True, math.inf, np.eye(len(residuals))[-1]
     while True:
         for _ in range(_RANK_STEPS_PER_JOB):
             state = wiring.step(state, *combine)
@@ -166,7 +166,7 @@ def page_rank(
         # Plain steps are certain to converge at this rate; fall back to them if it is missed.
         extrapolate = extrapolate and measured["left"] <= expected
         expected = measured["left"] * damping**_RANK_STEPS_PER_JOB
-        mix = _least_residual_mix(measured["products"]) if extrapolate else np.eye(len(residuals))[-1]
+        mix = _least_residual_mix(measured["products"]) if extrapolate else last_step_only
         state = state.withColumns(
             {
                 "score": F.col("score") + _weighted(residuals, 1 - np.cumsum(mix)),

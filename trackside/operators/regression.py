@@ -14,14 +14,24 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackside.operators.columns import small_table
+
 # Variation below this fraction of a column's magnitude is rounding, not signal.
 _NOISE_FLOOR = 1e-12
+# Well below a slope's statistical error. Only data that cannot fix a slope needs many passes.
+_SLOPE_TOLERANCE = 0.005
+_MAX_PASSES = 25
+
 
+def product_sums(
+    features: Sequence[str], target: str, where: str = "true", weight: str = "1D"
+) -> Column:
+    """Aggregate the non-null features and target of the rows that pass ``where`` to one array.
 
-def product_sums(features: Sequence[str], target: str, where: str = "true") -> Column:
-    """Aggregate the non-null features and target of the rows that pass ``where`` to one array."""
+    It starts with the total weight, followed by the weighted sum of each column.
+    """
     pairs = combinations_with_replacement(["1D", *features, target], 2)
-    sums = (f"coalesce(sum({a} * {b}) FILTER (WHERE {where}), 0D)" for a, b in pairs)
+    sums = (f"coalesce(sum({weight} * {a} * {b}) FILTER (WHERE {where}), 0D)" for a, b in pairs)
     return F.expr(f"array({', '.join(sums)})")
 
 
@@ -32,7 +42,7 @@ def least_squares(sums: Sequence[float]) -> np.ndarray:
     means = products[0, 1:]
     covariance = products[1:, 1:] - np.outer(means, means)
     variance = np.diag(covariance)[:-1]
-    varies = variance > _NOISE_FLOOR * np.diag(products)[1:-1]
+    varies = variance > _NOISE_FLOOR * (np.diag(products)[1:-1] + _NOISE_FLOOR)
     scale = varies / np.sqrt(np.where(varies, variance, 1.0))
     correlation = covariance[:-1, :-1] * np.outer(scale, scale)
     if not np.isfinite(correlation).all():
@@ -50,10 +60,45 @@ def root_mean_squared_error(sums: Sequence[float], fit: Sequence[float]) -> floa
     return math.sqrt(max(residual @ products @ residual, 0.0) / products[0, 0])
 
 
+def panel_slopes(
+    rows: DataFrame,
+    features: Sequence[str],
+    target: str,
+    unit: Sequence[str],
+    period: str,
+    weight: str,
+) -> dict[str, float]:
+    """Weighted least squares in which every unit and every period has an intercept of its own.
+
+    ``rows`` is a stored table with at most one row per unit and ``period``, a date. The means of
+    units and of periods are taken out in turn until the slopes settle (Guimarães and Portugal,
+    2010). Each pass collects one row per period.
+    """
+    columns, over_unit = [*features, target], f"OVER (PARTITION BY {', '.join(unit)})"
+    net = {c: F.expr(f"{c} - coalesce(level[{i}], 0D)") for i, c in enumerate(columns)}
+    unit_mean = f"sum({{}} * {weight}) {over_unit} / sum({weight}) {over_unit}"
+    centred = [f"{name} - {unit_mean.format(name)} AS {name}" for name in columns]
+    levels, slopes = {}, np.zeros(len(features))
+    for _ in range(_MAX_PASSES):
+        known = [(day, level.tolist()) for day, level in levels.items()]
+        known = small_table(rows.sparkSession, known, f"{period} date, level array<double>")
+        levelled = rows.join(known, period, "left").withColumns(net)
+        residuals = levelled.selectExpr(period, weight, *centred)
+        per_period = residuals.groupBy(period).agg(product_sums(features, target, weight=weight))
+        sums = {day: np.array(values) for day, values in per_period.collect()}
+        if not sums:
+            break
+        previous, slopes = slopes, least_squares(sum(sums.values()))[1:]
+        if levels and np.allclose(slopes, previous, rtol=_SLOPE_TOLERANCE):
+            break
+        levels = {d: levels.get(d, 0) + s[1 : len(columns) + 1] / s[0] for d, s in sums.items()}
+    return dict(zip(features, slopes.tolist(), strict=True))
+
+
 def learn_log_odds(examples: DataFrame, penalty: float = 1e-3) -> Column:
     """Fit a logistic regression of ``label`` on the array ``features``; return it as a formula."""
     learner = LogisticRegression(family="binomial", regParam=penalty, tol=1e-4)
-    model = learner.fit(examples.select(array_to_vector(F.col("features")).alias("features"), "label"))
+    model = learner.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
     terms = (F.col("features")[i] * float(weight) for i, weight in enumerate(model.coefficients))
     return sum(terms, F.lit(model.intercept))
 

@@ -55,7 +55,7 @@ def numbered_lookup(files: DataFrame, dataset: str, headers: list[str]) -> DataF
     known = DATASETS[dataset].columns
     headers = list(dict.fromkeys([*known, *headers]))
     names = column_names(headers, known, reserved=["src_pos", "file_id"])
-    text = F.struct([field(header).alias(name) for header, name in zip(headers, names, strict=True)])
+    text = F.struct([field(h).alias(name) for h, name in zip(headers, names, strict=True)])
     records = accepted_records(files, dataset)
     starts = with_total_before(records.groupBy("file_id").count(), ["file_id"], "count", "start")
     texts = records.select("file_id", "record_no", text.alias("text"))
@@ -86,7 +86,8 @@ def ingest_lookups(files: DataFrame, output: str) -> dict[str, DataFrame]:
         return write_parquet(rows, f"{output}/{dataset}.parquet")
 
     set_aside = partial(_write_rejects, files, LOOKUPS, f"{output}/rejected_lookups.parquet")
-    _, *tables = side_by_side(files.sparkSession, [set_aside, *(partial(ingest, d) for d in LOOKUPS)])
+    loads = [partial(ingest, dataset) for dataset in LOOKUPS]
+    _, *tables = side_by_side(files.sparkSession, [set_aside, *loads])
     return dict(zip(LOOKUPS, tables, strict=True))
 
 

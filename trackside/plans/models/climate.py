@@ -53,5 +53,5 @@ def assign_zones(positions: DataFrame, n_zones: int = 5) -> DataFrame:
 
 
 def climate_zones(spark: SparkSession, folder: str) -> DataFrame:
-    """Each archive position's climate and zone, so that stations can be compared with their like."""
+    """Each position's climate and zone, so that stations can be compared with their like."""
     return assign_zones(climates(load_responses(spark, folder)))

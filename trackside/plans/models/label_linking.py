@@ -22,25 +22,26 @@ from trackside.schemas import POSITION, ROUTE
 from trackside.session import side_by_side
 from trackside.sources.scratch import store, store_and_measure
 
-# An entry is considered if its name is at least this similar, or one name has all the other's words.
+# An entry is considered if its name is this similar, or if one name has all the other's words.
 _MIN_SIMILARITY = 0.5
 # The distance assumed when none of a label's neighbours has a known position.
 _TYPICAL_KM = 200.0
 
 
 def link_labels(records: DataFrame, labels: DataFrame, entries: DataFrame) -> DataFrame:
-    """One row per label that has no single position, with its most likely entry.
+    """One row per label that matches no entry or several positions, with its most likely entry.
 
     ``problem`` is ``unmatched`` or ``ambiguous``. ``confidence`` is the entry's probability
     against the label's other candidates and against none of them being right. The entry's
     columns are null if nothing in the catalogue resembles the label.
     """
-    located = entries.where(is_on_earth()).dropna(subset="gare_clean")
-    located = located.select("gare_clean", *POSITION, "src_pos", "nom_gare")
-    stations = store(first_per_key(located, ["gare_clean", *POSITION], ["src_pos"]))
+    position = (F.when(is_on_earth(), F.col(name)).alias(name) for name in POSITION)
+    named = entries.dropna(subset="nom_gare").select("gare_clean", *position, "src_pos", "nom_gare")
+    stations = store(first_per_key(named, ["gare_clean", *POSITION], ["src_pos"]))
     cases = store(_cases(labels, stations))
 
-    candidates = _candidates(cases, stations).join(_surroundings(records, cases), "gare_depart", "left")
+    surroundings = _surroundings(records, cases)
+    candidates = _candidates(cases, stations).join(surroundings, "gare_depart", "left")
     is_answer = F.col("src_pos") == F.col("answer")
     candidates, measured = store_and_measure(
         candidates.select(
@@ -73,20 +74,22 @@ def link_labels(records: DataFrame, labels: DataFrame, entries: DataFrame) -> Da
 def _cases(labels: DataFrame, stations: DataFrame) -> DataFrame:
     """Each label with the ``sought`` name, and either its ``answer`` or its ``problem``."""
     per_key = stations.groupBy("gare_clean").agg(
-        F.count("*").alias("n_positions"),
-        F.min("src_pos").alias("src_pos"),
-        F.min(F.array(cartesian_km())).alias("xyz"),
+        F.count("latitude").alias("n_positions"),
+        F.min_by("src_pos", "latitude").alias("src_pos"),
+        F.min_by(F.array(cartesian_km()), "latitude").alias("xyz"),
     )
-    is_known, key = F.col("n_positions") == 1, F.col("gare_clean")
+    key, n_positions = F.col("gare_clean"), F.col("n_positions")
+    is_known = n_positions == 1
     practice = F.when(F.col("is_aliased"), name_key(F.col("gare_depart"))).otherwise(_worn(key))
-    problem = F.when(F.isnull("n_positions"), "unmatched").when(~is_known, "ambiguous")
-    return labels.join(per_key, "gare_clean", "left").select(
+    problem = F.when(n_positions.isNull(), "unmatched").when(n_positions > 1, "ambiguous")
+    cases = labels.join(per_key, "gare_clean", "left").select(
         "gare_depart",
         F.when(is_known, practice).otherwise(key).alias("sought"),
         F.when(is_known, F.col("src_pos")).alias("answer"),
         F.when(is_known, F.col("xyz")).alias("xyz"),
         problem.alias("problem"),
     )
+    return cases.dropna(how="all", subset=["answer", "problem"])
 
 
 def _worn(key: Column) -> Column:

@@ -3,23 +3,22 @@
 from datetime import date
 
 import pandas as pd
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trackside.functions.numbers import NEGLIGIBLE
 from trackside.operators.joins import lookup_join
 from trackside.operators.regression import (
     learn_log_odds,
     least_squares,
+    panel_slopes,
     product_sums,
     root_mean_squared_error,
 )
-from trackside.plans.punctuality.records import load_records, operated_records, total_trains
+from trackside.plans.punctuality.records import load_records, operated_records
+from trackside.plans.punctuality.routes import route_months
 from trackside.plans.weather.monthly import load_station_weather, one_row_per_month
 from trackside.schemas import ROUTE, STATION_MONTH
-from trackside.sources.scratch import store_and_measure
+from trackside.sources.scratch import store, store_and_measure
 
 TEST_FROM = date(2024, 1, 1)
 
@@ -34,8 +33,6 @@ _MEASURES = [measure for measure, _ in WEATHER_KINDS.values()]
 
 # A route's history outweighs the network's average once it has this many trains.
 _PRIOR_TRAINS = 100
-# Weather cancels a few percent of a month's trains; beyond this share it is taken for a strike.
-_STRIKE_CANCEL_RATE = 0.08
 
 
 def with_measures(rows: DataFrame, weather: DataFrame) -> DataFrame:
@@ -116,53 +113,32 @@ def classify_disruption(cases: DataFrame, test_from: date = TEST_FROM) -> DataFr
     return examples.where("NOT is_past").select("record_id", "is_disrupted", probability)
 
 
-def attribute_delays(route_months: DataFrame) -> DataFrame:
+def attribute_delays(monthly: DataFrame) -> DataFrame:
     """The late trains per route and year that would have been on time in fair weather.
 
     The late rate is regressed on how far each kind of weather exceeds its fair level, weighting
-    by trains. Each route is compared only with itself, and the month of the year and the share
-    of trains lost to strikes are held fixed, so none of those is credited to the weather.
+    by trains. Each route and each calendar month has a level of its own, so neither a bad line,
+    nor the season, nor a strike is credited to the weather.
     """
-    cancel_rate = F.coalesce(F.try_divide("trains_cancelled", "trains_planned"), F.lit(0.0))
-    regressors = {kind: _excess(kind) for kind in WEATHER_KINDS}
-    regressors["strike"] = (cancel_rate > _STRIKE_CANCEL_RATE).cast("double")
-    regressors |= {f"month_{m}": F.expr(f"double(month(month_start) = {m})") for m in range(2, 13)}
-    route = f"OVER (PARTITION BY {', '.join(ROUTE)})"
-
-    def off_route_mean(name: str) -> Column:
-        return F.expr(f"{name} - sum({name} * trains_ran) {route} / sum(trains_ran) {route}")
-
-    months, measured = store_and_measure(
-        route_months.withColumns(regressors).select(
-            *ROUTE,
-            F.year("month_start").alias("report_year"),
-            "trains_ran",
-            "late_arrivals",
-            *WEATHER_KINDS,
-            F.array(*map(off_route_mean, regressors)).alias("features"),
-            off_route_mean("late_rate").alias("label"),
-        ),
-        varies=F.max(F.abs("label")) > NEGLIGIBLE,
-    )
-    slopes = dict.fromkeys(WEATHER_KINDS, 0.0)
-    if measured["varies"]:
-        learner = LinearRegression(weightCol="trains_ran", solver="normal", regParam=1e-6)
-        model = learner.fit(months.withColumn("features", array_to_vector("features")))
-        # Bad weather is not credited with making trains punctual.
-        slopes = {kind: max(float(model.coefficients[i]), 0.0) for i, kind in enumerate(slopes)}
-
-    caused = {kind: F.col(kind) * F.col("trains_ran") * slope for kind, slope in slopes.items()}
-    # Weather cannot have delayed more trains than were late.
-    fits = F.least(F.try_divide("late_arrivals", sum(caused.values())), F.lit(1.0))
-    by_kind = {f"late_by_{kind}": F.sum(trains * fits) for kind, trains in caused.items()}
-    yearly = months.groupBy(*ROUTE, "report_year").agg(
-        F.count("*").alias("n_months"),
-        F.sum("trains_ran").alias("trains_ran"),
-        F.sum("late_arrivals").alias("late_arrivals"),
-        *(total.alias(name) for name, total in by_kind.items()),
+    counts = ["trains_ran", "late_arrivals"]
+    excesses = (_excess(kind).alias(kind) for kind in WEATHER_KINDS)
+    months = store(monthly.select(*ROUTE, "month_start", *counts, "late_rate", *excesses))
+    slopes = panel_slopes(
+        months, list(WEATHER_KINDS), "late_rate", ROUTE, "month_start", weight="trains_ran"
     )
-    return yearly.withColumn("late_by_weather", sum(map(F.col, by_kind))).withColumn(
-        "weather_share", F.try_divide("late_by_weather", "late_arrivals")
+    # Weather neither makes trains punctual, nor delays more of them than were late.
+    caused = {k: F.col(k) * F.col("trains_ran") * max(0.0, slope) for k, slope in slopes.items()}
+    scale = F.least(F.try_divide("late_arrivals", sum(caused.values())), F.lit(1.0))
+    by_kind = {f"late_by_{kind}": F.sum(trains * scale) for kind, trains in caused.items()}
+    return (
+        months.groupBy(*ROUTE, F.year("month_start").alias("report_year"))
+        .agg(
+            F.count("*").alias("n_months"),
+            *(F.sum(name).alias(name) for name in counts),
+            *(total.alias(name) for name, total in by_kind.items()),
+        )
+        .withColumn("late_by_weather", sum(map(F.col, by_kind)))
+        .withColumn("weather_share", F.try_divide("late_by_weather", "late_arrivals"))
     )
 
 
@@ -183,5 +159,5 @@ def disrupted_month_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def weather_attributed_delays(spark: SparkSession, folder: str) -> DataFrame:
     """How many late trains the weather caused on each route in each year."""
-    monthly = total_trains(operated_records(load_records(spark, folder)), [*ROUTE, "month_start"])
+    monthly = route_months(load_records(spark, folder))
     return attribute_delays(with_measures(monthly, load_station_weather(spark, folder)))

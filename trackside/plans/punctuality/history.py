@@ -82,6 +82,28 @@ def revision_history(records: DataFrame, rows_per_task: int = ROWS_PER_TASK) ->
     )
 
 
+def settling_times(records: DataFrame) -> DataFrame:
+    """Per service and month: how many days after its end the figures came, and last changed."""
+    age = F.datediff(F.col("published_at").cast("date"), F.last_day("month_start"))
+    route_months = versions(records, []).groupBy(ROUTE_MONTH).agg(
+        F.min(age).alias("first_after"),
+        F.max(age).alias("final_after"),
+        (F.min("record_id") != F.max("record_id")).alias("is_corrected"),
+    )
+    return route_months.groupBy("service", "month_start").agg(
+        F.count("*").alias("n_routes"),
+        F.count_if("is_corrected").alias("n_corrected"),
+        F.avg("first_after").alias("mean_days_to_publish"),
+        F.max("first_after").alias("days_to_complete"),
+        F.max("final_after").alias("days_to_final"),
+    )
+
+
+def publication_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each month takes to be complete and final, and so when it can be reported on."""
+    return settling_times(load_records(spark, folder))
+
+
 def punctuality_revision_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every published version of each route-month, and what it did to the late arrivals."""
     return revision_history(load_records(spark, folder))

@@ -31,8 +31,8 @@ def travel_times_from_hub(records: DataFrame) -> DataFrame:
     """The quickest chain of legs from the departure with the most records to every label."""
     timed = _journeys(records).where("journey_min > 0")
     legs = timed.groupBy("src", "dst").agg(F.min("journey_min").alias("length"))
-    traffic = timed.groupBy(F.col("src").alias("node")).agg(F.count_distinct("record_id").alias("n"))
-    hub = traffic.orderBy(F.desc("n"), "node").limit(1)
+    traffic = timed.groupBy("src").agg(F.count_distinct("record_id").alias("n_records"))
+    hub = traffic.orderBy(F.desc("n_records"), "src").limit(1).selectExpr("src AS node")
     return shortest_paths(legs, hub).toDF("station_label", "total_min", "n_legs")
 
 

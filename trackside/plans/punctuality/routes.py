@@ -18,6 +18,9 @@ from trackside.plans.punctuality.records import (
 )
 from trackside.schemas import CAUSE_PERCENTAGES, ROUTE, ROUTE_MONTH
 
+# Weather cancels a few percent of a month's trains; beyond this share it is taken for a strike.
+STRIKE_CANCEL_RATE = 0.08
+
 
 def route_months(records: DataFrame) -> DataFrame:
     """Train counts and the late rate per route and month, over all services."""
@@ -41,6 +44,7 @@ def late_trends(monthly: DataFrame) -> DataFrame:
     """Each month's late rate beside earlier ones. Frames count calendar months, not rows."""
     by_month = Window.partitionBy(ROUTE).orderBy("month_number")
     year = by_month.rangeBetween(-11, 0)
+    pooled_rate = F.sum("late_arrivals").over(year) / F.sum("trains_ran").over(year)
 
     def rate_earlier(months: int) -> Column:
         return F.max("late_rate").over(by_month.rangeBetween(-months, -months))
@@ -52,7 +56,7 @@ def late_trends(monthly: DataFrame) -> DataFrame:
         "late_rate",
         rate_earlier(1).alias("rate_month_before"),
         rate_earlier(12).alias("rate_year_before"),
-        (F.sum("late_arrivals").over(year) / F.sum("trains_ran").over(year)).alias("rate_12_months"),
+        pooled_rate.alias("rate_12_months"),
         F.count("*").over(year).alias("n_months"),
     )
 
@@ -77,7 +81,8 @@ def reporting_gaps(records: DataFrame) -> DataFrame:
     """The runs of months that a service's route skipped between two reports."""
     route = ["service", *ROUTE]
     reported = with_month(records).select(ROUTE_MONTH).dropna().distinct()
-    resumed = F.lead("month_start").over(Window.partitionBy(*ROUTE, "service").orderBy("month_start"))
+    by_month = Window.partitionBy(*ROUTE, "service").orderBy("month_start")
+    resumed = F.lead("month_start").over(by_month)
     gaps = reported.withColumn("resumed", resumed).select(
         *route,
         F.add_months("month_start", 1).alias("first_month"),
@@ -104,6 +109,26 @@ def cause_shares(records: DataFrame) -> DataFrame:
     )
 
 
+def widespread_cancellations(records: DataFrame) -> DataFrame:
+    """The months in which most of a service's routes lost more trains than weather explains."""
+    sound = current_records(records).where(
+        "trains_planned > 0 AND trains_cancelled BETWEEN 0 AND trains_planned"
+    )
+    is_hit = F.col("trains_cancelled") / F.col("trains_planned") > STRIKE_CANCEL_RATE
+    months = sound.groupBy("service", "month_start").agg(
+        F.count("*").alias("n_routes"),
+        F.count_if(is_hit).alias("n_routes_hit"),
+        F.sum("trains_cancelled").alias("trains_cancelled"),
+        (F.sum("trains_cancelled") / F.sum("trains_planned")).alias("cancel_rate"),
+    )
+    return months.where("2 * n_routes_hit > n_routes")
+
+
+def strike_months(spark: SparkSession, folder: str) -> DataFrame:
+    """The months that look like strikes, which comparisons over time should set apart."""
+    return widespread_cancellations(load_records(spark, folder))
+
+
 def worst_routes_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """The ten least punctual routes of each month, among those with at least 30 trains."""
     return worst_routes(route_months(load_records(spark, folder)))

@@ -1,7 +1,8 @@
 WITH flags AS (
     UNPIVOT (
         SELECT 'regularite_liaisons' AS table_name,
-               COLUMNS(*) IS NULL OR typeof(COLUMNS(*)) = 'DOUBLE' AND COLUMNS(*)::VARCHAR LIKE '%nan'
+               COLUMNS(*) IS NULL
+                   OR typeof(COLUMNS(*)) = 'DOUBLE' AND COLUMNS(*)::VARCHAR LIKE '%nan'
         FROM regularite_liaisons
         UNION ALL BY NAME
         SELECT 'weather_daily' AS table_name, COLUMNS(*) IS NULL OR COLUMNS(*)::VARCHAR LIKE '%nan'
@@ -14,7 +15,8 @@ WITH flags AS (
     SELECT table_name, column_name, count(is_missing) AS n_rows,
            count(*) FILTER (is_missing) AS n_missing
     FROM information_schema.columns LEFT JOIN flags USING (table_name, column_name)
-    WHERE table_name IN ('regularite_liaisons', 'weather_daily', 'gares', 'communes', 'departements')
+    WHERE table_name IN ('regularite_liaisons', 'weather_daily', 'gares', 'communes',
+                         'departements')
     GROUP BY ALL
 )
 SELECT table_name, column_name, n_rows, (count(*) OVER (PARTITION BY table_name))::INT AS n_columns,

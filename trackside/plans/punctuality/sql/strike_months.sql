@@ -1,0 +1,9 @@
+-- uses: current_records
+SELECT service, month_start, count(*) AS n_routes,
+       count(*) FILTER (trains_cancelled / trains_planned > 0.08) AS n_routes_hit,
+       sum(trains_cancelled)::BIGINT AS trains_cancelled,
+       sum(trains_cancelled) / sum(trains_planned) AS cancel_rate
+FROM current_records
+WHERE trains_planned > 0 AND trains_cancelled BETWEEN 0 AND trains_planned
+GROUP BY service, month_start
+HAVING n_routes_hit > n_routes / 2

@@ -1,7 +1,8 @@
 -- uses: route_months
 SELECT month_start,
        (row_number() OVER (
-           PARTITION BY month_start ORDER BY late_rate DESC, trains_ran DESC, gare_depart, gare_arrivee
+           PARTITION BY month_start
+           ORDER BY late_rate DESC, trains_ran DESC, gare_depart, gare_arrivee
        ))::INT AS late_rank,
        gare_depart, gare_arrivee, trains_ran, late_arrivals, late_rate
 FROM route_months

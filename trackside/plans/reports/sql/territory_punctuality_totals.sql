@@ -6,7 +6,8 @@ WITH placed AS (
 ), levels AS (
     SELECT 'department' AS area_level, * FROM placed
     UNION ALL SELECT 'region', * REPLACE ('all' AS code_departement) FROM placed
-    UNION ALL SELECT 'network', * REPLACE ('all' AS code_region, 'all' AS code_departement) FROM placed
+    UNION ALL
+    SELECT 'network', * REPLACE ('all' AS code_region, 'all' AS code_departement) FROM placed
 )
 SELECT month_start, area_level, code_region, code_departement, count(*) AS n_records,
        sum(ran)::BIGINT AS trains_ran, sum(late_arrivals)::BIGINT AS late_arrivals,

@@ -115,5 +115,6 @@ def territory_punctuality_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def department_monthly_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly weather per department, from the departure stations that lie in it."""
-    served = load_placed_entries(spark, folder).join(load_labels(spark, folder), "gare_clean", "semi")
+    labels = load_labels(spark, folder)
+    served = load_placed_entries(spark, folder).join(labels, "gare_clean", "semi")
     return department_weather(served, load_responses(spark, folder), load_span(spark, folder))

@@ -11,7 +11,7 @@ from trackside.operators.graph import follow_to_end
 from trackside.plans.stations.matching import load_entries, load_labels
 from trackside.schemas import POSITION
 from trackside.sources.scratch import store
-from trackside.sources.tables import load
+from trackside.sources.tables import load, open_table, open_tables
 
 COMMUNE_WIDTH = 5
 AREA_WIDTH = 2
@@ -136,7 +136,7 @@ def load_label_areas(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Every administrative code of the three lookup tables, raw and repaired."""
-    return code_repairs({name: load(spark, folder, name) for name in CODE_WIDTHS})
+    return code_repairs(open_tables(spark, dict.fromkeys(CODE_WIDTHS, folder)))
 
 
 def best_commune_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,7 +163,10 @@ def catalogue_geography(spark: SparkSession, folder: str) -> DataFrame:
 
 def info_geo(spark: SparkSession, folder: str) -> DataFrame:
     """Each matched station with its commune, department and region; complete rows only."""
-    return place_labels(load_labels(spark, folder), load_placed_entries(spark, folder))
+    departments = open_table(spark, folder, "departements")
+    areas = commune_areas(load(spark, folder, "communes"), departments)
+    placed = placed_entries(load_entries(spark, folder), areas)
+    return place_labels(load_labels(spark, folder), placed)
 
 
 def commune_parent_resolution(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,8 @@
 -- uses: best_commune_rows, repaired_codes
 WITH RECURSIVE links AS (
     SELECT b.com, b.dep, wide AS parent
-    FROM best_commune_rows b JOIN communes USING (src_pos) LEFT JOIN repaired_codes ON raw = comparent
+    FROM best_commune_rows b JOIN communes USING (src_pos)
+    LEFT JOIN repaired_codes ON raw = comparent
 ), walks AS (
     SELECT com AS origin, com, dep, parent, [com] AS visited FROM links
     UNION ALL

@@ -1,6 +1,7 @@
 -- uses: station_reference, stations_clean, info_geo
 WITH traffic AS (
-    SELECT gare_depart, count(*) AS n_rows, coalesce(sum(trains_planned), 0)::BIGINT AS trains_planned
+    SELECT gare_depart, count(*) AS n_rows,
+           coalesce(sum(trains_planned), 0)::BIGINT AS trains_planned
     FROM regularite_liaisons
     WHERE gare_depart IS NOT NULL
     GROUP BY gare_depart
@@ -8,7 +9,8 @@ WITH traffic AS (
     SELECT *, gare_depart IN (SELECT raw_label FROM station_aliases) AS is_aliased,
            (SELECT count(nom_gare) FROM station_reference s WHERE s.gare_depart = t.gare_depart)
                AS n_matches,
-           (SELECT count(*) FROM stations_clean s WHERE s.gare_depart = t.gare_depart) AS n_positions
+           (SELECT count(*) FROM stations_clean s WHERE s.gare_depart = t.gare_depart)
+               AS n_positions
     FROM traffic t
 )
 SELECT *,

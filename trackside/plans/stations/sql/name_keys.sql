@@ -2,7 +2,7 @@
 -- spells out the compatibility characters that occur in place names.
 WITH names AS (
     SELECT nom_gare AS name FROM gares
-    UNION SELECT gare_depart FROM regularite_liaisons
+    UNION SELECT unnest([gare_depart, gare_arrivee]) FROM regularite_liaisons
     UNION SELECT catalogue_name FROM station_aliases
 ), spelt_out AS (
     SELECT name,

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trackside.functions.geo import distance_km, is_on_earth
 from trackside.functions.numbers import sum_or_zero
 from trackside.functions.text import trigrams
 from trackside.operators.columns import stack, with_padded_codes
-from trackside.operators.joins import repeated_keys
+from trackside.operators.joins import Lookup, repeated_keys
 from trackside.operators.similarity import similar_sets
 from trackside.plans.landing.records import accepted_records, known_columns
 from trackside.plans.stations.geography import CODE_WIDTHS, load_areas, placed_entries
@@ -16,11 +17,15 @@ from trackside.plans.stations.matching import (
     load_entries,
     load_label_rules,
     load_labels,
+    locate_labels,
+    matchable_labels,
 )
-from trackside.schemas import POSITION
+from trackside.schemas import POSITION, ROUTE
 from trackside.sources.scratch import store
 from trackside.sources.tables import load
 
+TOP_SPEED_KMH = 320
+
 # Each lookup table's key, and the code that the key leads to.
 _LOOKUP_LINKS = {
     "gares": ("gare_clean", "code_commune"),
@@ -41,7 +46,8 @@ def trace_labels(
     matches = entries.groupBy("gare_clean").agg(
         F.count("*").alias("n_matches"), F.count_distinct(*POSITION).alias("n_positions")
     )
-    placed = placed_entries(entries, areas).groupBy("gare_clean").agg(F.count("*").alias("n_placed"))
+    placed = placed_entries(entries, areas)
+    placed = placed.groupBy("gare_clean").agg(F.count("*").alias("n_placed"))
     verdict = (
         F.when(F.isnotnull("exclusion"), F.col("exclusion"))
         .when(F.col("n_matches") == 0, "unmatched")
@@ -56,7 +62,8 @@ def trace_labels(
         .join(matches, "gare_clean", "left")
         .join(placed, "gare_clean", "left")
         .fillna(0, ["n_matches", "n_positions"])
-        .select(*traffic.columns, "is_aliased", "n_matches", "n_positions", verdict.alias("verdict"))
+        .withColumn("verdict", verdict)
+        .select(*traffic.columns, "is_aliased", "n_matches", "n_positions", "verdict")
     )
 
 
@@ -125,6 +132,32 @@ def compare_editions(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def implied_speeds(records: DataFrame, rules: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each route's straight-line speed, where both of its labels have exactly one position."""
+    timed = records.where("journey_min > 0 AND gare_depart != gare_arrivee")
+    routes = store(timed.groupBy(ROUTE).agg(F.min("journey_min").alias("journey_min")))
+    ends = routes.select(F.explode(F.array(*ROUTE)).alias("gare_depart"))
+    located = locate_labels(matchable_labels(ends, rules), entries.where(is_on_earth()))
+    only = (F.min(name).alias(name) for name in POSITION)
+    positions = located.groupBy("gare_depart").agg(F.count("*").alias("n"), *only)
+    single = Lookup(positions.where("n = 1").drop("n"))
+    for end in ROUTE:
+        names = {name: f"{end}_{name}" for name in POSITION}
+        routes = single.join_to(routes, [end], "inner", gare_depart=end, **names)
+    distance = distance_km(*(f"{end}_{name}" for end in ROUTE for name in POSITION))
+    return (
+        routes.select(*ROUTE, "journey_min", distance.alias("distance_km"))
+        .withColumn("speed_kmh", F.col("distance_km") * 60 / F.col("journey_min"))
+        .withColumn("is_implausible", F.col("speed_kmh") > TOP_SPEED_KMH)
+    )
+
+
+def route_speed_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The speed that each route implies. An impossible one points to a wrongly placed station."""
+    records = load(spark, folder, "regularite_liaisons")
+    return implied_speeds(records, load_label_rules(spark, folder), load_entries(spark, folder))
+
+
 def duplicate_lookup_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The keys that would multiply rows in a lookup. Several targets mean a real conflict."""
 

@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from trackside.functions.dates import SECONDS_PER_DAY, local_day
 from trackside.functions.geo import is_on_earth
+from trackside.functions.numbers import snap_to_zero
 from trackside.operators.dedup import last_per_key
+from trackside.operators.joins import lookup_join
 from trackside.operators.nearest import nearest_points
+from trackside.operators.ordering import with_dense_rank
 from trackside.plans.punctuality.records import Span, load_span
 from trackside.plans.stations.matching import load_entries, stations_clean
-from trackside.plans.weather.feed import clean_readings, load_readings
+from trackside.plans.weather.feed import clean_readings, current_readings, load_readings
 from trackside.plans.weather.responses import (
+    current_days,
     is_last_step_of_day,
     load_responses,
     set_malformed_aside,
@@ -84,6 +88,37 @@ def _days(first: Column, last: Column) -> Column:
     return F.struct(first.alias("first_day"), last.alias("last_day"))
 
 
+def pack_requests(missing: DataFrame, positions_per_request: int = 10) -> DataFrame:
+    """Number the requests for missing ranges. A request has one range and a few positions.
+
+    A position is asked for once, however many labels share it.
+    """
+    days = ["first_day", "last_day"]
+    distinct = missing.select(*days, *POSITION).distinct()
+    wanted = with_dense_rank(distinct, distinct.columns, "place")
+    starts = wanted.groupBy(days).agg(F.min("place").alias("start"))
+    request_no = F.expr(f"(place - start) DIV {positions_per_request} + 1 AS request_no")
+    return lookup_join(wanted, starts, days).select(*days, request_no, *POSITION)
+
+
+def compare_sources(responses: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per month and measure: the feed's error on the days for which both sources have a value."""
+    feed = current_readings(readings).alias("feed")
+    both = feed.join(current_days(responses).alias("archive"), POSITION_DAY)
+    errors = both.selectExpr("month_start", *(f"feed.{m} - archive.{m} AS {m}" for m in MEASURES))
+    return (
+        errors.unpivot("month_start", MEASURES, "measure_name", "error")
+        .dropna(subset="error")
+        .groupBy("month_start", "measure_name")
+        .agg(
+            F.count("*").alias("n_days"),
+            snap_to_zero(F.avg("error")).alias("bias"),
+            F.avg(F.abs("error")).alias("mean_error"),
+            F.max(F.abs("error")).alias("worst_error"),
+        )
+    )
+
+
 def weather_archive_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The archive and the daily feed as one long table, stored with a folder per month."""
     output = output or scratch_folder(spark, "weather")
@@ -108,3 +143,13 @@ def nearest_weather_point(spark: SparkSession, folder: str, max_km: float = 50.0
     entries = load_entries(spark, folder).where(is_on_earth()).select("src_pos", *POSITION)
     nearest = nearest_points(entries, load_responses(spark, folder).where(is_on_earth()), max_km)
     return entries.join(nearest, POSITION, "left").drop(*POSITION)
+
+
+def weather_fetch_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The calls that a client of the weather archive must make to close all gaps."""
+    return pack_requests(weather_backfill_ranges(spark, folder))
+
+
+def feed_archive_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the provisional feed is from the archive, and so how well it can stand in."""
+    return compare_sources(load_responses(spark, folder), load_readings(spark, folder))

@@ -62,7 +62,8 @@ class ArchiveMonthStore:
         n_days = F.expr("bigint(bit_count(bit_or(shiftleft(1L, day(obs_day))))) AS n_days")
         is_whole = F.expr("n_days = day(last_day(month_start))")
         steps = current_steps(responses, keep=span.contains("obs_day"), wanted=units)
-        figures = roll_up(steps, POSITION_MONTH, MEASURE_REDUCERS, n_days).join(units, POSITION_MONTH)
+        months = roll_up(steps, POSITION_MONTH, MEASURE_REDUCERS, n_days)
+        figures = months.join(units, POSITION_MONTH)
         figures, measured = store_and_measure(figures, whole=F.count_if(is_whole))
         if measured["whole"]:
             whole = figures.where(is_whole).withColumn("stored_by", F.lit(run_no))

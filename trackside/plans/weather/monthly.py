@@ -62,7 +62,8 @@ def anomalies(weather: DataFrame) -> DataFrame:
         F.col("temperature_2m_mean").alias("temperature"),
         F.col("precipitation_sum").alias("precipitation"),
     )
-    normals = {f"{name}_normal": F.avg(name).over(season) for name in ["temperature", "precipitation"]}
+    compared = ["temperature", "precipitation"]
+    normals = {f"{name}_normal": F.avg(name).over(season) for name in compared}
     departures = {
         "temperature_anomaly": snap_to_zero(F.expr("temperature - temperature_normal")),
         "precipitation_ratio": F.expr(

@@ -2,8 +2,9 @@ WITH once AS (
     SELECT DISTINCT ON (response_id) *, count(*) OVER (PARTITION BY response_id) AS n_copies,
            if(interval_s > 0, greatest(ceil((time_end - time_start) / interval_s), 0), NULL)::BIGINT
                AS n_steps,
-           [temperature_2m_mean, temperature_2m_max, temperature_2m_min, precipitation_sum, rain_sum,
-            snowfall_sum, wind_speed_10m_max, wind_gusts_10m_max, daylight_duration] AS lists
+           [temperature_2m_mean, temperature_2m_max, temperature_2m_min,
+            precipitation_sum, rain_sum, snowfall_sum,
+            wind_speed_10m_max, wind_gusts_10m_max, daylight_duration] AS lists
     FROM weather_packed
 ), judged AS (
     SELECT *, time_start + utc_offset_s AS local_start,

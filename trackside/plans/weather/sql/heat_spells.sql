@@ -1,6 +1,7 @@
 -- uses: current_days
 WITH hot AS (
-    SELECT *, obs_day - lag(obs_day) OVER (PARTITION BY latitude, longitude ORDER BY obs_day) AS pause
+    SELECT *,
+           obs_day - lag(obs_day) OVER (PARTITION BY latitude, longitude ORDER BY obs_day) AS pause
     FROM current_days
     WHERE temperature_2m_max >= 30
 ), numbered AS (

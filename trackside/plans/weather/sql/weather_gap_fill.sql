@@ -12,7 +12,8 @@ WITH calendar AS (
 SELECT c.*,
        CASE WHEN a.obs_day = b.obs_day THEN a.degrees
             WHEN b.obs_day - a.obs_day <= 4
-            THEN a.degrees + (b.degrees - a.degrees) * (c.obs_day - a.obs_day) / (b.obs_day - a.obs_day)
+            THEN a.degrees
+                 + (b.degrees - a.degrees) * (c.obs_day - a.obs_day) / (b.obs_day - a.obs_day)
        END AS temperature_2m_mean,
        CASE WHEN a.obs_day = b.obs_day THEN 'observed'
             WHEN b.obs_day - a.obs_day <= 4 THEN 'interpolated'

@@ -15,7 +15,7 @@ from trackside.plans.models.weather_delay import (
     weather_attributed_delays,
     weather_delay_regression,
 )
-from trackside.plans.punctuality.history import punctuality_revision_history
+from trackside.plans.punctuality.history import publication_delays, punctuality_revision_history
 from trackside.plans.punctuality.network import (
     hub_travel_times,
     route_network_components,
@@ -33,6 +33,7 @@ from trackside.plans.punctuality.routes import (
     route_delay_outliers,
     route_late_trends,
     route_reporting_gaps,
+    strike_months,
     worst_routes_by_month,
 )
 from trackside.plans.punctuality.sketches import (
@@ -69,11 +70,14 @@ from trackside.plans.stations.upkeep import (
     catalogue_edition_changes,
     duplicate_lookup_keys,
     label_match_report,
+    route_speed_check,
 )
 from trackside.plans.weather.coverage import (
+    feed_archive_drift,
     nearest_weather_point,
     weather_archive_merge,
     weather_backfill_ranges,
+    weather_fetch_requests,
 )
 from trackside.plans.weather.extremes import (
     approx_weather_percentiles,
@@ -123,6 +127,7 @@ __all__ = [
     "export_json_batches",
     "extract_raw_tables",
     "extreme_weather_days",
+    "feed_archive_drift",
     "first_department_rows",
     "full_run",
     "heat_spells",
@@ -139,6 +144,7 @@ __all__ = [
     "null_profile",
     "parse_positions",
     "position_monthly_weather",
+    "publication_delays",
     "punctuality_csv_round_trip",
     "punctuality_date_range",
     "punctuality_revision_history",
@@ -151,6 +157,7 @@ __all__ = [
     "route_late_trends",
     "route_network_components",
     "route_reporting_gaps",
+    "route_speed_check",
     "station_daily_weather",
     "station_month_mart",
     "station_reference",
@@ -164,6 +171,7 @@ __all__ = [
     "stream_unmatched_labels",
     "stream_weather_month_close",
     "stream_weather_responses",
+    "strike_months",
     "territory_punctuality_totals",
     "transform_processed_tables",
     "unpack_weather_responses",
@@ -173,6 +181,7 @@ __all__ = [
     "weather_backfill_ranges",
     "weather_delay_correlation",
     "weather_delay_regression",
+    "weather_fetch_requests",
     "weather_gap_fill",
     "weather_monthly",
     "worst_routes_by_month",

@@ -56,8 +56,8 @@ class JdbcDatabase:
 class SqliteDatabase:
     """An embedded database, in a file that every executor has mounted at ``path``.
 
-    Tasks take turns, so this is for trials and extracts. Each task records its partition in
-    the transaction that adds its rows, and a retry of the task then adds nothing.
+    Tasks stage their rows side by side but commit in turn, so this is for trials and extracts.
+    A task notes its partition in the transaction that adds its rows, so a retry adds nothing.
     """
 
     path: str | None
@@ -77,22 +77,22 @@ class SqliteDatabase:
         with self.connect() as database:
             database.execute(f"CREATE TABLE IF NOT EXISTS {_identifier(table)} ({columns})")
             database.execute("CREATE TABLE IF NOT EXISTS _delivered (part TEXT PRIMARY KEY)")
-        insert = (
-            f"INSERT INTO {_identifier(table)} ({', '.join(map(_identifier, kinds))}) "
-            f"VALUES ({', '.join('?' * len(kinds))})"
-        )
+        names = ", ".join(map(_identifier, kinds))
+        stage = f"INSERT INTO temp.staged VALUES ({', '.join('?' * len(kinds))})"
+        publish = f"INSERT INTO main.{_identifier(table)} ({names}) SELECT * FROM temp.staged"
 
         def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part, sent = f"{export_id}/{table}/{TaskContext.get().partitionId()}", 0
             with self.connect() as database:
-                database.execute("BEGIN IMMEDIATE")
-                claim = database.execute("INSERT OR IGNORE INTO _delivered VALUES (?)", [part])
+                database.executescript(f"CREATE TEMP TABLE staged ({columns}); BEGIN")
                 for request in in_requests(batches):
-                    sent += request.num_rows
-                    if claim.rowcount:
-                        values = [c.to_pylist() for c in request.columns]
-                        database.executemany(insert, zip(*values, strict=True))
-                database.execute("COMMIT")
+                    values = [each.to_pylist() for each in request.columns]
+                    sent += database.executemany(stage, zip(*values, strict=True)).rowcount
+                database.commit()
+                database.execute("BEGIN IMMEDIATE")
+                if database.execute("INSERT OR IGNORE INTO _delivered VALUES (?)", [part]).rowcount:
+                    database.execute(publish)
+                database.commit()
             yield pa.record_batch({"sent": [sent]})
 
         storable = [

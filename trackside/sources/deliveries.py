@@ -44,9 +44,7 @@ DATASETS = {
                 "mean_delay_15_air"
             ),
             "Prct retard pour cause gestion en gare et réutilisation de matériel": "pct_station",
-            "Prct retard pour cause prise en compte voyageurs (affluence, gestions PSH, correspondances)": (
-                "pct_passengers"
-            ),
+            "Prct retard pour cause prise en compte voyageurs (affluence, gestions PSH, correspondances)": "pct_passengers",
             "Commentaire": "remarks",
         },
     ),

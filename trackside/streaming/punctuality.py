@@ -21,7 +21,7 @@ from trackside.plans.weather.feed import GALE_COLUMNS, gale_readings
 from trackside.schemas import POSITION, ROUTE, ROUTE_MONTH, STATION_MONTH
 from trackside.sinks.batches import BatchTable, KeyedTable
 from trackside.sinks.monthly import in_months, months_of
-from trackside.sources.scratch import scratch_folder
+from trackside.sources.scratch import scratch_folder, store
 from trackside.streaming.runner import append_to, catch_up, each_batch, replay_table
 
 _TOTALLED = ["trains_planned", "late_arrivals"]
@@ -72,7 +72,8 @@ class CorrectedTotals:
             .select(*ROUTE_MONTH, "figures.*", "is_corrected")
         )
         self.route_months = KeyedTable(spark, f"{folder}/route_months", current.schema, ROUTE_MONTH)
-        self.totals = KeyedTable(spark, f"{folder}/totals", self._sum(current).schema, STATION_MONTH)
+        totals = self._sum(current).schema
+        self.totals = KeyedTable(spark, f"{folder}/totals", totals, STATION_MONTH)
         self.writers = [each_batch(current, f"{folder}/checkpoint", self._update, "update")]
 
     @staticmethod
@@ -135,23 +136,35 @@ class GalePairing:
 
     def __init__(self, folder: str, records: DataFrame, readings: DataFrame, stations: DataFrame):
         self.spark, self._path = records.sparkSession, f"{folder}/pairs"
-        located = Lookup(stations)
-        of_record = ["record_id", *STATION_MONTH, "late_arrivals"]
-        of_gale = ["obs_day", "wind_gusts_10m_max"]
-        dated = with_month(records).select(of_record).dropna(subset=STATION_MONTH)
-        gales = gale_readings(readings)
+        sites = self._with_sites(store(stations))
+        dated = with_month(records).select("record_id", *STATION_MONTH, "late_arrivals")
+
+        def once_per_site(stream: DataFrame, identity: str, on: list[str]) -> DataFrame:
+            unseen = stream.dropDuplicates([identity])
+            return lookup_join(unseen, sites.select(*on, "site").distinct(), on, "inner")
 
         # A hub's records are spread over several tasks; gales are rare, so each goes to all.
-        salted = located.join_to(dated, ["gare_depart"], "semi").dropDuplicates(["record_id"])
+        salted = once_per_site(dated.dropna(subset=STATION_MONTH), "record_id", ["gare_depart"])
         salted = salted.withColumn("salt", F.pmod(F.hash("record_id"), F.lit(_GALE_SALTS)))
-        copied = located.join_to(gales.dropDuplicates(["reading_id"]), POSITION, "inner")
+        copied = once_per_site(gale_readings(readings), "reading_id", POSITION)
         copied = copied.withColumn("salt", F.explode(F.lit(list(range(_GALE_SALTS)))))
-        pairs = salted.join(copied, [*STATION_MONTH, "salt"]).select(
-            "record_id", "reading_id", *STATION_MONTH, "late_arrivals", *of_gale
+        pairs = salted.join(copied, ["site", "month_start", "salt"]).select(
+            "record_id", "reading_id", *dated.columns[1:], "obs_day", "wind_gusts_10m_max"
         )
         self._schema = pairs.schema
         self.writers = [append_to(pairs, f"{folder}/checkpoint", self._path)]
 
+    @staticmethod
+    def _with_sites(stations: DataFrame) -> DataFrame:
+        """Add the ``site`` on which the streams meet: a label's only position, or else the label.
+
+        So no record is copied for its label's positions, and no gale for its position's labels.
+        """
+        position = F.concat_ws(" ", F.lit("at"), *POSITION)
+        site = F.when(F.count("*") == 1, F.min(position)).otherwise(F.expr("'of ' || gare_depart"))
+        sites = stations.groupBy("gare_depart").agg(site.alias("site"))
+        return lookup_join(stations, sites, ["gare_depart"])
+
     def read(self) -> DataFrame:
         """Each pair of a record and a gale reading, once."""
         return self.spark.read.schema(self._schema).parquet(self._path)
@@ -169,7 +182,8 @@ def stream_geography_enrichment(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_corrected_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Stream a folder's punctuality table through ``CorrectedTotals``."""
-    records = _replay_records(spark, folder, "periode", "service", *ROUTE, *VERSION_ORDER, *_TOTALLED)
+    columns = ["periode", "service", *ROUTE, *VERSION_ORDER, *_TOTALLED]
+    records = _replay_records(spark, folder, *columns)
     return catch_up(CorrectedTotals(scratch_folder(spark, "stream"), records))
 
 

@@ -37,7 +37,8 @@ def watch_folder(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def replay_table(

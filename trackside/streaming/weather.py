@@ -13,7 +13,7 @@ from trackside.plans.weather.responses import current_steps, malformed, months_s
 from trackside.schemas import MEASURE_REDUCERS, MEASURES, POSITION, POSITION_MONTH, schema_of
 from trackside.session import side_by_side
 from trackside.sinks.batches import BatchTable, KeyedTable
-from trackside.sources.scratch import scratch_folder
+from trackside.sources.scratch import scratch_folder, store_and_measure
 from trackside.streaming.runner import append_to, catch_up, each_batch, replay_table
 
 GRACE_DAYS = 10
@@ -30,7 +30,7 @@ class ArchiveFollower:
     def __init__(self, folder: str, responses: DataFrame):
         self.spark = spark = responses.sparkSession
         months = schema_of(*POSITION_MONTH, *MEASURES, n_steps="bigint", n_responses="bigint")
-        self.archive = BatchTable(spark, f"{folder}/responses", responses.schema)
+        self.archive = BatchTable(spark, f"{folder}/responses", usable(responses).schema)
         self.malformed = BatchTable(spark, f"{folder}/malformed", malformed(responses).schema)
         self.months = KeyedTable(spark, f"{folder}/months", months, POSITION_MONTH)
         self.writers = [each_batch(responses, f"{folder}/checkpoint", self._take_in)]
@@ -44,7 +44,15 @@ class ArchiveFollower:
             ],
         )
         counts = F.count("*").alias("n_steps"), F.count_distinct("response_id").alias("n_responses")
-        steps = current_steps(self.archive.read(), wanted=months_spanned(added).distinct())
+        touched, reach = store_and_measure(
+            months_spanned(added).distinct(),
+            first=F.min("month_start").cast("string"),
+            last=F.last_day(F.max("month_start")).cast("string"),
+        )
+        # The stored days of each response let Parquet skip the files of other periods.
+        first, last = (F.lit(reach[end]).cast("date") for end in ("first", "last"))
+        overlaps = (F.col("last_day") >= first) & (F.col("first_day") <= last)
+        steps = current_steps(self.archive.read().where(overlaps), wanted=touched)
         self.months.upsert(batch_id, roll_up(steps, POSITION_MONTH, MEASURE_REDUCERS, *counts))
 
     def read(self) -> DataFrame:
