@@ -17,10 +17,11 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
         "spark.sql.warehouse.dir": str(home / "warehouse"),
+        "spark.sql.maxMetadataStringLength": "1000",
         # A zone with daylight saving, far from the data's, exposes any dependence on it.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -1,12 +1,7 @@
 """Looking at how Spark runs a query."""
 
-import io
-from contextlib import redirect_stdout
-
 from pyspark.sql import DataFrame
 
 
-def physical_plan(result: DataFrame, mode: str = "simple") -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain(mode=mode)
-    return text.getvalue()
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()

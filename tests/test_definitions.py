@@ -1,6 +1,7 @@
 """Every query that has a definition in SQL gives the same table, by a plan that can scale."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -11,8 +12,27 @@ from trackside import queries
 UNWANTED = r"CartesianProduct|NestedLoopJoin|EvalPython|Sort .*\n.*Exchange SinglePartition"
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """Start all selected cases at once. On tables this small, Spark mostly waits for planning."""
+
+    def run(name: str, folder: str) -> tuple:
+        result = getattr(queries, name)(spark, folder)
+        return physical_plan(result), result.toArrow()
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        started = {}
+        for item in request.session.items:
+            if item.module is request.module:
+                chosen = item.callspec.params
+                case = chosen["name"], request.getfixturevalue(chosen["tables"])
+                started[case] = pool.submit(run, *case)
+        yield started
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in queries.__all__ if name in DEFINITIONS])
-def test_query_equals_its_definition(spark, tables, name):
-    result = getattr(queries, name)(spark, tables)
-    assert not re.search(UNWANTED, physical_plan(result))
-    assert_same_table(result.toArrow(), defined(name, tables))
+def test_query_equals_its_definition(outcomes, tables, name):
+    plan, result = outcomes[name, tables].result()
+    assert not re.search(UNWANTED, plan)
+    assert_same_table(result, defined(name, tables))

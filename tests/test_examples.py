@@ -8,13 +8,18 @@ from tests.building import HERE, NAN, record, response, rows_of, table, write_ta
 from trackside import queries
 from trackside.errors import BadDataError
 from trackside.operators.columns import small_table
-from trackside.plans.punctuality.records import Span, date_range, reported_span
+from trackside.plans.punctuality.records import date_range, reported_span
 from trackside.plans.stations.geography import code_repairs
 from trackside.plans.weather.monthly import station_weather
 from trackside.plans.weather.responses import check_responses
 
-YEAR = Span(date(2024, 1, 1), date(2024, 12, 31))
-STATIONS = "gare_depart string, latitude double, longitude double"
+
+def weather_of(spark, positions: list[tuple], packed: list[dict]):
+    """The first two months of 2024 at the positions of the label A."""
+    schema = "gare_depart string, latitude double, longitude double"
+    stations = small_table(spark, [("A", *at) for at in positions], schema)
+    records = table(spark, "regularite_liaisons", [record(1, "2024-01"), record(2, "2024-02")])
+    return station_weather(stations, records, table(spark, "weather_packed", packed))
 
 
 @pytest.fixture(scope="module")
@@ -91,8 +96,7 @@ def test_the_span_starts_on_its_first_day_and_ends_with_its_last_month(spark):
 
 def test_each_measure_has_its_own_reducer_and_days_are_local(spark):
     packed = response(1, date(2024, 1, 30), [2.0, 4.0, NAN, None])
-    stations = small_table(spark, [("A", *HERE)], STATIONS)
-    assert rows_of(station_weather(stations, table(spark, "weather_packed", [packed]), YEAR)) == [
+    assert rows_of(weather_of(spark, [HERE], [packed])) == [
         ("A", date(2024, 1, 1), 3.0, 4.0, 2.0, 6.0, 6.0, 6.0, 4.0, 4.0, 3.0),
         ("A", date(2024, 2, 1), None, None, None, 0.0, 0.0, 0.0, None, None, None),
     ]
@@ -101,8 +105,7 @@ def test_each_measure_has_its_own_reducer_and_days_are_local(spark):
 def test_two_positions_of_a_label_are_never_added(spark):
     there, start = (45.5, 1.5), date(2024, 1, 30)
     packed = [response(1, start, [0.1, 0.2, 1.0]), response(2, start, [0.1, 0.2, 5.0], there)]
-    stations = small_table(spark, [("A", *HERE), ("A", *there)], STATIONS)
-    weather = station_weather(stations, table(spark, "weather_packed", packed), YEAR)
+    weather = weather_of(spark, [HERE, there], packed)
     assert [rain for (rain,) in rows_of(weather, "rain_sum")] == pytest.approx([0.3, 1.0, 5.0])
 
 

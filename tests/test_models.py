@@ -106,7 +106,7 @@ def test_labels_that_were_held_out_are_linked_back(spark, sample):
     right = [(link.latitude, link.longitude) == at[1:] for link, at in zip(found, answers)]
     assert len(right) >= 20 and np.mean(right) >= 0.85
     assert np.median([link.confidence for link in found]) > 0.5
-    assert (links["---"].problem, links["---"].src_pos) == ("unmatched", None)
+    assert (links["1.5"].problem, links["1.5"].src_pos) == ("unmatched", None)
 
 
 @pytest.fixture
@@ -160,8 +160,11 @@ def test_attribution_never_exceeds_the_late_trains(spark, awkward):
     assert result["late_by_weather"].between(0, result["late_arrivals"] + 1e-9).all()
 
 
-def test_every_problem_label_gets_one_row(spark, awkward):
+def test_only_unmatched_and_ambiguous_labels_are_linked(spark, awkward):
     links = rows_of(queries.label_match_model(spark, awkward), "gare_depart", "problem", "nom_gare")
-    assert len({label for label, *_ in links}) == len(links)
+    report = defined("label_match_report", awkward).to_pylist()
+    verdicts = sorted((row["gare_depart"], row["verdict"]) for row in report)
+    problems = [(label, kind) for label, kind in verdicts if kind in ("unmatched", "ambiguous")]
+    assert [link[:2] for link in links] == problems
     assert {("JUMELLE", "ambiguous", "Jumelle"), ("JUMELLES", "unmatched", "Jumelle")} < set(links)
     assert ("PERDUE", "unmatched", None) in links

@@ -9,13 +9,13 @@ from trackside import queries
 
 
 def test_matching_reads_one_column_of_the_records(spark, awkward):
-    plan = physical_plan(queries.info_geo(spark, awkward), "formatted")
+    plan = physical_plan(queries.info_geo(spark, awkward))
     assert plan.count("regularite_liaisons.parquet") == 1
     assert "ReadSchema: struct<gare_depart:string>" in plan
 
 
 def test_the_span_reaches_the_scan_of_the_feed(spark, awkward):
-    plan = physical_plan(queries.station_daily_weather(spark, awkward), "formatted")
+    plan = physical_plan(queries.station_daily_weather(spark, awkward))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(obs_day,2023-01-15\)", plan)
 
 

@@ -1,6 +1,7 @@
 """Reading and writing tables, and the stores that must survive a stop."""
 
 import math
+import random
 from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
@@ -17,8 +18,9 @@ from trackside.operators.columns import small_table
 from trackside.plans.weather.monthly import WEATHER_MONTHLY, combine_batch_files
 from trackside.queries import punctuality_csv_round_trip
 from trackside.sinks.batches import BatchTable, KeyedTable
+from trackside.sinks.csv_tables import write_csv
 from trackside.sinks.monthly import MonthlyTable
-from trackside.sources.csv_tables import read_csv_table
+from trackside.sources.csv_tables import read_csv_table, read_csv_text
 from trackside.sources.scratch import scratch_folder, scratch_scope
 
 PAIRS = "key string, value bigint"
@@ -40,6 +42,19 @@ def test_a_csv_round_trip_changes_nothing_but_missing_values(spark, tables):
     assert in_order(row.values() for row in result) == in_order(expected)
 
 
+@pytest.mark.parametrize("names", ["a", "abc"])
+def test_any_text_survives_csv(spark, tmp_path, names):
+    chance = random.Random(1)
+    characters = 'a,"\r\n \\#\t\0é'
+    rows = [
+        tuple("".join(chance.choices(characters, k=chance.randint(0, 4))) or None for _ in names)
+        for _ in range(2_000)
+    ]
+    schema = ", ".join(f"{name} string" for name in names)
+    write_csv(small_table(spark, rows, schema), str(tmp_path / "table"))
+    assert rows_of(read_csv_text(spark, str(tmp_path / "table"))) == in_order(rows)
+
+
 def test_csv_columns_are_bound_by_name(spark, tmp_path, pairs):
     path = tmp_path / "export.csv"
     path.write_bytes('value;é;key\r\n7;x;007\r\nNA;y;"a;\n""b"""\r\n'.encode("utf-8-sig"))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 # All quantifiers are possessive: matching never backtracks, however long a field is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+")?+(?:[^\SEP\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?:\A\x{{FEFF}})?+(?!\r?\n|\z)({_FIELD}(?:\SEP{_FIELD})*+)"
+_LINE_WITHOUT_QUOTES = r'[^"\r\n]++(?=\r?\n)'
+_RECORD = rf"(?:\A\x{{FEFF}})?+(?!\r?\n|\z)({_LINE_WITHOUT_QUOTES}|{_FIELD}(?:\SEP{_FIELD})*+)"
 
 
 def _pattern(template: str, separator: Column) -> Column:

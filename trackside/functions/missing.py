@@ -42,6 +42,11 @@ def nan_to_null(number: Column | str) -> Column:
     return F.nanvl(number, F.lit(None))
 
 
+def present(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this filter reaches the scan."""
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
+
+
 def can_hold_nan(field: StructField) -> bool:
     """Whether the column has a floating-point type."""
     return isinstance(field.dataType, DoubleType | FloatType)

@@ -7,8 +7,8 @@ from trackside.functions.expressions import quoted
 
 NEGLIGIBLE = 1e-9
 
-_DECIMAL = r"\A\s*+([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?)\s*+\z"
-_WHOLE = r"\A\s*+(-?\d++)(?:\.0)?\s*+\z"
+_DECIMAL = r"\A\s*+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*+\z"
+_WHOLE = r"\A\s*+-?\d++(\.0)?\s*+\z"
 
 # Adding and subtracting these moves a double to a multiple of 2^-20 and of 2^-60.
 _COARSE_GRID = 1.5 * 2.0**32
@@ -17,13 +17,13 @@ _FINE_GRID = 1.5 * 2.0**-8
 
 def to_number(text: Column) -> Column:
     """A finite double from decimal notation; null for ``12,5``, ``nan``, ``1d`` and the like."""
-    number = F.regexp_extract(text, _DECIMAL, 1).try_cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    number = text.try_cast("double")
+    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
 
 
 def to_count(text: Column) -> Column:
     """A bigint from digits with an optional minus and an optional ``.0``; otherwise null."""
-    return F.regexp_extract(text, _WHOLE, 1).try_cast("bigint")
+    return F.when(text.rlike(_WHOLE), F.substring_index(text, ".", 1).try_cast("bigint"))
 
 
 def snap_to_zero(number: Column) -> Column:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from trackside.errors import ExportError, SettingsError
 from trackside.jobs.transform import open_raw_tables, station_tables
 from trackside.operators.columns import small_table, without_nan
-from trackside.plans.punctuality.records import reported_span
 from trackside.plans.weather.monthly import station_weather
 from trackside.sinks.destinations import Destination, SqliteDatabase
 from trackside.sinks.json_batches import FolderReceiver, JsonBatches
@@ -80,8 +79,7 @@ def export_database(spark: SparkSession, folder: str, output: str | None = None)
     inputs = open_raw_tables(spark, folder, folder)
     records, responses = inputs["regularite_liaisons"], open_table(spark, folder, "weather_packed")
     tables = {"regularite_liaisons": records, **station_tables(inputs)}
-    span = reported_span(records)
-    tables["weather_monthly"] = station_weather(tables["stations_clean"], responses, span)
+    tables["weather_monthly"] = station_weather(tables["stations_clean"], records, responses)
     send_tables({name: tables[name] for name in EXPORTED_TABLES}, database, uuid.uuid4().hex)
 
     counts = [(name, *column) for name in EXPORTED_TABLES for column in database.census(name)]

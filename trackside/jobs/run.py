@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackside.errors import ExportError
+from trackside.functions.missing import present
 from trackside.jobs.export import open_final_tables, send_tables
 from trackside.jobs.extract import extract
 from trackside.jobs.transform import transform
@@ -97,7 +98,7 @@ def exported_per_label(spark: SparkSession, exported: ParquetFolder) -> DataFram
     source = F.col("source")
     rain = F.when(source == "weather_monthly", F.col("precipitation_sum"))
     return (
-        rows.dropna(subset="gare_depart")
+        rows.where(present("gare_depart"))
         .groupBy("gare_depart")
         .agg(
             *(F.count_if(source == table).alias(name) for table, name in counts.items()),

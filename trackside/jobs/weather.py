@@ -49,15 +49,14 @@ def _write_weather(
     spark = records.sparkSession
 
     def build() -> DataFrame:
-        span = reported_span(records)
         if batches:
             kept = ArchiveMonthStore(spark, batches)
             run_no = kept.units.next_batch_id() + 1
-            rows = without_positions(kept.run(run_no, stations, responses, span))
+            rows = without_positions(kept.run(run_no, stations, responses, reported_span(records)))
         else:
-            rows = station_weather(stations, responses, span)
+            rows = station_weather(stations, records, responses)
         rows, measured = store_and_measure(rows, n_rows=F.count("*"))
-        log.info("Weather from %s to %s: %d station-months", *span, measured["n_rows"])
+        log.info("Weather for %d station-months", measured["n_rows"])
         if measured["n_rows"]:
             write_csv(sort_rows(rows, STATION_MONTH), f"{output}/weather_monthly.csv")
         return rows

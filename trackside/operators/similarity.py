@@ -66,8 +66,10 @@ def _rarest_first(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def _probes(ordered: DataFrame, side: str, how_many: Column) -> DataFrame:
-    return ordered.where(F.col("side") == side).select(
+    probes = ordered.where(F.col("side") == side).select(
         F.col("key").alias(f"{side}_key"),
         F.col("tokens").alias(f"{side}_tokens"),
         F.posexplode(F.slice("tokens", 1, how_many)).alias(f"{side}_place", "token"),
     )
+    # Spark estimates a size from before the explosion, and might broadcast on that guess.
+    return probes.hint("merge")

@@ -49,12 +49,14 @@ def _lines(files: DataFrame) -> DataFrame:
     """
     body, separator, is_ok = F.col("body"), F.col("separator"), F.col("verdict") == "ok"
     records = F.when(is_ok, split_records(body, separator)).otherwise(F.array(body))
+    fields = F.when(is_ok, split_fields(F.col("record"), separator))
     return (
         inspect_files(files)
         .select("*", F.posexplode(records).alias("record_no", "record"))
         .drop("body")
         .withColumn("record_no", F.when(is_ok, F.col("record_no").cast("bigint")))
-        .withColumn("fields", F.when(is_ok, split_fields(F.col("record"), separator)))
+        # As a plain column, the fields would be split anew for every filter that looks at them.
+        .withColumn("fields", F.explode(F.array(fields)))
         .withColumn("is_overlong", F.array_size("fields") > F.array_size("header"))
     )
 

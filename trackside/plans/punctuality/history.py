@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackside.functions.missing import present
 from trackside.operators.dedup import last_per_key
 from trackside.operators.ordering import with_neighbours
 from trackside.operators.skew import ROWS_PER_TASK, find_hot_keys
@@ -62,7 +63,7 @@ def unkeyed_records(records: DataFrame) -> DataFrame:
         .when(F.isnull("month_start"), "bad_month")
     )
     judged = with_month(records).withColumn("reason", reason)
-    return judged.dropna(subset="reason").drop("month_start")
+    return judged.where(present("reason")).drop("month_start")
 
 
 def revision_history(records: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:

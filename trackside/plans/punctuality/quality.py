@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackside.functions.dates import to_day
-from trackside.functions.missing import missing_in_row, nan_to_null
+from trackside.functions.missing import missing_in_row, nan_to_null, present
 from trackside.operators.profile import profile_tables
 from trackside.plans.punctuality.records import load_records
 from trackside.schemas import CAUSE_PERCENTAGES, ROUTE
@@ -67,7 +67,7 @@ def usable_records(records: DataFrame) -> DataFrame:
     """Each record that has its essential columns, once, with its copies and gaps counted."""
     expected = [field for field in records.schema if field.name not in OPTIONAL]
     return (
-        records.dropna(subset=ESSENTIAL)
+        records.where(present(*ESSENTIAL))
         .groupBy("record_id", *ESSENTIAL)
         .agg(F.count("*").alias("n_copies"), F.max(missing_in_row(expected)).alias("n_missing"))
         .withColumn("is_complete", F.col("n_missing") == 0)

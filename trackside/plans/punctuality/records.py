@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from trackside.errors import BadDataError
 from trackside.functions.dates import month_start, to_day
+from trackside.functions.missing import present
 from trackside.functions.numbers import sum_or_zero
 from trackside.operators.dedup import last_per_key
 from trackside.schemas import ROUTE_MONTH, TRAIN_COUNTS
@@ -46,7 +47,7 @@ def with_month(records: DataFrame) -> DataFrame:
 def versions(records: DataFrame, figures: Sequence[str]) -> DataFrame:
     """The records that name a whole route-month, with only the figures that are needed."""
     keyed = with_month(records).select(*ROUTE_MONTH, "record_id", "published_at", *figures)
-    return keyed.dropna(subset=ROUTE_MONTH)
+    return keyed.where(present(*ROUTE_MONTH))
 
 
 def current_records(records: DataFrame, figures: Sequence[str] = TRAIN_COUNTS) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackside.functions.dates import month_number
+from trackside.functions.missing import present
 from trackside.functions.numbers import NEGLIGIBLE, snap_to_zero
 from trackside.plans.punctuality.records import (
     current_records,
@@ -80,7 +81,7 @@ def late_rate_outliers(monthly: DataFrame, min_months: int = 12) -> DataFrame:
 def reporting_gaps(records: DataFrame) -> DataFrame:
     """The runs of months that a service's route skipped between two reports."""
     route = ["service", *ROUTE]
-    reported = with_month(records).select(ROUTE_MONTH).dropna().distinct()
+    reported = with_month(records).where(present(*ROUTE_MONTH)).select(ROUTE_MONTH).distinct()
     by_month = Window.partitionBy(*ROUTE, "service").orderBy("month_start")
     resumed = F.lead("month_start").over(by_month)
     gaps = reported.withColumn("resumed", resumed).select(

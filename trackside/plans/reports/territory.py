@@ -9,16 +9,14 @@ from pyspark.sql import functions as F
 
 from trackside.operators.rollup import roll_up
 from trackside.plans.punctuality.records import (
-    Span,
     current_records,
     load_records,
-    load_span,
     operated_records,
     total_trains,
 )
 from trackside.plans.stations.geography import load_label_areas, load_placed_entries
 from trackside.plans.stations.matching import load_labels
-from trackside.plans.weather.monthly import load_station_weather, one_row_per_month, position_months
+from trackside.plans.weather.monthly import load_station_weather, one_row_per_month, reported_months
 from trackside.plans.weather.responses import load_responses
 from trackside.schemas import POSITION, STATION_MONTH, TRAIN_COUNTS
 from trackside.sinks.monthly import MonthlyTable
@@ -87,10 +85,10 @@ def territory_totals(records: DataFrame, label_areas: DataFrame) -> DataFrame:
     )
 
 
-def department_weather(placed: DataFrame, responses: DataFrame, span: Span) -> DataFrame:
+def department_weather(placed: DataFrame, position_months: DataFrame) -> DataFrame:
     """Monthly weather per department, over the distinct positions that ``placed`` has in it."""
     points = placed.select("code_departement", *POSITION).distinct()
-    figures = points.join(position_months(responses, span, list(DEPARTMENT_REDUCERS)), POSITION)
+    figures = points.join(position_months, POSITION)
     keys = ["code_departement", "month_start"]
     return roll_up(figures, keys, DEPARTMENT_REDUCERS, F.count("*").alias("n_points"))
 
@@ -117,4 +115,5 @@ def department_monthly_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly weather per department, from the departure stations that lie in it."""
     labels = load_labels(spark, folder)
     served = load_placed_entries(spark, folder).join(labels, "gare_clean", "semi")
-    return department_weather(served, load_responses(spark, folder), load_span(spark, folder))
+    months = reported_months(load_records(spark, folder), load_responses(spark, folder))
+    return department_weather(served, months)

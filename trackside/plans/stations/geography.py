@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackside.functions.expressions import quoted
+from trackside.functions.missing import present
 from trackside.functions.text import padded_code
 from trackside.operators.columns import stack, with_padded_codes
 from trackside.operators.dedup import first_per_key, most_complete_per_key
@@ -45,7 +46,7 @@ def code_repairs(tables: dict[str, DataFrame]) -> DataFrame:
 
 def best_communes(communes: DataFrame) -> DataFrame:
     """One row per repaired commune code: the most complete, and of those the first in the file."""
-    repaired = with_padded_codes(communes, CODE_WIDTHS["communes"]).dropna(subset="com")
+    repaired = with_padded_codes(communes, CODE_WIDTHS["communes"]).where(present("com"))
     return most_complete_per_key(repaired, ["com"], among=["dep", "reg"], order=["src_pos"])
 
 
@@ -53,7 +54,7 @@ def first_departments(departments: DataFrame) -> DataFrame:
     """One row per repaired department code: the first in the file, complete or not."""
     repaired = with_padded_codes(departments, CODE_WIDTHS["departements"])
     key = ["code_departement"]
-    return first_per_key(repaired.dropna(subset=key), key, ["src_pos"])
+    return first_per_key(repaired.where(present(*key)), key, ["src_pos"])
 
 
 def commune_areas(communes: DataFrame, departments: DataFrame) -> DataFrame:
@@ -85,7 +86,9 @@ def placed_entries(entries: DataFrame, areas: DataFrame) -> DataFrame:
     areas = areas.drop("verdict")
     placed = coded.join(areas, "code_commune")
     placed = placed.select("gare_clean", *POSITION, *map(quoted, areas.columns))
-    return with_padded_codes(placed, CODE_WIDTHS["gares"] | CODE_WIDTHS["departements"]).dropna()
+    # Deleting one ".0" can uncover another, so the codes that are handed on are repaired again.
+    placed = with_padded_codes(placed, CODE_WIDTHS["gares"] | CODE_WIDTHS["departements"])
+    return placed.dropna()
 
 
 def place_labels(labels: DataFrame, placed: DataFrame) -> DataFrame:

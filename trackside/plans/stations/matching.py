@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackside.functions.geo import coordinates
+from trackside.functions.missing import present
 from trackside.functions.text import is_numeral, name_key
 from trackside.schemas import POSITION
 from trackside.sources.tables import load
@@ -49,7 +50,7 @@ def apply_label_rules(ruled: DataFrame) -> DataFrame:
 
 def matchable_labels(records: DataFrame, rules: DataFrame) -> DataFrame:
     """The distinct departure labels that are neither numeric nor foreign, with their keys."""
-    labels = records.select("gare_depart").dropna().distinct()
+    labels = records.where(present("gare_depart")).select("gare_depart").distinct()
     screened = apply_label_rules(labels.join(rules, "gare_depart", "left"))
     return screened.where("exclusion IS NULL").drop("exclusion")
 
@@ -69,7 +70,7 @@ def match_labels(labels: DataFrame, entries: DataFrame) -> DataFrame:
 
 def located_keys(entries: DataFrame) -> DataFrame:
     """The distinct positions of each name key."""
-    return entries.select("gare_clean", *POSITION).dropna().distinct()
+    return entries.where(present(*POSITION)).select("gare_clean", *POSITION).distinct()
 
 
 def locate_labels(labels: DataFrame, entries: DataFrame) -> DataFrame:

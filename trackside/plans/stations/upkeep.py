@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackside.functions.geo import distance_km, is_on_earth
+from trackside.functions.missing import present
 from trackside.functions.numbers import sum_or_zero
 from trackside.functions.text import trigrams
 from trackside.operators.columns import stack, with_padded_codes
@@ -39,7 +40,7 @@ def trace_labels(
 ) -> DataFrame:
     """Each label's traffic, and the first step of matching at which it gets stuck."""
     traffic = (
-        records.dropna(subset="gare_depart")
+        records.where(present("gare_depart"))
         .groupBy("gare_depart")
         .agg(F.count("*").alias("n_rows"), sum_or_zero("trains_planned").alias("trains_planned"))
     )
@@ -71,7 +72,7 @@ def suggest_aliases(
     labels: DataFrame, entries: DataFrame, threshold: float = 0.5, per_label: int = 3
 ) -> DataFrame:
     """For each unmatched label, the catalogue keys that share the most trigrams with it."""
-    keys = entries.select("gare_clean").dropna().distinct()
+    keys = entries.where(present("gare_clean")).select("gare_clean").distinct()
     unmatched = store(labels.select("gare_depart", "gare_clean").join(keys, "gare_clean", "anti"))
 
     def as_sets(named: DataFrame) -> DataFrame:
@@ -103,7 +104,7 @@ def compare_editions(old: DataFrame, new: DataFrame) -> DataFrame:
     entries = with_padded_codes(catalogue_entries(editions), CODE_WIDTHS["gares"])
     is_position = F.col("is_position")
     facts = (
-        entries.dropna(subset="nom_gare")
+        entries.where(present("nom_gare"))
         .withColumn("is_position", F.explode(F.lit([True, False])))
         .groupBy(
             "gare_clean",

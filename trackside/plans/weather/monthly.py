@@ -4,15 +4,13 @@ Days are reduced to months per position before stations are joined, so labels th
 position share the work, and a label's two positions are never added together.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackside.functions.numbers import snap_to_zero
 from trackside.operators.ordering import sort_rows, with_dense_rank
 from trackside.operators.rollup import roll_up
-from trackside.plans.punctuality.records import Span, load_span
+from trackside.plans.punctuality.records import Span, load_records, reported_span
 from trackside.plans.stations.matching import stations_clean
 from trackside.plans.weather.responses import current_steps, load_responses
 from trackside.schemas import (
@@ -23,18 +21,17 @@ from trackside.schemas import (
     STATION_MONTH,
     schema_of,
 )
+from trackside.session import side_by_side
 from trackside.sinks.csv_tables import write_csv
 from trackside.sources.csv_tables import read_csv_files
 
 WEATHER_MONTHLY = schema_of(*STATION_MONTH, *MEASURES)
 
 
-def position_months(
-    responses: DataFrame, span: Span, measures: Sequence[str] = MEASURES
-) -> DataFrame:
-    """Monthly figures per position, from the days within the span."""
-    steps = current_steps(responses, measures, keep=span.contains("obs_day"))
-    return roll_up(steps, POSITION_MONTH, {name: MEASURE_REDUCERS[name] for name in measures})
+def position_months(steps: DataFrame, span: Span, *counts: Column) -> DataFrame:
+    """Monthly figures per position, from those ``current_steps`` that lie within the span."""
+    in_span = steps.where(span.contains("obs_day"))
+    return roll_up(in_span, POSITION_MONTH, MEASURE_REDUCERS, *counts)
 
 
 def without_positions(station_months: DataFrame) -> DataFrame:
@@ -42,9 +39,17 @@ def without_positions(station_months: DataFrame) -> DataFrame:
     return station_months.select(WEATHER_MONTHLY.names).distinct()
 
 
-def station_weather(stations: DataFrame, responses: DataFrame, span: Span) -> DataFrame:
-    """The ``weather_monthly`` table: the figures of each station's months within the span."""
-    return without_positions(stations.join(position_months(responses, span), POSITION))
+def reported_months(records: DataFrame, responses: DataFrame) -> DataFrame:
+    """``position_months`` of the archive, over the span that the punctuality records cover."""
+    steps, span = side_by_side(
+        records.sparkSession, [lambda: current_steps(responses), lambda: reported_span(records)]
+    )
+    return position_months(steps, span)
+
+
+def station_weather(stations: DataFrame, records: DataFrame, responses: DataFrame) -> DataFrame:
+    """The ``weather_monthly`` table: each station's figures for the months of the records."""
+    return without_positions(stations.join(reported_months(records, responses), POSITION))
 
 
 def one_row_per_month(weather: DataFrame) -> DataFrame:
@@ -88,7 +93,7 @@ def combine_batch_files(spark: SparkSession, batch_folder: str, output: str) ->
 def load_station_weather(spark: SparkSession, folder: str) -> DataFrame:
     """``station_weather`` of a folder's located stations, over its punctuality table's span."""
     stations, responses = stations_clean(spark, folder), load_responses(spark, folder)
-    return station_weather(stations, responses, load_span(spark, folder))
+    return station_weather(stations, load_records(spark, folder), responses)
 
 
 def weather_anomalies(spark: SparkSession, folder: str) -> DataFrame:

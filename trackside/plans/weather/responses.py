@@ -108,27 +108,21 @@ def months_spanned(responses: DataFrame) -> DataFrame:
 
 
 def current_steps(
-    responses: DataFrame,
-    measures: Sequence[str] = MEASURES,
-    keep: Column | None = None,
-    wanted: DataFrame | None = None,
+    responses: DataFrame, measures: Sequence[str] = MEASURES, wanted: DataFrame | None = None
 ) -> DataFrame:
     """One row per position and local time.
 
-    The condition ``keep`` and the position-months in ``wanted`` narrow the steps before any
-    shuffle. Responses at positions that are not wanted stay packed.
+    With ``wanted``, only its position-months; responses at other positions stay packed.
     """
-    keep = F.lit(True) if keep is None else keep
-    if wanted is not None:
-        keep &= F.expr("array_contains(wanted_months, month_start)")
-    marked = _with_shared_months(responses, wanted)
-    return _without_overlaps(marked, measures, ["obs_day", "local_seconds"], keep)
+    if wanted is None:
+        return _without_overlaps(responses, measures, ["local_seconds"], F.lit(True))
+    is_wanted = F.expr("array_contains(months, month_start)")
+    return _without_overlaps(responses, measures, ["local_seconds"], is_wanted, wanted)
 
 
 def current_days(responses: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """One row per position and day. Of several steps in a day, the last stands for it."""
-    marked = _with_shared_months(responses)
-    return _without_overlaps(marked, measures, ["obs_day"], is_last_step_of_day())
+    return _without_overlaps(responses, measures, [], is_last_step_of_day())
 
 
 def is_last_step_of_day() -> Column:
@@ -136,35 +130,33 @@ def is_last_step_of_day() -> Column:
     return F.expr("step = n_steps - 1") | (local_day(step_seconds("step + 1")) > F.col("obs_day"))
 
 
-def _with_shared_months(responses: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    """The usable responses, with the range of months in which their position has several."""
-    months = months_spanned(responses).groupBy(POSITION_MONTH).count()
-    shared = F.when(F.col("count") > 1, F.col("month_start"))
-    ends = F.min(shared).alias("shared_from"), F.max(shared).alias("shared_to")
-    if wanted is None:
-        contested = months.where("count > 1").groupBy(POSITION).agg(*ends)
-        return lookup_join(usable(responses), contested, POSITION)
-    positions = (
-        months.join(wanted, POSITION_MONTH, "semi")
-        .groupBy(POSITION)
-        .agg(*ends, F.collect_list("month_start").alias("wanted_months"))
-    )
-    return lookup_join(usable(responses), positions, POSITION, "inner")
-
-
 def _without_overlaps(
-    marked: DataFrame, measures: Sequence[str], moment: Sequence[str], keep: Column
+    responses: DataFrame,
+    measures: Sequence[str],
+    time_of_day: Sequence[str],
+    keep: Column,
+    wanted: DataFrame | None = None,
 ) -> DataFrame:
     """Let the newest response win each moment.
 
-    Most of an archive overlaps nothing, so only the steps of shared months are shuffled; all
-    others pass straight through.
+    Most of an archive overlaps nothing. So the months in which a position has several responses
+    are found first, and only their steps are shuffled; all others pass straight through.
     """
-    is_shared = F.expr("(month_start BETWEEN shared_from AND shared_to) IS TRUE")
-    key = [*POSITION_MONTH, *moment]
+    months = months_spanned(responses).groupBy(POSITION_MONTH).count()
+    shared = F.when(F.col("count") > 1, F.col("month_start"))
+    marks = [F.min(shared).alias("shared_from"), F.last_day(F.max(shared)).alias("shared_to")]
+    if wanted is None:
+        months, how = months.where("count > 1"), "left"
+    else:
+        months, how = months.join(wanted, POSITION_MONTH, "semi"), "inner"
+        marks.append(F.collect_list("month_start").alias("months"))
+    marked = lookup_join(usable(responses), months.groupBy(POSITION).agg(*marks), POSITION, how)
+
+    is_shared = F.expr("(obs_day BETWEEN shared_from AND shared_to) IS TRUE")
+    key = [*POSITION_MONTH, "obs_day", *time_of_day]
 
-    def steps(responses: DataFrame, condition: Column) -> DataFrame:
-        chosen = unpack(responses, measures).where(condition & keep)
+    def steps(packed: DataFrame, condition: Column) -> DataFrame:
+        chosen = unpack(packed, measures).where(condition & keep)
         return chosen.select(*key, "response_id", *measures)
 
     rivals = steps(marked.where("shared_from IS NOT NULL"), is_shared)

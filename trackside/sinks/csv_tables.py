@@ -1,9 +1,20 @@
 """Writing tables as CSV that any other tool can read back unchanged."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# A file with line breaks inside fields cannot be split, so files are kept to a moderate size.
-_ROWS_PER_FILE = 1_000_000
+from trackside.sources.csv_tables import DOUBLED_QUOTES
+
+_OPTIONS = {
+    **DOUBLED_QUOTES,
+    "header": True,
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    # A file with line breaks inside fields cannot be split, so files are kept to a moderate size.
+    "maxRecordsPerFile": 500_000,
+}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -12,15 +23,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
     Quotes are doubled, padding is kept and timestamps keep their microseconds. If the rows are
     sorted, the files hold them in that order when taken by name.
     """
-    rows.write.options(
-        maxRecordsPerFile=_ROWS_PER_FILE,
-        timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    ).csv(
-        path,
-        mode="overwrite",
-        header=True,
-        escape='"',
-        lineSep="\n",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    if len(rows.columns) == 1:
+        # A lone null would be written as an empty line, which readers skip.
+        rows = rows.select(F.concat_ws("", "*").alias(rows.columns[0]))
+    rows.write.options(**_OPTIONS).csv(path, mode="overwrite")

@@ -14,7 +14,8 @@ from trackside.functions.numbers import to_count, to_number
 from trackside.operators.columns import column_names, empty_table, require_columns
 from trackside.sources import filesystem
 
-_DIALECT = {"escape": '"', "multiLine": True}
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+_DIALECT = {**DOUBLED_QUOTES, "multiLine": True}
 
 
 def read_csv_text(

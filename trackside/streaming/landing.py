@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackside.functions.missing import present
 from trackside.functions.numbers import sum_or_zero
 from trackside.plans.landing.ingest import typed_punctuality
 from trackside.plans.landing.records import rejects
@@ -39,7 +40,7 @@ class FileLoader:
 
     def read(self) -> DataFrame:
         """What has been loaded for each departure label."""
-        labelled = self.records.read().dropna(subset="gare_depart")
+        labelled = self.records.read().where(present("gare_depart"))
         return labelled.groupBy("gare_depart").agg(
             F.count("*").alias("n_records"),
             F.count_distinct("file_id").alias("n_files"),

@@ -7,6 +7,7 @@ dropped. It holds only keys, ids and a few figures.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackside.functions.missing import present
 from trackside.functions.numbers import sum_or_zero
 from trackside.operators.joins import Lookup, lookup_join
 from trackside.plans.punctuality.records import VERSION_ORDER, versions, with_month
@@ -25,6 +26,7 @@ from trackside.sources.scratch import scratch_folder, store
 from trackside.streaming.runner import append_to, catch_up, each_batch, replay_table
 
 _TOTALLED = ["trains_planned", "late_arrivals"]
+_WATCHED = ["record_id", "gare_depart", "published_at"]
 _GALE_SALTS = 8
 
 
@@ -33,7 +35,7 @@ class GeographyEnricher:
 
     def __init__(self, folder: str, records: DataFrame, label_areas: DataFrame):
         self.spark, self._path = records.sparkSession, f"{folder}/records"
-        unseen = with_month(records).dropna(subset="month_start").dropDuplicates(["record_id"])
+        unseen = with_month(records).where(present("month_start")).dropDuplicates(["record_id"])
         regions = label_areas.select("gare_depart", "code_region")
         enriched = lookup_join(unseen, regions, ["gare_depart"]).fillna("unknown", "code_region")
         self._schema = enriched.schema
@@ -104,7 +106,7 @@ class UnmatchedLabelWatch:
 
     def __init__(self, folder: str, records: DataFrame, rules: DataFrame, entries: DataFrame):
         self.spark = spark = records.sparkSession
-        labelled = records.select("record_id", "gare_depart", "published_at").dropna()
+        labelled = records.where(present("gare_depart")).select(_WATCHED)
         screened = apply_label_rules(lookup_join(labelled, rules, ["gare_depart"]))
         known_keys = entries.select("gare_clean").distinct()
         tallies = (
@@ -144,7 +146,7 @@ class GalePairing:
             return lookup_join(unseen, sites.select(*on, "site").distinct(), on, "inner")
 
         # A hub's records are spread over several tasks; gales are rare, so each goes to all.
-        salted = once_per_site(dated.dropna(subset=STATION_MONTH), "record_id", ["gare_depart"])
+        salted = once_per_site(dated.where(present(*STATION_MONTH)), "record_id", ["gare_depart"])
         salted = salted.withColumn("salt", F.pmod(F.hash("record_id"), F.lit(_GALE_SALTS)))
         copied = once_per_site(gale_readings(readings), "reading_id", POSITION)
         copied = copied.withColumn("salt", F.explode(F.lit(list(range(_GALE_SALTS)))))
@@ -189,7 +191,7 @@ def stream_corrected_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_unmatched_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Stream a folder's punctuality table through an ``UnmatchedLabelWatch``."""
-    records = _replay_records(spark, folder, "record_id", "gare_depart", "published_at")
+    records = _replay_records(spark, folder, *_WATCHED)
     rules, entries = load_label_rules(spark, folder), load_entries(spark, folder)
     return catch_up(UnmatchedLabelWatch(scratch_folder(spark, "stream"), records, rules, entries))
 
