@@ -76,6 +76,11 @@ def test_extract_names_every_dataset_without_a_file(spark, tmp_path):
         extract(spark, folder, str(tmp_path / "raw"))
 
 
+def test_a_strict_extract_writes_nothing(spark, awkward, tmp_path, caplog):
+    assert main(["extract", awkward, str(tmp_path / "raw"), "--strict"], spark) == 1
+    assert "6 faulty files" in caplog.text and not (tmp_path / "raw").exists()
+
+
 def test_transform_writes_and_reports_four_tables(spark, tables, tmp_path):
     derived = ["station_reference", "stations_clean", "info_geo"]
     expected = {name: defined(name, tables).to_pylist() for name in derived}

@@ -32,7 +32,7 @@ from trackside.operators.profile import profile_tables
 from trackside.operators.regression import least_squares, product_sums
 from trackside.operators.rollup import roll_up
 from trackside.operators.similarity import nested_sets, similar_sets
-from trackside.operators.skew import find_hot_keys
+from trackside.operators.skew import find_hot_keys, splittable
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 NO_BROADCAST = {"spark.trackside.broadcastBytes": "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -109,10 +109,13 @@ def test_a_small_lookup_is_broadcast(skewed):
 
 
 def test_a_large_lookup_lets_spark_split_the_hot_key(skewed, configure):
+    rows, lookup = skewed
     configure(NO_BROADCAST | NO_COALESCING | {"spark.sql.shuffle.partitions": "16"})
     configure({"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k"})
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"})
-    assert largest_task_share(lookup_join(*skewed, ["key"])) < 0.2
+    assert largest_task_share(rows.join(lookup, "key", "left")) > 0.5
+    assert largest_task_share(rows.join(splittable(lookup), "key", "left")) < 0.2
+    assert largest_task_share(lookup_join(rows, lookup, ["key"])) < 0.2
 
 
 def test_without_adaptive_execution_the_hot_key_is_salted(skewed, configure):

@@ -17,7 +17,13 @@ from trackside.jobs.transform import transform
 from trackside.jobs.weather import weather
 from trackside.plans.stations.starter_lists import write_starter_lists
 from trackside.session import build_session
-from trackside.sinks.destinations import Destination, JdbcDatabase, ParquetFolder, SqliteDatabase
+from trackside.sinks.destinations import (
+    MAX_CONNECTIONS,
+    Destination,
+    JdbcDatabase,
+    ParquetFolder,
+    SqliteDatabase,
+)
 from trackside.sinks.json_batches import HttpReceiver, JsonBatches
 
 log = logging.getLogger("trackside")
@@ -44,12 +50,13 @@ def _execute(
 ) -> None:
     match options.command:
         case "extract":
-            extract(spark, options.deliveries, options.raw).show(_REPORT_ROWS, truncate=False)
+            report = extract(spark, options.deliveries, options.raw, options.strict)
+            report.show(_REPORT_ROWS, truncate=False)
         case "transform":
             report = transform(spark, options.raw, options.processed, options.lists)
             report.show(_REPORT_ROWS, truncate=False)
         case "weather":
-            weather(spark, options.processed, options.archive, options.batches)
+            weather(spark, options.processed, options.archive, options.batches, options.strict)
         case "export":
             export(spark, options.processed, destination)
         case "run":
@@ -78,7 +85,7 @@ def _destination(kind: str, address: str | None) -> Destination:
         raise SettingsError("Set TRACKSIDE_CREDENTIALS to a JSON object; {} for none.") from None
     if kind == "jdbc":
         return JdbcDatabase(address, credentials)
-    return JsonBatches(HttpReceiver(address, credentials))
+    return JsonBatches(HttpReceiver(address, credentials), MAX_CONNECTIONS)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -91,11 +98,13 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(folder, help="a folder")
         return subparser
 
-    command("extract", "land delivered CSV files as raw tables", "deliveries", "raw")
+    extracting = command("extract", "land delivered CSV files as raw tables", "deliveries", "raw")
     transforming = command("transform", "match labels to stations and places", "raw", "processed")
     transforming.add_argument("--lists", help="folder of the two label lists, if not the raw one")
     weathering = command("weather", "compute monthly weather per station", "processed", "archive")
     weathering.add_argument("--batches", help="folder in which finished months are kept")
+    for checking in (extracting, weathering):
+        checking.add_argument("--strict", action="store_true", help="fail on faulty input")
     exporting = command("export", "append the final tables to a destination", "processed")
     running = command("run", "run or resume all four stages", "inputs", "folder")
     running.add_argument("--until", choices=STAGES, default=STAGES[-1], help="last stage to run")

@@ -11,7 +11,13 @@ from trackside.functions.expressions import quoted
 from trackside.functions.numbers import sum_or_zero
 from trackside.operators.columns import small_table
 from trackside.operators.profile import column_census
-from trackside.plans.landing.records import accepted_records, delivered_headers, field, rejects
+from trackside.plans.landing.records import (
+    accepted_records,
+    check_files,
+    delivered_headers,
+    field,
+    rejects,
+)
 from trackside.session import side_by_side
 from trackside.sinks.csv_tables import write_csv
 from trackside.sinks.parquet_tables import write_parquet
@@ -25,17 +31,19 @@ log = logging.getLogger(__name__)
 _REPORT = "dataset string, column_name string, n_rows bigint, n_missing bigint, n_chars bigint"
 
 
-def extract(spark: SparkSession, deliveries: str, raw: str) -> DataFrame:
+def extract(spark: SparkSession, deliveries: str, raw: str, strict: bool = False) -> DataFrame:
     """Replace the four tables in the ``raw`` folder, and report on each column as read back.
 
     ``deliveries`` holds either a ``landed_files`` table or one folder of CSV files per dataset.
     Files are stacked by header name and text is left as delivered. Whatever cannot be used goes
-    to ``rejected.parquet`` with the reason.
+    to ``rejected.parquet`` with the reason, or with ``strict`` stops the stage before it writes.
     """
     if find_table(spark, deliveries, "landed_files"):
         files = load(spark, deliveries, "landed_files")
     else:
         files = read_inbox(spark, deliveries)
+    if strict:
+        check_files(files, strict=True)
     headers = delivered_headers(files)
     if absent := [dataset for dataset in DATASETS if dataset not in headers]:
         raise MissingInputError(f"No usable file was delivered for: {', '.join(absent)}")

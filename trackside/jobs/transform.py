@@ -55,6 +55,7 @@ def open_raw_tables(spark: SparkSession, raw: str, lists: str) -> dict[str, Data
     inputs = open_tables(spark, dict.fromkeys(DATASETS, raw) | dict.fromkeys(LISTS, lists))
     required = {name: layout.required_columns for name, layout in DATASETS.items()}
     required |= {name: SCHEMAS[name].names for name in LISTS}
+    required |= {name: [*required[name], "src_pos"] for name in ["communes", "departements"]}
     require_columns({name: (rows, required[name]) for name, rows in inputs.items()})
     require_unique(inputs["station_aliases"], ["raw_label"], "station_aliases")
     return inputs

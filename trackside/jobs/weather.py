@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from trackside.operators.columns import require_columns
 from trackside.operators.ordering import sort_rows
-from trackside.plans.punctuality.records import load_records, reported_span
+from trackside.plans.punctuality.records import date_range, load_records, reported_span
 from trackside.plans.stations.matching import stations_clean
 from trackside.plans.weather.incremental import ArchiveMonthStore
 from trackside.plans.weather.monthly import station_weather, without_positions
-from trackside.plans.weather.responses import load_responses, set_malformed_aside
+from trackside.plans.weather.responses import check_responses, load_responses, set_malformed_aside
 from trackside.schemas import POSITION, SCHEMAS, STATION_MONTH
 from trackside.session import side_by_side
 from trackside.sinks.csv_tables import write_csv
@@ -29,16 +29,24 @@ _REQUIRED = {
 
 
 def weather(
-    spark: SparkSession, processed: str, archive: str, batches: str | None = None
+    spark: SparkSession,
+    processed: str,
+    archive: str,
+    batches: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Add ``weather_monthly`` to the ``processed`` folder, and return it.
 
     ``archive`` is the folder of ``weather_packed``. With a ``batches`` folder, finished months
-    are kept there as the run goes, and later runs reuse them.
+    are kept there as the run goes, and later runs reuse them. ``strict`` fails on an unreadable
+    date or a ragged response, which are otherwise passed over and set aside.
     """
     inputs = open_tables(spark, dict.fromkeys(_REQUIRED, processed) | {"weather_packed": archive})
     require_columns({name: (rows, _REQUIRED[name]) for name, rows in inputs.items()})
     records, stations, responses = inputs.values()
+    if strict:
+        date_range(records, strict=True)
+        check_responses(responses, strict=True)
     stations = stations.select(_STATION).dropna().distinct()
     return _write_weather(records, stations, responses, processed, batches)
 

@@ -4,7 +4,6 @@ Each runs until it has converged, however long that takes. Several steps are cha
 Spark job, whose result is stored; that keeps plans short and makes a lost executor cost one job.
 """
 
-import math
 from itertools import combinations_with_replacement, count, pairwise
 
 import numpy as np
@@ -140,17 +139,17 @@ def page_rank(
     }
 
     state = wiring.nodes.withColumns({"score": F.lit(0.0)} | dict.fromkeys(residuals, F.lit(1.0)))
-    extrapolate, expected, last_step_only = True, math.inf, np.eye(len(residuals))[-1]
+    last_step_only, bound = np.eye(len(residuals))[-1], None
     while True:
         for _ in range(_RANK_STEPS_PER_JOB):
             state = wiring.step(state, *combine)
         state, measured = store_and_measure(state, **measures)
         if wiring.is_empty or measured["worst"] <= tolerance:
             return state.select("node", (score / F.lit(measured["total"])).alias("rank"))
-        # Plain steps are certain to converge at this rate; fall back to them if it is missed.
-        extrapolate = extrapolate and measured["left"] <= expected
-        expected = measured["left"] * damping**_RANK_STEPS_PER_JOB
-        mix = _least_residual_mix(measured["products"]) if extrapolate else last_step_only
+        # Plain steps are certain to keep within this bound, so only they are used when behind it.
+        bound = measured["left"] if bound is None else bound * damping**_RANK_STEPS_PER_JOB
+        is_on_course = measured["left"] <= bound
+        mix = _least_residual_mix(measured["products"]) if is_on_course else last_step_only
         state = state.withColumns(
             {
                 "score": F.col("score") + _weighted(residuals, 1 - np.cumsum(mix)),
@@ -184,14 +183,7 @@ def follow_to_end(links: DataFrame) -> DataFrame:
     ``hops``; the last two are null if the chain runs into a cycle. Every pass doubles the
     distance that each node sees ahead, so a chain of length n takes log n passes.
     """
-    state = store(
-        links.selectExpr(
-            "node",
-            "parent AS ahead",
-            "node AS end",
-            "0L AS hops",
-        )
-    )
+    state = store(links.selectExpr("node", "parent AS ahead", "node AS end", "0L AS hops"))
     walking = None
     while walking != 0:
         beyond = state.toDF("ahead", "next_ahead", "next_end", "next_hops")

@@ -26,6 +26,14 @@ def find_hot_keys(
     return F.xxhash64(*keys).isin(hashes) if hashes else None
 
 
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """An aggregate, ready to be joined on its own key with rows in which that key may be hot.
+
+    Spark would keep the aggregate's partitions, and then cannot split the other side's.
+    """
+    return aggregate.hint("rebalance")
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, is_hot: Column
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from trackside.operators.graph import both_ways
 from trackside.operators.joins import lookup_join
 from trackside.operators.regression import learn_log_odds
 from trackside.operators.similarity import jaccard, nested_sets, similar_sets
+from trackside.operators.skew import splittable
 from trackside.plans.punctuality.records import load_records
 from trackside.plans.stations.matching import load_entries, load_labels
 from trackside.schemas import POSITION, ROUTE
@@ -82,7 +83,7 @@ def _cases(labels: DataFrame, stations: DataFrame) -> DataFrame:
     is_known = n_positions == 1
     practice = F.when(F.col("is_aliased"), name_key(F.col("gare_depart"))).otherwise(_worn(key))
     problem = F.when(n_positions.isNull(), "unmatched").when(n_positions > 1, "ambiguous")
-    cases = labels.join(per_key, "gare_clean", "left").select(
+    cases = labels.join(splittable(per_key), "gare_clean", "left").select(
         "gare_depart",
         F.when(is_known, practice).otherwise(key).alias("sought"),
         F.when(is_known, F.col("src_pos")).alias("answer"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackside.operators.rollup import roll_up
+from trackside.operators.skew import splittable
 from trackside.plans.punctuality.records import (
     current_records,
     load_records,
@@ -113,7 +114,7 @@ def territory_punctuality_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def department_monthly_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly weather per department, from the departure stations that lie in it."""
-    labels = load_labels(spark, folder)
-    served = load_placed_entries(spark, folder).join(labels, "gare_clean", "semi")
+    keys = load_labels(spark, folder).select("gare_clean").distinct()
+    served = load_placed_entries(spark, folder).join(splittable(keys), "gare_clean", "semi")
     months = reported_months(load_records(spark, folder), load_responses(spark, folder))
     return department_weather(served, months)

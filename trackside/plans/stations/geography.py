@@ -9,6 +9,7 @@ from trackside.functions.text import padded_code
 from trackside.operators.columns import stack, with_padded_codes
 from trackside.operators.dedup import first_per_key, most_complete_per_key
 from trackside.operators.graph import follow_to_end
+from trackside.operators.skew import splittable
 from trackside.plans.stations.matching import load_entries, load_labels
 from trackside.schemas import POSITION
 from trackside.sources.scratch import store
@@ -134,7 +135,8 @@ def load_placed_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_label_areas(spark: SparkSession, folder: str) -> DataFrame:
     """One row per placed label, which can be joined to records without multiplying them."""
-    return place_labels(load_labels(spark, folder), main_areas(load_placed_entries(spark, folder)))
+    areas = main_areas(load_placed_entries(spark, folder))
+    return place_labels(load_labels(spark, folder), splittable(areas))
 
 
 def normalize_codes(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from trackside.functions.text import trigrams
 from trackside.operators.columns import stack, with_padded_codes
 from trackside.operators.joins import Lookup, repeated_keys
 from trackside.operators.similarity import similar_sets
+from trackside.operators.skew import splittable
 from trackside.plans.landing.records import accepted_records, known_columns
 from trackside.plans.stations.geography import CODE_WIDTHS, load_areas, placed_entries
 from trackside.plans.stations.matching import (
@@ -60,8 +61,7 @@ def trace_labels(
     return (
         apply_label_rules(traffic.join(rules, "gare_depart", "left"))
         .withColumn("gare_clean", F.when(F.isnull("exclusion"), F.col("gare_clean")))
-        .join(matches, "gare_clean", "left")
-        .join(placed, "gare_clean", "left")
+        .join(splittable(matches.join(placed, "gare_clean", "left")), "gare_clean", "left")
         .fillna(0, ["n_matches", "n_positions"])
         .withColumn("verdict", verdict)
         .select(*traffic.columns, "is_aliased", "n_matches", "n_positions", "verdict")
@@ -73,7 +73,7 @@ def suggest_aliases(
 ) -> DataFrame:
     """For each unmatched label, the catalogue keys that share the most trigrams with it."""
     keys = entries.where(present("gare_clean")).select("gare_clean").distinct()
-    unmatched = store(labels.select("gare_depart", "gare_clean").join(keys, "gare_clean", "anti"))
+    unmatched = store(labels.join(splittable(keys), "gare_clean", "anti"))
 
     def as_sets(named: DataFrame) -> DataFrame:
         distinct = named.select(F.col("gare_clean").alias("key")).distinct()
@@ -86,7 +86,7 @@ def suggest_aliases(
         .withColumn("suggestion_rank", F.row_number().over(best_first))
         .where(F.col("suggestion_rank") <= per_label)
     )
-    suggested = unmatched.join(best, "gare_clean")
+    suggested = unmatched.join(splittable(best), "gare_clean")
     return suggested.select("gare_depart", "suggestion_rank", "candidate_key", "similarity")
 
 

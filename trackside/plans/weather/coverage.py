@@ -10,6 +10,7 @@ from trackside.operators.dedup import last_per_key
 from trackside.operators.joins import lookup_join
 from trackside.operators.nearest import nearest_points
 from trackside.operators.ordering import with_dense_rank
+from trackside.operators.skew import splittable
 from trackside.plans.punctuality.records import Span, load_span
 from trackside.plans.stations.matching import load_entries, stations_clean
 from trackside.plans.weather.feed import clean_readings, current_readings, load_readings
@@ -77,7 +78,7 @@ def missing_ranges(stations: DataFrame, responses: DataFrame, span: Span) -> Dat
         .agg(F.array_append(F.collect_list(gap_before), gap_at_end).alias("gaps"))
     )
     return (
-        stations.join(gaps, POSITION, "left")
+        stations.join(splittable(gaps), POSITION, "left")
         .select("gare_depart", *POSITION, F.inline(F.coalesce("gaps", F.array(_days(start, end)))))
         .withColumn("n_days", (F.datediff("last_day", "first_day") + 1).cast("bigint"))
         .where("n_days > 0")

@@ -89,8 +89,8 @@ class FeedMonthStore:
         """
         offered = clean_readings(readings).withColumn("load_id", F.lit(load_id))
         in_load_months = in_months(months_of(offered))
-        held = self.readings.read().where(in_load_months)
-        unseen = offered.join(held.select("reading_id"), "reading_id", "anti")
+        held = self.readings.read().where(in_load_months).select("reading_id")
+        unseen = offered.dropDuplicates(["reading_id"]).join(held, "reading_id", "anti")
         # Sorted files let later loads skip the row groups of months that they don't touch.
         added = self.readings.append(load_id, unseen.sortWithinPartitions("month_start"))
 

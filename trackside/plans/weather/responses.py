@@ -148,7 +148,7 @@ def _without_overlaps(
     if wanted is None:
         months, how = months.where("count > 1"), "left"
     else:
-        months, how = months.join(wanted, POSITION_MONTH, "semi"), "inner"
+        months, how = months.join(wanted.select(POSITION_MONTH).distinct(), POSITION_MONTH), "inner"
         marks.append(F.collect_list("month_start").alias("months"))
     marked = lookup_join(usable(responses), months.groupBy(POSITION).agg(*marks), POSITION, how)
 

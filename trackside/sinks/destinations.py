@@ -16,6 +16,7 @@ from trackside.errors import SettingsError
 from trackside.functions.expressions import column
 
 ROWS_PER_REQUEST = 500
+MAX_CONNECTIONS = 32
 
 
 class Destination(Protocol):
@@ -38,7 +39,7 @@ class JdbcDatabase:
 
     url: str | None = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    max_connections: int = 32
+    max_connections: int = MAX_CONNECTIONS
     ignores_repeats: ClassVar[bool] = False
 
     def __post_init__(self):

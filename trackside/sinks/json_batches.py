@@ -49,9 +49,13 @@ def as_json(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class JsonBatches:
-    """A destination that hands each task's rows to ``receiver``, one array per request."""
+    """A destination that hands each task's rows to ``receiver``, one array per request.
+
+    ``max_connections`` keeps a large cluster from overwhelming the receiver.
+    """
 
     receiver: Receiver
+    max_connections: int | None = None
     ignores_repeats: ClassVar[bool] = False
 
     def append(self, table: str, rows: DataFrame, export_id: str) -> int:
@@ -66,6 +70,8 @@ class JsonBatches:
                 sent += objects.num_rows
             yield pa.record_batch({"sent": [sent]})
 
+        if self.max_connections:
+            rows = rows.coalesce(self.max_connections)
         return total_sent(as_json(rows).mapInArrow(send, "sent bigint"))
 
 

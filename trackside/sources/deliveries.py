@@ -5,9 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackside.operators.columns import empty_table
 from trackside.operators.joins import lookup_join
 from trackside.operators.ordering import with_dense_rank
 from trackside.schemas import SCHEMAS
+from trackside.sources import filesystem
 
 
 @dataclass(frozen=True)
@@ -82,7 +84,10 @@ def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
 
     Files are numbered by modification time and then path. The numbering reads no content.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(f"{folder}/*")
+    folders = filesystem.find(spark, folder, "{" + ",".join(DATASETS) + "}")
+    if not folders:
+        return empty_table(spark, SCHEMAS["landed_files"])
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folders)
     landing_order = ["modificationTime", "path"]
     numbers = with_dense_rank(files.select(landing_order), landing_order, "file_id")
     parts = F.split("path", "/")

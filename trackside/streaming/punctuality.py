@@ -23,7 +23,7 @@ from trackside.schemas import POSITION, ROUTE, ROUTE_MONTH, STATION_MONTH
 from trackside.sinks.batches import BatchTable, KeyedTable
 from trackside.sinks.monthly import in_months, months_of
 from trackside.sources.scratch import scratch_folder, store
-from trackside.streaming.runner import append_to, catch_up, each_batch, replay_table
+from trackside.streaming.runner import append_to, catch_up, each_batch, first_arrivals, replay_table
 
 _TOTALLED = ["trains_planned", "late_arrivals"]
 _WATCHED = ["record_id", "gare_depart", "published_at"]
@@ -35,7 +35,7 @@ class GeographyEnricher:
 
     def __init__(self, folder: str, records: DataFrame, label_areas: DataFrame):
         self.spark, self._path = records.sparkSession, f"{folder}/records"
-        unseen = with_month(records).where(present("month_start")).dropDuplicates(["record_id"])
+        unseen = first_arrivals(with_month(records).where(present("month_start")), "record_id")
         regions = label_areas.select("gare_depart", "code_region")
         enriched = lookup_join(unseen, regions, ["gare_depart"]).fillna("unknown", "code_region")
         self._schema = enriched.schema
@@ -109,9 +109,9 @@ class UnmatchedLabelWatch:
         labelled = records.where(present("gare_depart")).select(_WATCHED)
         screened = apply_label_rules(lookup_join(labelled, rules, ["gare_depart"]))
         known_keys = entries.select("gare_clean").distinct()
+        unmatched = lookup_join(screened, known_keys, ["gare_clean"], "anti")
         tallies = (
-            lookup_join(screened.where("exclusion IS NULL"), known_keys, ["gare_clean"], "anti")
-            .dropDuplicates(["record_id"])
+            first_arrivals(unmatched.where("exclusion IS NULL"), "record_id")
             .groupBy("gare_depart", "gare_clean")
             .agg(
                 F.count("*").alias("n_records"),
@@ -142,7 +142,7 @@ class GalePairing:
         dated = with_month(records).select("record_id", *STATION_MONTH, "late_arrivals")
 
         def once_per_site(stream: DataFrame, identity: str, on: list[str]) -> DataFrame:
-            unseen = stream.dropDuplicates([identity])
+            unseen = first_arrivals(stream, identity)
             return lookup_join(unseen, sites.select(*on, "site").distinct(), on, "inner")
 
         # A hub's records are spread over several tasks; gales are rare, so each goes to all.

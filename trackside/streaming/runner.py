@@ -1,9 +1,11 @@
 """Starting streams, and feeding them from tables that already exist."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Protocol
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -58,6 +60,21 @@ def replay_table(
     return watch_folder(spark, path, rows.schema, math.ceil(n_files / n_batches))
 
 
+def first_arrivals(stream: DataFrame, identity: str) -> DataFrame:
+    """Each row the first time that its non-null ``identity`` arrives.
+
+    Spark's streaming deduplication has no step before its shuffle, so a flood of copies would
+    all reach one task. Copies are therefore thinned out first, where they are read.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_rows = np.unique(batch[identity].to_numpy(), return_index=True)
+            yield batch.take(first_rows)
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([identity])
+
+
 def each_batch(
     stream: DataFrame,
     checkpoint: str,

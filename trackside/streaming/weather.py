@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -14,7 +15,7 @@ from trackside.schemas import MEASURE_REDUCERS, MEASURES, POSITION, POSITION_MON
 from trackside.session import side_by_side
 from trackside.sinks.batches import BatchTable, KeyedTable
 from trackside.sources.scratch import scratch_folder, store_and_measure
-from trackside.streaming.runner import append_to, catch_up, each_batch, replay_table
+from trackside.streaming.runner import append_to, catch_up, each_batch, first_arrivals, replay_table
 
 GRACE_DAYS = 10
 MAX_LULL_DAYS = 1
@@ -76,14 +77,14 @@ class MonthCloser:
         reading = f"struct(reading_id, {', '.join(MEASURES)})"
         slots = ", ".join(f"max(reading) FILTER (WHERE slot = {day})" for day in range(1, 32))
         open_months = (
-            judged.dropDuplicates(["reading_id"])
+            first_arrivals(judged, "reading_id")
             .withColumn("reading", F.expr(reading))
             .groupBy(POSITION_MONTH)
             .agg(F.count_if("is_late").alias("n_late"), F.expr(f"array({slots})").alias("days"))
         )
         schema = self._figures(open_months).schema
         self.months = KeyedTable(self.spark, f"{folder}/months", schema, POSITION_MONTH)
-        late = readings.where(is_late).dropDuplicates(["reading_id"])
+        late = first_arrivals(readings.where(is_late), "reading_id")
         self._late_schema = late.schema
         self.writers = [
             each_batch(open_months, f"{folder}/checkpoint/months", self._store, "update"),
@@ -123,7 +124,8 @@ class StormTracker:
             F.unix_date("obs_day").alias("day"),
             F.col("wind_gusts_10m_max").alias("gust"),
         )
-        episodes = gales.groupBy(POSITION).applyInPandasWithState(
+        gale_days = gales.mapInArrow(_peak_of_each_day, gales.schema)
+        episodes = gale_days.groupBy(POSITION).applyInPandasWithState(
             _track_storms,
             "latitude double, longitude double, first int, last int, n_days bigint, peak double",
             "days array<int>, peaks array<double>",
@@ -153,6 +155,14 @@ class StormTracker:
         return self.positions.read().select(*POSITION, F.inline("episodes"))
 
 
+def _peak_of_each_day(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduces the readings before the shuffle, so that a busy position cannot swamp its task."""
+    keys = [*POSITION, "day"]
+    for batch in batches:
+        peaks = pa.table(batch).group_by(keys, use_threads=False).aggregate([("gust", "max")])
+        yield from peaks.select([*keys, "gust_max"]).rename_columns([*keys, "gust"]).to_batches()
+
+
 def _track_storms(
     position: tuple[float, float], batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
