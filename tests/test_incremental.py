@@ -6,8 +6,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.building import HERE, reading, record, response, rows_of, table
+from tests.building import HERE, read_rows, reading, record, response, rows_of, table, write_tables
 from tests.comparing import assert_same_table, defined
+from tests.plans import physical_plan
 from tests.stopping import Stop, stop_at_call
 from trackside.operators.columns import small_table
 from trackside.plans.punctuality.history import CurrentRecordStore, revision_history
@@ -55,10 +56,14 @@ def test_a_merge_stopped_in_mid_overwrite_loses_nothing(spark, tmp_path):
     assert rows_of(store.current.read(), "record_id") == [(1,), (2,)]
 
 
-def test_history_is_the_same_when_busy_route_months_are_split(spark, awkward, configure):
+def test_history_is_the_same_when_a_busy_route_month_is_split(spark, awkward, configure, tmp_path):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    history = revision_history(load_records(spark, awkward), rows_per_task=2)
-    assert_same_table(history.toArrow(), defined("punctuality_revision_history", awkward))
+    busy = [record(1_000 + i, late_arrivals=i % 7 or None) for i in range(600)]
+    records = [*read_rows(awkward, "regularite_liaisons"), *busy, *busy[:50]]
+    folder = write_tables(tmp_path, regularite_liaisons=records)
+    history = revision_history(load_records(spark, folder), min_hot_rows=100)
+    assert "_range" in physical_plan(history)
+    assert_same_table(history.toArrow(), defined("punctuality_revision_history", folder))
 
 
 @pytest.fixture

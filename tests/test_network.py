@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import pairwise
+from unittest.mock import patch
 
 import pytest
 
@@ -10,10 +11,11 @@ from tests import brute_force
 from tests.building import in_order, read_rows, rows_of
 from trackside.operators.columns import small_table
 from trackside.operators.graph import connected_components, follow_to_end, page_rank, shortest_paths
+from trackside.operators.skew import salted_join
 from trackside.queries import hub_travel_times, route_network_components, station_traffic_rank
 
 # So few that the hub of the graph below is spread over several tasks.
-ROWS_PER_TASK = 20
+MIN_HOT_ROWS = 20
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +23,7 @@ def graph() -> dict[tuple, int]:
     """A hub with spokes, a long one-way tail, a ring and an isolated pair, with edge values."""
     chance = random.Random(4)
     edges = [
-        *((0, spoke) for spoke in range(1, 40)),
+        *((0, spoke) for spoke in [*range(1, 40), *range(2_000, 2_500)]),
         *(tuple(chance.sample(range(40), 2)) for _ in range(60)),
         *pairwise(range(39, 55)),
         *pairwise([*range(100, 107), 100]),
@@ -31,28 +33,37 @@ def graph() -> dict[tuple, int]:
     return {edge: chance.randint(1, 4) for edge in edges}
 
 
+@pytest.fixture
+def splits_the_hub(configure):
+    """Makes sure that the test has taken the path for graphs with a hub."""
+    configure({"spark.sql.shuffle.partitions": "8"})
+    with patch("trackside.operators.graph.salted_join", wraps=salted_join) as salting:
+        yield
+    assert salting.called
+
+
 def edge_table(spark, graph, value: str):
     rows = [(*edge, amount) for edge, amount in graph.items()]
     return small_table(spark, rows, f"src int, dst int, {value} bigint")
 
 
-def test_components_of_a_graph_with_a_hub_and_a_long_chain(spark, graph):
+def test_components_of_a_graph_with_a_hub_and_a_long_chain(spark, graph, splits_the_hub):
     graph = graph | dict.fromkeys(pairwise(range(1000, 1400)), 1) | {(7777, 7777): 1}
     members = defaultdict(set)
-    found = connected_components(edge_table(spark, graph, "n"), ROWS_PER_TASK)
+    found = connected_components(edge_table(spark, graph, "n"), MIN_HOT_ROWS)
     for node, component in found.collect():
         members[component].add(node)
     assert set(map(frozenset, members.values())) == brute_force.components(graph)
 
 
-def test_shortest_paths_prefer_fewer_hops(spark, graph):
+def test_shortest_paths_prefer_fewer_hops(spark, graph, splits_the_hub):
     origin = small_table(spark, [(0,)], "node int")
-    found = shortest_paths(edge_table(spark, graph, "length"), origin, ROWS_PER_TASK)
+    found = shortest_paths(edge_table(spark, graph, "length"), origin, MIN_HOT_ROWS)
     assert {row[0]: row[1:] for row in found.collect()} == brute_force.dijkstra(graph, 0)
 
 
-def test_page_rank_reaches_the_fixed_point(spark, graph):
-    ranks = page_rank(edge_table(spark, graph, "weight"), rows_per_task=ROWS_PER_TASK)
+def test_page_rank_reaches_the_fixed_point(spark, graph, splits_the_hub):
+    ranks = page_rank(edge_table(spark, graph, "weight"), min_hot_rows=MIN_HOT_ROWS)
     assert dict(ranks.collect()) == pytest.approx(brute_force.page_rank(graph), rel=1e-8)
 
 

@@ -93,7 +93,7 @@ def test_a_repeated_lookup_key_is_refused_even_if_unused(spark):
 def skewed(spark):
     """Half of the rows have the key 0; the lookup knows the even keys."""
     rows = spark.range(0, 20_000, 1, 8).selectExpr("IF(id % 2 = 0, 0, id DIV 2) AS key", "id")
-    return rows, spark.range(0, 10_000, 2).groupBy(F.col("id").alias("key")).count()
+    return rows, spark.range(5_000).groupBy(F.expr("2 * id AS key")).count()
 
 
 def largest_task_share(joined) -> float:
@@ -127,7 +127,7 @@ def test_without_adaptive_execution_the_hot_key_is_salted(skewed, configure):
 def test_hot_keys_are_found(skewed):
     rows, _ = skewed
     assert find_hot_keys(rows, ["key"]) is None
-    hot = rows.where(find_hot_keys(rows, ["key"], rows_per_task=1_000))
+    hot = rows.where(find_hot_keys(rows, ["key"], min_hot_rows=1_000))
     assert rows_of(hot.select("key").distinct()) == [(0,)]
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackside.operators.joins import Lookup, lookup_join
-from trackside.operators.skew import ROWS_PER_TASK, find_hot_keys, salted_join
+from trackside.operators.skew import MIN_HOT_ROWS, find_hot_keys, salted_join
 from trackside.sources.scratch import store, store_and_measure
 
 _HOPS_PER_JOB = 4
@@ -25,15 +25,15 @@ class _Wiring:
     once instead of twice, so chained steps give a plan that grows linearly.
     """
 
-    def __init__(self, edges: DataFrame, rows_per_task: int):
+    def __init__(self, edges: DataFrame, min_hot_rows: int):
         nodes = edges.select(F.explode(F.array("src", "dst")).alias("src")).distinct()
         loops = nodes.withColumns({"dst": F.col("src"), "stays": F.lit(True)})
         wired = edges.withColumn("stays", F.lit(False)).unionByName(loops, allowMissingColumns=True)
         self.edges, measured = store_and_measure(wired, size=F.count("*"))
         self.nodes = self.edges.where("stays").select(F.col("src").alias("node"))
         self.is_empty = measured["size"] == 0
-        may_have_hubs = measured["size"] > rows_per_task
-        self._is_hub = find_hot_keys(self.edges, ["src"], rows_per_task) if may_have_hubs else None
+        may_have_hubs = measured["size"] > min_hot_rows
+        self._is_hub = find_hot_keys(self.edges, ["src"], min_hot_rows) if may_have_hubs else None
 
     def step(self, state: DataFrame, *combine: Column) -> DataFrame:
         """Send each node's state along its edges, and combine what arrives at each node."""
@@ -51,7 +51,7 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.where("src != dst").selectExpr(f"inline({pair})").distinct()
 
 
-def connected_components(edges: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """``node`` and ``component`` for every linked node; the component is one of its nodes.
 
     Each node joins the lowest-hashed node within a few hops, and the groups become the nodes of
@@ -59,7 +59,7 @@ def connected_components(edges: DataFrame, rows_per_task: int = ROWS_PER_TASK) -
     """
     levels = []
     for level in count():
-        wiring = _Wiring(both_ways(edges), rows_per_task)
+        wiring = _Wiring(both_ways(edges), min_hot_rows)
         if wiring.is_empty:
             break
         state = wiring.nodes.selectExpr("node", f"struct(xxhash64(node, {level}), node) AS leader")
@@ -81,14 +81,14 @@ def connected_components(edges: DataFrame, rows_per_task: int = ROWS_PER_TASK) -
 
 
 def shortest_paths(
-    edges: DataFrame, origins: DataFrame, rows_per_task: int = ROWS_PER_TASK
+    edges: DataFrame, origins: DataFrame, min_hot_rows: int = MIN_HOT_ROWS
 ) -> DataFrame:
     """``node``, ``distance`` and ``hops`` from the nearest ``node`` of ``origins``.
 
     Edges are one-way and have a positive integer ``length``. Of equally short paths the one
     with the fewest hops counts. Both figures are null for nodes that cannot be reached.
     """
-    wiring = _Wiring(edges, rows_per_task)
+    wiring = _Wiring(edges, min_hot_rows)
     extended = "struct(best.distance + length AS distance, best.hops + 1 AS hops)"
     offer = F.expr(f"min(CASE WHEN stays THEN best WHEN improved THEN {extended} END)")
     held = F.expr("min(best) FILTER (WHERE stays)")
@@ -109,7 +109,7 @@ def page_rank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    rows_per_task: int = ROWS_PER_TASK,
+    min_hot_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
     """``node`` and ``rank`` for edges with a positive ``weight``. The ranks add up to 1.
 
@@ -121,7 +121,7 @@ def page_rank(
     outgoing = edges.groupBy("src").agg(F.sum(F.col("weight").cast("double")).alias("outgoing"))
     share = F.col("weight") / F.col("outgoing") * damping
     shares = lookup_join(edges, outgoing, ["src"]).select("src", "dst", share.alias("share"))
-    wiring = _Wiring(shares, rows_per_task)
+    wiring = _Wiring(shares, min_hot_rows)
 
     # The residuals of a job's steps. Each step passes on the last and moves the others down,
     # so all steps are the same computation.

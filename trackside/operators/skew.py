@@ -7,21 +7,23 @@ from pyspark.sql import functions as F
 
 from trackside.functions.expressions import quoted
 
-ROWS_PER_TASK = 2_000_000
+MIN_HOT_ROWS = 25_000
 SALTS = 64
 _SKETCH_SIZE = 10_000
 
 
 def find_hot_keys(
-    rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+    rows: DataFrame, keys: Sequence[str], min_hot_rows: int = MIN_HOT_ROWS
 ) -> Column | None:
-    """A test for the keys with more than ``rows_per_task`` rows; None if there are none.
+    """A test for the keys that exceed both ``min_hot_rows`` and one task's share of a shuffle.
 
-    It takes one pass with a sketch of fixed size. The answer is approximate, so it may only
-    decide how rows are processed, never whether they are.
+    Returns None if there are none. It takes one pass with a sketch of fixed size. The answer is
+    approximate, so it may only decide how rows are processed, never whether they are.
     """
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit = F.greatest(F.count("*") / n_tasks, F.lit(min_hot_rows))
     counts = F.expr(f"approx_top_k(key, {_SKETCH_SIZE}, {_SKETCH_SIZE})")
-    crowded = F.filter(counts, lambda entry: entry["count"] > rows_per_task)["item"]
+    crowded = F.filter(counts, lambda entry: entry["count"] > limit)["item"]
     hashes = rows.select(F.xxhash64(*keys).alias("key")).agg(crowded).first()[0]
     return F.xxhash64(*keys).isin(hashes) if hashes else None
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trackside.functions.missing import present
 from trackside.operators.dedup import last_per_key
 from trackside.operators.ordering import with_neighbours
-from trackside.operators.skew import ROWS_PER_TASK, find_hot_keys
+from trackside.operators.skew import MIN_HOT_ROWS, find_hot_keys
 from trackside.plans.punctuality.records import VERSION_ORDER, load_records, versions, with_month
 from trackside.schemas import ROUTE_MONTH, SCHEMAS, TRAIN_COUNTS, schema_of
 from trackside.session import side_by_side
@@ -66,10 +66,10 @@ def unkeyed_records(records: DataFrame) -> DataFrame:
     return judged.where(present("reason")).drop("month_start")
 
 
-def revision_history(records: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def revision_history(records: DataFrame, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """One row per version of a route-month, with the period in which it was the current one."""
     sent = versions(records, ["late_arrivals"])
-    is_hot = find_hot_keys(sent, ROUTE_MONTH, rows_per_task)
+    is_hot = find_hot_keys(sent, ROUTE_MONTH, min_hot_rows)
     linked = with_neighbours(
         sent.distinct(), ROUTE_MONTH, VERSION_ORDER, ["published_at", "late_arrivals"], is_hot
     )
