@@ -24,7 +24,7 @@ from trackside.sinks.parquet_tables import write_parquet
 from trackside.sources.csv_tables import read_csv_text
 from trackside.sources.deliveries import DATASETS, LOOKUPS, read_inbox
 from trackside.sources.scratch import scratch_folder
-from trackside.sources.tables import find_table, load
+from trackside.sources.tables import find_table, load_landed_files
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +39,7 @@ def extract(spark: SparkSession, deliveries: str, raw: str, strict: bool = False
     to ``rejected.parquet`` with the reason, or with ``strict`` stops the stage before it writes.
     """
     if find_table(spark, deliveries, "landed_files"):
-        files = load(spark, deliveries, "landed_files")
+        files = load_landed_files(spark, deliveries)
     else:
         files = read_inbox(spark, deliveries)
     if strict:

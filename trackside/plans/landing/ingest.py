@@ -21,7 +21,7 @@ from trackside.sinks.parquet_tables import write_parquet
 from trackside.sources.csv_tables import leniently, with_types
 from trackside.sources.deliveries import DATASETS, LOOKUPS, PUNCTUALITY
 from trackside.sources.scratch import scratch_folder
-from trackside.sources.tables import load
+from trackside.sources.tables import load_landed_files
 
 # Each lookup table's key as delivered, and the code that the key leads to.
 _LOOKUP_FIELDS = {
@@ -99,13 +99,13 @@ def ingest_punctuality_files(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """The delivered punctuality exports as one typed table, however their headers drift."""
-    files = load(spark, folder, "landed_files")
+    files = load_landed_files(spark, folder)
     return ingest_punctuality(files, output or scratch_folder(spark, "ingest"))
 
 
 def ingest_lookup_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The keys of the delivered lookup files, in the order that decides between repeats."""
-    files = load(spark, folder, "landed_files")
+    files = load_landed_files(spark, folder)
     tables = ingest_lookups(files, output or scratch_folder(spark, "ingest"))
     return stack(
         rows.select(F.lit(name), "src_pos", "file_id", *_LOOKUP_FIELDS[name]).toDF(

@@ -13,7 +13,7 @@ from trackside.errors import BadDataError
 from trackside.functions.csv_text import field_under, header_fields, split_fields, split_records
 from trackside.functions.missing import token_to_null
 from trackside.sources.deliveries import DATASETS, Dataset
-from trackside.sources.tables import load
+from trackside.sources.tables import load_landed_files
 
 # A table cannot have more columns than Spark's CSV reader accepts.
 MAX_COLUMNS = 20_480
@@ -135,4 +135,4 @@ def delivered_headers(files: DataFrame) -> dict[str, list[str]]:
 
 def check_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered file, checked for its required columns and for malformed records."""
-    return check_files(load(spark, folder, "landed_files"))
+    return check_files(load_landed_files(spark, folder))

@@ -24,7 +24,7 @@ from trackside.plans.stations.matching import (
 )
 from trackside.schemas import POSITION, ROUTE
 from trackside.sources.scratch import store
-from trackside.sources.tables import load
+from trackside.sources.tables import load, load_landed_files
 
 TOP_SPEED_KMH = 320
 
@@ -194,5 +194,5 @@ def alias_suggestions(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalogue_edition_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered catalogue against the current one: who needs new geography or weather."""
-    delivered = accepted_records(load(spark, folder, "landed_files"), "gares")
+    delivered = accepted_records(load_landed_files(spark, folder), "gares")
     return compare_editions(load(spark, folder, "gares"), delivered.select(known_columns("gares")))

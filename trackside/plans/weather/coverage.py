@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trackside.functions.dates import SECONDS_PER_DAY, local_day
+from trackside.functions.dates import SECONDS_PER_DAY, local_day, month_start
 from trackside.functions.geo import is_on_earth
 from trackside.functions.numbers import snap_to_zero
+from trackside.operators.columns import stack
 from trackside.operators.dedup import last_per_key
 from trackside.operators.joins import lookup_join
 from trackside.operators.nearest import nearest_points
@@ -13,7 +14,7 @@ from trackside.operators.ordering import with_dense_rank
 from trackside.operators.skew import splittable
 from trackside.plans.punctuality.records import Span, load_span
 from trackside.plans.stations.matching import load_entries, stations_clean
-from trackside.plans.weather.feed import clean_readings, current_readings, load_readings
+from trackside.plans.weather.feed import current_readings, load_readings
 from trackside.plans.weather.responses import (
     current_days,
     is_last_step_of_day,
@@ -28,19 +29,23 @@ from trackside.session import side_by_side
 from trackside.sinks.monthly import MonthlyTable
 from trackside.sources.scratch import scratch_folder
 
+_BELOW_ANY_ID = -(2**63)
+
 
 def merge_sources(responses: DataFrame, readings: DataFrame) -> DataFrame:
     """One row per position and day: from the archive if it has the day, else from the feed."""
-
-    def offers(days: DataFrame, origin_id: str, is_archive: bool) -> DataFrame:
-        standing = [F.lit(is_archive).alias("is_archive"), F.col(origin_id).alias("origin_id")]
-        return days.select(*POSITION_DAY, *standing, *MEASURES, "month_start")
-
-    archive = offers(unpack(usable(responses)).where(is_last_step_of_day()), "response_id", True)
-    feed = offers(clean_readings(readings), "reading_id", False)
-    winners = last_per_key(archive.union(feed), POSITION_DAY, ["is_archive", "origin_id"])
-    origin = F.expr("IF(is_archive, 'archive', 'feed') AS origin")
-    return winners.select(*POSITION_DAY, origin, "origin_id", *MEASURES, "month_start")
+    archive = unpack(usable(responses)).where(is_last_step_of_day())
+    archive = archive.select(*POSITION_DAY, *MEASURES, "response_id")
+    feed = current_readings(readings, ["reading_id", *MEASURES])
+    # A single number to order by lets Spark aggregate by hashing instead of sorting.
+    offers = stack([archive, feed.withColumn("response_id", F.lit(_BELOW_ANY_ID))])
+    return last_per_key(offers, POSITION_DAY, ["response_id"]).select(
+        *POSITION_DAY,
+        F.expr("IF(reading_id IS NULL, 'archive', 'feed') AS origin"),
+        F.coalesce("reading_id", "response_id").alias("origin_id"),
+        *MEASURES,
+        month_start("obs_day").alias("month_start"),
+    )
 
 
 def covered_ranges(responses: DataFrame) -> DataFrame:

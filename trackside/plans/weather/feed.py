@@ -35,10 +35,10 @@ def gale_readings(readings: DataFrame) -> DataFrame:
     return gales.select(*GALE_COLUMNS, month_start("obs_day").alias("month_start"))
 
 
-def current_readings(readings: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+def current_readings(readings: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
     """One row per position and day: the reading issued last, whenever it arrived."""
-    narrow = clean_readings(readings).select(*POSITION_DAY, "reading_id", *measures)
-    return last_per_key(narrow, POSITION_DAY, ["reading_id"]).drop("reading_id")
+    latest = last_per_key(clean_readings(readings), POSITION_DAY, ["reading_id"])
+    return latest.select(*POSITION_DAY, *columns)
 
 
 def feed_months(readings: DataFrame) -> DataFrame:

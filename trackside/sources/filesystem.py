@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def count_files(spark: SparkSession, folder: str, pattern: str) -> int:
     """How many entries of the folder match a glob pattern."""
     return len(_matches(spark, folder, pattern))

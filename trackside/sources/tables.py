@@ -14,12 +14,24 @@ from trackside.sources import filesystem
 from trackside.sources.csv_tables import leniently, read_csv_text, with_types
 from trackside.sources.deliveries import DATASETS, LOOKUPS
 
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A Parquet table under its declared schema. No file is opened until the table is used."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def load_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered files, spread over all cores even if the table is too small to be split.
+
+    Their text compresses so well that a few megabytes hold a lot of work.
+    """
+    files, cores = load(spark, folder, "landed_files"), spark.sparkContext.defaultParallelism
+    size = filesystem.total_bytes(spark, f"{folder}/landed_files.parquet")
+    return files.repartition(cores, "file_id") if size < cores * _SMALLEST_SPLIT_BYTES else files
+
+
 def open_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A Parquet or CSV table with whatever columns it has, unknown ones included."""
     return open_tables(spark, {name: folder})[name]
