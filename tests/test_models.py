@@ -105,7 +105,7 @@ def test_labels_that_were_held_out_are_linked_back(spark, sample):
     found = [links[respelt[label]] for label, *_ in answers]
     right = [(link.latitude, link.longitude) == at[1:] for link, at in zip(found, answers)]
     assert len(right) >= 20 and np.mean(right) >= 0.85
-    assert np.median([link.confidence for link in found]) > 0.5
+    assert np.median([link.confidence or 0.0 for link in found]) > 0.5
     assert (links["1.5"].problem, links["1.5"].src_pos) == ("unmatched", None)
 
 

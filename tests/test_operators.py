@@ -1,5 +1,6 @@
 """The general table operators, including the paths that only large or skewed tables take."""
 
+import math
 import random
 from itertools import accumulate, groupby
 
@@ -30,7 +31,7 @@ from trackside.operators.ordering import (
 )
 from trackside.operators.profile import profile_tables
 from trackside.operators.regression import least_squares, product_sums
-from trackside.operators.rollup import roll_up
+from trackside.operators.rollup import roll_up, roll_up_latest
 from trackside.operators.similarity import nested_sets, similar_sets
 from trackside.operators.skew import find_hot_keys, splittable
 
@@ -165,6 +166,28 @@ def test_reducers_without_values(spark):
     assert rows_of(result) == [(1, None, 0.0, None, None), (2, 0.0, 0.0, -0.3, 0.2)]
 
 
+def test_a_sum_has_the_same_bits_in_any_order_and_with_any_rivals(spark):
+    chance = random.Random(3)
+    values = [chance.uniform(-1, 1) * 10 ** chance.randint(-3, 5) for _ in range(200)]
+    rows = [
+        (series, chance.choice([None, moment]), 2, value)
+        for series in range(30)
+        for moment, value in enumerate(chance.sample(values, len(values)))
+    ]
+    losers = [(series, moment, 1, 99.0) for series, moment, *_ in rows if moment is not None]
+    schema, summed = "series int, moment int, version int, value double", {"value": "sum"}
+    everything = small_table(spark, rows + losers, schema).repartition(3)
+    winners = everything.where("version = 2")
+
+    def totals(result) -> list[float]:
+        return list({total for _, total in result.collect()})
+
+    assert len(totals(winners.groupBy("series").sum("value"))) > 1
+    plain = totals(roll_up(winners, ["series"], summed))
+    latest = roll_up_latest(everything, ["series"], summed, contested="moment", version="version")
+    assert totals(latest) == plain == [pytest.approx(math.fsum(values), rel=1e-15)]
+
+
 def test_an_empty_table_has_a_profile(spark):
     profile = profile_tables({"t": small_table(spark, [], "b string, a double")})
     assert rows_of(profile) == [("t", "a", 0, 2, 0, 1), ("t", "b", 0, 2, 0, 2)]

@@ -27,3 +27,8 @@ def test_the_top_routes_are_cut_before_the_shuffle(spark, awkward):
 @pytest.mark.parametrize("name", ["normalize_names", "normalize_codes", "parse_positions"])
 def test_cleaning_needs_no_shuffle(spark, awkward, name):
     assert "Exchange" not in physical_plan(getattr(queries, name)(spark, awkward))
+
+
+def test_monthly_weather_unpacks_the_archive_once(spark, awkward):
+    plan = physical_plan(queries.weather_anomalies(spark, awkward))
+    assert plan.count("weather_packed.parquet") == 1

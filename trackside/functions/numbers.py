@@ -1,19 +1,13 @@
-"""Reading numbers from text, and arithmetic that does not depend on the order of rows."""
+"""Reading numbers from text, and small aids for arithmetic."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trackside.functions.expressions import quoted
-
 NEGLIGIBLE = 1e-9
 
 _DECIMAL = r"\A\s*+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*+\z"
 _WHOLE = r"\A\s*+-?\d++(\.0)?\s*+\z"
 
-# Adding and subtracting these moves a double to a multiple of 2^-20 and of 2^-60.
-_COARSE_GRID = 1.5 * 2.0**32
-_FINE_GRID = 1.5 * 2.0**-8
-
 
 def to_number(text: Column) -> Column:
     """A finite double from decimal notation; null for ``12,5``, ``nan``, ``1d`` and the like."""
@@ -34,17 +28,3 @@ def snap_to_zero(number: Column) -> Column:
 def sum_or_zero(value: Column | str) -> Column:
     """The sum of a group, which is 0 if it has no values."""
     return F.coalesce(F.sum(value), F.lit(0))
-
-
-def reproducible_sum(name: str) -> Column:
-    """The sum of a double column, with the same bits however its rows are ordered or split.
-
-    A plain sum can differ in its last digit between runs, so that equal series would not give
-    equal rows. Here each value is cut into a coarse and a fine part on fixed grids, where
-    addition is exact (Demmel and Nguyen, 2013). That holds for up to 16,000 values with a
-    total below 8e9; beyond, the result is as good as a plain sum.
-    """
-    value = quoted(name)
-    coarse = f"({value} + {_COARSE_GRID}D - {_COARSE_GRID}D)"
-    fine = f"({value} - {coarse} + {_FINE_GRID}D - {_FINE_GRID}D)"
-    return F.expr(f"sum({coarse}) + nanvl(sum({fine}), 0D)")

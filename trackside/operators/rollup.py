@@ -1,27 +1,102 @@
-"""Reducing a time series to one row per period, with its own reducer for each measure."""
+"""Reducing a time series to one row per period, with its own reducer for each column.
 
-from collections.abc import Mapping, Sequence
+Equal series give identical figures, down to the last bit, so results can be deduplicated. A
+plain sum would not: its last digit depends on the order of the rows. Here each value is cut into
+a coarse and a fine part on fixed grids, where addition is exact (Demmel and Nguyen, 2013). That
+holds for up to 16,000 values with a total below 8e9; beyond, it is as good as a plain sum.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackside.functions.numbers import reproducible_sum, snap_to_zero
+from trackside.functions.numbers import NEGLIGIBLE
+
+# Adding and subtracting these moves a double to a multiple of 2^-20 and of 2^-60.
+_COARSE_GRID, _FINE_GRID = 1.5 * 2.0**32, 1.5 * 2.0**-8
+_COARSE = f"({{value}} + {_COARSE_GRID}D - {_COARSE_GRID}D)"
+
+
+class _Part(NamedTuple):
+    """Something that is kept of a group: what each value contributes, and how that is merged."""
+
+    contribution: str
+    merge: str
+
 
-# All reducers skip nulls. Without values a sum is 0 and the others are null.
-REDUCERS = {
-    "mean": lambda name: reproducible_sum(name) / F.greatest(F.count(name), F.lit(1)),
-    "sum": lambda name: F.coalesce(reproducible_sum(name), F.lit(0.0)),
-    "max": F.max,
-    "min": F.min,
+class _Reducer(NamedTuple):
+    """The parts that a figure needs, and how it follows from them."""
+
+    parts: list[str]
+    result: str
+
+
+_PARTS = {
+    "coarse": _Part(_COARSE, "sum"),
+    "fine": _Part(f"({{value}} - {_COARSE} + {_FINE_GRID}D - {_FINE_GRID}D)", "sum"),
+    "count": _Part("int({value} IS NOT NULL)", "sum"),
+    "max": _Part("{value}", "max"),
+    "min": _Part("{value}", "min"),
+    "days": _Part("shiftleft(1L, day({value}))", "bit_or"),
+}
+_TOTAL = "{coarse} + nanvl({fine}, 0D)"
+
+# All reducers skip nulls. Without values a sum or count is 0, and the others are null.
+_REDUCERS = {
+    "sum": _Reducer(["coarse", "fine"], f"coalesce({_TOTAL}, 0D)"),
+    "mean": _Reducer(["coarse", "fine", "count"], f"try_divide({_TOTAL}, {{count}})"),
+    "max": _Reducer(["max"], "{max}"),
+    "min": _Reducer(["min"], "{min}"),
+    "count": _Reducer(["count"], "{count}"),
+    "distinct_days_of_month": _Reducer(["days"], "bigint(bit_count({days}))"),
 }
 
 
 def roll_up(
-    rows: DataFrame, keys: Sequence[str], reducers: Mapping[str, str], *counts: Column
+    rows: DataFrame, keys: Sequence[str], reducers: Mapping[str, str], *further: Column
 ) -> DataFrame:
-    """One row per key: the ``counts`` aggregates, then each measure under its named reducer.
+    """One row per key: any ``further`` aggregates, then each column under its named reducer."""
+    return rows.groupBy(*keys).agg(*further, *_results(reducers, _contribution))
+
 
-    Equal series give identical figures, down to the last bit, so results can be deduplicated.
+def roll_up_latest(
+    rows: DataFrame,
+    keys: Sequence[str],
+    reducers: Mapping[str, str],
+    *further: Column,
+    contested: str,
+    version: str,
+) -> DataFrame:
+    """Like ``roll_up``, but of rows that share a ``contested`` value only the last version counts.
+
+    Rows in which it is null have no rival. They are reduced where they are read, so only the
+    contested ones are shuffled singly. ``further`` aggregates see the versions that count.
     """
-    figures = [snap_to_zero(REDUCERS[how](name)).alias(name) for name, how in reducers.items()]
-    return rows.groupBy(*keys).agg(*counts, *figures)
+
+    def settle(name: str, part: str) -> Column:
+        of_all = f"{_PARTS[part].merge}({_contribution(name, part)})"
+        of_winner = _contribution(f"max_by({name}, {version})", part)
+        return F.expr(f"IF({contested} IS NULL, {of_all}, {of_winner}) AS {_stored(name, part)}")
+
+    parts = [settle(name, part) for name, how in reducers.items() for part in _REDUCERS[how].parts]
+    settled = rows.groupBy(*keys, contested).agg(F.max(version).alias(version), *parts)
+    return settled.groupBy(*keys).agg(*further, *_results(reducers, _stored))
+
+
+def _contribution(value: str, part: str) -> str:
+    return _PARTS[part].contribution.format(value=value)
+
+
+def _stored(name: str, part: str) -> str:
+    return f"{name}__{part}"
+
+
+def _results(reducers: Mapping[str, str], source: Callable[[str, str], str]) -> list[Column]:
+    def result(name: str, reducer: _Reducer) -> Column:
+        merged = {part: f"{_PARTS[part].merge}({source(name, part)})" for part in reducer.parts}
+        figure = reducer.result.format(**merged)
+        return F.expr(f"IF(abs({figure}) <= {NEGLIGIBLE}, 0, {figure}) AS {name}")
+
+    return [result(name, _REDUCERS[reducer]) for name, reducer in reducers.items()]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackside.functions.numbers import NEGLIGIBLE
-from trackside.plans.weather.responses import current_steps, load_responses
+from trackside.plans.weather.responses import load_responses, marked_steps, reduce_steps
 from trackside.schemas import POSITION
 from trackside.session import side_by_side
 from trackside.sources.scratch import store_and_measure
@@ -26,9 +26,10 @@ _RESTARTS = 3
 
 def climates(responses: DataFrame) -> DataFrame:
     """The traits of each position that has all of them."""
-    steps = current_steps(responses, list(TRAITS.values()))
-    means = (F.avg(measure).alias(trait) for trait, measure in TRAITS.items())
-    return steps.groupBy(POSITION).agg(*means).dropna(subset=list(TRAITS))
+    measures = list(TRAITS.values())
+    steps = marked_steps(responses, measures)
+    means = reduce_steps(steps, POSITION, dict.fromkeys(measures, "mean"))
+    return means.toDF(*POSITION, *TRAITS).dropna(subset=list(TRAITS))
 
 
 def assign_zones(positions: DataFrame, n_zones: int = 5) -> DataFrame:

@@ -62,8 +62,8 @@ def unkeyed_records(records: DataFrame) -> DataFrame:
         .when(F.isnull("gare_depart") | F.isnull("gare_arrivee"), "no_label")
         .when(F.isnull("month_start"), "bad_month")
     )
-    judged = with_month(records).withColumn("reason", reason)
-    return judged.where(present("reason")).drop("month_start")
+    checked = with_month(records).withColumn("reason", reason)
+    return checked.where(present("reason")).drop("month_start")
 
 
 def revision_history(records: DataFrame, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:

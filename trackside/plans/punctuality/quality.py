@@ -55,11 +55,11 @@ def quarantine(records: DataFrame, output: str) -> DataFrame:
     A single write fills both tables, so no record can be in both or in neither. Returns the
     quarantined records.
     """
-    judged = with_broken_rules(records.dropDuplicates(["record_id"]))
+    checked = with_broken_rules(records.dropDuplicates(["record_id"]))
     status = F.when(F.size("broken_rules") == 0, "clean").otherwise("quarantine")
-    judged = judged.withColumn("status", status)
-    judged.write.parquet(output, mode="overwrite", partitionBy="status")
-    stored = records.sparkSession.read.schema(judged.schema).parquet(output)
+    checked = checked.withColumn("status", status)
+    checked.write.parquet(output, mode="overwrite", partitionBy="status")
+    stored = records.sparkSession.read.schema(checked.schema).parquet(output)
     return stored.where("status = 'quarantine'").drop("status")
 
 
@@ -88,7 +88,7 @@ def punctuality_rule_violations(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """Quarantine the records whose figures can't be right, and list each rule they break."""
-    path = f"{output or scratch_folder(spark, 'quarantine')}/judged_records"
+    path = f"{output or scratch_folder(spark, 'quarantine')}/checked_records"
     offenders = quarantine(load_records(spark, folder), path)
     return offenders.select("record_id", F.explode("broken_rules").alias("rule_name"))
 

@@ -162,8 +162,8 @@ def catalogue_geography(spark: SparkSession, folder: str) -> DataFrame:
     areas = load_areas(spark, folder)
     placed = with_padded_codes(gares, CODE_WIDTHS["gares"]).join(areas, "code_commune", "left")
     unplaced = F.when(F.isnull("code_commune"), "no_code").otherwise("unknown_commune")
-    judged = placed.withColumn("verdict", F.coalesce("verdict", unplaced))
-    return judged.select("src_pos", *areas.columns)
+    checked = placed.withColumn("verdict", F.coalesce("verdict", unplaced))
+    return checked.select("src_pos", *areas.columns)
 
 
 def info_geo(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from trackside.operators.rollup import roll_up
 from trackside.plans.punctuality.records import Span
 from trackside.plans.weather.feed import clean_readings
 from trackside.plans.weather.monthly import position_months
-from trackside.plans.weather.responses import current_steps, months_spanned
+from trackside.plans.weather.responses import marked_steps, months_spanned
 from trackside.schemas import MEASURE_REDUCERS, MEASURES, POSITION, POSITION_MONTH, schema_of
 from trackside.sinks.batches import BatchTable, KeyedTable
 from trackside.sinks.monthly import in_months, months_of
@@ -60,9 +60,8 @@ class ArchiveMonthStore:
 
     def _finish(self, run_no: int, units: DataFrame, responses: DataFrame, span: Span) -> DataFrame:
         """Store the whole months among ``units`` as one batch, and return the incomplete ones."""
-        n_days = F.expr("bigint(bit_count(bit_or(shiftleft(1L, day(obs_day))))) AS n_days")
         is_whole = F.expr("n_days = day(last_day(month_start))")
-        months = position_months(current_steps(responses, wanted=units), span, n_days)
+        months = position_months(marked_steps(responses, wanted=units), span)
         figures = months.join(units, POSITION_MONTH)
         figures, measured = store_and_measure(figures, whole=F.count_if(is_whole))
         if measured["whole"]:

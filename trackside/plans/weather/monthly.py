@@ -4,15 +4,14 @@ Days are reduced to months per position before stations are joined, so labels th
 position share the work, and a label's two positions are never added together.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackside.functions.numbers import snap_to_zero
 from trackside.operators.ordering import sort_rows, with_dense_rank
-from trackside.operators.rollup import roll_up
 from trackside.plans.punctuality.records import Span, load_records, reported_span
 from trackside.plans.stations.matching import stations_clean
-from trackside.plans.weather.responses import current_steps, load_responses
+from trackside.plans.weather.responses import load_responses, marked_steps, reduce_steps
 from trackside.schemas import (
     MEASURE_REDUCERS,
     MEASURES,
@@ -28,10 +27,11 @@ from trackside.sources.csv_tables import read_csv_files
 WEATHER_MONTHLY = schema_of(*STATION_MONTH, *MEASURES)
 
 
-def position_months(steps: DataFrame, span: Span, *counts: Column) -> DataFrame:
-    """Monthly figures per position, from those ``current_steps`` that lie within the span."""
-    in_span = steps.where(span.contains("obs_day"))
-    return roll_up(in_span, POSITION_MONTH, MEASURE_REDUCERS, *counts)
+def position_months(marked: DataFrame, span: Span) -> DataFrame:
+    """``n_days`` and the monthly figures per position, from the ``marked_steps`` in the span."""
+    in_span = marked.where(span.contains("obs_day")).withColumn("n_days", F.col("obs_day"))
+    reducers = {"n_days": "distinct_days_of_month", **MEASURE_REDUCERS}
+    return reduce_steps(in_span, POSITION_MONTH, reducers)
 
 
 def without_positions(station_months: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def without_positions(station_months: DataFrame) -> DataFrame:
 def reported_months(records: DataFrame, responses: DataFrame) -> DataFrame:
     """``position_months`` of the archive, over the span that the punctuality records cover."""
     steps, span = side_by_side(
-        records.sparkSession, [lambda: current_steps(responses), lambda: reported_span(records)]
+        records.sparkSession, [lambda: marked_steps(responses), lambda: reported_span(records)]
     )
     return position_months(steps, span)
 

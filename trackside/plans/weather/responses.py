@@ -5,7 +5,7 @@ step. It then contributes nothing; lists are never padded or cut. Where response
 one with the greatest ``response_id`` supplies all measures, its nulls too.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from trackside.functions.dates import local_day, local_time, month_start
 from trackside.functions.missing import nan_to_null
 from trackside.operators.dedup import last_per_key
 from trackside.operators.joins import lookup_join
+from trackside.operators.rollup import roll_up_latest
 from trackside.schemas import MEASURES, POSITION, POSITION_MONTH
 from trackside.sinks.parquet_tables import write_parquet
 from trackside.sources.scratch import scratch_folder
@@ -44,10 +45,10 @@ def step_seconds(index: str) -> Column:
     return F.expr(f"time_start + utc_offset_s + ({index}) * interval_s")
 
 
-def _with_days(judged: DataFrame) -> DataFrame:
+def _with_days(checked: DataFrame) -> DataFrame:
     is_ok = F.expr("verdict = 'ok'")
     ends = {"first_day": "0", "last_day": "n_steps - 1"}
-    return judged.withColumns(
+    return checked.withColumns(
         {name: F.when(is_ok, local_day(step_seconds(index))) for name, index in ends.items()}
     )
 
@@ -70,13 +71,13 @@ def set_malformed_aside(responses: DataFrame, output: str) -> DataFrame:
 
 def check_responses(responses: DataFrame, strict: bool = False) -> DataFrame:
     """One row per response with its verdict and coverage. ``strict`` fails on a ragged one."""
-    judged = _with_days(with_verdict(responses))
-    if strict and (ragged := judged.where("verdict = 'ragged'").select("response_id").first()):
+    checked = _with_days(with_verdict(responses))
+    if strict and (ragged := checked.where("verdict = 'ragged'").select("response_id").first()):
         raise BadDataError(f"Response {ragged.response_id} has lists that don't match its steps.")
     gaps = (f"n_steps - size(array_compact(array_remove({m}, double('NaN'))))" for m in MEASURES)
     described = ["verdict", "n_steps", "first_day", "last_day", "n_missing"]
     return (
-        judged.withColumn("n_missing", F.expr(f"IF(verdict = 'ok', {' + '.join(gaps)}, NULL)"))
+        checked.withColumn("n_missing", F.expr(f"IF(verdict = 'ok', {' + '.join(gaps)}, NULL)"))
         .groupBy("response_id", *described)
         .agg(F.count("*").alias("n_copies"))
         .select("response_id", "n_copies", *described)
@@ -107,22 +108,49 @@ def months_spanned(responses: DataFrame) -> DataFrame:
     return plausible.select(*POSITION, F.explode(months).alias("month_start"))
 
 
-def current_steps(
+def marked_steps(
     responses: DataFrame, measures: Sequence[str] = MEASURES, wanted: DataFrame | None = None
 ) -> DataFrame:
-    """One row per position and local time.
+    """All steps, with their local time in ``contested`` if another response may have it too.
 
-    With ``wanted``, only its position-months; responses at other positions stay packed.
+    Most of an archive overlaps nothing. The months in which a position has several responses
+    are found from the responses' ends alone, so that later only those months need a shuffle.
+    With ``wanted``, only its position-months are given; other positions stay packed.
     """
+    months = months_spanned(responses).groupBy(POSITION_MONTH).count()
+    shared = F.when(F.col("count") > 1, F.col("month_start"))
+    marks = [F.min(shared).alias("shared_from"), F.last_day(F.max(shared)).alias("shared_to")]
     if wanted is None:
-        return _without_overlaps(responses, measures, ["local_seconds"], F.lit(True))
-    is_wanted = F.expr("array_contains(months, month_start)")
-    return _without_overlaps(responses, measures, ["local_seconds"], is_wanted, wanted)
+        positions = months.where("count > 1").groupBy(POSITION).agg(*marks)
+        steps = unpack(lookup_join(usable(responses), positions, POSITION), measures)
+    else:
+        months = months.join(wanted.select(POSITION_MONTH).distinct(), POSITION_MONTH)
+        marks.append(F.collect_list("month_start").alias("wanted"))
+        positions = months.groupBy(POSITION).agg(*marks)
+        steps = unpack(lookup_join(usable(responses), positions, POSITION, "inner"), measures)
+        steps = steps.where("array_contains(wanted, month_start)")
+    is_shared = F.expr("obs_day BETWEEN shared_from AND shared_to")
+    return steps.withColumn("contested", F.when(is_shared, F.col("local_seconds")))
+
+
+def reduce_steps(
+    marked: DataFrame, keys: Sequence[str], reducers: Mapping[str, str], *further: Column
+) -> DataFrame:
+    """Roll ``marked_steps`` up in one pass, the newest response supplying each local time."""
+    return roll_up_latest(
+        marked, keys, reducers, *further, contested="contested", version="response_id"
+    )
 
 
 def current_days(responses: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """One row per position and day. Of several steps in a day, the last stands for it."""
-    return _without_overlaps(responses, measures, [], is_last_step_of_day())
+    """One row per position and day, from the last step of that day's newest response."""
+    days = marked_steps(responses, measures).where(is_last_step_of_day())
+    keys = [*POSITION_MONTH, "obs_day"]
+    columns = [*keys, "response_id", *measures]
+    # The first condition spares the responses that have no rival from being unpacked twice.
+    rivals = days.where("shared_from IS NOT NULL AND contested IS NOT NULL").select(columns)
+    settled = last_per_key(rivals, keys, ["response_id"])
+    return days.where("contested IS NULL").select(columns).union(settled)
 
 
 def is_last_step_of_day() -> Column:
@@ -130,39 +158,6 @@ def is_last_step_of_day() -> Column:
     return F.expr("step = n_steps - 1") | (local_day(step_seconds("step + 1")) > F.col("obs_day"))
 
 
-def _without_overlaps(
-    responses: DataFrame,
-    measures: Sequence[str],
-    time_of_day: Sequence[str],
-    keep: Column,
-    wanted: DataFrame | None = None,
-) -> DataFrame:
-    """Let the newest response win each moment.
-
-    Most of an archive overlaps nothing. So the months in which a position has several responses
-    are found first, and only their steps are shuffled; all others pass straight through.
-    """
-    months = months_spanned(responses).groupBy(POSITION_MONTH).count()
-    shared = F.when(F.col("count") > 1, F.col("month_start"))
-    marks = [F.min(shared).alias("shared_from"), F.last_day(F.max(shared)).alias("shared_to")]
-    if wanted is None:
-        months, how = months.where("count > 1"), "left"
-    else:
-        months, how = months.join(wanted.select(POSITION_MONTH).distinct(), POSITION_MONTH), "inner"
-        marks.append(F.collect_list("month_start").alias("months"))
-    marked = lookup_join(usable(responses), months.groupBy(POSITION).agg(*marks), POSITION, how)
-
-    is_shared = F.expr("(obs_day BETWEEN shared_from AND shared_to) IS TRUE")
-    key = [*POSITION_MONTH, "obs_day", *time_of_day]
-
-    def steps(packed: DataFrame, condition: Column) -> DataFrame:
-        chosen = unpack(packed, measures).where(condition & keep)
-        return chosen.select(*key, "response_id", *measures)
-
-    rivals = steps(marked.where("shared_from IS NOT NULL"), is_shared)
-    return steps(marked, ~is_shared).union(last_per_key(rivals, key, ["response_id"]))
-
-
 def all_steps(responses: DataFrame) -> DataFrame:
     """The steps of every well-formed response, overlapping ones included and replays once."""
     return unpack(usable(responses).dropDuplicates(["response_id"]))

@@ -6,7 +6,7 @@ WITH once AS (
             precipitation_sum, rain_sum, snowfall_sum,
             wind_speed_10m_max, wind_gusts_10m_max, daylight_duration] AS lists
     FROM weather_packed
-), judged AS (
+), checked AS (
     SELECT *, time_start + utc_offset_s AS local_start,
            CASE WHEN interval_s <= 0 THEN 'bad_step'
                 WHEN len([1 FOR list IN lists IF len(list) = n_steps]) < 9 THEN 'ragged'
@@ -20,4 +20,4 @@ SELECT response_id, n_copies, verdict, n_steps,
            AS last_day,
        if(verdict = 'ok', len([1 FOR x IN flatten(lists) IF x IS NULL OR isnan(x)]), NULL)
            AS n_missing
-FROM judged
+FROM checked

@@ -37,6 +37,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change some tuning settings of the session for the length of a block."""

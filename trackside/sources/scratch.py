@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from trackside.errors import SettingsError
+from trackside.session import is_local
 from trackside.sources.filesystem import locate
 
 _made_in_scope: ContextVar[list | None] = ContextVar("made_in_scope", default=None)
@@ -24,7 +25,7 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise SettingsError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="trackside-"))
     return context.getCheckpointDir()

@@ -10,17 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from trackside.session import overridden
+from trackside.session import is_local, overridden
 from trackside.sources import filesystem
 from trackside.sources.scratch import scratch_folder, scratch_scope
 from trackside.sources.tables import load
 
-_FILES_PER_BATCH = 4
+_MIN_FILES_PER_BATCH, _MAX_FILES_PER_BATCH = 4, 5_000
 
 # The jobs never drop state, so it belongs on disk and not on the executors' heap.
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
-    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -38,9 +39,9 @@ class StreamingJob(Protocol):
 def watch_folder(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    """The Parquet files that arrive in a folder, as a stream. No file is too old to be read."""
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(schema).parquet(path)
 
 
 def replay_table(
@@ -54,10 +55,11 @@ def replay_table(
     rows = load(spark, folder, table).select(list(columns) or "*")
     if filesystem.count_files(spark, path, "*.parquet") < n_batches:
         path = scratch_folder(spark, "replay")
-        rows_per_file = math.ceil(rows.count() / (n_batches * _FILES_PER_BATCH))
+        rows_per_file = math.ceil(rows.count() / (n_batches * _MIN_FILES_PER_BATCH))
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="append")
     n_files = filesystem.count_files(spark, path, "*.parquet")
-    return watch_folder(spark, path, rows.schema, math.ceil(n_files / n_batches))
+    files_per_batch = min(math.ceil(n_files / n_batches), _MAX_FILES_PER_BATCH)
+    return watch_folder(spark, path, rows.schema, files_per_batch)
 
 
 def first_arrivals(stream: DataFrame, identity: str) -> DataFrame:
@@ -98,8 +100,12 @@ def append_to(stream: DataFrame, checkpoint: str, path: str) -> DataStreamWriter
 
 def start(job: StreamingJob, **trigger: str | bool) -> list[StreamingQuery]:
     """Start or resume a job under a trigger such as ``processingTime="1 minute"``."""
-    has_own_choice = job.spark.conf.get(_PROVIDER, None) is not None
-    with overridden(job.spark, {} if has_own_choice else _STATE_ON_DISK):
+    defaults = dict(_STATE_ON_DISK)
+    if is_local(job.spark):
+        # State partitions are never coalesced, and Spark's 200 would crawl on one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(job.spark.sparkContext.defaultParallelism)
+    unset = {name: value for name, value in defaults.items() if not job.spark.conf.get(name, None)}
+    with overridden(job.spark, unset):
         return [writer.trigger(**trigger).start() for writer in job.writers]
 
 

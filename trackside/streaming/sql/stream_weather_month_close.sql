@@ -1,14 +1,14 @@
 -- uses: clean_readings
-WITH judged AS (
+WITH checked AS (
     SELECT *, received_at >= month_start + INTERVAL 1 MONTH + INTERVAL 10 DAY AS is_late
     FROM clean_readings
 ), months AS (
     SELECT latitude, longitude, month_start, count(*) FILTER (is_late) AS n_late
-    FROM judged
+    FROM checked
     GROUP BY ALL
 ), supplied AS (
     SELECT *
-    FROM judged
+    FROM checked
     WHERE NOT is_late
     QUALIFY reading_id = max(reading_id) OVER (PARTITION BY latitude, longitude, obs_day)
 )

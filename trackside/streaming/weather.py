@@ -10,7 +10,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from trackside.operators.rollup import roll_up
 from trackside.plans.weather.feed import GALE_COLUMNS, clean_readings, gale_readings
-from trackside.plans.weather.responses import current_steps, malformed, months_spanned, usable
+from trackside.plans.weather.responses import (
+    malformed,
+    marked_steps,
+    months_spanned,
+    reduce_steps,
+    usable,
+)
 from trackside.schemas import MEASURE_REDUCERS, MEASURES, POSITION, POSITION_MONTH, schema_of
 from trackside.session import side_by_side
 from trackside.sinks.batches import BatchTable, KeyedTable
@@ -44,7 +50,6 @@ class ArchiveFollower:
                 lambda: self.malformed.append(batch_id, malformed(responses)),
             ],
         )
-        counts = F.count("*").alias("n_steps"), F.count_distinct("response_id").alias("n_responses")
         touched, reach = store_and_measure(
             months_spanned(added).distinct(),
             first=F.min("month_start").cast("string"),
@@ -53,8 +58,14 @@ class ArchiveFollower:
         # The stored days of each response let Parquet skip the files of other periods.
         first, last = (F.lit(reach[end]).cast("date") for end in ("first", "last"))
         overlaps = (F.col("last_day") >= first) & (F.col("first_day") <= last)
-        steps = current_steps(self.archive.read().where(overlaps), wanted=touched)
-        self.months.upsert(batch_id, roll_up(steps, POSITION_MONTH, MEASURE_REDUCERS, *counts))
+        steps = marked_steps(self.archive.read().where(overlaps), wanted=touched)
+        figures = reduce_steps(
+            steps.withColumn("n_steps", F.col("step")),
+            POSITION_MONTH,
+            {"n_steps": "count", **MEASURE_REDUCERS},
+            F.count_distinct("response_id").alias("n_responses"),
+        )
+        self.months.upsert(batch_id, figures)
 
     def read(self) -> DataFrame:
         """The figures of each position and month."""
@@ -64,20 +75,20 @@ class ArchiveFollower:
 class MonthCloser:
     """Builds each month from the readings received up to ten days after its end.
 
-    Lateness is judged by a reading's own ``received_at``, not by a watermark, so a replay gives
+    Lateness is decided by a reading's own ``received_at``, not by a watermark, so a replay gives
     the same months. The state of a position-month is one slot per day and a count.
     """
 
     def __init__(self, folder: str, readings: DataFrame):
         self.spark, self._late_path = readings.sparkSession, f"{folder}/late_readings"
         is_late = F.to_date("received_at") > F.date_add(F.last_day("obs_day"), GRACE_DAYS)
-        judged = clean_readings(readings).withColumns(
+        checked = clean_readings(readings).withColumns(
             {"is_late": is_late, "slot": F.when(~is_late, F.day("obs_day"))}
         )
         reading = f"struct(reading_id, {', '.join(MEASURES)})"
         slots = ", ".join(f"max(reading) FILTER (WHERE slot = {day})" for day in range(1, 32))
         open_months = (
-            first_arrivals(judged, "reading_id")
+            first_arrivals(checked, "reading_id")
             .withColumn("reading", F.expr(reading))
             .groupBy(POSITION_MONTH)
             .agg(F.count_if("is_late").alias("n_late"), F.expr(f"array({slots})").alias("days"))
