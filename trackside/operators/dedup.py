@@ -4,9 +4,9 @@ These are aggregations, not windows: each task first reduces its own rows, so a
 a large share of the table reaches the shuffle as one row per task.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
@@ -18,12 +18,12 @@ _FIXED_WIDTH = NumericType | BooleanType | DateType | TimestampNTZType
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row that sorts first by the non-null ``order`` columns, for each key."""
-    return _one_per_key(rows, keys, order, F.min_by)
+    return _one_per_key(rows, keys, order, "min")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row that sorts last by the non-null ``order`` columns, for each key."""
-    return _one_per_key(rows, keys, order, F.max_by)
+    return _one_per_key(rows, keys, order, "max")
 
 
 def most_complete_per_key(
@@ -38,19 +38,20 @@ def most_complete_per_key(
 
 
 def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: str
 ) -> DataFrame:
     others = [field for field in rows.schema if field.name not in keys]
     if len(order) == 1 and all(isinstance(field.dataType, _FIXED_WIDTH) for field in others):
         # Fixed-width values can be aggregated by hashing, without any sort.
-        picked = [pick(quoted(field.name), order[0]).alias(field.name) for field in others]
+        names = (quoted(field.name) for field in others)
+        picked = [F.expr(f"{extreme}_by({name}, {quoted(order[0])}) AS {name}") for name in names]
         winners = rows.groupBy(*keys).agg(*picked)
     else:
         # Spark sorts for this one. A leading hash lets it compare numbers instead of texts.
-        row = F.struct(*(quoted(field.name) for field in others))
+        names = dict.fromkeys([*order, *(field.name for field in others)])
         winners = (
             rows.groupBy(F.xxhash64(*keys), *keys)
-            .agg(pick(row, F.struct(*order)).alias("_winner"))
+            .agg(F.expr(f"{extreme}(struct({', '.join(map(quoted, names))})) AS _winner"))
             .select(*keys, "_winner.*")
         )
     return winners.select([quoted(name) for name in rows.columns])
