@@ -13,8 +13,11 @@ from trackside.operators.columns import stack
 from trackside.operators.joins import lookup_join
 from trackside.sources.scratch import store
 
+_SIDES = ["left", "right"]
 # Keeps rounding from ever making a bound too tight.
 _SLACK = 1e-9
+# Each set is also summarised in 256 bits, of which each token flips one.
+_BITMAP_WORDS = [f"bits_{word}" for word in range(4)]
 
 
 def jaccard(left: Column | str, right: Column | str) -> Column:
@@ -26,21 +29,30 @@ def jaccard(left: Column | str, right: Column | str) -> Column:
 def similar_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """Every ``left_key`` and ``right_key`` whose Jaccard ``similarity`` reaches the threshold."""
     ordered = _rarest_first(left, right)
-    size = F.size("tokens")
-    may_miss = size - F.ceil(size * threshold - _SLACK).cast("int")
-    left_size, right_size = F.size("left_tokens"), F.size("right_tokens")
-    tokens_left = F.least(left_size - F.col("left_place"), right_size - F.col("right_place"))
-    overlap_needed = (left_size + right_size) * (threshold / (1 + threshold)) - _SLACK
+    may_miss = F.size("tokens") - F.ceil(F.size("tokens") * threshold - _SLACK).cast("int")
+    left, right = (_probes(ordered, side, may_miss + 1) for side in _SIDES)
     return (
-        _probes(ordered, "left", may_miss + 1)
-        .join(_probes(ordered, "right", may_miss + 1), "token")
-        .where(tokens_left >= overlap_needed)
+        left.join(right, "token")
+        .where(_could_reach(threshold))
         .select("left_key", "right_key", jaccard("left_tokens", "right_tokens").alias("similarity"))
         .where(F.col("similarity") >= threshold)
         .distinct()
     )
 
 
+def _could_reach(threshold: float) -> Column:
+    """Cheap bounds on a pair's overlap, assuming that it met at its first shared token."""
+    left_size, right_size = F.size("left_tokens"), F.size("right_tokens")
+    # Two sets differ in at least as many tokens as their bitmaps do in bits (Sandes et al., 2020).
+    unshared = sum(F.expr(f"bit_count(left_{word} ^ right_{word})") for word in _BITMAP_WORDS)
+    overlap_at_most = F.least(
+        left_size - F.col("left_place"),
+        right_size - F.col("right_place"),
+        (left_size + right_size - unshared) / 2,
+    )
+    return overlap_at_most >= (left_size + right_size) * (threshold / (1 + threshold)) - _SLACK
+
+
 def nested_sets(left: DataFrame, right: DataFrame) -> DataFrame:
     """Every ``left_key`` and ``right_key`` where one non-empty set contains the other."""
     ordered = _rarest_first(left, right)
@@ -57,18 +69,23 @@ def nested_sets(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def _rarest_first(left: DataFrame, right: DataFrame) -> DataFrame:
-    sides = {"left": left, "right": right}
-    both = store(stack(sets.withColumn("side", F.lit(side)) for side, sets in sides.items()))
+    sides = zip(_SIDES, [left, right], strict=True)
+    both = store(stack(sets.withColumn("side", F.lit(side)) for side, sets in sides))
     members = both.select("side", "key", F.explode("tokens").alias("token"))
     counted = lookup_join(members, members.groupBy("token").count(), ["token"])
     in_order = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
-    return store(counted.groupBy("side", "key").agg(in_order.alias("tokens")))
+    bit = F.pmod(F.hash("token"), F.lit(64 * len(_BITMAP_WORDS)))
+    bitmap = [
+        F.expr(f"bit_xor(IF(bit DIV 64 = {place}, shiftleft(1L, bit % 64), 0)) AS {word}")
+        for place, word in enumerate(_BITMAP_WORDS)
+    ]
+    sets = counted.withColumn("bit", bit).groupBy("side", "key")
+    return store(sets.agg(in_order.alias("tokens"), *bitmap))
 
 
 def _probes(ordered: DataFrame, side: str, how_many: Column) -> DataFrame:
     probes = ordered.where(F.col("side") == side).select(
-        F.col("key").alias(f"{side}_key"),
-        F.col("tokens").alias(f"{side}_tokens"),
+        *(F.col(name).alias(f"{side}_{name}") for name in ["key", "tokens", *_BITMAP_WORDS]),
         F.posexplode(F.slice("tokens", 1, how_many)).alias(f"{side}_place", "token"),
     )
     # Spark estimates a size from before the explosion, and might broadcast on that guess.
