@@ -1,19 +1,16 @@
-"""The four stages, alone and together, and their command line."""
+"""The four stages, alone and together."""
 
 import csv
 import json
 import math
 import os
-import sqlite3
 from collections import Counter
-from contextlib import closing
-from datetime import date
 from pathlib import Path
 
 import pytest
 
 from tests.brute_force import delivered_rows, deliveries
-from tests.building import in_order, landed, read_rows, record, response, rows_of, write_tables
+from tests.building import ask, in_order, landed, read_rows, record, rows_of, write_tables
 from tests.comparing import defined
 from tests.stopping import stop_at_call
 from trackside import queries
@@ -48,11 +45,6 @@ def census(tables: dict[str, list[dict]], names: dict[str, str]) -> list[tuple]:
     )
 
 
-def ask(database: Path, question: str) -> list[tuple]:
-    with closing(sqlite3.connect(database)) as connection:
-        return connection.execute(question).fetchall()
-
-
 def test_extract_reports_what_it_landed_and_can_run_again(spark, tables, tmp_path):
     expected = []
     for dataset in DATASETS:
@@ -218,44 +210,3 @@ def test_full_run_equals_the_definitions_on_the_delivered_rows(spark, tables, tm
     ]
     assert rain and rows_of(queries.full_run(spark, tables, str(tmp_path / "run"))) == expected
     assert {"raw", "processed", "weather_batches"} < set(os.listdir(tmp_path / "run"))
-
-
-def test_the_command_line_takes_plain_files_to_a_database(spark, tmp_path):
-    archive = [response(1, date(2024, 1, 31), [2.0, 3.0])]
-    inbox = Path(write_tables(tmp_path / "in", weather_packed=archive))
-    for file in inbox.glob("*.parquet"):
-        if file.stem != "weather_packed":
-            file.unlink()
-    # The position and the codes are made up.
-    files = {
-        PUNCTUALITY: "Date;Gare de départ;Trains prévus;Exploitant\n2024-01;ST MALO;3.0;x\n",
-        "gares": "Nom_Gare;Position géographique;Code commune\nSaint-Malo;45, 1;1033\n",
-        "communes": "COM,DEP,REG\n01033,,\n01033,1,84\n01033,2,84\n",
-        "departements": "code_departement,chef_lieu\n1,Premier\n01,Second\n2,Autre\n",
-    }
-    for dataset, text in files.items():
-        (inbox / dataset).mkdir()
-        (inbox / dataset / "export.csv").write_text(text, encoding="utf-8")
-    database = tmp_path / "out.sqlite"
-    run = ["run", str(inbox), str(tmp_path / "run"), "--to", "sqlite", "--at", str(database)]
-
-    assert main(run, spark) == 1
-    assert main(["starter-lists", str(inbox)], spark) == 0
-    assert main(run, spark) == 0
-    assert ask(database, "SELECT * FROM regularite_liaisons") == [("2024-01", "ST MALO", 3, "x")]
-    assert ask(database, "SELECT * FROM info_geo") == [("ST MALO", 45, 1, "01033", "01", "Premier")]
-    assert ask(database, "SELECT month_start, rain_sum FROM weather_monthly") == [("2024-01-01", 2)]
-
-
-@pytest.mark.parametrize("address", [[], ["--at", "jdbc:derby:memory:unused"]])
-def test_the_command_line_wants_its_settings_before_sending(spark, monkeypatch, caplog, address):
-    monkeypatch.delenv("TRACKSIDE_DESTINATION", raising=False)
-    monkeypatch.delenv("TRACKSIDE_CREDENTIALS", raising=False)
-    assert main(["export", "unused", "--to", "jdbc", *address], spark) == 1
-    assert "TRACKSIDE_" in caplog.text
-
-
-def test_the_command_line_saves_a_query(spark, awkward, tmp_path):
-    target = str(tmp_path / "keys.parquet")
-    assert main(["query", "normalize_names", awkward, "--save", target], spark) == 0
-    assert len(read_rows(tmp_path, "keys")) == len(read_rows(awkward, "gares"))

@@ -14,6 +14,13 @@ def test_matching_reads_one_column_of_the_records(spark, awkward):
     assert "ReadSchema: struct<gare_depart:string>" in plan
 
 
+def test_matched_and_unmatched_labels_share_one_pass_over_the_records(spark, awkward):
+    result = queries.station_reference(spark, awkward)
+    result.collect()
+    as_run = physical_plan(result).partition("== Initial Plan ==")[0]
+    assert as_run.count("regularite_liaisons.parquet") == 1
+
+
 def test_the_span_reaches_the_scan_of_the_feed(spark, awkward):
     plan = physical_plan(queries.station_daily_weather(spark, awkward))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(obs_day,2023-01-15\)", plan)

@@ -14,33 +14,17 @@ from tests.building import arrow_table, reading, record, rows_of
 from tests.comparing import assert_same_table, defined
 from tests.stopping import stop_at_call
 from trackside import queries
-from trackside.plans.stations.geography import load_label_areas
 from trackside.plans.stations.matching import load_entries, load_label_rules
 from trackside.schemas import SCHEMAS
 from trackside.sinks.batches import KeyedTable
 from trackside.streaming.landing import FileLoader
-from trackside.streaming.punctuality import (
-    CorrectedTotals,
-    GalePairing,
-    GeographyEnricher,
-    UnmatchedLabelWatch,
-)
+from trackside.streaming.punctuality import CorrectedTotals, UnmatchedLabelWatch
 from trackside.streaming.runner import catch_up, each_batch, replay_table, watch_folder
-from trackside.streaming.weather import ArchiveFollower, MonthCloser, StormTracker
+from trackside.streaming.watching import JOBS
+from trackside.streaming.weather import MonthCloser, StormTracker
 
 RECORDS, READINGS = "regularite_liaisons", "weather_daily"
 
-# For each query: its job, the tables that it streams, and the loaders of its fixed inputs.
-JOBS = {
-    "stream_geography_enrichment": (GeographyEnricher, [RECORDS], [load_label_areas]),
-    "stream_corrected_totals": (CorrectedTotals, [RECORDS], []),
-    "stream_unmatched_labels": (UnmatchedLabelWatch, [RECORDS], [load_label_rules, load_entries]),
-    "stream_records_with_gales": (GalePairing, [RECORDS, READINGS], [queries.stations_clean]),
-    "stream_weather_responses": (ArchiveFollower, ["weather_packed"], []),
-    "stream_weather_month_close": (MonthCloser, [READINGS], []),
-    "stream_storm_episodes": (StormTracker, [READINGS], []),
-}
-
 
 class Arrivals:
     """A watched folder, in which each delivery becomes one batch."""
@@ -79,7 +63,7 @@ def test_a_restarted_job_replays_its_last_batch_harmlessly(spark, awkward, tmp_p
         job = kind(str(tmp_path / "job"), *streams, *(load(spark, awkward) for load in loaders))
         catch_up(job)
         forget_last_commit(tmp_path / "job")
-    assert_same_table(job.read().toArrow(), defined(name, awkward))
+    assert_same_table(job.read().toArrow(), defined(f"stream_{name}", awkward))
 
 
 def test_a_stop_between_two_writes_of_a_batch_is_made_good(spark, tmp_path):

@@ -1,4 +1,4 @@
-"""Run the stages and the ready-made queries from the command line."""
+"""Run the stages, stores, streaming jobs and ready-made queries from the command line."""
 
 import argparse
 import json
@@ -15,7 +15,10 @@ from trackside.jobs.extract import extract
 from trackside.jobs.run import STAGES, Run
 from trackside.jobs.transform import transform
 from trackside.jobs.weather import weather
+from trackside.plans.punctuality.history import CurrentRecordStore
 from trackside.plans.stations.starter_lists import write_starter_lists
+from trackside.plans.weather.incremental import FeedMonthStore
+from trackside.plans.weather.monthly import combine_batch_files
 from trackside.session import build_session
 from trackside.sinks.destinations import (
     MAX_CONNECTIONS,
@@ -25,6 +28,9 @@ from trackside.sinks.destinations import (
     SqliteDatabase,
 )
 from trackside.sinks.json_batches import HttpReceiver, JsonBatches
+from trackside.sources.tables import open_table
+from trackside.streaming.runner import catch_up, start
+from trackside.streaming.watching import JOBS, watch_tables
 
 log = logging.getLogger("trackside")
 
@@ -61,6 +67,22 @@ def _execute(
             export(spark, options.processed, destination)
         case "run":
             Run(spark, options.inputs, options.folder, destination).proceed(options.until)
+        case "merge":
+            records = open_table(spark, options.delivery, "regularite_liaisons")
+            months = CurrentRecordStore(spark, options.store).merge(options.number, records)
+            log.info("Months changed: %s", ", ".join(map(str, months)) or "none")
+        case "refresh":
+            readings = open_table(spark, options.delivery, "weather_daily")
+            FeedMonthStore(spark, options.store).apply(options.number, readings)
+        case "recombine":
+            combine_batch_files(spark, options.batches, f"{options.processed}/weather_monthly.csv")
+        case "stream":
+            job = watch_tables(spark, options.job, options.tables, options.folder)
+            if options.every:
+                start(job, processingTime=options.every)
+                spark.streams.awaitAnyTermination()
+            else:
+                catch_up(job)
         case "starter-lists":
             written = write_starter_lists(spark, options.folder)
             log.info("Wrote: %s", ", ".join(written) or "nothing")
@@ -111,6 +133,14 @@ def _parser() -> argparse.ArgumentParser:
     for sending in (exporting, running):
         sending.add_argument("--to", required=True, choices=["jdbc", "rest", "sqlite", "parquet"])
         sending.add_argument("--at", help="the destination's URL or path")
+    merging = command("merge", "merge records into the current ones", "delivery", "store")
+    refreshing = command("refresh", "update monthly weather with readings", "delivery", "store")
+    for loading in (merging, refreshing):
+        loading.add_argument("number", type=int, help="the delivery's number; they count upwards")
+    command("recombine", "rebuild monthly weather from CSV batch files", "batches", "processed")
+    streaming = command("stream", "run or resume a streaming job", "tables", "folder")
+    streaming.add_argument("--job", required=True, choices=JOBS)
+    streaming.add_argument("--every", help='keep running, with a pause such as "1 minute"')
     command("starter-lists", "write first alias and foreign-label lists", "folder")
     querying = command("query", "run a ready-made query")
     querying.add_argument("name", choices=queries.__all__, metavar="name", help="%(choices)s")

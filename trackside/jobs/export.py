@@ -39,7 +39,7 @@ def export(spark: SparkSession, processed: str, destination: Destination) -> dic
     """Append the tables of the ``processed`` folder in order; return the rows sent per table.
 
     Nothing is sent unless all four exist, and nothing more after a failure. This only appends:
-    a second export doubles the rows.
+    a second export doubles the rows. Figures go as numbers, and unreadable ones as null.
     """
     return send_tables(open_final_tables(spark, processed), destination, uuid.uuid4().hex)
 

@@ -4,6 +4,7 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql.types import LongType
 
 from trackside.operators.columns import require_columns, small_table, without_nan
 from trackside.operators.joins import require_unique
@@ -52,7 +53,9 @@ def transform(spark: SparkSession, raw: str, processed: str, lists: str | None =
 
 def open_raw_tables(spark: SparkSession, raw: str, lists: str) -> dict[str, DataFrame]:
     """The stage's six inputs. One error names all absent tables, or else all absent columns."""
-    inputs = open_tables(spark, dict.fromkeys(DATASETS, raw) | dict.fromkeys(LISTS, lists))
+    folders = dict.fromkeys(DATASETS, raw) | dict.fromkeys(LISTS, lists)
+    # Figures stay text, so that the records are handed on exactly as they were delivered.
+    inputs = open_tables(spark, folders, types={"src_pos": LongType()})
     required = {name: layout.required_columns for name, layout in DATASETS.items()}
     required |= {name: SCHEMAS[name].names for name in LISTS}
     required |= {name: [*required[name], "src_pos"] for name in ["communes", "departements"]}

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from trackside.functions.geo import coordinates
 from trackside.functions.missing import present
 from trackside.functions.text import is_numeral, name_key
+from trackside.operators.columns import stack
+from trackside.operators.skew import splittable
 from trackside.schemas import POSITION
 from trackside.sources.tables import load
 
@@ -23,7 +25,7 @@ def catalogue_entries(gares: DataFrame) -> DataFrame:
 def label_rules(aliases: DataFrame, foreign_labels: DataFrame) -> DataFrame:
     """What the two hand-kept lists say about a label: its ``catalogue_name`` and ``is_foreign``."""
     foreign = foreign_labels.select("raw_label", F.lit(True).alias("is_foreign"))
-    listed = aliases.select("raw_label", "catalogue_name").unionByName(foreign, True)
+    listed = stack([aliases.select("raw_label", "catalogue_name"), foreign])
     return listed.groupBy(F.col("raw_label").alias("gare_depart")).agg(
         F.min("catalogue_name").alias("catalogue_name"), F.max("is_foreign").alias("is_foreign")
     )
@@ -57,7 +59,10 @@ def matchable_labels(records: DataFrame, rules: DataFrame) -> DataFrame:
 
 def match_labels(labels: DataFrame, entries: DataFrame) -> DataFrame:
     """One row per label and entry with the same key. An unmatched label keeps one row."""
-    return labels.join(entries, "gare_clean", "left").select(
+    # A left join could not spread the entries of a very common name over several tasks.
+    keys = splittable(entries.select("gare_clean").distinct())
+    matched, unmatched = labels.join(entries, "gare_clean"), labels.join(keys, "gare_clean", "anti")
+    return stack([matched, unmatched]).select(
         "gare_depart",
         "gare_match",
         "gare_clean",

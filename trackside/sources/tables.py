@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import DataType, StringType, StructField
 
 from trackside.errors import MissingInputError
 from trackside.schemas import COLUMN_TYPES, SCHEMAS
@@ -37,12 +37,17 @@ def open_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return open_tables(spark, {name: folder})[name]
 
 
-def open_tables(spark: SparkSession, folders: Mapping[str, str]) -> dict[str, DataFrame]:
-    """Open each named table in its folder, or fail with one error that names all absent ones."""
+def open_tables(
+    spark: SparkSession, folders: Mapping[str, str], types: Mapping[str, DataType] = COLUMN_TYPES
+) -> dict[str, DataFrame]:
+    """Open each named table in its folder, or fail with one error that names all absent ones.
+
+    CSV columns are text unless they are in ``types``; a value that doesn't fit becomes null.
+    """
     paths = {name: find_table(spark, folder, name) for name, folder in folders.items()}
     if absent := [f"{name} (in {folders[name]})" for name, path in paths.items() if not path]:
         raise MissingInputError(f"Missing input tables: {', '.join(absent)}")
-    readers = [partial(_read, spark, name, path) for name, path in paths.items()]
+    readers = [partial(_read, spark, name, path, types) for name, path in paths.items()]
     return dict(zip(paths, side_by_side(spark, readers), strict=True))
 
 
@@ -52,11 +57,11 @@ def find_table(spark: SparkSession, folder: str, name: str) -> str | None:
     return next((path for path in candidates if filesystem.exists(spark, path)), None)
 
 
-def _read(spark: SparkSession, name: str, path: str) -> DataFrame:
+def _read(spark: SparkSession, name: str, path: str, types: Mapping[str, DataType]) -> DataFrame:
     if path.endswith(".parquet"):
         return spark.read.parquet(path)
     text = read_csv_text(spark, path, known=DATASETS[name].columns if name in DATASETS else None)
-    fields = [StructField(c, COLUMN_TYPES.get(c, StringType())) for c in text.columns]
+    fields = [StructField(c, types.get(c, StringType())) for c in text.columns]
     if name in LOOKUPS and "src_pos" not in text.columns:
         # One task reads a file from top to bottom, so this pair sorts like the rows on disk.
         place = F.struct("_metadata.file_path", F.monotonically_increasing_id().alias("row"))
