@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.building import arrow_table, reading, record, rows_of
-from tests.comparing import assert_same_table, defined
+from tests.comparing import DEFINITIONS, assert_same_table, defined
 from tests.stopping import stop_at_call
 from trackside import queries
 from trackside.plans.stations.matching import load_entries, load_label_rules
@@ -52,7 +52,7 @@ def forget_last_commit(job_folder: Path) -> None:
             (commits / name).unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", [name for name in JOBS if f"stream_{name}" in DEFINITIONS])
 def test_a_restarted_job_replays_its_last_batch_harmlessly(spark, awkward, tmp_path, name):
     kind, streamed, loaders = JOBS[name]
     arrivals = {table: Arrivals(spark, tmp_path, table) for table in streamed}

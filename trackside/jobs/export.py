@@ -12,9 +12,10 @@ from trackside.errors import ExportError, SettingsError
 from trackside.jobs.transform import open_raw_tables, station_tables
 from trackside.operators.columns import small_table, without_nan
 from trackside.plans.weather.monthly import station_weather
+from trackside.session import side_by_side
 from trackside.sinks.destinations import Destination, SqliteDatabase
 from trackside.sinks.json_batches import FolderReceiver, JsonBatches
-from trackside.sources.scratch import scratch_folder
+from trackside.sources.scratch import scratch_folder, store
 from trackside.sources.tables import open_table, open_tables
 
 log = logging.getLogger(__name__)
@@ -50,6 +51,22 @@ def open_final_tables(spark: SparkSession, processed: str) -> dict[str, DataFram
     return {name: stored[source] for name, source in EXPORTED_TABLES.items()}
 
 
+def final_tables_from_raw(spark: SparkSession, raw: str) -> dict[str, DataFrame]:
+    """The same four tables without a hand-over as CSV, which would turn empty text into null."""
+    inputs = open_raw_tables(spark, raw, raw)
+    records, responses = inputs["regularite_liaisons"], open_table(spark, raw, "weather_packed")
+    derived = station_tables(inputs)
+    stations = store(derived["stations_clean"])
+    weather, geography = side_by_side(
+        spark,
+        [
+            lambda: store(station_weather(stations, records, responses)),
+            lambda: store(derived["info_geo"]),
+        ],
+    )
+    return dict(zip(EXPORTED_TABLES, [records, weather, geography, stations], strict=True))
+
+
 def for_export(rows: DataFrame) -> DataFrame:
     """Short column names and real nulls. Nothing else changes; codes stay text."""
     return without_nan(rows).withColumnsRenamed(SHORT_NAMES)
@@ -75,13 +92,7 @@ def export_database(spark: SparkSession, folder: str, output: str | None = None)
     if location.scheme != "file":
         raise SettingsError("An embedded database needs an output folder on a shared mount.")
     database = SqliteDatabase(f"{location.path}/trackside.sqlite")
-
-    inputs = open_raw_tables(spark, folder, folder)
-    records, responses = inputs["regularite_liaisons"], open_table(spark, folder, "weather_packed")
-    tables = {"regularite_liaisons": records, **station_tables(inputs)}
-    tables["weather_monthly"] = station_weather(tables["stations_clean"], records, responses)
-    send_tables({name: tables[name] for name in EXPORTED_TABLES}, database, uuid.uuid4().hex)
-
+    send_tables(final_tables_from_raw(spark, folder), database, uuid.uuid4().hex)
     counts = [(name, *column) for name in EXPORTED_TABLES for column in database.census(name)]
     report = "table_name string, column_name string, n_rows bigint, n_null bigint"
     return small_table(spark, counts, report)
