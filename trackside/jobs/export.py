@@ -16,7 +16,7 @@ from trackside.session import side_by_side
 from trackside.sinks.destinations import Destination, SqliteDatabase
 from trackside.sinks.json_batches import FolderReceiver, JsonBatches
 from trackside.sources.scratch import scratch_folder, store
-from trackside.sources.tables import open_table, open_tables
+from trackside.sources.tables import open_table, open_tables, spread_if_small
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +64,8 @@ def final_tables_from_raw(spark: SparkSession, raw: str) -> dict[str, DataFrame]
             lambda: store(derived["info_geo"]),
         ],
     )
-    return dict(zip(EXPORTED_TABLES, [records, weather, geography, stations], strict=True))
+    tables = [spread_if_small(records, "record_id"), weather, geography, stations]
+    return dict(zip(EXPORTED_TABLES, tables, strict=True))
 
 
 def for_export(rows: DataFrame) -> DataFrame:
@@ -102,7 +103,7 @@ def export_json_batches(spark: SparkSession, folder: str, output: str | None = N
     """A dry run of the JSON export: send the punctuality table to a folder and read it back."""
     table = "regularite_liaisons"
     receiver = FolderReceiver(output or scratch_folder(spark, "payloads"))
-    records = open_table(spark, folder, table)
+    records = spread_if_small(open_table(spark, folder, table), "record_id")
     send_tables({table: records}, JsonBatches(receiver), uuid.uuid4().hex)
 
     sent_as = for_export(records).schema

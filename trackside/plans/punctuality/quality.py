@@ -15,7 +15,7 @@ from trackside.schemas import CAUSE_PERCENTAGES, ROUTE
 from trackside.sinks.csv_tables import write_csv
 from trackside.sources.csv_tables import read_csv_table
 from trackside.sources.scratch import scratch_folder
-from trackside.sources.tables import open_tables
+from trackside.sources.tables import open_tables, spread_if_small
 
 ESSENTIAL = ["periode", *ROUTE, "trains_planned"]
 OPTIONAL = ["remarks", "mean_delay_15_air"]
@@ -100,7 +100,7 @@ def punctuality_csv_round_trip(
 
     It is written twice, as a rerun would, so anything that outlived an overwrite would show.
     """
-    records = load_records(spark, folder)
+    records = spread_if_small(load_records(spark, folder), "record_id")
     path = f"{output or scratch_folder(spark, 'handover')}/regularite_liaisons.csv"
     for _ in range(2):
         write_csv(records, path)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from trackside.sources.csv_tables import leniently, read_csv_text, with_types
 from trackside.sources.deliveries import DATASETS, LOOKUPS
 
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
+_BYTES_WORTH_A_TASK = 64 * 2**10
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,13 +25,20 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def load_landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The delivered files, spread over all cores even if the table is too small to be split.
-
-    Their text compresses so well that a few megabytes hold a lot of work.
-    """
-    files, cores = load(spark, folder, "landed_files"), spark.sparkContext.defaultParallelism
-    size = filesystem.total_bytes(spark, f"{folder}/landed_files.parquet")
-    return files.repartition(cores, "file_id") if size < cores * _SMALLEST_SPLIT_BYTES else files
+    """The delivered files. Their text compresses so well that a few megabytes hold much work."""
+    return spread_if_small(load(spark, folder, "landed_files"), "file_id")
+
+
+def spread_if_small(table: DataFrame, key: str) -> DataFrame:
+    """Before costly work on each row: use all cores even if the files are too small to split."""
+    spark, files = table.sparkSession, table.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return table
+    size = sum(filesystem.total_bytes(spark, unquote(file)) for file in files)
+    n_tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    n_splits = max(len(files), size // _SMALLEST_SPLIT_BYTES)
+    return table.repartition(n_tasks, key) if n_tasks > 2 * n_splits else table
 
 
 def open_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
