@@ -78,10 +78,11 @@ class _LineReader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.handle_data(" ")
-        elif _is_block(tag) and self._open[-1].is_seen:
-            self._end_line()
+        elif _is_block(tag) and not self._n_open["svg"]:
             if _is_closed_by(self._blocks[-1].tag, tag):
                 self.handle_endtag(self._blocks[-1].tag)
+            if self._open[-1].is_seen:
+                self._end_line()
         if tag not in _VOID:
             self._open.append(self._element(tag, {name: value or "" for name, value in attrs}))
             self._n_open[tag] += 1

@@ -90,7 +90,7 @@ def _read_headers(stream: BinaryIO) -> dict[str, str]:
     headers, name = {}, None
     while line := stream.readline().rstrip(b"\r\n").decode(errors="replace"):
         if line[0] in " \t" and name:
-            headers[name] += " " + line.strip()
+            headers[name] = f"{headers[name]} {line.strip()}".strip()
         else:
             name, _, value = line.partition(":")
             headers[name := name.lower()] = value.strip(" \t")
