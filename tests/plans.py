@@ -1,7 +1,43 @@
 """Looking at how Spark runs a query."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from unittest.mock import patch
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The plans of all Parquet and CSV tables that are written in the block."""
+    plans = []
+
+    def noting(method: str):
+        original = getattr(DataFrameWriter, method)
+
+        def write(writer: DataFrameWriter, *arguments, **options):
+            plans.append(physical_plan(writer._df))
+            return original(writer, *arguments, **options)
+
+        return patch.object(DataFrameWriter, method, write)
+
+    with noting("parquet"), noting("csv"):
+        yield plans
+
+
+def rows_read_by(spark: SparkSession, action) -> int:
+    """How many rows the tasks of an action read from files, from Spark's own task events."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextJobId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(
+        spark.sparkContext.statusTracker().getJobInfo,
+        range(first, context.dagScheduler().nextJobId()),
+    )
+    stages = {stage for job in jobs if job for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)

@@ -8,11 +8,12 @@ from pyspark.sql.types import AtomicType, StringType
 
 from trackside.errors import BadDataError
 from trackside.functions.expressions import quoted
-from trackside.operators.skew import salted_join
+from trackside.operators.skew import find_hot_keys, salted_join
 from trackside.sources.scratch import store_and_measure
 
 BROADCAST_BYTES = 64 * 2**20
 _EXAMPLES_IN_ERROR = 5
+_ROWS_WORTH_SALTING = 1_000
 
 
 class Lookup:
@@ -21,25 +22,42 @@ class Lookup:
     Up to ``spark.trackside.broadcastBytes`` it is broadcast, and the large side is not
     shuffled at all. Beyond that both sides are shuffled, and adaptive execution splits the
     hot keys; it can, because the lookup is a plain scan and not the tail of an aggregation.
-    Where adaptive execution is not available, as in streams, the keys are salted instead.
+    Where that is not available, as in streams, the hot keys are measured and only they are salted.
     """
 
-    def __init__(self, rows: DataFrame):
-        self.rows, measured = store_and_measure(rows, size=F.sum(_bytes_in_memory(rows)))
+    def __init__(self, rows: DataFrame, **measures: Column):
+        size = F.sum(_bytes_in_memory(rows))
+        self.rows, self.measured = store_and_measure(rows, size=size, **measures)
         limit = rows.sparkSession.conf.get("spark.trackside.broadcastBytes", str(BROADCAST_BYTES))
-        self.is_empty = measured["size"] is None
-        self.is_small = self.is_empty or measured["size"] <= int(limit)
+        self.is_empty = self.measured["size"] is None
+        self.is_small = self.is_empty or self.measured["size"] <= int(limit)
 
     def join_to(
-        self, rows: DataFrame, on: Sequence[str], how: str = "left", **renamed: str
+        self,
+        rows: DataFrame,
+        on: Sequence[str],
+        how: str = "left",
+        history: DataFrame | None = None,
+        **renamed: str,
     ) -> DataFrame:
-        """Join ``rows`` (left) with the lookup (right), whose columns may be renamed first."""
+        """Join ``rows`` (left) with the lookup (right), whose columns may be renamed first.
+
+        A stream cannot be measured, so its hot keys are those of its ``history``, if one is given.
+        """
         lookup = self.rows.withColumnsRenamed(renamed)
         if self.is_small:
             return rows.join(F.broadcast(lookup), list(on), how)
-        if _splits_hot_keys(rows):
-            return rows.join(lookup, list(on), how)
-        return salted_join(rows, lookup, on, how, is_hot=F.lit(True))
+        measurable = history if rows.isStreaming else rows
+        if not _splits_hot_keys(rows) and measurable is not None:
+            if (is_hot := find_hot_keys(measurable, on, _ROWS_WORTH_SALTING)) is not None:
+                return salted_join(rows, lookup, on, how, is_hot)
+        return rows.join(lookup, list(on), how)
+
+    def narrowed_to(self, rows: DataFrame, on: Sequence[str]) -> "Lookup":
+        """Only what a batch of stored rows needs, so that a large lookup is not shuffled for it."""
+        if self.is_small:
+            return self
+        return Lookup(lookup_join(self.rows, rows.select(*on).distinct(), on, "semi"))
 
 
 def lookup_join(

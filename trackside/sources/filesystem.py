@@ -33,6 +33,16 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in _matches(spark, folder, pattern)]
 
 
+def numbers_in_paths(spark: SparkSession, folder: str, pattern: str) -> list[int]:
+    """The last number in each path that matches a glob pattern, without a JVM call per path."""
+    if not (statuses := _matches(spark, folder, pattern)):
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    common_start = paths[0].toString().rsplit("/", pattern.count("/") + 1)[0]
+    return sorted(int(re.findall(r"\d+", rest)[-1]) for rest in listed.split(common_start)[1:])
+
+
 def sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
     """The size in bytes of each file below the folder that matches a glob pattern."""
     return {each.getPath().toString(): each.getLen() for each in _matches(spark, folder, pattern)}

@@ -31,15 +31,22 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Create an empty shared folder and return its full URI."""
+def lasting_folder(spark: SparkSession, purpose: str) -> str:
+    """Create an empty shared folder that outlives the application, and return its full URI."""
     name = f"trackside-{purpose}-{uuid.uuid4().hex}"
     system, location = locate(spark, f"{_shared_folder(spark)}/{name}")
     system.mkdirs(location)
+    return system.makeQualified(location).toString()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Create an empty shared folder for this application, and return its full URI."""
+    folder = lasting_folder(spark, purpose)
+    system, location = locate(spark, folder)
     system.deleteOnExit(location)
     if (made := _made_in_scope.get()) is not None:
         made.append((system, location))
-    return system.makeQualified(location).toString()
+    return folder
 
 
 @contextmanager
@@ -51,9 +58,34 @@ def scratch_scope() -> Iterator[None]:
         yield
     finally:
         _made_in_scope.reset(token)
-        for system, location in made:
-            system.delete(location, True)
-            system.cancelDeleteOnExit(location)
+        _remove(made)
+
+
+class Relay:
+    """Scratch space for a loop in which each step needs only the tables of the step before."""
+
+    def __init__(self):
+        self._previous = []
+
+    @contextmanager
+    def step(self) -> Iterator[None]:
+        """Once this block has succeeded, remove the scratch folders of the one before it."""
+        made, outer = [], _made_in_scope.get()
+        token = _made_in_scope.set(made)
+        try:
+            yield
+        finally:
+            _made_in_scope.reset(token)
+            if outer is not None:
+                outer.extend(made)
+        _remove(self._previous)
+        self._previous = made
+
+
+def _remove(made: list) -> None:
+    for system, location in made:
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
 
 
 def store(rows: DataFrame) -> DataFrame:
