@@ -14,13 +14,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackside.operators.columns import small_table
+from trackside.session import side_by_side
 
 # Variation below this fraction of a column's magnitude is rounding, not signal.
 _NOISE_FLOOR = 1e-12
-# Well below a slope's statistical error. Only data that cannot fix a slope needs many passes.
-_SLOPE_TOLERANCE = 0.005
-_MAX_PASSES = 25
 
 
 def product_sums(
@@ -70,36 +67,67 @@ def panel_slopes(
 ) -> dict[str, float]:
     """Weighted least squares in which every unit and every period has an intercept of its own.
 
-    ``rows`` is a stored table with at most one row per unit and ``period``, a date. The means of
-    units and of periods are taken out in turn until the slopes settle (Guimarães and Portugal,
-    2010). Each pass collects one row per period.
+    ``rows`` is a stored table with at most one row per unit and ``period``, a date. Each unit's
+    means are taken out on the cluster. That leaves normal equations with one unknown per feature
+    and period, whose size the calendar bounds, and those are solved exactly.
     """
     columns, over_unit = [*features, target], f"OVER (PARTITION BY {', '.join(unit)})"
-    net = {c: F.expr(f"{c} - coalesce(level[{i}], 0D)") for i, c in enumerate(columns)}
     unit_mean = f"sum({{}} * {weight}) {over_unit} / sum({weight}) {over_unit}"
-    centred = [f"{name} - {unit_mean.format(name)} AS {name}" for name in columns]
-    levels, slopes = {}, np.zeros(len(features))
-    for _ in range(_MAX_PASSES):
-        known = [(day, level.tolist()) for day, level in levels.items()]
-        known = small_table(rows.sparkSession, known, f"{period} date, level array<double>")
-        levelled = rows.join(known, period, "left").withColumns(net)
-        residuals = levelled.selectExpr(period, weight, *centred)
-        per_period = residuals.groupBy(period).agg(product_sums(features, target, weight=weight))
-        sums = {day: np.array(values) for day, values in per_period.collect()}
-        if not sums:
-            break
-        previous, slopes = slopes, least_squares(sum(sums.values()))[1:]
-        if levels and np.allclose(slopes, previous, rtol=_SLOPE_TOLERANCE):
-            break
-        levels = {d: levels.get(d, 0) + s[1 : len(columns) + 1] / s[0] for d, s in sums.items()}
+    centred = rows.selectExpr(
+        period, weight, *(f"{c} - {unit_mean.format(c)} AS {c}" for c in columns)
+    )
+    per_period = centred.groupBy(period).agg(product_sums(features, target, weight=weight))
+    overlaps = _period_overlaps(rows, unit, period, weight)
+    per_period, overlaps = side_by_side(rows.sparkSession, [per_period.collect, overlaps.collect])
+    if not per_period:
+        return dict.fromkeys(features, 0.0)
+
+    places = {day: place for place, (day, _) in enumerate(per_period)}
+    squares = np.array([_square(sums) for _, sums in per_period])
+    weights, totals, products = squares[:, 0, 0], squares[:, 0, 1:], squares.sum(axis=0)
+    among_periods = np.diag(weights)
+    for first, second, overlap in overlaps:
+        among_periods[places[first], places[second]] -= overlap
+    # Periods that no unit connects have no level in common; those directions are left out.
+    scale = 1 / np.sqrt(weights)
+    strengths, directions = np.linalg.eigh(among_periods * np.outer(scale, scale))
+    is_known = strengths > _NOISE_FLOOR
+    whitening = directions[:, is_known] / np.sqrt(strengths[is_known])
+    explained = whitening.T @ (totals * scale[:, None])
+    left = products[1:, 1:] - explained.T @ explained
+    varies = np.diag(left) > 1e3 * _NOISE_FLOOR * np.diag(products)[1:]
+    products[1:, 1:] = left * np.outer(varies, varies)
+    slopes = least_squares(products[np.triu_indices(len(products))])[1:]
     return dict(zip(features, slopes.tolist(), strict=True))
 
 
-def learn_log_odds(examples: DataFrame, penalty: float = 1e-3) -> Column:
-    """Fit a logistic regression of ``label`` on the array ``features``; return it as a formula."""
+def _period_overlaps(rows: DataFrame, unit: Sequence[str], period: str, weight: str) -> DataFrame:
+    """For each two periods, how strongly the means of the units that have both tie them."""
+    series = rows.groupBy(*unit).agg(
+        F.expr(f"collect_list(struct({period}, double({weight}))) AS series"),
+        F.sum(weight).alias("total"),
+    )
+    pairs = series.selectExpr("*", "inline(series) AS (first, first_weight)")
+    pairs = pairs.selectExpr(
+        "first", "first_weight / total AS share", "inline(series) AS (second, w)"
+    )
+    return pairs.groupBy("first", "second").agg(F.expr("sum(share * w)"))
+
+
+def learn_log_odds(
+    examples: DataFrame, penalty: float = 1e-3, features: str = "features", falling: bool = False
+) -> Column:
+    """Fit a logistic regression of ``label`` on an array of features; return it as a formula.
+
+    If the odds must be ``falling`` with the features but the fit says otherwise, they are even.
+    """
     learner = LogisticRegression(family="binomial", regParam=penalty, tol=1e-4)
-    model = learner.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
-    terms = (F.col("features")[i] * float(weight) for i, weight in enumerate(model.coefficients))
+    model = learner.fit(
+        examples.select("label", array_to_vector(F.col(features)).alias("features"))
+    )
+    if falling and max(model.coefficients) > 0:
+        return F.lit(0.0)
+    terms = (F.col(features)[i] * float(weight) for i, weight in enumerate(model.coefficients))
     return sum(terms, F.lit(model.intercept))
 
 

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,15 +44,22 @@ def assign_zones(positions: DataFrame, n_zones: int = 5) -> DataFrame:
     if not scaled:
         return positions.withColumn("zone_id", F.lit(0))
     points = positions.withColumn("features", array_to_vector(F.array(scaled)))
-    learners = [
-        KMeans(k=n_zones, seed=seed, maxIter=100, tol=0.01, predictionCol="zone_id")
-        for seed in range(_RESTARTS)
-    ]
-    models = side_by_side(points.sparkSession, [partial(each.fit, points) for each in learners])
+    fits = [partial(_fit_until_settled, points, n_zones, seed) for seed in range(_RESTARTS)]
+    models = side_by_side(points.sparkSession, fits)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")
 
 
+def _fit_until_settled(
+    points: DataFrame, n_zones: int, seed: int, passes: int = 100
+) -> KMeansModel:
+    """Spark stops silently at its limit of passes, so a fit that reaches it is run for longer."""
+    learner = KMeans(k=n_zones, seed=seed, maxIter=passes, tol=0.01, predictionCol="zone_id")
+    model = learner.fit(points)
+    has_settled = model.summary.numIter < passes
+    return model if has_settled else _fit_until_settled(points, n_zones, seed, 4 * passes)
+
+
 def climate_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Each position's climate and zone, so that stations can be compared with their like."""
     return assign_zones(climates(load_responses(spark, folder)))

@@ -1,11 +1,13 @@
-"""Models of how weather at the departure station makes trains late."""
+"""Models of how weather at the departure station makes trains late, or cancels them."""
 
+from collections.abc import Sequence
 from datetime import date
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trackside.functions.missing import present
 from trackside.operators.joins import lookup_join
 from trackside.operators.regression import (
     learn_log_odds,
@@ -14,7 +16,7 @@ from trackside.operators.regression import (
     product_sums,
     root_mean_squared_error,
 )
-from trackside.plans.punctuality.records import load_records, operated_records
+from trackside.plans.punctuality.records import current_records, load_records, operated_records
 from trackside.plans.punctuality.routes import route_months
 from trackside.plans.weather.monthly import load_station_weather, one_row_per_month
 from trackside.schemas import ROUTE, STATION_MONTH
@@ -33,17 +35,19 @@ _MEASURES = [measure for measure, _ in WEATHER_KINDS.values()]
 
 # A route's history outweighs the network's average once it has this many trains.
 _PRIOR_TRAINS = 100
+# A route is hit if it loses this share of its trains beyond what habit and weather explain.
+UNEXPLAINED_CANCEL_RATE = 0.05
 
 
-def with_measures(rows: DataFrame, weather: DataFrame) -> DataFrame:
-    """The rows for whose station and month all four measures are known, with those measures."""
+def with_measures(rows: DataFrame, weather: DataFrame, how: str = "inner") -> DataFrame:
+    """Join the rows with the four measures of their station and month, where all are known."""
     known = one_row_per_month(weather).select(*STATION_MONTH, *_MEASURES).dropna()
-    return lookup_join(rows, known, STATION_MONTH, "inner")
+    return lookup_join(rows, known, STATION_MONTH, how)
 
 
 def _excess(kind: str) -> Column:
     measure, fair_up_to = WEATHER_KINDS[kind]
-    return F.greatest(F.col(measure) - fair_up_to, F.lit(0.0))
+    return F.when(F.col(measure) < fair_up_to, 0.0).otherwise(F.col(measure) - fair_up_to)
 
 
 def fit_by_service(cases: DataFrame, test_from: date = TEST_FROM, min_rows: int = 30) -> DataFrame:
@@ -119,15 +123,15 @@ def attribute_delays(monthly: DataFrame) -> DataFrame:
     The late rate is regressed on how far each kind of weather exceeds its fair level, weighting
     by trains. Each route and each calendar month has a level of its own, so neither a bad line,
     nor the season, nor a strike is credited to the weather.
+
+    Every route-year has a row. The attribution and ``weather_share`` refer to the
+    ``n_months_covered`` whose weather is known, and are null if there are none.
     """
     counts = ["trains_ran", "late_arrivals"]
-    excesses = (_excess(kind).alias(kind) for kind in WEATHER_KINDS)
-    months = store(monthly.select(*ROUTE, "month_start", *counts, "late_rate", *excesses))
-    slopes = panel_slopes(
-        months, list(WEATHER_KINDS), "late_rate", ROUTE, "month_start", weight="trains_ran"
-    )
-    # Weather neither makes trains punctual, nor delays more of them than were late.
-    caused = {k: F.col(k) * F.col("trains_ran") * max(0.0, slope) for k, slope in slopes.items()}
+    months = _with_excesses(monthly, *ROUTE, "month_start", *counts, "late_rate")
+    effects = _weather_effects(months, "late_rate", ROUTE, "trains_ran")
+    caused = {kind: effect * F.col("trains_ran") for kind, effect in effects.items()}
+    # Weather cannot delay more trains than were late.
     scale = F.least(F.try_divide("late_arrivals", sum(caused.values())), F.lit(1.0))
     by_kind = {f"late_by_{kind}": F.sum(trains * scale) for kind, trains in caused.items()}
     return (
@@ -135,11 +139,53 @@ def attribute_delays(monthly: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_months"),
             *(F.sum(name).alias(name) for name in counts),
+            F.count_if("is_covered").alias("n_months_covered"),
+            F.expr("sum(IF(is_covered, late_arrivals, 0)) AS late_arrivals_covered"),
             *(total.alias(name) for name, total in by_kind.items()),
         )
         .withColumn("late_by_weather", sum(map(F.col, by_kind)))
-        .withColumn("weather_share", F.try_divide("late_by_weather", "late_arrivals"))
+        .withColumn("weather_share", F.try_divide("late_by_weather", "late_arrivals_covered"))
+    )
+
+
+def unexplained_cancellations(cases: DataFrame) -> DataFrame:
+    """The months in which most of a service's routes lost more trains than weather explains.
+
+    What the weather cancels is learnt from how routes differ within a month, as for delays. A
+    route without weather is assumed to have had that month's average. The rest of its cancel
+    rate is compared with its own median.
+    """
+    unit, counts = ["service", *ROUTE], ["trains_planned", "trains_cancelled"]
+    rated = cases.withColumn("cancel_rate", F.col("trains_cancelled") / F.col("trains_planned"))
+    months = _with_excesses(rated, *unit, "month_start", *counts, "cancel_rate")
+    effect = sum(_weather_effects(months, "cancel_rate", unit, "trains_planned").values())
+    typical = months.groupBy("month_start").agg(F.avg(effect).alias("typical_effect"))
+    by_weather = F.least(F.coalesce(effect, "typical_effect", F.lit(0.0)), "cancel_rate")
+    rest = F.col("cancel_rate") - by_weather
+    is_hit = rest - F.median(rest).over(Window.partitionBy(unit)) > UNEXPLAINED_CANCEL_RATE
+    judged = lookup_join(months, typical, ["month_start"]).withColumn("is_hit", is_hit)
+    totals = judged.groupBy("service", "month_start").agg(
+        F.count("*").alias("n_routes"),
+        F.count_if("is_hit").alias("n_routes_hit"),
+        F.sum("trains_cancelled").alias("trains_cancelled"),
+        (F.sum("trains_cancelled") / F.sum("trains_planned")).alias("cancel_rate"),
+        F.sum(by_weather * F.col("trains_planned")).alias("cancelled_by_weather"),
     )
+    return totals.where("2 * n_routes_hit > n_routes")
+
+
+def _with_excesses(rows: DataFrame, *kept: str) -> DataFrame:
+    excesses = (_excess(kind).alias(kind) for kind in WEATHER_KINDS)
+    return store(rows.select(*kept, *excesses, present(*_MEASURES).alias("is_covered")))
+
+
+def _weather_effects(
+    months: DataFrame, rate: str, unit: Sequence[str], weight: str
+) -> dict[str, Column]:
+    """What each kind of weather adds to a rate of mishaps. It never takes any away."""
+    covered = months.where("is_covered")
+    slopes = panel_slopes(covered, list(WEATHER_KINDS), rate, unit, "month_start", weight)
+    return {kind: F.col(kind) * max(0.0, slope) for kind, slope in slopes.items()}
 
 
 def _load_cases(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,4 +206,13 @@ def disrupted_month_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def weather_attributed_delays(spark: SparkSession, folder: str) -> DataFrame:
     """How many late trains the weather caused on each route in each year."""
     monthly = route_months(load_records(spark, folder))
-    return attribute_delays(with_measures(monthly, load_station_weather(spark, folder)))
+    return attribute_delays(with_measures(monthly, load_station_weather(spark, folder), "left"))
+
+
+def strike_months(spark: SparkSession, folder: str) -> DataFrame:
+    """The months that look like strikes, which comparisons over time should set apart."""
+    sound = current_records(load_records(spark, folder)).where(
+        "trains_planned > 0 AND trains_cancelled BETWEEN 0 AND trains_planned"
+    )
+    weather = load_station_weather(spark, folder)
+    return unexplained_cancellations(with_measures(sound, weather, "left"))

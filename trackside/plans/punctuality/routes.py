@@ -19,9 +19,6 @@ from trackside.plans.punctuality.records import (
 )
 from trackside.schemas import CAUSE_PERCENTAGES, ROUTE, ROUTE_MONTH
 
-# Weather cancels a few percent of a month's trains; beyond this share it is taken for a strike.
-STRIKE_CANCEL_RATE = 0.08
-
 
 def route_months(records: DataFrame) -> DataFrame:
     """Train counts and the late rate per route and month, over all services."""
@@ -110,26 +107,6 @@ def cause_shares(records: DataFrame) -> DataFrame:
     )
 
 
-def widespread_cancellations(records: DataFrame) -> DataFrame:
-    """The months in which most of a service's routes lost more trains than weather explains."""
-    sound = current_records(records).where(
-        "trains_planned > 0 AND trains_cancelled BETWEEN 0 AND trains_planned"
-    )
-    is_hit = F.col("trains_cancelled") / F.col("trains_planned") > STRIKE_CANCEL_RATE
-    months = sound.groupBy("service", "month_start").agg(
-        F.count("*").alias("n_routes"),
-        F.count_if(is_hit).alias("n_routes_hit"),
-        F.sum("trains_cancelled").alias("trains_cancelled"),
-        (F.sum("trains_cancelled") / F.sum("trains_planned")).alias("cancel_rate"),
-    )
-    return months.where("2 * n_routes_hit > n_routes")
-
-
-def strike_months(spark: SparkSession, folder: str) -> DataFrame:
-    """The months that look like strikes, which comparisons over time should set apart."""
-    return widespread_cancellations(load_records(spark, folder))
-
-
 def worst_routes_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """The ten least punctual routes of each month, among those with at least 30 trains."""
     return worst_routes(route_months(load_records(spark, folder)))

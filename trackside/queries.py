@@ -12,6 +12,7 @@ from trackside.plans.models.forecast import route_late_forecast
 from trackside.plans.models.label_linking import label_match_model
 from trackside.plans.models.weather_delay import (
     disrupted_month_classifier,
+    strike_months,
     weather_attributed_delays,
     weather_delay_regression,
 )
@@ -33,7 +34,6 @@ from trackside.plans.punctuality.routes import (
     route_delay_outliers,
     route_late_trends,
     route_reporting_gaps,
-    strike_months,
     worst_routes_by_month,
 )
 from trackside.plans.punctuality.sketches import (
