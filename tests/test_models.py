@@ -2,22 +2,35 @@
 
 import random
 from datetime import date
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import rows_of
+from tests.building import read_rows, rows_of, table
 from tests.comparing import assert_same_table, defined
 from trackside import queries
 from trackside.operators.columns import small_table
+from trackside.operators.regression import panel_slopes
 from trackside.plans.models.climate import TRAITS
 from trackside.plans.models.forecast import forecast_late_rates
 from trackside.plans.models.label_linking import link_labels
-from trackside.plans.models.weather_delay import TEST_FROM, attribute_delays, classify_disruption
+from trackside.plans.models.weather_delay import (
+    TEST_FROM,
+    attribute_delays,
+    classify_disruption,
+    unexplained_cancellations,
+)
 from trackside.plans.punctuality.records import load_records
 from trackside.plans.punctuality.routes import route_months
-from trackside.plans.stations.matching import load_entries, load_label_rules, matchable_labels
+from trackside.plans.stations.matching import (
+    catalogue_entries,
+    load_entries,
+    load_label_rules,
+    load_labels,
+    matchable_labels,
+)
 from trackside.schemas import ROUTE
 
 WEATHER = ["temperature_2m_max", "precipitation_sum", "snowfall_sum", "wind_gusts_10m_max"]
@@ -109,6 +122,27 @@ def test_labels_that_were_held_out_are_linked_back(spark, sample):
     assert (links["1.5"].problem, links["1.5"].src_pos) == ("unmatched", None)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_planted_namesakes_are_told_apart_by_place(spark, sample, scale):
+    folder, chance = str(Path(sample).with_name(scale)), random.Random(4)
+    labels, entries = load_labels(spark, folder), load_entries(spark, folder)
+    unique = entries.join(entries.groupBy("gare_clean").count().where("count = 1"), "gare_clean")
+    served = labels.join(unique.where("latitude BETWEEN 40 AND 52").dropna(), "gare_clean")
+    stations = served.orderBy("src_pos", "gare_depart").collect()
+    chosen, gares = stations[::3], read_rows(folder, "gares")
+    # Each namesake is made up for this test, and stands where some other station does.
+    for number, station in enumerate(chosen, 1):
+        elsewhere = chance.choice([each for each in stations if each.latitude != station.latitude])
+        gares.append((-number, station.nom_gare, None, elsewhere.position_geographique))
+    entries = catalogue_entries(table(spark, "gares", gares))
+    links = link_labels(load_records(spark, folder), labels, entries)
+    found = dict(
+        rows_of(links.where("problem = 'ambiguous' AND places_learnt"), "gare_depart", "src_pos")
+    )
+    right = [found[station.gare_depart] == station.src_pos for station in chosen]
+    assert len(right) >= 10 and np.mean(right) >= 0.8
+
+
 @pytest.fixture
 def simulated(spark):
     """Route-months in which 1% of trains are late per centimetre of snow, and by no other weather.
@@ -144,6 +178,56 @@ def test_only_the_weather_is_credited_to_the_weather(simulated):
     assert result["weather_share"].between(0, 1).all()
 
 
+@pytest.mark.parametrize("pause", [0, 5], ids=["connected", "in two eras"])
+def test_panel_slopes_are_exact_when_routes_open_and_close(spark, pause):
+    chance, rows = random.Random(2), []
+    for route in range(60):
+        first = route // 2 + pause * (route >= 30)
+        for month in range(first, first + 3):
+            snow, rain = month + chance.random(), chance.random()
+            rate = 0.01 * snow + 0.02 * month - 0.01 * route + chance.gauss(0, 0.001)
+            day, weight = date(2022 + month // 12, month % 12 + 1, 1), chance.randint(1, 900)
+            rows.append((route, day, snow, rain, float(month % 5), rate, weight))
+    schema = "route int, day date, snow double, rain double, season double, rate double, weight int"
+    panel = small_table(spark, rows, schema)
+    slopes = panel_slopes(panel, ["snow", "rain", "season"], "rate", ["route"], "day", "weight")
+
+    routes, days, snow, rain, _, rate, weight = map(np.array, zip(*rows))
+    design = np.column_stack(
+        [snow, rain, *(each[:, None] == np.unique(each) for each in (routes, days))]
+    )
+    exact = np.linalg.lstsq(design * np.sqrt(weight)[:, None], rate * np.sqrt(weight))[0]
+    assert list(slopes.values()) == pytest.approx([*exact[:2], 0.0], abs=1e-10)
+
+
+def test_months_without_weather_are_counted_but_not_attributed(simulated):
+    is_unknown = "gare_depart = 'S0' OR (gare_depart = 'S1' AND month(month_start) > 3)"
+    result = attribute_delays(
+        simulated.withColumn(WEATHER[2], F.expr(f"IF({is_unknown}, NULL, snowfall_sum)"))
+    )
+    result = result.withColumn("is_attributed", F.isnotnull("late_by_weather"))
+    first = result.where("gare_depart IN ('S0', 'S1') AND report_year = 2022")
+    assert result.count() == 30 * 3
+    assert rows_of(first, "n_months", "trains_ran", "n_months_covered", "is_attributed") == [
+        (12, 120_000, 0, False),
+        (12, 120_000, 3, True),
+    ]
+
+
+def test_every_route_year_has_an_attribution_row(spark, sample):
+    years = route_months(load_records(spark, sample)).groupBy(*ROUTE, F.year("month_start"))
+    result = queries.weather_attributed_delays(spark, sample)
+    assert rows_of(result, *ROUTE, "report_year", "trains_ran") == rows_of(years.sum("trains_ran"))
+
+
+def test_a_strike_is_found_and_a_blizzard_is_not_one(simulated):
+    snow = F.expr("snowfall_sum + IF(month_start = DATE '2024-02-01', 80, 0)")
+    cancelled = F.expr("trains_cancelled + 100 + bigint(50 * snowfall_sum)")
+    cases = simulated.withColumn("snowfall_sum", snow).withColumn("trains_cancelled", cancelled)
+    found = unexplained_cancellations(cases)
+    assert rows_of(found, "month_start", "n_routes_hit") == [(date(2023, 1, 1), 30)]
+
+
 def test_the_classifier_never_sees_later_outcomes(simulated):
     outcome = F.expr("IF(year(month_start) = 2024, 0, late_arrivals)")
 
@@ -157,7 +241,9 @@ def test_the_classifier_never_sees_later_outcomes(simulated):
 def test_attribution_never_exceeds_the_late_trains(spark, awkward):
     result = queries.weather_attributed_delays(spark, awkward).toArrow().to_pandas()
     assert len(result) and not result.duplicated([*ROUTE, "report_year"]).any()
-    assert result["late_by_weather"].between(0, result["late_arrivals"] + 1e-9).all()
+    assert (result["late_by_weather"].isna() == (result["n_months_covered"] == 0)).all()
+    covered = result[result["n_months_covered"] > 0]
+    assert covered["late_by_weather"].between(0, covered["late_arrivals_covered"] + 1e-9).all()
 
 
 def test_only_unmatched_and_ambiguous_labels_are_linked(spark, awkward):

@@ -216,25 +216,28 @@ def as_tables(spark, sides):
     return [small_table(spark, list(enumerate(map(list, side))), schema) for side in sides]
 
 
-@pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8])
-def test_no_similar_pair_is_missed(spark, token_sets, threshold):
+@pytest.mark.parametrize(
+    ("threshold", "block_size"), [(0.3, 999), (0.5, 3), (0.8, 999), (1.0, 999)]
+)
+def test_no_similar_pair_is_missed(spark, token_sets, threshold, block_size):
     expected = [
         (i, j, len(a & b) / len(a | b))
         for i, a in enumerate(token_sets[0])
         for j, b in enumerate(token_sets[1])
         if a and len(a & b) / len(a | b) >= threshold
     ]
-    assert rows_of(similar_sets(*as_tables(spark, token_sets), threshold)) == expected
+    assert rows_of(similar_sets(*as_tables(spark, token_sets), threshold, block_size)) == expected
 
 
-def test_no_nested_pair_is_missed(spark, token_sets):
+@pytest.mark.parametrize("block_size", [999, 9])
+def test_no_nested_pair_is_missed(spark, token_sets, block_size):
     expected = [
         (i, j)
         for i, a in enumerate(token_sets[0])
         for j, b in enumerate(token_sets[1])
         if a and b and (a <= b or b <= a)
     ]
-    assert rows_of(nested_sets(*as_tables(spark, token_sets))) == expected
+    assert rows_of(nested_sets(*as_tables(spark, token_sets), block_size)) == expected
 
 
 def test_the_nearest_point_is_exact_in_crowds_at_the_pole_and_the_date_line(spark):

@@ -1,19 +1,21 @@
 """Exact joins between sets of tokens, without comparing all pairs.
 
 Both inputs have a unique ``key`` and an array of distinct ``tokens``. With each set's tokens
-ordered from the rarest, two sets that overlap enough must share one of their rare tokens
-(Xiao et al., 2008). So only rare tokens are joined on, every pair found that way is checked
-against the whole sets, and no qualifying pair is missed.
+ordered from the rarest, two sets that overlap enough must share some of their rare tokens (Xiao
+et al., 2008; Wang et al., 2016). So sets meet only on a *probe* made of rare tokens, every pair
+found that way is checked against the whole sets, and no qualifying pair is missed.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackside.operators.columns import stack
-from trackside.operators.joins import lookup_join
+from trackside.operators.joins import Lookup, lookup_join
 from trackside.sources.scratch import store
 
 _SIDES = ["left", "right"]
+# A probe that more sets of one side have is cut into blocks, which meet in separate tasks.
+SETS_PER_BLOCK = 2_000
 # Keeps rounding from ever making a bound too tight.
 _SLACK = 1e-9
 # Each set is also summarised in 256 bits, of which each token flips one.
@@ -26,13 +28,12 @@ def jaccard(left: Column | str, right: Column | str) -> Column:
     return F.try_divide(shared, F.size(left) + F.size(right) - shared)
 
 
-def similar_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+def similar_sets(
+    left: DataFrame, right: DataFrame, threshold: float, block_size: int = SETS_PER_BLOCK
+) -> DataFrame:
     """Every ``left_key`` and ``right_key`` whose Jaccard ``similarity`` reaches the threshold."""
-    ordered = _rarest_first(left, right)
-    may_miss = F.size("tokens") - F.ceil(F.size("tokens") * threshold - _SLACK).cast("int")
-    left, right = (_probes(ordered, side, may_miss + 1) for side in _SIDES)
     return (
-        left.join(right, "token")
+        similarity_candidates(left, right, threshold, block_size)
         .where(_could_reach(threshold))
         .select("left_key", "right_key", jaccard("left_tokens", "right_tokens").alias("similarity"))
         .where(F.col("similarity") >= threshold)
@@ -40,32 +41,74 @@ def similar_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
     )
 
 
+def similarity_candidates(
+    left: DataFrame, right: DataFrame, threshold: float, block_size: int = SETS_PER_BLOCK
+) -> DataFrame:
+    """The pairs that ``similar_sets`` looks at, once for each probe that they share.
+
+    A probe is two rare tokens and the size band of the right set; bands double in width. A left
+    set visits each band that can hold a partner, with fewer probes where more overlap is needed.
+    """
+    ordered, size = _rarest_first(left, right), F.size("tokens")
+    smallest_partner = F.greatest(F.ceil(size * threshold - _SLACK), F.lit(1))
+    bands = F.sequence(_band(smallest_partner), _band(F.floor(size / threshold + _SLACK)))
+    partner = F.greatest(smallest_partner, F.expr("shiftleft(1L, band)"))
+    overlap = F.ceil((size + partner) * (threshold / (1 + threshold)) - _SLACK)
+    left = _side(ordered, "left").withColumn("band", F.explode(bands))
+    right = _side(ordered, "right").withColumn("band", _band(size))
+    return _join_in_blocks(
+        _token_pairs(left, overlap, threshold),
+        _token_pairs(right, smallest_partner, threshold),
+        block_size,
+    )
+
+
+def _band(size: Column) -> Column:
+    return F.length(F.bin(size)) - 1
+
+
+def _token_pairs(sets: DataFrame, overlap: Column, threshold: float) -> DataFrame:
+    """The probes of sets that must share ``overlap`` tokens, each with its first token's place.
+
+    Tokens fall into classes by hash, and only those of one class are paired, which keeps the
+    probes of a long set few. Of one more shared token than there are classes, two share a class.
+    Sets that may share just one token have no classes, and pair each token with itself.
+    """
+    least_overlap = f"ceil(shiftleft(1L, band) * {threshold}D - {_SLACK}D)"
+    n_classes = F.expr(f"least({least_overlap} - 1, greatest(1, shiftleft(1L, band) DIV 16))")
+    n_rare = (F.size("tokens") - overlap + n_classes + 1).cast("int")
+    sets = sets.withColumns({"n_classes": n_classes, "rare": F.slice("tokens", 1, n_rare)})
+    firsts = sets.selectExpr("*", "posexplode(rare) AS (place, first)")
+    seconds = "explode(IF(n_classes = 0, array(first), slice(rare, place + 2, size(rare))))"
+    pairs = firsts.selectExpr("*", f"{seconds} AS second").where(
+        "n_classes = 0 OR (bigint(hash(first)) - hash(second)) % greatest(n_classes, 1) = 0"
+    )
+    return pairs.withColumn("probe", F.xxhash64("band", "first", "second"))
+
+
 def _could_reach(threshold: float) -> Column:
-    """Cheap bounds on a pair's overlap, assuming that it met at its first shared token."""
+    """A cheap bound on a pair's overlap."""
     left_size, right_size = F.size("left_tokens"), F.size("right_tokens")
     # Two sets differ in at least as many tokens as their bitmaps do in bits (Sandes et al., 2020).
     unshared = sum(F.expr(f"bit_count(left_{word} ^ right_{word})") for word in _BITMAP_WORDS)
-    overlap_at_most = F.least(
-        left_size - F.col("left_place"),
-        right_size - F.col("right_place"),
-        (left_size + right_size - unshared) / 2,
-    )
+    overlap_at_most = F.least(left_size, right_size, (left_size + right_size - unshared) / 2)
     return overlap_at_most >= (left_size + right_size) * (threshold / (1 + threshold)) - _SLACK
 
 
-def nested_sets(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Every ``left_key`` and ``right_key`` where one non-empty set contains the other."""
-    ordered = _rarest_first(left, right)
-
-    def contained(inner: str, outer: str) -> DataFrame:
-        return (
-            _probes(ordered, inner, F.lit(1))
-            .join(_probes(ordered, outer, F.size("tokens")), "token")
-            .where(F.size(F.array_except(f"{inner}_tokens", f"{outer}_tokens")) == 0)
-            .select("left_key", "right_key")
-        )
+def nested_sets(left: DataFrame, right: DataFrame, block_size: int = SETS_PER_BLOCK) -> DataFrame:
+    """Every ``left_key`` and ``right_key`` where one non-empty set contains the other.
 
-    return contained("left", "right").union(contained("right", "left")).distinct()
+    Each set probes with its rarest token as the inner one, and with all tokens as the outer one.
+    """
+    tokens = _rarest_first(left, right).selectExpr("*", "posexplode(tokens) AS (place, token)")
+    roles = tokens.selectExpr(
+        "*", "explode(IF(place = 0, array(true, false), array(false))) AS inner"
+    )
+    probes = roles.withColumn("probe", F.expr("xxhash64(token, inner = (side = 'left'))"))
+    pairs = _join_in_blocks(*(_side(probes, side) for side in _SIDES), block_size)
+    smaller = F.least(F.size("left_tokens"), F.size("right_tokens"))
+    nested = pairs.where(F.size(F.array_intersect("left_tokens", "right_tokens")) == smaller)
+    return nested.select("left_key", "right_key").distinct()
 
 
 def _rarest_first(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -83,10 +126,27 @@ def _rarest_first(left: DataFrame, right: DataFrame) -> DataFrame:
     return store(sets.agg(in_order.alias("tokens"), *bitmap))
 
 
-def _probes(ordered: DataFrame, side: str, how_many: Column) -> DataFrame:
-    probes = ordered.where(F.col("side") == side).select(
-        *(F.col(name).alias(f"{side}_{name}") for name in ["key", "tokens", *_BITMAP_WORDS]),
-        F.posexplode(F.slice("tokens", 1, how_many)).alias(f"{side}_place", "token"),
+def _side(sets: DataFrame, side: str) -> DataFrame:
+    return sets.where(F.col("side") == side)
+
+
+def _join_in_blocks(left: DataFrame, right: DataFrame, block_size: int) -> DataFrame:
+    """Join on ``probe``. Each block of a common probe's one side meets each of the other's."""
+    carried = ["key", "tokens", *_BITMAP_WORDS]
+    n_blocks = (
+        f"ceil(count_if(side = '{side}') / {block_size}) AS {side}_blocks" for side in _SIDES
     )
+    counted = stack(each.select("probe", "side") for each in (left, right)).groupBy("probe")
+    common = Lookup(counted.agg(*map(F.expr, n_blocks)).where("left_blocks * right_blocks > 1"))
+
+    def seated(probes: DataFrame, side: str, other: str) -> DataFrame:
+        return common.join_to(probes, ["probe"]).selectExpr(
+            "probe",
+            *(f"{name} AS {side}_{name}" for name in carried),
+            f"pmod(hash(key), coalesce({side}_blocks, 1)) AS {side}_block",
+            f"explode(sequence(0L, coalesce({other}_blocks, 1) - 1)) AS {other}_block",
+        )
+
     # Spark estimates a size from before the explosion, and might broadcast on that guess.
-    return probes.hint("merge")
+    left, right = seated(left, *_SIDES).hint("merge"), seated(right, *reversed(_SIDES))
+    return left.join(right, ["probe", "left_block", "right_block"])

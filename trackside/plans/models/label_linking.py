@@ -1,18 +1,19 @@
 """Linking unmatched and ambiguous labels to catalogue entries with a learnt model.
 
-The labels that already resolve to one position are the examples. An aliased label is used as
-published. The others match exactly, which would teach nothing, so their names are first worn
-down in the ways that real labels are. The model weighs how alike two names are against how
-far an entry lies from the stations that the label's routes lead to.
+The labels that already resolve to one position are the examples, and two things are learnt from
+them. How alike must names be? An aliased label is used as published; the others match exactly, so
+their names are first worn down in the ways that real labels are, and spliced into names that no
+station has. How near is a station to those that its routes lead to? Each example is set against
+a namesake placed at another example's position. The odds of the two models are multiplied.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackside.functions.geo import cartesian_km, is_on_earth
 from trackside.functions.text import name_key, trigrams, words
+from trackside.operators.columns import stack
 from trackside.operators.dedup import first_per_key
-from trackside.operators.graph import both_ways
 from trackside.operators.joins import lookup_join
 from trackside.operators.regression import learn_log_odds
 from trackside.operators.similarity import jaccard, nested_sets, similar_sets
@@ -25,51 +26,96 @@ from trackside.sources.scratch import store, store_and_measure
 
 # An entry is considered if its name is this similar, or if one name has all the other's words.
 _MIN_SIMILARITY = 0.5
-# The distance assumed when none of a label's neighbours has a known position.
-_TYPICAL_KM = 200.0
+# The models have seven weights, so about this many examples, picked by hash, are plenty.
+MAX_EXAMPLES = 2_000
+_NAMESAKE_POOL = 50
+_UNTIMED_MINUTES = 180
 
 
-def link_labels(records: DataFrame, labels: DataFrame, entries: DataFrame) -> DataFrame:
+def link_labels(
+    records: DataFrame, labels: DataFrame, entries: DataFrame, max_examples: int = MAX_EXAMPLES
+) -> DataFrame:
     """One row per label that matches no entry or several positions, with its most likely entry.
 
     ``problem`` is ``unmatched`` or ``ambiguous``. ``confidence`` is the entry's probability
     against the label's other candidates and against none of them being right. The entry's
-    columns are null if nothing in the catalogue resembles the label.
+    columns are null if nothing in the catalogue resembles the label. ``names_learnt`` is false if
+    there were too few examples and trigram similarity stood in for the model of names, and
+    ``places_learnt`` is false if places could not be taken into account.
     """
     position = (F.when(is_on_earth(), F.col(name)).alias(name) for name in POSITION)
     named = entries.dropna(subset="nom_gare").select("gare_clean", *position, "src_pos", "nom_gare")
     stations = store(first_per_key(named, ["gare_clean", *POSITION], ["src_pos"]))
-    cases = store(_cases(labels, stations))
-
-    surroundings = _surroundings(records, cases)
-    candidates = _candidates(cases, stations).join(surroundings, "gare_depart", "left")
-    is_answer = F.col("src_pos") == F.col("answer")
-    candidates, measured = store_and_measure(
-        candidates.select(
-            "gare_depart",
-            F.struct("src_pos", "nom_gare", *POSITION).alias("entry"),
-            F.array(_features()).alias("features"),
-            is_answer.cast("double").alias("label"),
-        ),
-        has_both_classes=F.min("label") < F.max("label"),
+    cases, measured = store_and_measure(_cases(labels, stations), n_known=F.count("answer"))
+    one_in = measured["n_known"] // max_examples + 1
+    is_needed = F.isnull("answer") | (F.xxhash64("gare_depart") % one_in == 0)
+    cases = store(cases.where(is_needed).join(_surroundings(records, cases), "gare_depart", "left"))
+    examples = _with_strangers(cases.dropna(subset="answer"), measured["n_known"] // one_in)
+
+    (candidates, by_name), by_place = side_by_side(
+        records.sparkSession,
+        [lambda: _learn_names(cases, examples, stations), lambda: _learn_places(examples)],
     )
-    if measured["has_both_classes"]:
-        odds = F.exp(learn_log_odds(candidates.dropna(subset="label")))
-    else:
-        # With nothing to learn from, trigram similarity decides alone.
-        odds = F.exp(10 * (F.col("features")[0] - _MIN_SIMILARITY))
+    learnt = {"names_learnt": by_name is not None, "places_learnt": by_place is not None}
+    log_odds = 10 * (F.col("features")[0] - _MIN_SIMILARITY) if by_name is None else by_name
+    odds = F.exp(log_odds if by_place is None else log_odds + F.coalesce(by_place, F.lit(0.0)))
+    preference = F.struct(-odds, F.isnull("entry.latitude"), "remoteness", "entry.src_pos")
     best = (
         candidates.where("label IS NULL")
         .groupBy("gare_depart")
         .agg(
-            F.min_by("entry", F.struct(-odds, "entry.src_pos")).alias("entry"),
+            F.min_by("entry", preference).alias("entry"),
             F.count("*").alias("n_candidates"),
             (F.max(odds) / (1 + F.sum(odds))).alias("confidence"),
         )
     )
     linked = cases.dropna(subset="problem").join(best, "gare_depart", "left")
     linked = linked.select("gare_depart", "problem", "n_candidates", "entry.*", "confidence")
-    return linked.fillna(0, "n_candidates")
+    return linked.fillna(0, "n_candidates").withColumns({n: F.lit(v) for n, v in learnt.items()})
+
+
+def _with_strangers(examples: DataFrame, n_examples: int) -> DataFrame:
+    """Add the name and position of a ``stranger``: another example, picked by hash."""
+    pool = F.pmod(F.hash("gare_depart"), F.lit(n_examples // _NAMESAKE_POOL + 1))
+    shuffled = Window.partitionBy(pool).orderBy(F.md5("gare_depart"))
+    return examples.withColumn("stranger", F.lead(F.struct("sought", "xyz")).over(shuffled))
+
+
+def _learn_names(
+    cases: DataFrame, examples: DataFrame, stations: DataFrame
+) -> tuple[DataFrame, Column | None]:
+    """The candidates of all cases, and their log odds by name if those can be learnt."""
+    halves = "left(sought, length(sought) DIV 2), substring(stranger.sought, length(sought) DIV 2)"
+    spliced = examples.select(F.expr(f"trim(concat({halves})) AS sought"))
+    unanswerable = spliced.join(stations, F.col("sought") == F.col("gare_clean"), "anti")
+    is_answer = F.col("src_pos").eqNullSafe(F.col("answer")) | F.expr("sought = gare_clean")
+    candidates, measured = store_and_measure(
+        _candidates(stack([cases, unanswerable]), stations).select(
+            "gare_depart",
+            F.struct("src_pos", "nom_gare", *POSITION).alias("entry"),
+            F.array(_likeness()).alias("features"),
+            _remoteness(F.array(cartesian_km())),
+            F.when(F.isnull("problem"), is_answer.cast("double")).alias("label"),
+        ),
+        has_both_classes=F.min("label") < F.max("label"),
+    )
+    labelled = candidates.dropna(subset="label")
+    return candidates, learn_log_odds(labelled) if measured["has_both_classes"] else None
+
+
+def _learn_places(examples: DataFrame) -> Column | None:
+    """The log odds that an entry so far from a label's neighbours is it and not a namesake."""
+    pairs = examples.where("centre IS NOT NULL AND stranger.xyz != xyz")
+    places = pairs.selectExpr("centre", "stack(2, 1D, xyz, 0D, stranger.xyz) AS (label, place)")
+    places = places.select("label", _remoteness(F.col("place")))
+    places, measured = store_and_measure(places, size=F.count("*"))
+    return learn_log_odds(places, features="remoteness", falling=True) if measured["size"] else None
+
+
+def _remoteness(xyz: Column) -> Column:
+    """The one feature of a place: the logarithm of its distance from ``centre``."""
+    offsets = [xyz[axis] - F.col("centre")[axis] for axis in range(3)]
+    return F.array(F.log1p(F.sqrt(sum(each * each for each in offsets)))).alias("remoteness")
 
 
 def _cases(labels: DataFrame, stations: DataFrame) -> DataFrame:
@@ -123,18 +169,25 @@ def _candidates(cases: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def _surroundings(records: DataFrame, cases: DataFrame) -> DataFrame:
-    """The ``centre`` of the known stations that share a route with each label."""
-    links = both_ways(records.select(ROUTE).distinct().toDF("src", "dst"))
+    """The ``centre`` of the known stations that share a route with each label.
+
+    A neighbour a short journey away says more about the place than a distant hub, and weighs more.
+    """
+    minutes = F.expr(
+        f"coalesce(avg(journey_min) FILTER (WHERE journey_min > 0), {_UNTIMED_MINUTES})"
+    )
+    routes = records.where("gare_depart != gare_arrivee").groupBy(ROUTE)
+    routes = routes.agg((minutes**-2).alias("weight"))
+    both_ways = "stack(2, gare_depart, gare_arrivee, gare_arrivee, gare_depart) AS (src, dst)"
+    links = routes.selectExpr(both_ways, "weight")
     known = cases.dropna(subset="answer").select(F.col("gare_depart").alias("dst"), "xyz")
-    centre = F.array([F.avg(F.col("xyz")[axis]) for axis in range(3)])
+    centre = F.array([F.expr(f"sum(xyz[{axis}] * weight) / sum(weight)") for axis in range(3)])
     neighbours = lookup_join(links, known, ["dst"], "inner")
     return neighbours.groupBy(F.col("src").alias("gare_depart")).agg(centre.alias("centre"))
 
 
-def _features() -> list[Column]:
+def _likeness() -> list[Column]:
     sought, name = F.col("sought"), F.col("gare_clean")
-    offsets = (axis - F.col("centre")[i] for i, axis in enumerate(cartesian_km()))
-    km = F.coalesce(F.sqrt(sum(offset * offset for offset in offsets)), F.lit(_TYPICAL_KM))
     grams = trigrams(sought), trigrams(name)
     shared = F.size(F.array_intersect(*grams))
     likeness = [
@@ -144,7 +197,7 @@ def _features() -> list[Column]:
         F.try_divide(F.levenshtein(sought, name), F.length(sought) + F.length(name)),
         jaccard(words(sought), words(name)),
     ]
-    return [*(F.coalesce(value, F.lit(0.0)) for value in likeness), F.sqrt(km / _TYPICAL_KM)]
+    return [F.coalesce(value, F.lit(0.0)) for value in likeness]
 
 
 def label_match_model(spark: SparkSession, folder: str) -> DataFrame:
