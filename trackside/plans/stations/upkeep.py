@@ -27,6 +27,7 @@ from trackside.sources.scratch import store
 from trackside.sources.tables import load, load_landed_files
 
 TOP_SPEED_KMH = 320
+_PLACEMENT_FAULTS = ["off_globe", "zero_position", "unplaced", "ambiguous"]
 
 # Each lookup table's key, and the code that the key leads to.
 _LOOKUP_LINKS = {
@@ -134,22 +135,39 @@ def compare_editions(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def implied_speeds(records: DataFrame, rules: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each route's straight-line speed, where both of its labels have exactly one position."""
-    timed = records.where("journey_min > 0 AND gare_depart != gare_arrivee")
-    routes = store(timed.groupBy(ROUTE).agg(F.min("journey_min").alias("journey_min")))
+    """One row per route, with its straight-line speed and a ``verdict`` on its stations.
+
+    The verdict is the first that applies: ``off_globe`` or ``zero_position`` if either label has
+    such an entry, ``unplaced`` if one has no position, ``ambiguous`` if one has several,
+    ``untimed``, ``too_fast`` and ``ok``. For the first four, ``suspect`` is the label at fault
+    and there is no distance.
+    """
+    journey = F.expr("min(journey_min) FILTER (WHERE journey_min > 0) AS journey_min")
+    routes = store(records.where(present(*ROUTE)).groupBy(ROUTE).agg(journey))
     ends = routes.select(F.explode(F.array(*ROUTE)).alias("gare_depart"))
-    located = locate_labels(matchable_labels(ends, rules), entries.where(is_on_earth()))
-    only = (F.min(name).alias(name) for name in POSITION)
-    positions = located.groupBy("gare_depart").agg(F.count("*").alias("n"), *only)
-    single = Lookup(positions.where("n = 1").drop("n"))
+    fault = (
+        F.when(F.bool_or(~is_on_earth()), "off_globe")
+        .when(F.expr("bool_or(latitude = 0 AND longitude = 0)"), "zero_position")
+        .when(F.count("*") > 1, "ambiguous")
+        .otherwise("none")
+    )
+    located = locate_labels(matchable_labels(ends, rules), entries).groupBy("gare_depart")
+    stations = Lookup(located.agg(fault.alias("fault"), *(F.min(n).alias(n) for n in POSITION)))
     for end in ROUTE:
-        names = {name: f"{end}_{name}" for name in POSITION}
-        routes = single.join_to(routes, [end], "inner", gare_depart=end, **names)
+        names = {name: f"{end}_{name}" for name in ["fault", *POSITION]}
+        routes = stations.join_to(routes, [end], gare_depart=end, **names)
+
+    faults = F.array([F.coalesce(f"{end}_fault", F.lit("unplaced")) for end in ROUTE])
+    worst = F.get(F.array_intersect(F.lit(_PLACEMENT_FAULTS), faults), 0)
+    suspect = F.when(faults[0] == worst, F.col(ROUTE[0])).when(faults[1] == worst, F.col(ROUTE[1]))
     distance = distance_km(*(f"{end}_{name}" for end in ROUTE for name in POSITION))
+    by_speed = F.when(F.isnull("speed_kmh"), "untimed")
+    by_speed = by_speed.when(F.col("speed_kmh") > TOP_SPEED_KMH, "too_fast").otherwise("ok")
+    figures = [*ROUTE, "journey_min", "distance_km", "speed_kmh"]
     return (
-        routes.select(*ROUTE, "journey_min", distance.alias("distance_km"))
+        routes.withColumn("distance_km", F.when(worst.isNull(), distance))
         .withColumn("speed_kmh", F.col("distance_km") * 60 / F.col("journey_min"))
-        .withColumn("is_implausible", F.col("speed_kmh") > TOP_SPEED_KMH)
+        .select(*figures, F.coalesce(worst, by_speed).alias("verdict"), suspect.alias("suspect"))
     )
 
 
