@@ -14,7 +14,7 @@ from trackside.operators.columns import small_table
 from trackside.plans.punctuality.history import CurrentRecordStore, revision_history
 from trackside.plans.punctuality.records import Span, load_records
 from trackside.plans.weather.incremental import ArchiveMonthStore, FeedMonthStore
-from trackside.sinks.batches import BatchTable
+from trackside.sinks.batches import BatchTable, KeyedTable
 from trackside.sinks.monthly import MonthlyTable
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
@@ -80,7 +80,7 @@ def archive(spark):
 
 def test_a_stopped_run_goes_on_from_its_last_batch(spark, tmp_path, archive):
     with stop_at_call(BatchTable, "append", 2), pytest.raises(Stop):
-        ArchiveMonthStore(spark, str(tmp_path), units_per_batch=3).run(1, *archive, SPAN)
+        ArchiveMonthStore(spark, str(tmp_path)).run(1, *archive, SPAN)
     written = data_files(tmp_path)
 
     result = ArchiveMonthStore(spark, str(tmp_path)).run(2, *archive, SPAN)
@@ -106,6 +106,16 @@ def test_stored_months_are_reused_only_where_they_are_wanted_whole(spark, tmp_pa
     assert data_files(tmp_path) == written
 
 
+def test_stored_months_outlive_the_archive(spark, tmp_path, archive):
+    stations, responses = archive
+    store = ArchiveMonthStore(spark, str(tmp_path))
+    store.run(1, stations, responses.where("response_id = 0"), SPAN)
+    only_b = store.run(2, stations, responses.where("response_id = 1"), SPAN)
+    assert rows_of(only_b, "gare_depart", "stored_by") == [("A", 1), ("B", 2), ("B", None)]
+    emptied = store.run(3, stations, responses.limit(0), SPAN)
+    assert rows_of(emptied, "gare_depart", "rain_sum") == [("A", 31.0), ("B", 31.0)]
+
+
 def test_a_damaged_unit_is_never_taken_as_done(spark, tmp_path, archive, configure):
     configure({"spark.sql.files.ignoreCorruptFiles": "true"})
     batch = tmp_path / "batch-000000"
@@ -133,3 +143,16 @@ def test_a_load_rewrites_only_the_months_that_it_touches(spark, tmp_path):
     ]
     batches = sorted((tmp_path / "months" / "changes").iterdir())
     assert [spark.read.parquet(str(batch)).count() for batch in batches] == [3, 2, 0]
+
+
+def test_loads_count_in_any_order_under_any_number_and_after_a_stop(spark, tmp_path):
+    def load(day: int, month: int = 1):
+        return table(spark, "weather_daily", [reading(day, date(2024, month, day), float(day))])
+
+    store = FeedMonthStore(spark, str(tmp_path))
+    store.apply(2, load(1))
+    store.apply(1, load(2))
+    with stop_at_call(KeyedTable, "upsert", 1), pytest.raises(Stop):
+        store.apply(7, load(8, month=2))
+    store.apply(1, load(4))
+    assert rows_of(store.read(1), "month_start", "rain_sum") == [(JANUARY, 7.0), (FEBRUARY, 8.0)]

@@ -15,13 +15,18 @@ from trackside.plans.punctuality.records import (
     operated_records,
     total_trains,
 )
-from trackside.plans.stations.geography import load_label_areas, load_placed_entries
-from trackside.plans.stations.matching import load_labels
-from trackside.plans.weather.monthly import load_station_weather, one_row_per_month, reported_months
+from trackside.plans.stations.geography import (
+    load_label_areas,
+    load_placed_entries,
+    main_areas,
+    place_labels,
+)
+from trackside.plans.stations.matching import load_entries, load_labels, locate_labels
+from trackside.plans.weather.monthly import one_row_per_month, reported_months, station_weather
 from trackside.plans.weather.responses import load_responses
 from trackside.schemas import POSITION, STATION_MONTH, TRAIN_COUNTS
 from trackside.sinks.monthly import MonthlyTable
-from trackside.sources.scratch import scratch_folder
+from trackside.sources.scratch import scratch_folder, store
 
 # How the monthly figures of a department's points combine. Rain is averaged, never added.
 DEPARTMENT_REDUCERS = {
@@ -96,14 +101,14 @@ def department_weather(placed: DataFrame, position_months: DataFrame) -> DataFra
 
 def station_month_mart(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The main reporting table, stored so that single months can be read and replaced."""
-    mart = station_months(
-        load_records(spark, folder),
-        load_label_areas(spark, folder),
-        load_station_weather(spark, folder),
-    )
+    records, labels = load_records(spark, folder), store(load_labels(spark, folder))
+    stations = locate_labels(labels, load_entries(spark, folder))
+    weather = station_weather(stations, records, load_responses(spark, folder))
+    areas = place_labels(labels, splittable(main_areas(load_placed_entries(spark, folder))))
+    mart = station_months(records, areas, weather)
     path = f"{output or scratch_folder(spark, 'mart')}/station_months.parquet"
     table = MonthlyTable(spark, path, mart.schema)
-    table.replace_months(mart)
+    table.replace_all(mart)
     return table.read()
 
 

@@ -7,7 +7,6 @@ from trackside.functions.dates import SECONDS_PER_DAY, local_day, month_start
 from trackside.functions.geo import is_on_earth
 from trackside.functions.numbers import snap_to_zero
 from trackside.operators.columns import stack
-from trackside.operators.dedup import last_per_key
 from trackside.operators.joins import lookup_join
 from trackside.operators.nearest import nearest_points
 from trackside.operators.ordering import with_dense_rank
@@ -17,34 +16,39 @@ from trackside.plans.stations.matching import load_entries, stations_clean
 from trackside.plans.weather.feed import current_readings, load_readings
 from trackside.plans.weather.responses import (
     current_days,
-    is_last_step_of_day,
     load_responses,
     set_malformed_aside,
     step_seconds,
-    unpack,
     usable,
 )
-from trackside.schemas import MEASURES, POSITION, POSITION_DAY
+from trackside.schemas import MEASURES, POSITION, POSITION_DAY, POSITION_MONTH
 from trackside.session import side_by_side
 from trackside.sinks.monthly import MonthlyTable
 from trackside.sources.scratch import scratch_folder
 
-_BELOW_ANY_ID = -(2**63)
-
 
 def merge_sources(responses: DataFrame, readings: DataFrame) -> DataFrame:
-    """One row per position and day: from the archive if it has the day, else from the feed."""
-    archive = unpack(usable(responses)).where(is_last_step_of_day())
-    archive = archive.select(*POSITION_DAY, *MEASURES, "response_id")
-    feed = current_readings(readings, ["reading_id", *MEASURES])
-    # A single number to order by lets Spark aggregate by hashing instead of sorting.
-    offers = stack([archive, feed.withColumn("response_id", F.lit(_BELOW_ANY_ID))])
-    return last_per_key(offers, POSITION_DAY, ["response_id"]).select(
-        *POSITION_DAY,
-        F.expr("IF(reading_id IS NULL, 'archive', 'feed') AS origin"),
-        F.coalesce("reading_id", "response_id").alias("origin_id"),
-        *MEASURES,
-        month_start("obs_day").alias("month_start"),
+    """One row per position and day: from the archive if it has the day, else from the feed.
+
+    Archive days are not shuffled for this. The feed is checked against one bitmap of covered days
+    per position and month, which follows from the ends of the responses.
+    """
+    months = F.sequence(month_start("first_day"), "last_day", F.expr("INTERVAL 1 MONTH"))
+    first, last = "greatest(first_day, month_start)", "least(last_day, last_day(month_start))"
+    days = F.expr(f"bit_or(shiftleft(2L, day({last})) - shiftleft(1L, day({first}))) AS covered")
+    covered = covered_ranges(responses).withColumn("month_start", F.explode(months))
+    feed = (
+        current_readings(readings, ["reading_id", *MEASURES])
+        .withColumn("month_start", month_start("obs_day"))
+        .join(covered.groupBy(POSITION_MONTH).agg(days), POSITION_MONTH, "left")
+        .where("bit_get(coalesce(covered, 0L), day(obs_day)) = 0")
+    )
+    sources = [(current_days(responses), "archive", "response_id"), (feed, "feed", "reading_id")]
+    return stack(
+        rows.selectExpr(
+            *POSITION_DAY, f"'{origin}' AS origin", f"{key} AS origin_id", *MEASURES, "month_start"
+        )
+        for rows, origin, key in sources
     )
 
 
@@ -133,7 +137,7 @@ def weather_archive_merge(spark: SparkSession, folder: str, output: str | None =
     table = MonthlyTable(spark, f"{output}/weather_days.parquet", merged.schema)
     side_by_side(
         spark,
-        [lambda: table.replace_months(merged), lambda: set_malformed_aside(responses, output)],
+        [lambda: table.replace_all(merged), lambda: set_malformed_aside(responses, output)],
     )
     return table.read().drop("month_start")
 

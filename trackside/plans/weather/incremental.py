@@ -1,23 +1,26 @@
 """Stores of monthly weather that redo only what is missing or has changed."""
 
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackside.operators.columns import stack
-from trackside.operators.joins import lookup_join
 from trackside.operators.rollup import roll_up
 from trackside.plans.punctuality.records import Span
 from trackside.plans.weather.feed import clean_readings
 from trackside.plans.weather.monthly import position_months
-from trackside.plans.weather.responses import marked_steps, months_spanned
+from trackside.plans.weather.responses import marked_responses, months_spanned, steps_of_marked
 from trackside.schemas import MEASURE_REDUCERS, MEASURES, POSITION, POSITION_MONTH, schema_of
 from trackside.sinks.batches import BatchTable, KeyedTable
-from trackside.sinks.monthly import in_months, months_of
-from trackside.sources.scratch import store_and_measure
+from trackside.sinks.slots import Wanted
+from trackside.sources import filesystem
+from trackside.sources.scratch import scratch_folder, store, store_and_measure
 
 UNIT = ["gare_depart", *POSITION_MONTH]
+# Even a small run commits this many times, so that a stop never costs all of its work.
+MIN_BATCHES = 3
 
 
 class ArchiveMonthStore:
@@ -35,34 +38,29 @@ class ArchiveMonthStore:
     def run(self, run_no: int, stations: DataFrame, responses: DataFrame, span: Span) -> DataFrame:
         """Compute and store the absent units, batch by batch, and return all wanted units.
 
+        A stored unit of one of the stations is returned whether or not the archive still has it.
         ``stored_by`` is the ``run_no`` that stored a unit, and null for an incomplete month.
         """
         first_day, last_day = span.bounds()
         in_span = (F.last_day("month_start") >= first_day) & (F.col("month_start") <= last_day)
-        wanted = stations.join(months_spanned(responses).where(in_span).distinct(), POSITION)
-        done = self._stored(span).select(*UNIT, "stored_by")
-        wanted, measured = store_and_measure(
-            wanted.join(done, UNIT, "left"), pending=F.count_if(F.isnull("stored_by"))
-        )
-        pending = wanted.where("stored_by IS NULL").select(UNIT)
-
-        n_batches = math.ceil(measured["pending"] / self._units_per_batch)
-        batch_of_unit = F.pmod(F.xxhash64(*POSITION), F.lit(n_batches))
-        incomplete = [
-            self._finish(run_no, pending.where(batch_of_unit == batch), responses, span)
-            for batch in range(n_batches)
-        ]
-        finished = self._stored(span).join(wanted, UNIT, "semi")
+        offered = stations.join(months_spanned(responses).where(in_span).distinct(), POSITION)
+        pending = offered.select(UNIT).join(self._stored(span), UNIT, "anti")
+        pending, measured = store_and_measure(pending, size=F.count("*"))
+        incomplete = []
+        if measured["size"]:
+            n_batches = max(MIN_BATCHES, math.ceil(measured["size"] / self._units_per_batch))
+            for units, marked in _in_batches(pending, responses, n_batches):
+                incomplete.append(self._finish(run_no, units, marked, span))
+        finished = self._stored(span).join(stations, ["gare_depart", *POSITION], "semi")
         return stack([finished, *incomplete]).select(*UNIT, "n_days", *MEASURES, "stored_by")
 
     def _stored(self, span: Span) -> DataFrame:
         return self.units.read().where(span.contains("month_start"))
 
-    def _finish(self, run_no: int, units: DataFrame, responses: DataFrame, span: Span) -> DataFrame:
+    def _finish(self, run_no: int, units: DataFrame, marked: DataFrame, span: Span) -> DataFrame:
         """Store the whole months among ``units`` as one batch, and return the incomplete ones."""
         is_whole = F.expr("n_days = day(last_day(month_start))")
-        months = position_months(marked_steps(responses, wanted=units), span)
-        figures = months.join(units, POSITION_MONTH)
+        figures = position_months(steps_of_marked(marked), span).join(units, POSITION_MONTH)
         figures, measured = store_and_measure(figures, whole=F.count_if(is_whole))
         if measured["whole"]:
             whole = figures.where(is_whole).withColumn("stored_by", F.lit(run_no))
@@ -70,6 +68,18 @@ class ArchiveMonthStore:
         return figures.where(~is_whole)
 
 
+def _in_batches(
+    units: DataFrame, responses: DataFrame, n_batches: int
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Each batch's units and its marked responses, which are dealt out in one pass."""
+    spark, marked = units.sparkSession, marked_responses(responses, wanted=units)
+    folder, batch = scratch_folder(spark, "dealt"), F.pmod(F.xxhash64(*POSITION), F.lit(n_batches))
+    marked.withColumn("batch", batch).write.partitionBy("batch").parquet(folder, mode="append")
+    for number in filesystem.numbers_in_paths(spark, folder, "batch=*"):
+        dealt = spark.read.schema(marked.schema).parquet(f"{folder}/batch={number}")
+        yield units.where(batch == number), dealt
+
+
 class FeedMonthStore:
     """Monthly weather from the daily feed, kept right under new, late and revised readings."""
 
@@ -78,27 +88,28 @@ class FeedMonthStore:
         months = schema_of(
             *POSITION_MONTH, *MEASURES, n_days="bigint", first_load="int", last_load="int"
         )
-        self.readings = BatchTable(spark, f"{folder}/readings", readings)
+        self.readings = BatchTable(spark, f"{folder}/readings", readings, POSITION_MONTH)
         self.months = KeyedTable(spark, f"{folder}/months", months, POSITION_MONTH)
 
     def apply(self, load_id: int, readings: DataFrame) -> None:
         """Take in a load and rewrite the position-months in which it has an unseen reading.
 
-        Loads are numbered upwards. A stopped load is finished by applying it again.
+        The number only labels the load. The store keeps an order of its own, so loads may come in
+        any order or reuse a number. Whichever load comes next also finishes one that was stopped.
         """
         offered = clean_readings(readings).withColumn("load_id", F.lit(load_id))
-        in_load_months = in_months(months_of(offered))
-        held = self.readings.read().where(in_load_months).select("reading_id")
+        unfinished = self.readings.read(self.readings.batch_ids(self.months.last_batch_id()))
+        reached = Wanted(stack([offered, unfinished]), POSITION_MONTH)
+        held, batch_id = store(self.readings.read(only=reached)), self.readings.next_batch_id()
         unseen = offered.dropDuplicates(["reading_id"]).join(held, "reading_id", "anti")
-        # Sorted files let later loads skip the row groups of months that they don't touch.
-        added = self.readings.append(load_id, unseen.sortWithinPartitions("month_start"))
+        added = self.readings.append(batch_id, unseen)
 
-        touched = added.select(POSITION_MONTH).distinct()
-        history = self.readings.read().where(in_load_months)
+        news = added.union(unfinished).withColumn("is_new", F.lit(True))
         days = (
-            lookup_join(history, touched, POSITION_MONTH, "semi")
+            stack([held, news])
             .groupBy(*POSITION_MONTH, "obs_day")
             .agg(
+                F.max("is_new").alias("is_new"),
                 F.min("load_id").alias("first_load"),
                 F.max("load_id").alias("last_load"),
                 *(F.max_by(name, "reading_id").alias(name) for name in MEASURES),
@@ -106,10 +117,12 @@ class FeedMonthStore:
         )
         counts = [
             F.count("*").alias("n_days"),
+            F.max("is_new").alias("is_new"),
             F.min("first_load").alias("first_load"),
             F.max("last_load").alias("last_load"),
         ]
-        self.months.upsert(load_id, roll_up(days, POSITION_MONTH, MEASURE_REDUCERS, *counts))
+        months = roll_up(days, POSITION_MONTH, MEASURE_REDUCERS, *counts)
+        self.months.upsert(batch_id, months.where("is_new").drop("is_new"))
 
     def read(self, since_load: int) -> DataFrame:
         """All months, with what the loads from ``since_load`` on did to each in ``load_state``."""

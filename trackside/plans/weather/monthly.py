@@ -22,6 +22,7 @@ from trackside.schemas import (
 )
 from trackside.session import side_by_side
 from trackside.sinks.csv_tables import write_csv
+from trackside.sinks.parquet_tables import write_parquet
 from trackside.sources.csv_tables import read_csv_files
 
 WEATHER_MONTHLY = schema_of(*STATION_MONTH, *MEASURES)
@@ -82,11 +83,13 @@ def combine_batch_files(spark: SparkSession, batch_folder: str, output: str) ->
     """Rebuild ``weather_monthly`` at ``output`` from the ``batch_*.csv`` files of a folder.
 
     The files may overlap and order their columns differently. The returned rows also carry
-    ``sort_rank``, the number of their label and month in the written order.
+    ``sort_rank``, the number of their label and month in the written order. A Parquet copy for
+    the next stage is written beside ``output``.
     """
     rows = read_csv_files(spark, batch_folder, "batch_*.csv", WEATHER_MONTHLY).distinct()
     ranked = with_dense_rank(rows, STATION_MONTH, "sort_rank")
     write_csv(sort_rows(ranked, ["sort_rank"]).drop("sort_rank"), output)
+    write_parquet(ranked.drop("sort_rank"), f"{output.removesuffix('.csv')}.parquet")
     return ranked
 
 

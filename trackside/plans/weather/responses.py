@@ -14,7 +14,7 @@ from trackside.errors import BadDataError
 from trackside.functions.dates import local_day, local_time, month_start
 from trackside.functions.missing import nan_to_null
 from trackside.operators.dedup import last_per_key
-from trackside.operators.joins import lookup_join
+from trackside.operators.joins import Lookup, lookup_join, repeated_keys
 from trackside.operators.rollup import roll_up_latest
 from trackside.schemas import MEASURES, POSITION, POSITION_MONTH
 from trackside.sinks.parquet_tables import write_parquet
@@ -117,17 +117,26 @@ def marked_steps(
     are found from the responses' ends alone, so that later only those months need a shuffle.
     With ``wanted``, only its position-months are given; other positions stay packed.
     """
+    return steps_of_marked(marked_responses(responses, wanted), measures)
+
+
+def marked_responses(responses: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """The first half of ``marked_steps``: still packed, with what is known of each position."""
     months = months_spanned(responses).groupBy(POSITION_MONTH).count()
     shared = F.when(F.col("count") > 1, F.col("month_start"))
     marks = [F.min(shared).alias("shared_from"), F.last_day(F.max(shared)).alias("shared_to")]
     if wanted is None:
         positions = months.where("count > 1").groupBy(POSITION).agg(*marks)
-        steps = unpack(lookup_join(usable(responses), positions, POSITION), measures)
-    else:
-        months = months.join(wanted.select(POSITION_MONTH).distinct(), POSITION_MONTH)
-        marks.append(F.collect_list("month_start").alias("wanted"))
-        positions = months.groupBy(POSITION).agg(*marks)
-        steps = unpack(lookup_join(usable(responses), positions, POSITION, "inner"), measures)
+        return lookup_join(usable(responses), positions, POSITION)
+    months = months.join(wanted.select(POSITION_MONTH).distinct(), POSITION_MONTH)
+    positions = months.groupBy(POSITION).agg(*marks, F.collect_list("month_start").alias("wanted"))
+    return lookup_join(usable(responses), positions, POSITION, "inner")
+
+
+def steps_of_marked(marked: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """The second half of ``marked_steps``."""
+    steps = unpack(marked, measures)
+    if "wanted" in marked.columns:
         steps = steps.where("array_contains(wanted, month_start)")
     is_shared = F.expr("obs_day BETWEEN shared_from AND shared_to")
     return steps.withColumn("contested", F.when(is_shared, F.col("local_seconds")))
@@ -160,7 +169,9 @@ def is_last_step_of_day() -> Column:
 
 def all_steps(responses: DataFrame) -> DataFrame:
     """The steps of every well-formed response, overlapping ones included and replays once."""
-    return unpack(usable(responses).dropDuplicates(["response_id"]))
+    replayed = Lookup(repeated_keys(responses, ["response_id"]))
+    single, again = (replayed.join_to(responses, ["response_id"], how) for how in ("anti", "semi"))
+    return unpack(usable(single.union(again.dropDuplicates(["response_id"]))))
 
 
 def load_responses(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,54 +4,73 @@ Each batch is a folder, which counts only once Spark has marked it ``_SUCCESS``.
 batch that already counts changes nothing, so a replay can neither lose nor double any row.
 """
 
-import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from trackside.errors import BadDataError
 from trackside.operators.columns import empty_table
 from trackside.operators.dedup import last_per_key
+from trackside.sinks.slots import ROWS_PER_PAGE, SLOT, Wanted, in_slot_order
 from trackside.sources import filesystem
 
 SNAPSHOT_EVERY = 32
 
 
 class BatchTable:
-    """A table to which batches are appended."""
+    """A table to which batches are appended. It can be ``indexed_by`` a key for ``Wanted``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        indexed_by: Sequence[str] = (),
+        rows_per_page: int = ROWS_PER_PAGE,
+    ):
         self.spark, self.path, self.schema = spark, path, schema
+        self._indexed_by, self._rows_per_page = indexed_by, rows_per_page
 
-    def batch_ids(self) -> list[int]:
-        """The complete batches, oldest first."""
-        markers = filesystem.find(self.spark, self.path, "batch-*/_SUCCESS")
-        return sorted(int(re.search(r"batch-(\d+)/_SUCCESS$", path)[1]) for path in markers)
+    def batch_ids(self, after: int = -1) -> list[int]:
+        """The complete batches, oldest first. Those up to ``after`` are not looked into."""
+        begun = filesystem.numbers_in_paths(self.spark, self.path, "batch-*") if after >= 0 else []
+        numbers = ",".join(f"{number:06d}" for number in begun if number > after)
+        pattern = f"batch-{{{numbers}}}/_SUCCESS" if after >= 0 else "batch-*/_SUCCESS"
+        return filesystem.numbers_in_paths(self.spark, self.path, pattern)
 
     def next_batch_id(self) -> int:
         """The id after the last complete batch."""
-        return max(self.batch_ids(), default=-1) + 1
+        begun = filesystem.numbers_in_paths(self.spark, self.path, "batch-*")
+        return next(filter(self.has, reversed(begun)), -1) + 1
+
+    def has(self, batch_id: int) -> bool:
+        """Whether the batch is complete."""
+        return filesystem.exists(self.spark, f"{self._folder(batch_id)}/_SUCCESS")
 
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch unless it is already complete, and return it as stored."""
-        folder = self._folder(batch_id)
-        if filesystem.exists(self.spark, f"{folder}/_SUCCESS"):
+        if self.has(batch_id):
             # A stream saves its state only while its rows are computed, in a replay too.
             rows.write.format("noop").mode("append").save()
-        else:
-            writer = rows.select(self.schema.names).write
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(folder, mode="overwrite")
+            return self.read([batch_id])
+        rows = rows.select(self.schema.names)
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        if self._indexed_by:
+            rows = in_slot_order(rows, self._indexed_by)
+            options["parquet.page.row.count.limit"] = self._rows_per_page
+        rows.write.options(**options).parquet(self._folder(batch_id), mode="overwrite")
         return self.read([batch_id])
 
-    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
+    def read(self, batch_ids: Sequence[int] | None = None, only: Wanted | None = None) -> DataFrame:
         """The rows of all complete batches, or of the given ones. A damaged file is an error."""
         folders = [self._folder(i) for i in (self.batch_ids() if batch_ids is None else batch_ids)]
         if not folders:
             return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("ignoreCorruptFiles", "false")
-        return reader.parquet(*folders)
+        reader = self.spark.read.schema(StructType([*self.schema, StructField(SLOT, LongType())]))
+        stored = reader.option("ignoreCorruptFiles", "false").parquet(*folders)
+        return (only.select_from(stored) if only else stored).select(self.schema.names)
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch-{batch_id:06d}"
@@ -60,8 +79,8 @@ class BatchTable:
 class KeyedTable:
     """A table with one row per key, in which each batch replaces or adds some keys.
 
-    A batch writes only its own rows, so its cost does not grow with the table. Every so often
-    a batch is a full snapshot instead, and readers need nothing older than the last of those.
+    A batch writes only its own rows, so its cost does not grow with the table. Every so many
+    batches one is a full snapshot instead, and readers need nothing older than the last of those.
     """
 
     def __init__(
@@ -71,31 +90,48 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         snapshot_every: int = SNAPSHOT_EVERY,
+        indexed_by: Sequence[str] = (),
     ):
         stamped = StructType([*schema, StructField("_batch", LongType())])
-        self._changes = BatchTable(spark, f"{path}/changes", stamped)
-        self._snapshots = BatchTable(spark, f"{path}/snapshots", stamped)
+        self._changes = BatchTable(spark, f"{path}/changes", stamped, indexed_by)
+        self._snapshots = BatchTable(spark, f"{path}/snapshots", stamped, indexed_by)
         self._keys, self._snapshot_every = keys, snapshot_every
 
+    def last_batch_id(self) -> int:
+        """The newest complete batch; -1 if there is none."""
+        return self._live_batches()[-1]
+
     def upsert(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Replace or add the keys of ``rows``, and return them as stored. Ids never decrease."""
-        rows = rows.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        if (batch_id + 1) % self._snapshot_every:
+        """Replace or add the keys of ``rows``, and return them as stored.
+
+        A complete batch is not written again. A new one below the last id is refused, since its
+        rows would lose against older ones.
+        """
+        rows, live = rows.withColumn("_batch", F.lit(batch_id).cast("bigint")), self._live_batches()
+        if batch_id <= live[-1]:
+            holders = [table for table in (self._changes, self._snapshots) if table.has(batch_id)]
+            if not holders:
+                raise BadDataError(f"Batch {batch_id} cannot follow batch {live[-1]}.")
+            stored = holders[0].append(batch_id, rows)
+        elif len(live) < self._snapshot_every:
             stored = self._changes.append(batch_id, rows)
         else:
-            everything = self._latest(self._versions().unionByName(rows))
+            everything = self._latest(self._versions(live).unionByName(rows))
             stored = self._snapshots.append(batch_id, everything)
         return stored.where(F.col("_batch") == batch_id).drop("_batch")
 
-    def read(self, only_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. ``only_keys`` may narrow them down by key before any shuffle."""
-        versions = self._versions()
-        return self._latest(only_keys(versions) if only_keys else versions).drop("_batch")
+    def read(self, only: Wanted | None = None) -> DataFrame:
+        """The current rows, or ``only`` some of them by the key that the table is indexed by."""
+        return self._latest(self._versions(self._live_batches(), only)).drop("_batch")
+
+    def _live_batches(self) -> list[int]:
+        """The last snapshot, or -1, and then the changes since."""
+        snapshot = self._snapshots.next_batch_id() - 1
+        return [snapshot, *self._changes.batch_ids(after=snapshot)]
 
-    def _versions(self) -> DataFrame:
-        snapshot = max(self._snapshots.batch_ids(), default=-1)
-        changes = self._changes.read([i for i in self._changes.batch_ids() if i > snapshot])
-        return changes.union(self._snapshots.read([snapshot])) if snapshot >= 0 else changes
+    def _versions(self, live: Sequence[int], only: Wanted | None = None) -> DataFrame:
+        changes = self._changes.read(live[1:], only)
+        return changes.union(self._snapshots.read(live[:1], only)) if live[0] >= 0 else changes
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         return last_per_key(versions, self._keys, ["_batch"])

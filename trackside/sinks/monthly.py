@@ -26,11 +26,18 @@ class MonthlyTable:
         rows = self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
         return rows if months is None else rows.where(in_months(months))
 
+    def replace_all(self, rows: DataFrame) -> None:
+        """Replace the whole table, so that a month without rows is gone."""
+        self._overwrite(rows, "static")
+
     def replace_months(self, rows: DataFrame) -> None:
         """Replace the months that occur in ``rows`` and leave the others alone."""
+        self._overwrite(rows, "dynamic")
+
+    def _overwrite(self, rows: DataFrame, extent: str) -> None:
         # Rebalancing gives few files per month, but still splits a large month between tasks.
         writer = rows.hint("rebalance", "month_start").write.partitionBy("month_start")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        writer.option("partitionOverwriteMode", extent).parquet(self.path, mode="overwrite")
 
     def revise_months(self, rows: DataFrame, is_change: Column) -> list[date]:
         """Replace months by rows derived from this table; returns the months that had a change.
