@@ -56,9 +56,11 @@ def test_components_of_a_graph_with_a_hub_and_a_long_chain(spark, graph, splits_
     assert set(map(frozenset, members.values())) == brute_force.components(graph)
 
 
-def test_shortest_paths_prefer_fewer_hops(spark, graph, splits_the_hub):
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_shortest_paths_prefer_fewer_hops(spark, graph, configure, broadcast_bytes):
+    configure({"spark.trackside.broadcastBytes": broadcast_bytes})
     origin = small_table(spark, [(0,)], "node int")
-    found = shortest_paths(edge_table(spark, graph, "length"), origin, MIN_HOT_ROWS)
+    found = shortest_paths(edge_table(spark, graph, "length"), origin)
     assert {row[0]: row[1:] for row in found.collect()} == brute_force.dijkstra(graph, 0)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trackside.operators.joins import Lookup, lookup_join
 from trackside.operators.skew import MIN_HOT_ROWS, find_hot_keys, salted_join
-from trackside.sources.scratch import store, store_and_measure
+from trackside.sources.scratch import Relay, store, store_and_measure
 
 _HOPS_PER_JOB = 4
 _RANK_STEPS_PER_JOB = 8
@@ -80,29 +80,31 @@ def connected_components(edges: DataFrame, min_hot_rows: int = MIN_HOT_ROWS) ->
     return members
 
 
-def shortest_paths(
-    edges: DataFrame, origins: DataFrame, min_hot_rows: int = MIN_HOT_ROWS
-) -> DataFrame:
+def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """``node``, ``distance`` and ``hops`` from the nearest ``node`` of ``origins``.
 
     Edges are one-way and have a positive integer ``length``. Of equally short paths the one
     with the fewest hops counts. Both figures are null for nodes that cannot be reached.
+
+    Each hop goes out only from the nodes that improved in the last one. While those are few, the
+    edges are not shuffled at all.
     """
-    wiring = _Wiring(edges, min_hot_rows)
-    extended = "struct(best.distance + length AS distance, best.hops + 1 AS hops)"
-    offer = F.expr(f"min(CASE WHEN stays THEN best WHEN improved THEN {extended} END)")
-    held = F.expr("min(best) FILTER (WHERE stays)")
-    combine = [offer.alias("best"), (~offer.eqNullSafe(held)).alias("improved")]
-
-    state = origins.selectExpr(
-        "node", "struct(0L AS distance, 0 AS hops) AS best", "true AS improved"
-    )
-    while True:
-        for _ in range(_HOPS_PER_JOB):
-            state = wiring.step(state, *combine)
-        state, measured = store_and_measure(state, improved=F.count_if("improved"))
-        if not measured["improved"]:
-            return wiring.nodes.join(state, "node", "left").select("node", "best.*")
+    edges = store(edges.select("src", "dst", "length"))
+    start = "struct(0L AS distance, 0 AS hops) AS best"
+    state = store(origins.selectExpr("node", start, "true AS improved"))
+    extended = "struct(best.distance + length AS distance, best.hops + 1 AS hops) AS best"
+    improved = F.expr("NOT min(best) <=> min(best) FILTER (WHERE is_held) AS improved")
+    relay, n_improved = Relay(), None
+    while n_improved != 0:
+        with relay.step():
+            frontier = Lookup(state.where("improved").selectExpr("node AS src", "best"))
+            offers = frontier.join_to(edges, ["src"], "inner").selectExpr("dst", extended, "false")
+            offers = state.selectExpr("node", "best", "true AS is_held").union(offers)
+            state = offers.groupBy("node").agg(F.min("best").alias("best"), improved)
+            state, measured = store_and_measure(state, improved=F.count_if("improved"))
+            n_improved = measured["improved"]
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    return nodes.join(state, "node", "left").select("node", "best.*")
 
 
 def page_rank(
