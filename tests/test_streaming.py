@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,10 +11,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.building import arrow_table, reading, record, rows_of
+from tests.building import arrow_table, reading, record, response, rows_of
 from tests.comparing import DEFINITIONS, assert_same_table, defined
+from tests.plans import rows_read_by
 from tests.stopping import stop_at_call
 from trackside import queries
+from trackside.operators.joins import Lookup
+from trackside.operators.skew import salted_join
 from trackside.plans.stations.matching import load_entries, load_label_rules
 from trackside.schemas import SCHEMAS
 from trackside.sinks.batches import KeyedTable
@@ -21,9 +25,10 @@ from trackside.streaming.landing import FileLoader
 from trackside.streaming.punctuality import CorrectedTotals, UnmatchedLabelWatch
 from trackside.streaming.runner import catch_up, each_batch, replay_table, watch_folder
 from trackside.streaming.watching import JOBS
-from trackside.streaming.weather import MonthCloser, StormTracker
+from trackside.streaming.weather import ArchiveFollower, MonthCloser, StormTracker
 
 RECORDS, READINGS = "regularite_liaisons", "weather_daily"
+DAY, LATE = date(2024, 1, 1), {"received_at": datetime(2024, 6, 1)}
 
 
 class Arrivals:
@@ -77,10 +82,72 @@ def test_a_stop_between_two_writes_of_a_batch_is_made_good(spark, tmp_path):
     assert rows_of(job.read()) == [("A", date(2024, 1, 1), 2, 2, 200, 7)]
 
 
-def test_lookups_too_large_to_broadcast_give_the_same_result(spark, awkward, configure):
+@pytest.mark.parametrize("name", ["unmatched_labels", "geography_enrichment", "records_with_gales"])
+def test_lookups_too_large_to_broadcast_are_not_copied(spark, awkward, configure, name):
     configure({"spark.trackside.broadcastBytes": "0"})
-    result = queries.stream_unmatched_labels(spark, awkward)
-    assert_same_table(result.toArrow(), defined("stream_unmatched_labels", awkward))
+    with patch("trackside.operators.joins.salted_join") as salting:
+        result = getattr(queries, f"stream_{name}")(spark, awkward)
+    assert not salting.called
+    assert_same_table(result.toArrow(), defined(f"stream_{name}", awkward))
+
+
+def test_a_stream_copies_only_the_lookup_rows_of_hot_keys(spark, tmp_path, configure):
+    configure({"spark.trackside.broadcastBytes": "0"})
+    history = spark.range(90_000).selectExpr("id", "IF(id % 3 = 0, 0, id % 1000) AS key")
+    history.write.parquet(str(tmp_path / "rows"))
+    stream = watch_folder(spark, str(tmp_path / "rows"), history.schema, 100)
+    with patch("trackside.operators.joins.salted_join", wraps=salted_join) as salting:
+        Lookup(spark.range(1000).toDF("key")).join_to(stream, ["key"], history=history)
+    _, lookup, *_, is_hot = salting.call_args.args
+    assert rows_of(lookup.where(is_hot)) == [(0,)]
+
+
+def somewhere(number: int) -> tuple[float, float]:
+    return 45.0, number / 1000
+
+
+@pytest.mark.parametrize(
+    ("name", "n_rows", "row"),
+    [
+        ("corrected_totals", 20_000, lambda n: record(n, depart=f"S{n}")),
+        ("weather_responses", 500, lambda n: response(n, DAY, [1.0] * 3, somewhere(n))),
+        ("weather_month_close", 10_000, lambda n: reading(n, DAY, 1.0, somewhere(n), **LATE)),
+        ("storm_episodes", 20_000, lambda n: reading(n, DAY, 90.0, somewhere(n))),
+    ],
+    ids=lambda value: value if isinstance(value, str) else "",
+)
+def test_a_small_batch_reads_no_more_from_a_larger_store(spark, tmp_path, name, n_rows, row):
+    def rows_read(n_stored: int) -> int:
+        (root := tmp_path / str(n_stored)).mkdir()
+        (table,) = JOBS[name].streamed
+        arriving = Arrivals(spark, root, table)
+        job = JOBS[name].job(str(root / "job"), arriving.stream)
+        arriving.deliver(arrow_table(table, [row(number) for number in range(n_stored)]))
+        catch_up(job)
+        arriving.deliver(arrow_table(table, [row(7)]))
+        return rows_read_by(spark, lambda: catch_up(job))
+
+    assert 0 < rows_read(5 * n_rows) <= 2 * rows_read(n_rows)
+
+
+def test_gales_meet_every_record_of_a_hub_with_many_salts(spark, awkward, monkeypatch):
+    monkeypatch.setattr("trackside.streaming.punctuality._MIN_SALTS", 1)
+    monkeypatch.setattr("trackside.streaming.punctuality._RECORDS_PER_SALT", 1)
+    result = queries.stream_records_with_gales(spark, awkward)
+    assert_same_table(result.toArrow(), defined("stream_records_with_gales", awkward))
+
+
+def test_malformed_responses_are_set_aside_with_their_reason(spark, tmp_path):
+    arriving = Arrivals(spark, tmp_path, "weather_packed")
+    faults = [{}, {"rain_sum": [1.0]}, {"interval_s": 0}]
+    responses = [response(n, DAY, [1.0 + n, 2.0], **fault) for n, fault in enumerate(faults)]
+    arriving.deliver(arrow_table("weather_packed", responses))
+    job = ArchiveFollower(str(tmp_path / "job"), arriving.stream)
+    assert rows_of(catch_up(job), "n_steps", "rain_sum") == [(2, 3.0)]
+    assert rows_of(job.malformed.read(), "response_id", "reason") == [
+        (1, "ragged"),
+        (2, "bad_step"),
+    ]
 
 
 def test_a_replayed_table_arrives_whole_in_several_batches(spark, awkward, tmp_path):

@@ -6,11 +6,12 @@ dropped. It holds only keys, ids and a few figures.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trackside.functions.missing import present
-from trackside.functions.numbers import sum_or_zero
+from trackside.operators.columns import stack
 from trackside.operators.joins import Lookup, lookup_join
-from trackside.plans.punctuality.records import VERSION_ORDER, versions, with_month
+from trackside.plans.punctuality.records import VERSION_ORDER, load_records, versions, with_month
 from trackside.plans.stations.geography import load_label_areas
 from trackside.plans.stations.matching import (
     apply_label_rules,
@@ -19,31 +20,39 @@ from trackside.plans.stations.matching import (
     stations_clean,
 )
 from trackside.plans.weather.feed import GALE_COLUMNS, gale_readings
-from trackside.schemas import POSITION, ROUTE, ROUTE_MONTH, STATION_MONTH
+from trackside.schemas import POSITION, ROUTE, ROUTE_MONTH, STATION_MONTH, schema_of
+from trackside.session import side_by_side
 from trackside.sinks.batches import BatchTable, KeyedTable
-from trackside.sinks.monthly import in_months, months_of
+from trackside.sinks.slots import Wanted
 from trackside.sources.scratch import scratch_folder, store
-from trackside.streaming.runner import append_to, catch_up, each_batch, first_arrivals, replay_table
+from trackside.streaming.runner import append_to, catch_up, each_batch, replay_table
 
 _TOTALLED = ["trains_planned", "late_arrivals"]
+_TOTALS = ["n_routes", "n_corrected", *_TOTALLED]
 _WATCHED = ["record_id", "gare_depart", "published_at"]
-_GALE_SALTS = 8
+_LABEL, _KEY = ["gare_depart"], ["gare_clean"]
+_MIN_SALTS, _RECORDS_PER_SALT = 4, 1_000
 
 
 class GeographyEnricher:
     """Appends each record once, with the region of its departure."""
 
     def __init__(self, folder: str, records: DataFrame, label_areas: DataFrame):
-        self.spark, self._path = records.sparkSession, f"{folder}/records"
-        unseen = first_arrivals(with_month(records).where(present("month_start")), "record_id")
-        regions = label_areas.select("gare_depart", "code_region")
-        enriched = lookup_join(unseen, regions, ["gare_depart"]).fillna("unknown", "code_region")
-        self._schema = enriched.schema
-        self.writers = [append_to(enriched, f"{folder}/checkpoint", self._path)]
+        self.spark = spark = records.sparkSession
+        unseen = with_month(records).where(present("month_start")).dropDuplicates(["record_id"])
+        self._regions = Lookup(label_areas.select("gare_depart", "code_region"))
+        schema = StructType([*unseen.schema, self._regions.rows.schema["code_region"]])
+        self._records = BatchTable(spark, f"{folder}/records", schema)
+        self.writers = [each_batch(unseen, f"{folder}/checkpoint", self._append)]
+
+    def _append(self, unseen: DataFrame, batch_id: int) -> None:
+        unseen = unseen if self._regions.is_small else store(unseen)
+        enriched = self._regions.narrowed_to(unseen, _LABEL).join_to(unseen, _LABEL)
+        self._records.append(batch_id, enriched.fillna("unknown", "code_region"))
 
     def records(self) -> DataFrame:
         """The stored records."""
-        return self.spark.read.schema(self._schema).parquet(self._path)
+        return self._records.read()
 
     def read(self) -> DataFrame:
         """What each region has reported for each month."""
@@ -58,43 +67,56 @@ class GeographyEnricher:
 class CorrectedTotals:
     """Keeps each station's monthly totals right when corrections replace counted figures.
 
-    A correction must take the old figure out again, so the current record of each route-month
-    is stored too, and the station-months that a batch touches are summed anew from there.
+    The current record of each route-month is stored. A batch looks up only the route-months that
+    it mentions, and adds the difference between their new and old figures to the totals.
     """
 
     def __init__(self, folder: str, records: DataFrame):
         self.spark = spark = records.sparkSession
-        current = (
-            versions(records, _TOTALLED)
-            .groupBy(F.xxhash64(*ROUTE_MONTH), *ROUTE_MONTH)
-            .agg(
-                F.max_by(F.struct(*_TOTALLED), F.struct(*VERSION_ORDER)).alias("figures"),
-                (F.min("record_id") != F.max("record_id")).alias("is_corrected"),
-            )
-            .select(*ROUTE_MONTH, "figures.*", "is_corrected")
+        offered = versions(records, _TOTALLED).withColumn("is_corrected", F.lit(False))
+        totals = schema_of(*STATION_MONTH, **dict.fromkeys(_TOTALS, "bigint"))
+        self.route_months = KeyedTable(
+            spark, f"{folder}/route_months", offered.schema, ROUTE_MONTH, indexed_by=ROUTE_MONTH
+        )
+        self.totals = KeyedTable(
+            spark, f"{folder}/totals", totals, STATION_MONTH, indexed_by=STATION_MONTH
         )
-        self.route_months = KeyedTable(spark, f"{folder}/route_months", current.schema, ROUTE_MONTH)
-        totals = self._sum(current).schema
-        self.totals = KeyedTable(spark, f"{folder}/totals", totals, STATION_MONTH)
-        self.writers = [each_batch(current, f"{folder}/checkpoint", self._update, "update")]
+        self.writers = [each_batch(offered, f"{folder}/checkpoint", self._update)]
 
-    @staticmethod
-    def _sum(route_months: DataFrame) -> DataFrame:
-        return route_months.groupBy(STATION_MONTH).agg(
-            F.count("*").alias("n_routes"),
-            F.count_if("is_corrected").alias("n_corrected"),
-            sum_or_zero("trains_planned").alias("trains_planned"),
-            sum_or_zero("late_arrivals").alias("late_arrivals"),
+    def _update(self, offered: DataFrame, batch_id: int) -> None:
+        def compare() -> DataFrame:
+            held = self.route_months.read(Wanted(offered, ROUTE_MONTH))
+            return store(self._before_and_after(held, offered))
+
+        changes, stations = side_by_side(
+            offered.sparkSession, [compare, lambda: Wanted(offered, STATION_MONTH)]
+        )
+        differences = changes.selectExpr(
+            *STATION_MONTH,
+            "int(old IS NULL)",
+            "int(is_corrected) - int(old.is_corrected IS TRUE)",
+            *(f"coalesce({name}, 0) - coalesce(old.{name}, 0)" for name in _TOTALLED),
         )
+        totals = self.totals.read(stations).union(differences).groupBy(STATION_MONTH)
+        # Totals go first: after a stop between the two, the old figures are still there to redo.
+        self.totals.upsert(batch_id, totals.agg(*(F.sum(name).alias(name) for name in _TOTALS)))
+        self.route_months.upsert(batch_id, changes.drop("old"))
 
-    def _update(self, changed: DataFrame, batch_id: int) -> None:
-        changed = self.route_months.upsert(batch_id, changed.sortWithinPartitions("month_start"))
-        touched = Lookup(changed.select(STATION_MONTH).distinct())
-        in_touched_months = in_months(months_of(touched.rows))
-        current = self.route_months.read(
-            lambda rows: touched.join_to(rows.where(in_touched_months), STATION_MONTH, "semi")
+    @staticmethod
+    def _before_and_after(held: DataFrame, offered: DataFrame) -> DataFrame:
+        """Each route-month as it is to be stored, with what was stored before in ``old``."""
+        old = F.struct("is_corrected", *_TOTALLED)
+        has_several_ids = F.min("record_id") != F.max("record_id")
+        return (
+            stack([held.withColumn("old", old), offered])
+            .groupBy(F.xxhash64(*ROUTE_MONTH), *ROUTE_MONTH)
+            .agg(
+                F.max(F.struct(*VERSION_ORDER, *_TOTALLED)).alias("current"),
+                (F.max("is_corrected") | has_several_ids).alias("is_corrected"),
+                F.max("old").alias("old"),
+            )
+            .select(*ROUTE_MONTH, "current.*", "is_corrected", "old")
         )
-        self.totals.upsert(batch_id, self._sum(current))
 
     def read(self) -> DataFrame:
         """The totals of each station and month."""
@@ -107,26 +129,32 @@ class UnmatchedLabelWatch:
     def __init__(self, folder: str, records: DataFrame, rules: DataFrame, entries: DataFrame):
         self.spark = spark = records.sparkSession
         labelled = records.where(present("gare_depart")).select(_WATCHED)
-        screened = apply_label_rules(lookup_join(labelled, rules, ["gare_depart"]))
-        known_keys = entries.select("gare_clean").distinct()
-        unmatched = lookup_join(screened, known_keys, ["gare_clean"], "anti")
         tallies = (
-            first_arrivals(unmatched.where("exclusion IS NULL"), "record_id")
-            .groupBy("gare_depart", "gare_clean")
+            labelled.dropDuplicates(["record_id"])
+            .groupBy("gare_depart")
             .agg(
                 F.count("*").alias("n_records"),
                 F.min("published_at").alias("first_published"),
                 F.max("published_at").alias("last_published"),
             )
         )
-        raised = tallies.select("gare_depart", "gare_clean").schema
+        self._rules, self._known_keys = Lookup(rules), Lookup(entries.select(_KEY).distinct())
+        raised = schema_of("gare_depart", gare_clean="string")
         self.raised = BatchTable(spark, f"{folder}/raised", raised)
-        self.tallies = KeyedTable(spark, f"{folder}/tallies", tallies.schema, ["gare_depart"])
+        schema = StructType([*raised, *tallies.schema[1:]])
+        self.tallies = KeyedTable(spark, f"{folder}/tallies", schema, _LABEL)
         self.writers = [each_batch(tallies, f"{folder}/checkpoint", self._raise_new, "update")]
 
     def _raise_new(self, changed: DataFrame, batch_id: int) -> None:
-        changed = self.tallies.upsert(batch_id, changed)
-        self.raised.append(batch_id, changed.join(self.raised.read(), "gare_depart", "anti"))
+        """Each label of the batch is screened and matched once, however many records it has."""
+        labels = store(changed)
+        screened = apply_label_rules(
+            self._rules.narrowed_to(labels, _LABEL).join_to(labels, _LABEL)
+        )
+        sought = screened.where("exclusion IS NULL").select(*labels.columns, *_KEY)
+        unmatched = self._known_keys.narrowed_to(sought, _KEY).join_to(sought, _KEY, "anti")
+        unmatched = self.tallies.upsert(batch_id, unmatched)
+        self.raised.append(batch_id, unmatched.join(self.raised.read(), _LABEL, "anti"))
 
     def read(self) -> DataFrame:
         """Each unmatched label with the key that was looked up and its records so far."""
@@ -134,28 +162,53 @@ class UnmatchedLabelWatch:
 
 
 class GalePairing:
-    """Pairs records with the gales at their departure that month, whichever arrives first."""
+    """Pairs records with the gales at their departure that month, whichever arrives first.
 
-    def __init__(self, folder: str, records: DataFrame, readings: DataFrame, stations: DataFrame):
+    ``history`` holds earlier records, from which the busy labels are learnt when the job first
+    starts. The streams' state depends on them, so they are kept with the job.
+    """
+
+    def __init__(
+        self,
+        folder: str,
+        records: DataFrame,
+        readings: DataFrame,
+        stations: DataFrame,
+        history: DataFrame,
+    ):
         self.spark, self._path = records.sparkSession, f"{folder}/pairs"
-        sites = self._with_sites(store(stations))
+        sites = store(self._with_sites(store(stations)))
+        sites = lookup_join(sites, self._salts(f"{folder}/salts", sites, history), ["site"])
+        sites = sites.fillna(_MIN_SALTS, "n_salts")
         dated = with_month(records).select("record_id", *STATION_MONTH, "late_arrivals")
 
-        def once_per_site(stream: DataFrame, identity: str, on: list[str]) -> DataFrame:
-            unseen = first_arrivals(stream, identity)
-            return lookup_join(unseen, sites.select(*on, "site").distinct(), on, "inner")
+        def once_per_site(
+            stream: DataFrame, identity: str, on: list[str], past: DataFrame | None = None
+        ) -> DataFrame:
+            lookup = Lookup(sites.select(*on, "site", "n_salts").distinct())
+            return lookup.join_to(stream.dropDuplicates([identity]), on, "inner", past)
 
         # A hub's records are spread over several tasks; gales are rare, so each goes to all.
-        salted = once_per_site(dated.where(present(*STATION_MONTH)), "record_id", ["gare_depart"])
-        salted = salted.withColumn("salt", F.pmod(F.hash("record_id"), F.lit(_GALE_SALTS)))
+        salted = once_per_site(dated.where(present(*STATION_MONTH)), "record_id", _LABEL, history)
+        salted = salted.withColumn("salt", F.pmod(F.hash("record_id"), "n_salts"))
         copied = once_per_site(gale_readings(readings), "reading_id", POSITION)
-        copied = copied.withColumn("salt", F.explode(F.lit(list(range(_GALE_SALTS)))))
+        copied = copied.withColumn("salt", F.expr("explode(sequence(0, n_salts - 1))"))
         pairs = salted.join(copied, ["site", "month_start", "salt"]).select(
             "record_id", "reading_id", *dated.columns[1:], "obs_day", "wind_gusts_10m_max"
         )
         self._schema = pairs.schema
         self.writers = [append_to(pairs, f"{folder}/checkpoint", self._path)]
 
+    @staticmethod
+    def _salts(path: str, sites: DataFrame, history: DataFrame) -> DataFrame:
+        """The busy sites, with as many salts as keep each month's records in modest groups."""
+        months = with_month(history).groupBy(STATION_MONTH).count()
+        busy = months.where(F.col("count") > _MIN_SALTS * _RECORDS_PER_SALT).join(sites, _LABEL)
+        n_salts = F.ceil(F.max("count") / _RECORDS_PER_SALT).cast("int").alias("n_salts")
+        salts = busy.groupBy("site").agg(n_salts)
+        kept = BatchTable(sites.sparkSession, path, salts.schema)
+        return kept.read() if kept.has(0) else kept.append(0, salts)
+
     @staticmethod
     def _with_sites(stations: DataFrame) -> DataFrame:
         """Add the ``site`` on which the streams meet: a label's only position, or else the label.
@@ -200,5 +253,5 @@ def stream_records_with_gales(spark: SparkSession, folder: str) -> DataFrame:
     """Stream a folder's punctuality table and daily feed through a ``GalePairing``."""
     records = _replay_records(spark, folder, "record_id", "periode", "gare_depart", "late_arrivals")
     readings = replay_table(spark, folder, "weather_daily", *GALE_COLUMNS)
-    stations = stations_clean(spark, folder)
-    return catch_up(GalePairing(scratch_folder(spark, "stream"), records, readings, stations))
+    fixed = stations_clean(spark, folder), load_records(spark, folder)
+    return catch_up(GalePairing(scratch_folder(spark, "stream"), records, readings, *fixed))

@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trackside.plans.punctuality.records import load_records
 from trackside.plans.stations.geography import load_label_areas
 from trackside.plans.stations.matching import load_entries, load_label_rules, stations_clean
 from trackside.schemas import SCHEMAS
@@ -35,7 +36,9 @@ JOBS = {
     "unmatched_labels": Inputs(
         UnmatchedLabelWatch, [PUNCTUALITY], (load_label_rules, load_entries)
     ),
-    "records_with_gales": Inputs(GalePairing, [PUNCTUALITY, "weather_daily"], (stations_clean,)),
+    "records_with_gales": Inputs(
+        GalePairing, [PUNCTUALITY, "weather_daily"], (stations_clean, load_records)
+    ),
     "weather_responses": Inputs(ArchiveFollower, ["weather_packed"]),
     "weather_month_close": Inputs(MonthCloser, ["weather_daily"]),
     "storm_episodes": Inputs(StormTracker, ["weather_daily"]),

@@ -1,12 +1,7 @@
 """Streams of archive responses and daily readings."""
 
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from trackside.operators.rollup import roll_up
 from trackside.plans.weather.feed import GALE_COLUMNS, clean_readings, gale_readings
@@ -17,27 +12,39 @@ from trackside.plans.weather.responses import (
     reduce_steps,
     usable,
 )
-from trackside.schemas import MEASURE_REDUCERS, MEASURES, POSITION, POSITION_MONTH, schema_of
+from trackside.schemas import (
+    MEASURE_REDUCERS,
+    MEASURES,
+    POSITION,
+    POSITION_DAY,
+    POSITION_MONTH,
+    schema_of,
+)
 from trackside.session import side_by_side
 from trackside.sinks.batches import BatchTable, KeyedTable
-from trackside.sources.scratch import scratch_folder, store_and_measure
-from trackside.streaming.runner import append_to, catch_up, each_batch, first_arrivals, replay_table
+from trackside.sinks.slots import Wanted
+from trackside.sources.scratch import scratch_folder, store
+from trackside.streaming.runner import catch_up, each_batch, replay_table
 
 GRACE_DAYS = 10
 MAX_LULL_DAYS = 1
+# A response holds thousands of values, so few of them fill a page.
+_RESPONSES_PER_PAGE = 16
 
 
 class ArchiveFollower:
     """Keeps monthly weather current as responses arrive, newer ones replacing older days.
 
     Responses are stored packed, which is far smaller than state for each day would be. A batch
-    unpacks only the positions, and reduces only the months, that its own responses reach.
+    reads only the positions, and reduces only the months, that its own responses reach.
     """
 
     def __init__(self, folder: str, responses: DataFrame):
         self.spark = spark = responses.sparkSession
         months = schema_of(*POSITION_MONTH, *MEASURES, n_steps="bigint", n_responses="bigint")
-        self.archive = BatchTable(spark, f"{folder}/responses", usable(responses).schema)
+        self.archive = BatchTable(
+            spark, f"{folder}/responses", usable(responses).schema, POSITION, _RESPONSES_PER_PAGE
+        )
         self.malformed = BatchTable(spark, f"{folder}/malformed", malformed(responses).schema)
         self.months = KeyedTable(spark, f"{folder}/months", months, POSITION_MONTH)
         self.writers = [each_batch(responses, f"{folder}/checkpoint", self._take_in)]
@@ -50,15 +57,8 @@ class ArchiveFollower:
                 lambda: self.malformed.append(batch_id, malformed(responses)),
             ],
         )
-        touched, reach = store_and_measure(
-            months_spanned(added).distinct(),
-            first=F.min("month_start").cast("string"),
-            last=F.last_day(F.max("month_start")).cast("string"),
-        )
-        # The stored days of each response let Parquet skip the files of other periods.
-        first, last = (F.lit(reach[end]).cast("date") for end in ("first", "last"))
-        overlaps = (F.col("last_day") >= first) & (F.col("first_day") <= last)
-        steps = marked_steps(self.archive.read().where(overlaps), wanted=touched)
+        held = store(self.archive.read(only=Wanted(added, POSITION)))
+        steps = marked_steps(held, wanted=months_spanned(added))
         figures = reduce_steps(
             steps.withColumn("n_steps", F.col("step")),
             POSITION_MONTH,
@@ -76,44 +76,52 @@ class MonthCloser:
     """Builds each month from the readings received up to ten days after its end.
 
     Lateness is decided by a reading's own ``received_at``, not by a watermark, so a replay gives
-    the same months. The state of a position-month is one slot per day and a count.
+    the same months. The state is one slot per day for each position-month, which repeats cannot
+    change, and the late readings. One query feeds both tables.
     """
 
     def __init__(self, folder: str, readings: DataFrame):
-        self.spark, self._late_path = readings.sparkSession, f"{folder}/late_readings"
+        self.spark = spark = readings.sparkSession
         is_late = F.to_date("received_at") > F.date_add(F.last_day("obs_day"), GRACE_DAYS)
-        checked = clean_readings(readings).withColumns(
-            {"is_late": is_late, "slot": F.when(~is_late, F.day("obs_day"))}
-        )
+        # A late reading is a group of its own, and also wakes its month to be counted there.
+        month = F.lit(None).cast("bigint")
+        groups = F.when(is_late, F.array(month, "reading_id")).otherwise(F.array(month))
+        marks = {"day": F.when(~is_late, F.day("obs_day")), "whole": F.struct(readings.columns)}
         reading = f"struct(reading_id, {', '.join(MEASURES)})"
-        slots = ", ".join(f"max(reading) FILTER (WHERE slot = {day})" for day in range(1, 32))
-        open_months = (
-            first_arrivals(checked, "reading_id")
+        slots = ", ".join(f"max(reading) FILTER (WHERE day = {day})" for day in range(1, 32))
+        changes = (
+            clean_readings(readings.withColumns(marks))
             .withColumn("reading", F.expr(reading))
-            .groupBy(POSITION_MONTH)
-            .agg(F.count_if("is_late").alias("n_late"), F.expr(f"array({slots})").alias("days"))
+            .withColumn("late_id", F.explode(groups))
+            .groupBy(*POSITION_MONTH, "late_id")
+            .agg(
+                F.expr(f"array({slots}) AS days"),
+                F.expr("max(whole) FILTER (WHERE late_id IS NOT NULL) AS late"),
+            )
         )
-        schema = self._figures(open_months).schema
-        self.months = KeyedTable(self.spark, f"{folder}/months", schema, POSITION_MONTH)
-        late = first_arrivals(readings.where(is_late), "reading_id")
-        self._late_schema = late.schema
-        self.writers = [
-            each_batch(open_months, f"{folder}/checkpoint/months", self._store, "update"),
-            append_to(late, f"{folder}/checkpoint/late_readings", self._late_path),
-        ]
-
-    @staticmethod
-    def _figures(months: DataFrame) -> DataFrame:
-        days = months.select(*POSITION_MONTH, "n_late", F.inline("days"))
-        counts = F.count("reading_id").alias("n_days"), F.max("n_late").alias("n_late")
-        return roll_up(days, POSITION_MONTH, MEASURE_REDUCERS, *counts)
+        counts = dict.fromkeys(["n_days", "n_late"], "bigint")
+        months = schema_of(*POSITION_MONTH, **counts, **dict.fromkeys(MEASURES, "double"))
+        self.months = KeyedTable(spark, f"{folder}/months", months, POSITION_MONTH)
+        late = changes.select("late.*", "month_start").schema
+        self._late = KeyedTable(
+            spark, f"{folder}/late_readings", late, ["reading_id"], indexed_by=POSITION_MONTH
+        )
+        self.writers = [each_batch(changes, f"{folder}/checkpoint", self._store, "update")]
 
     def _store(self, changed: DataFrame, batch_id: int) -> None:
-        self.months.upsert(batch_id, self._figures(changed))
+        changed = store(changed)
+        late, months = changed.where("late_id IS NOT NULL"), changed.where("late_id IS NULL")
+        self._late.upsert(batch_id, late.select("late.*", "month_start"))
+        n_late = self._late.read(Wanted(months, POSITION_MONTH)).groupBy(POSITION_MONTH).count()
+        days = months.select(*POSITION_MONTH, F.inline("days"))
+        n_days = F.count("reading_id").alias("n_days")
+        figures = roll_up(days, POSITION_MONTH, MEASURE_REDUCERS, n_days)
+        figures = figures.join(n_late.withColumnRenamed("count", "n_late"), POSITION_MONTH, "left")
+        self.months.upsert(batch_id, figures.fillna(0, "n_late"))
 
     def late_readings(self) -> DataFrame:
         """The readings that came after their month had closed."""
-        return self.spark.read.schema(self._late_schema).parquet(self._late_path)
+        return self._late.read().drop("month_start")
 
     def read(self) -> DataFrame:
         """The figures of each position and month, with the number of late readings."""
@@ -123,77 +131,46 @@ class MonthCloser:
 class StormTracker:
     """Groups each position's gale days into episodes, which late readings may extend or join.
 
-    Session windows would need a watermark, and so would drop late readings. Instead the state
-    of a position is its gale days, which the calendar bounds.
+    Session windows would need a watermark, and so would drop late readings. Instead the stream
+    keeps the peak of each gale day, and a batch regroups the positions whose gale days changed.
     """
 
     def __init__(self, folder: str, readings: DataFrame):
-        self.spark = readings.sparkSession
-        gales = gale_readings(readings).select(
-            # Adding zero turns -0.0 into 0.0, which the state store would keep apart.
-            *((F.col(name) + 0.0).alias(name) for name in POSITION),
-            F.unix_date("obs_day").alias("day"),
-            F.col("wind_gusts_10m_max").alias("gust"),
+        self.spark = spark = readings.sparkSession
+        gales = gale_readings(readings).groupBy(POSITION_DAY)
+        peaks = gales.agg(F.max("wind_gusts_10m_max").alias("gust"))
+        self._days = KeyedTable(
+            spark, f"{folder}/gale_days", peaks.schema, POSITION_DAY, indexed_by=POSITION
         )
-        gale_days = gales.mapInArrow(_peak_of_each_day, gales.schema)
-        episodes = gale_days.groupBy(POSITION).applyInPandasWithState(
-            _track_storms,
-            "latitude double, longitude double, first int, last int, n_days bigint, peak double",
-            "days array<int>, peaks array<double>",
-            "update",
-            GroupStateTimeout.NoTimeout,
-        )
-        schema = self._per_position(episodes).schema
-        self.positions = KeyedTable(self.spark, f"{folder}/episodes", schema, POSITION)
-        self.writers = [each_batch(episodes, f"{folder}/checkpoint", self._store, "update")]
+        schema = self._episodes(self._days.read()).schema
+        self.positions = KeyedTable(spark, f"{folder}/episodes", schema, POSITION)
+        self.writers = [each_batch(peaks, f"{folder}/checkpoint", self._store, "update")]
 
     @staticmethod
-    def _per_position(episodes: DataFrame) -> DataFrame:
+    def _episodes(gale_days: DataFrame) -> DataFrame:
         """A position's episodes are replaced together, so two that have merged both disappear."""
+        in_order = Window.partitionBy(POSITION).orderBy("obs_day")
+        lull = F.datediff("obs_day", F.lag("obs_day").over(in_order)) - 1
+        numbered = gale_days.withColumn("is_new", lull > MAX_LULL_DAYS)
+        numbered = numbered.withColumn("number", F.count_if("is_new").over(in_order))
         episode = F.struct(
-            F.date_from_unix_date("first").alias("first_day"),
-            F.date_from_unix_date("last").alias("last_day"),
-            F.col("n_days").alias("n_gale_days"),
-            F.col("peak").alias("peak_gust"),
+            F.min("obs_day").alias("first_day"),
+            F.max("obs_day").alias("last_day"),
+            F.count("*").alias("n_gale_days"),
+            F.max("gust").alias("peak_gust"),
         )
-        return episodes.groupBy(POSITION).agg(F.collect_list(episode).alias("episodes"))
+        episodes = numbered.groupBy(*POSITION, "number").agg(episode.alias("episode"))
+        return episodes.groupBy(POSITION).agg(F.collect_list("episode").alias("episodes"))
 
     def _store(self, changed: DataFrame, batch_id: int) -> None:
-        self.positions.upsert(batch_id, self._per_position(changed))
+        touched = Wanted(self._days.upsert(batch_id, changed), POSITION)
+        self.positions.upsert(batch_id, self._episodes(self._days.read(touched)))
 
     def read(self) -> DataFrame:
         """One row per episode, those still open included."""
         return self.positions.read().select(*POSITION, F.inline("episodes"))
 
 
-def _peak_of_each_day(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduces the readings before the shuffle, so that a busy position cannot swamp its task."""
-    keys = [*POSITION, "day"]
-    for batch in batches:
-        peaks = pa.table(batch).group_by(keys, use_threads=False).aggregate([("gust", "max")])
-        yield from peaks.select([*keys, "gust_max"]).rename_columns([*keys, "gust"]).to_batches()
-
-
-def _track_storms(
-    position: tuple[float, float], batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    peaks = dict(zip(*state.get, strict=True)) if state.exists else {}
-    for gales in batches:
-        for day, gust in zip(gales["day"].tolist(), gales["gust"].tolist(), strict=True):
-            peaks[day] = max(gust, peaks.get(day, gust))
-    state.update((list(peaks), list(peaks.values())))
-
-    episodes = []
-    for day in sorted(peaks):
-        if not episodes or day - episodes[-1][-1] > MAX_LULL_DAYS + 1:
-            episodes.append([])
-        episodes[-1].append(day)
-    yield pd.DataFrame(
-        [(*position, days[0], days[-1], len(days), max(map(peaks.get, days))) for days in episodes],
-        columns=[*POSITION, "first", "last", "n_days", "peak"],
-    )
-
-
 def stream_weather_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Stream a folder's archive through an ``ArchiveFollower``."""
     responses = replay_table(spark, folder, "weather_packed")
