@@ -40,11 +40,11 @@ def test_jdbc_appends_with_short_names_and_real_nulls(spark, rows):
     assert stored == [("", 1.5)] * 2 + [(" é" * 20_000, None)] * 2 + [("01033", None)] * 2
 
 
-def test_a_repeated_task_adds_nothing_to_the_embedded_database(rows, tmp_path):
+def test_a_repeated_task_adds_nothing_to_the_embedded_database(spark, rows, tmp_path):
     database = SqliteDatabase(str(tmp_path / "db"))
     for _ in range(2):
         database.append("things", rows.select("text"), "the same export")
-    assert database.census("things") == [("text", 3, 0)]
+    assert database.census(spark, "things") == [("text", 3, 0)]
 
 
 @pytest.mark.parametrize(("n_rows", "sizes"), [(1001, [500, 500, 1]), (0, [])])

@@ -16,12 +16,12 @@ from tests.stopping import stop_at_call
 from trackside import queries
 from trackside.cli import main
 from trackside.errors import BadDataError, ExportError, MissingInputError
-from trackside.jobs.export import EXPORTED_TABLES, SHORT_NAMES, export
+from trackside.jobs.export import EXPORTED_TABLES, SHORT_NAMES, UNREADABLE_FIGURES, export
 from trackside.jobs.extract import extract
 from trackside.jobs.run import Run
 from trackside.jobs.transform import LISTS, transform
 from trackside.jobs.weather import weather
-from trackside.sinks.destinations import ParquetFolder, SqliteDatabase
+from trackside.sinks.destinations import JdbcDatabase, ParquetFolder, SqliteDatabase
 from trackside.sources.deliveries import DATASETS, LOOKUPS, PUNCTUALITY
 
 
@@ -127,6 +127,25 @@ def test_export_database(spark, tables, tmp_path):
     assert Counter(remarks) == Counter((row["remarks"],) for row in records)
 
 
+def test_export_database_over_jdbc(spark, awkward):
+    expected = {name: defined(name, awkward).to_pylist() for name in list(EXPORTED_TABLES)[1:]}
+    expected[PUNCTUALITY] = read_rows(awkward, PUNCTUALITY)
+    embedded = JdbcDatabase("jdbc:derby:memory:final_tables;create=true")
+    report = queries.export_database(spark, awkward, database=embedded)
+    assert rows_of(report) == census(expected, SHORT_NAMES)
+
+
+def test_empty_and_token_text_survives_the_hand_over(spark, tmp_path):
+    remarks = ["", " ", "NA", "null", None]
+    records = [record(number, remarks=text) for number, text in enumerate(remarks)]
+    raw, processed = write_tables(tmp_path, regularite_liaisons=records), tmp_path / "processed"
+    transform(spark, raw, str(processed))
+    (processed / "weather_monthly.csv").write_text("gare_depart\n")
+    export(spark, str(processed), SqliteDatabase(str(tmp_path / "db")))
+    arrived = ask(tmp_path / "db", "SELECT remarks FROM regularite_liaisons ORDER BY record_id")
+    assert arrived == list(zip(remarks))
+
+
 def test_export_json_batches(spark, tables, tmp_path):
     result = queries.export_json_batches(spark, tables, str(tmp_path))
     records = read_rows(tables, PUNCTUALITY)
@@ -161,6 +180,33 @@ def test_export_appends_in_order_and_stops_at_a_failure(spark, ready_to_export):
     assert ask(path, "SELECT * FROM info_geo") == [("01033",)]
 
 
+@pytest.fixture
+def with_odd_figures(ready_to_export) -> Path:
+    text = "periode,trains_planned,pct_station\n2024-01,1 204,\"12,5\"\n2024-02,3.0,NA\n"
+    (ready_to_export / "processed" / "regularite_liaisons_clean.csv").write_text(text)
+    return ready_to_export
+
+
+def test_unreadable_figures_are_set_aside_and_counted(spark, with_odd_figures):
+    path = with_odd_figures / "db"
+    sent = export(spark, str(with_odd_figures / "processed"), SqliteDatabase(str(path)))
+    assert sent[UNREADABLE_FIGURES] == 2
+    assert ask(path, "SELECT trains_planned FROM regularite_liaisons") == [(None,), (3,)]
+    aside = ask(path, f"SELECT column_name, delivered, record FROM {UNREADABLE_FIGURES}")
+    assert [row[:2] for row in aside] == [("trains_planned", "1 204"), ("pct_station", "12,5")]
+    assert json.loads(aside[0][2])["periode"] == "2024-01"
+
+
+def test_figures_and_headers_can_go_as_they_were_published(spark, with_odd_figures):
+    path, style = with_odd_figures / "db", ["--as-delivered", "--published-headers"]
+    command = ["export", str(with_odd_figures / "processed"), "--to", "sqlite", "--at", str(path)]
+    assert main([*command, *style], spark) == 0
+    columns = "Date, [Trains prévus], prct_retard_cause_gare_materiel"
+    arrived = ask(path, f"SELECT {columns} FROM regularite_liaisons")
+    assert arrived == [("2024-01", "1 204", "12,5"), ("2024-02", "3.0", None)]
+    assert ask(path, "SELECT [Code commune] FROM info_geo") == [("01033",)]
+
+
 def test_export_sends_nothing_if_a_table_is_absent(spark, ready_to_export):
     (ready_to_export / "processed" / "stations_clean.csv").unlink()
     path = ready_to_export / "out.sqlite"

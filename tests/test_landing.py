@@ -10,8 +10,9 @@ from tests.building import in_order, landed, read_rows, rows_of, table, write_ta
 from tests.comparing import defined
 from trackside import queries
 from trackside.errors import BadDataError
-from trackside.plans.landing.records import check_files, rejects
+from trackside.plans.landing.records import check_files, delivered_headers, rejects
 from trackside.sources.deliveries import PUNCTUALITY
+from trackside.sources.scratch import scratch_scope
 
 # Deliberately broken files, made up for these tests.
 FAULTY = [
@@ -35,7 +36,7 @@ def test_check_landed_files(spark, tables):
 def test_the_strict_check_names_every_faulty_file(spark):
     with pytest.raises(BadDataError) as failure:
         check_files(table(spark, "landed_files", FAULTY), strict=True)
-    assert str(failure.value).splitlines() == [
+    assert str(failure.value).splitlines()[:-1] == [
         "3 faulty files:",
         "communes_1.csv (file 1): 1 overlong records",
         "communes_2.csv (file 2): missing_columns DEP|REG",
@@ -44,6 +45,22 @@ def test_the_strict_check_names_every_faulty_file(spark):
     assert check_files(table(spark, "landed_files", FAULTY[3:]), strict=True).count() == 1
 
 
+def test_any_number_of_faulty_files_can_be_found_from_the_error(spark):
+    files = table(spark, "landed_files", [landed(number, "gares", "") for number in range(10_005)])
+    with pytest.raises(BadDataError, match="^10005 faulty files") as failure, scratch_scope():
+        check_files(files, strict=True)
+    listed = spark.read.parquet(str(failure.value).rpartition("listed in ")[2])
+    assert rows_of(listed) == [(n, f"gares_{n}.csv", "empty") for n in range(10_005)]
+
+
+def test_the_limit_on_columns_holds_for_each_dataset_alone(spark, monkeypatch):
+    monkeypatch.setattr("trackside.plans.landing.records.MAX_COLUMNS", 3)
+    headers = delivered_headers(table(spark, "landed_files", FAULTY))
+    assert headers == {"communes": ["COM", "DEP", "REG"], "departements": ["code_departement"]}
+    with pytest.raises(BadDataError, match="communes"):
+        delivered_headers(table(spark, "landed_files", [landed(1, "communes", "COM,DEP,REG,X")]))
+
+
 def test_rejects_are_kept_whole_with_their_reason(spark):
     rejected = rejects(table(spark, "landed_files", FAULTY))
     assert rows_of(rejected, "file_id", "record_no", "reason", "content") == [

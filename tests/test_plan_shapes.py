@@ -4,8 +4,11 @@ import re
 
 import pytest
 
-from tests.plans import physical_plan
+from tests.plans import physical_plan, written_plans
 from trackside import queries
+from trackside.plans.weather.coverage import merge_sources
+from trackside.plans.weather.feed import load_readings
+from trackside.plans.weather.responses import all_steps, load_responses
 
 
 def test_matching_reads_one_column_of_the_records(spark, awkward):
@@ -39,3 +42,33 @@ def test_cleaning_needs_no_shuffle(spark, awkward, name):
 def test_monthly_weather_unpacks_the_archive_once(spark, awkward):
     plan = physical_plan(queries.weather_anomalies(spark, awkward))
     assert plan.count("weather_packed.parquet") == 1
+
+
+def test_the_merge_does_not_shuffle_uncontested_archive_days(spark, awkward):
+    merged = merge_sources(load_responses(spark, awkward), load_readings(spark, awkward))
+    down_to_first_scan = physical_plan(merged).partition("weather_packed.parquet")[0]
+    assert "posexplode" in down_to_first_scan and "Exchange" not in down_to_first_scan
+
+
+def test_only_replayed_responses_are_shuffled(spark, awkward):
+    plan = physical_plan(all_steps(load_responses(spark, awkward)))
+    assert "Exchange" not in plan.partition("weather_packed.parquet")[0]
+
+
+def test_a_hop_joins_only_the_frontier_to_unshuffled_edges(spark, awkward):
+    with written_plans() as plans:
+        queries.hub_travel_times(spark, awkward)
+    hops = [plan for plan in plans if "is_held" in plan]
+    assert hops and all(plan.count("Exchange hashpartitioning") == 1 for plan in hops)
+
+
+def test_the_extract_stage_reads_the_bodies_in_one_write(spark, awkward):
+    with written_plans() as plans:
+        queries.extract_raw_tables(spark, awkward)
+    assert sum(plan.count("landed_files.parquet") for plan in plans) == 1
+
+
+def test_the_mart_matches_labels_once(spark, awkward):
+    with written_plans() as plans:
+        queries.station_month_mart(spark, awkward)
+    assert sum(plan.count("station_aliases.parquet") for plan in plans) == 1

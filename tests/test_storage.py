@@ -11,8 +11,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.building import in_order, read_rows, rows_of
-from trackside.errors import MissingInputError
+from tests.building import in_order, read_rows, reading, record, rows_of, write_tables
+from trackside import queries
+from trackside.errors import BadDataError, MissingInputError
 from trackside.functions.missing import MISSING_TOKENS
 from trackside.operators.columns import small_table
 from trackside.plans.weather.monthly import WEATHER_MONTHLY, combine_batch_files
@@ -20,8 +21,9 @@ from trackside.queries import punctuality_csv_round_trip
 from trackside.sinks.batches import BatchTable, KeyedTable
 from trackside.sinks.csv_tables import write_csv
 from trackside.sinks.monthly import MonthlyTable
-from trackside.sources.csv_tables import read_csv_table, read_csv_text
-from trackside.sources.scratch import scratch_folder, scratch_scope
+from trackside.sources.csv_tables import MULTI_LINE_SETTING, read_csv_table, read_csv_text
+from trackside.sources.scratch import Relay, scratch_folder, scratch_scope
+from trackside.sources.tables import open_table
 
 PAIRS = "key string, value bigint"
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
@@ -133,6 +135,44 @@ def test_a_keyed_table_needs_nothing_older_than_its_snapshot(spark, tmp_path, pa
     assert folders == {"batch-000002", "batch-000003"}
 
 
+def test_a_keyed_table_compacts_whatever_its_ids_and_refuses_to_go_back(spark, tmp_path, pairs):
+    keyed = KeyedTable(spark, str(tmp_path), pairs, ["key"], snapshot_every=3)
+    for batch_id in (10, 21, 30):
+        keyed.upsert(batch_id, small_table(spark, [("a", batch_id)], pairs))
+    assert {Path(file).parent.name for file in keyed.read().inputFiles()} == {"batch-000030"}
+    with pytest.raises(BadDataError, match="25 cannot follow batch 30"):
+        keyed.upsert(25, small_table(spark, [("a", 25)], pairs))
+
+
+@pytest.mark.parametrize("name", ["station_month_mart", "weather_archive_merge"])
+def test_a_rerun_into_the_same_folder_equals_a_fresh_run(spark, tmp_path, name):
+    for month in (JANUARY, FEBRUARY):
+        rows = {"weather_daily": [reading(1, month, 1.0)]}
+        rows["regularite_liaisons"] = [record(1, str(month))]
+        result = getattr(queries, name)(
+            spark, write_tables(tmp_path, **rows), str(tmp_path / "out")
+        )
+        assert [month in tuple(row) for row in result.collect()] == [True]
+
+
+def test_a_large_file_without_quoted_line_breaks_is_split(spark, tmp_path, configure):
+    configure({MULTI_LINE_SETTING: "false", "spark.sql.files.maxPartitionBytes": "2000"})
+    codes = [f"{number:05d}" for number in range(1000)]
+    (tmp_path / "communes.csv").write_text("\n".join(["COM", *codes]))
+    communes = open_table(spark, str(tmp_path), "communes")
+    assert communes.select(F.spark_partition_id()).distinct().count() > 2
+    assert [row.com for row in communes.orderBy("src_pos").collect()] == codes
+
+
+def test_a_relay_keeps_only_the_last_step(spark):
+    relay, folders = Relay(), []
+    for _ in range(3):
+        with relay.step():
+            assert all(folder.is_dir() for folder in folders[-1:])
+            folders.append(Path(urlparse(scratch_folder(spark, "step")).path))
+    assert [folder.exists() for folder in folders] == [False, False, True]
+
+
 def test_replacing_a_month_leaves_the_others(spark, tmp_path):
     rows = small_table(spark, [(JANUARY, 1), (FEBRUARY, 2)], "month_start date, value int")
     monthly = MonthlyTable(spark, str(tmp_path / "table"), rows.schema)

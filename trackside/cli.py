@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from trackside import queries
 from trackside.errors import SettingsError, TracksideError
-from trackside.jobs.export import export
+from trackside.jobs.export import ExportStyle, export
 from trackside.jobs.extract import extract
 from trackside.jobs.run import STAGES, Run
 from trackside.jobs.transform import transform
@@ -64,9 +64,10 @@ def _execute(
         case "weather":
             weather(spark, options.processed, options.archive, options.batches, options.strict)
         case "export":
-            export(spark, options.processed, destination)
+            export(spark, options.processed, destination, _style(options))
         case "run":
-            Run(spark, options.inputs, options.folder, destination).proceed(options.until)
+            run = Run(spark, options.inputs, options.folder, destination, _style(options))
+            run.proceed(options.until)
         case "merge":
             records = open_table(spark, options.delivery, "regularite_liaisons")
             months = CurrentRecordStore(spark, options.store).merge(options.number, records)
@@ -94,6 +95,10 @@ def _execute(
                 result.show()
 
 
+def _style(options: argparse.Namespace) -> ExportStyle:
+    return ExportStyle(options.as_delivered, options.published_headers)
+
+
 def _destination(kind: str, address: str | None) -> Destination:
     """Credentials come from the environment, so that they don't show in a list of processes."""
     address = address or os.environ.get("TRACKSIDE_DESTINATION")
@@ -133,10 +138,12 @@ def _parser() -> argparse.ArgumentParser:
     for sending in (exporting, running):
         sending.add_argument("--to", required=True, choices=["jdbc", "rest", "sqlite", "parquet"])
         sending.add_argument("--at", help="the destination's URL or path")
+        sending.add_argument("--as-delivered", action="store_true", help="leave figures as text")
+        sending.add_argument("--published-headers", action="store_true", help="as in the files")
     merging = command("merge", "merge records into the current ones", "delivery", "store")
     refreshing = command("refresh", "update monthly weather with readings", "delivery", "store")
     for loading in (merging, refreshing):
-        loading.add_argument("number", type=int, help="the delivery's number; they count upwards")
+        loading.add_argument("number", type=int, help="the delivery's number")
     command("recombine", "rebuild monthly weather from CSV batch files", "batches", "processed")
     streaming = command("stream", "run or resume a streaming job", "tables", "folder")
     streaming.add_argument("--job", required=True, choices=JOBS)

@@ -3,19 +3,26 @@
 import logging
 import uuid
 from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import partial
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from trackside.errors import ExportError, SettingsError
 from trackside.jobs.transform import open_raw_tables, station_tables
-from trackside.operators.columns import small_table, without_nan
+from trackside.operators.columns import small_table, stack, without_nan
 from trackside.plans.weather.monthly import station_weather
+from trackside.schemas import COLUMN_TYPES
 from trackside.session import side_by_side
-from trackside.sinks.destinations import Destination, SqliteDatabase
+from trackside.sinks.destinations import Database, Destination, SqliteDatabase
 from trackside.sinks.json_batches import FolderReceiver, JsonBatches
-from trackside.sources.scratch import scratch_folder, store
+from trackside.sinks.parquet_tables import write_parquet
+from trackside.sources.csv_tables import leniently, unreadable_values, with_types
+from trackside.sources.deliveries import DATASETS, PUNCTUALITY
+from trackside.sources.scratch import scratch_folder, store_and_measure
 from trackside.sources.tables import open_table, open_tables, spread_if_small
 
 log = logging.getLogger(__name__)
@@ -35,37 +42,86 @@ SHORT_NAMES = {
     "mean_delay_15_air": "retard_moyen_trains_retard_15_vol",
 }
 
+# The names that the publishers use, apart from those three.
+PUBLISHED_NAMES = {"month_start": "Date"} | {
+    name: header
+    for dataset in (PUNCTUALITY, "gares")
+    for header, name in DATASETS[dataset].columns.items()
+    if name not in SHORT_NAMES
+}
+UNREADABLE_FIGURES = "unreadable_figures"
+
+
+@dataclass(frozen=True)
+class ExportStyle:
+    """``as_delivered`` leaves figures that came as text unread. ``published_headers`` restores
+    names such as ``Gare de départ``, for tables that already have them."""
 
-def export(spark: SparkSession, processed: str, destination: Destination) -> dict[str, int]:
+    as_delivered: bool = False
+    published_headers: bool = False
+
+
+def export(
+    spark: SparkSession,
+    processed: str,
+    destination: Destination,
+    style: ExportStyle = ExportStyle(),
+) -> dict[str, int]:
     """Append the tables of the ``processed`` folder in order; return the rows sent per table.
 
     Nothing is sent unless all four exist, and nothing more after a failure. This only appends:
-    a second export doubles the rows. Figures go as numbers, and unreadable ones as null.
+    a second export doubles the rows. Figures go as numbers. One that cannot be read, such as
+    ``12,5``, is null there, and goes with its whole record to the table ``UNREADABLE_FIGURES``.
     """
-    return send_tables(open_final_tables(spark, processed), destination, uuid.uuid4().hex)
-
+    return send_tables(open_final_tables(spark, processed, style), destination, uuid.uuid4().hex)
+
+
+def open_final_tables(
+    spark: SparkSession, processed: str, style: ExportStyle = ExportStyle()
+) -> dict[str, DataFrame]:
+    """The tables to send, under their exported names. One error names all that are absent."""
+    stored = open_tables(spark, dict.fromkeys(EXPORTED_TABLES.values(), processed), types={})
+    tables, unreadable = {}, []
+    for name, source in EXPORTED_TABLES.items():
+        rows = stored[source]
+        if (figures := _figures_in_text(rows)) and not style.as_delivered:
+            unreadable.append(
+                unreadable_values(rows, figures).withColumn("table_name", F.lit(name))
+            )
+            rows = with_types(rows, figures, leniently)
+        tables[name] = rows.withColumnsRenamed(PUBLISHED_NAMES if style.published_headers else {})
+    if unreadable:
+        set_aside, measured = store_and_measure(stack(unreadable), size=F.count("*"))
+        if measured["size"]:
+            log.warning("%d figures are unreadable; see %s", measured["size"], UNREADABLE_FIGURES)
+            tables[UNREADABLE_FIGURES] = set_aside
+    return tables
+
+
+def _figures_in_text(rows: DataFrame) -> list[StructField]:
+    declared = ((name, COLUMN_TYPES.get(name)) for name, kind in rows.dtypes if kind == "string")
+    return [StructField(name, kind) for name, kind in declared if kind not in (None, StringType())]
+
+
+def process_for_export(spark: SparkSession, raw: str, processed: str) -> None:
+    """Write just the four tables that the export needs, without the reports and the CSV copies."""
+    inputs = open_raw_tables(spark, raw, raw)
+    records, responses = inputs[PUNCTUALITY], open_table(spark, raw, "weather_packed")
 
-def open_final_tables(spark: SparkSession, processed: str) -> dict[str, DataFrame]:
-    """The four tables under their exported names. One error names all that are absent."""
-    stored = open_tables(spark, dict.fromkeys(EXPORTED_TABLES.values(), processed))
-    return {name: stored[source] for name, source in EXPORTED_TABLES.items()}
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        return write_parquet(rows, f"{processed}/{EXPORTED_TABLES[name]}.parquet")
 
+    def write_weather(stations: DataFrame) -> None:
+        stations = write("stations_clean", stations)
+        write("weather_monthly", station_weather(stations, records, responses))
 
-def final_tables_from_raw(spark: SparkSession, raw: str) -> dict[str, DataFrame]:
-    """The same four tables without a hand-over as CSV, which would turn empty text into null."""
-    inputs = open_raw_tables(spark, raw, raw)
-    records, responses = inputs["regularite_liaisons"], open_table(spark, raw, "weather_packed")
     derived = station_tables(inputs)
-    stations = store(derived["stations_clean"])
-    weather, geography = side_by_side(
-        spark,
-        [
-            lambda: store(station_weather(stations, records, responses)),
-            lambda: store(derived["info_geo"]),
-        ],
-    )
-    tables = [spread_if_small(records, "record_id"), weather, geography, stations]
-    return dict(zip(EXPORTED_TABLES, tables, strict=True))
+    writes = [
+        partial(write_weather, derived["stations_clean"]),
+        partial(write, "info_geo", derived["info_geo"]),
+        partial(write, PUNCTUALITY, spread_if_small(records, "periode")),
+    ]
+    side_by_side(spark, writes)
 
 
 def for_export(rows: DataFrame) -> DataFrame:
@@ -87,14 +143,22 @@ def send_tables(
     return sent
 
 
-def export_database(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Export the final tables of a raw folder to an embedded database, and count them there."""
-    location = urlparse(output or scratch_folder(spark, "database"), scheme="file")
-    if location.scheme != "file":
-        raise SettingsError("An embedded database needs an output folder on a shared mount.")
-    database = SqliteDatabase(f"{location.path}/trackside.sqlite")
-    send_tables(final_tables_from_raw(spark, folder), database, uuid.uuid4().hex)
-    counts = [(name, *column) for name in EXPORTED_TABLES for column in database.census(name)]
+def export_database(
+    spark: SparkSession, folder: str, output: str | None = None, database: Database | None = None
+) -> DataFrame:
+    """Export the final tables of a raw folder to a database, and count them there.
+
+    On a cluster, give a ``JdbcDatabase``. The default is an embedded one in the ``output`` folder.
+    """
+    if database is None:
+        location = urlparse(output or scratch_folder(spark, "database"), scheme="file")
+        if location.scheme != "file":
+            raise SettingsError("Give a database, or a shared mount as output for an embedded one.")
+        database = SqliteDatabase(f"{location.path}/trackside.sqlite")
+    processed = scratch_folder(spark, "processed")
+    process_for_export(spark, folder, processed)
+    sent = export(spark, processed, database)
+    counts = [(name, *column) for name in sent for column in database.census(spark, name)]
     report = "table_name string, column_name string, n_rows bigint, n_null bigint"
     return small_table(spark, counts, report)
 

@@ -11,13 +11,7 @@ from trackside.functions.expressions import quoted
 from trackside.functions.numbers import sum_or_zero
 from trackside.operators.columns import small_table
 from trackside.operators.profile import column_census
-from trackside.plans.landing.records import (
-    accepted_records,
-    check_files,
-    delivered_headers,
-    field,
-    rejects,
-)
+from trackside.plans.landing.records import check_files, delivered_headers, sort_out
 from trackside.session import side_by_side
 from trackside.sinks.csv_tables import write_csv
 from trackside.sinks.parquet_tables import write_parquet
@@ -48,23 +42,22 @@ def extract(spark: SparkSession, deliveries: str, raw: str, strict: bool = False
     if absent := [dataset for dataset in DATASETS if dataset not in headers]:
         raise MissingInputError(f"No usable file was delivered for: {', '.join(absent)}")
 
-    set_aside = partial(write_parquet, rejects(files), f"{raw}/rejected.parquet")
-    landings = [partial(_land, files, dataset, headers[dataset], raw) for dataset in DATASETS]
+    records, rejected = sort_out(files, headers)
+    set_aside = partial(write_parquet, rejected, f"{raw}/rejected.parquet")
+    landings = [partial(_land, records, dataset, headers[dataset], raw) for dataset in DATASETS]
     *reports, _ = side_by_side(spark, [*landings, set_aside])
     return small_table(spark, [row for report in reports for row in report], _REPORT)
 
 
-def _land(files: DataFrame, dataset: str, headers: list[str], raw: str) -> list[tuple]:
+def _land(records: DataFrame, dataset: str, headers: list[str], raw: str) -> list[tuple]:
     path = f"{raw}/{dataset}.csv"
-    records = accepted_records(files, dataset)
-    texts = F.array([field(header) for header in headers]).alias("texts")
-    records = records.select("file_id", "record_no", texts)
+    records = records.where(F.col("dataset") == dataset)
     if dataset in LOOKUPS:
         # The order of a lookup table's rows later decides between repeated keys.
         records = records.orderBy("file_id", "record_no")
     write_csv(records.select([F.get("texts", i).alias(h) for i, h in enumerate(headers)]), path)
 
-    written = read_csv_text(files.sparkSession, path)
+    written = read_csv_text(records.sparkSession, path)
     census = column_census(written, n_chars=lambda each: sum_or_zero(F.length(quoted(each.name))))
     columns = written.agg(census).first()[0]
     log.info("Landed %s: %d rows, %d columns", dataset, columns[0].n_rows, len(columns))

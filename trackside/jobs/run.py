@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from trackside.errors import ExportError
 from trackside.functions.missing import present
-from trackside.jobs.export import open_final_tables, send_tables
+from trackside.jobs.export import ExportStyle, open_final_tables, send_tables
 from trackside.jobs.extract import extract
 from trackside.jobs.transform import transform
 from trackside.jobs.weather import weather
 from trackside.operators.columns import stack
 from trackside.schemas import schema_of
-from trackside.sinks.csv_tables import write_csv
 from trackside.sinks.destinations import Destination, ParquetFolder
+from trackside.sinks.handover import hand_over
 from trackside.sources.filesystem import read_marker, write_marker
 from trackside.sources.scratch import scratch_folder
 from trackside.sources.tables import find_table
@@ -33,8 +33,15 @@ class Run:
     gets ``raw``, ``processed`` and ``weather_batches``, and notes in ``progress`` what is done.
     """
 
-    def __init__(self, spark: SparkSession, inputs: str, folder: str, destination: Destination):
-        self.spark, self.inputs, self.destination = spark, inputs, destination
+    def __init__(
+        self,
+        spark: SparkSession,
+        inputs: str,
+        folder: str,
+        destination: Destination,
+        style: ExportStyle = ExportStyle(),
+    ):
+        self.spark, self.inputs, self.destination, self.style = spark, inputs, destination, style
         self.raw, self.processed = f"{folder}/raw", f"{folder}/processed"
         self.batches, self._progress = f"{folder}/weather_batches", f"{folder}/progress"
 
@@ -58,13 +65,13 @@ class Run:
         rows = weather(self.spark, self.processed, self.inputs, self.batches)
         if not find_table(self.spark, self.processed, "weather_monthly"):
             # Having no weather must not hold back the other three tables.
-            write_csv(rows, f"{self.processed}/weather_monthly.csv")
+            hand_over(rows, f"{self.processed}/weather_monthly")
 
     def _export(self) -> None:
         if not (export_id := self._noted("export_id")):
             export_id = uuid.uuid4().hex
             self._note("export_id", export_id)
-        for table, rows in open_final_tables(self.spark, self.processed).items():
+        for table, rows in open_final_tables(self.spark, self.processed, self.style).items():
             step = f"export_{table}"
             state = self._noted(step)
             if state == _FINISHED:
@@ -111,10 +118,10 @@ def full_run(spark: SparkSession, folder: str, output: str | None = None) -> Dat
     """Take a folder's deliveries through all stages, and report what was exported per label.
 
     The run stops after the transformation, as it would while weather is fetched for new
-    stations, and is then started again.
+    stations, and is then started again. Punctuality rows are exported as they were delivered.
     """
     output = output or scratch_folder(spark, "run")
-    exported = ParquetFolder(f"{output}/exported")
-    Run(spark, folder, output, exported).proceed(until="transform")
-    Run(spark, folder, output, exported).proceed()
+    exported, raw = ParquetFolder(f"{output}/exported"), ExportStyle(as_delivered=True)
+    Run(spark, folder, output, exported, raw).proceed(until="transform")
+    Run(spark, folder, output, exported, raw).proceed()
     return exported_per_label(spark, exported)

@@ -19,10 +19,10 @@ from trackside.plans.stations.matching import (
 )
 from trackside.schemas import SCHEMAS
 from trackside.session import side_by_side
-from trackside.sinks.csv_tables import write_csv
+from trackside.sinks.handover import hand_over
 from trackside.sources.deliveries import DATASETS
 from trackside.sources.scratch import scratch_folder, store
-from trackside.sources.tables import open_tables
+from trackside.sources.tables import open_tables, spread_if_small
 
 log = logging.getLogger(__name__)
 
@@ -39,13 +39,14 @@ def transform(spark: SparkSession, raw: str, processed: str, lists: str | None =
     inputs = open_raw_tables(spark, raw, lists or raw)
 
     def write(name: str, rows: DataFrame) -> list[tuple]:
-        return [(name, *column) for column in _write_counting(rows, f"{processed}/{name}.csv")]
+        return [(name, *column) for column in _write_counting(rows, f"{processed}/{name}")]
 
     def write_station_tables() -> list[tuple]:
         writes = [partial(write, *table) for table in station_tables(inputs).items()]
         return [row for report in side_by_side(spark, writes) for row in report]
 
-    copy_records = partial(write, "regularite_liaisons_clean", inputs["regularite_liaisons"])
+    records = spread_if_small(inputs["regularite_liaisons"], "periode")
+    copy_records = partial(write, "regularite_liaisons_clean", records)
     of_records, of_stations = side_by_side(spark, [copy_records, write_station_tables])
     _log_summary(of_stations)
     return small_table(spark, of_records + of_stations, REPORT)
@@ -77,9 +78,9 @@ def station_tables(inputs: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def _write_counting(rows: DataFrame, path: str) -> list[Row]:
+def _write_counting(rows: DataFrame, stem: str) -> list[Row]:
     seen = Observation()
-    write_csv(without_nan(rows.observe(seen, column_census(rows).alias("census"))), path)
+    hand_over(without_nan(rows.observe(seen, column_census(rows).alias("census"))), stem)
     return seen.get["census"]
 
 

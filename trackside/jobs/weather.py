@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackside.operators.columns import require_columns
-from trackside.operators.ordering import sort_rows
 from trackside.plans.punctuality.records import date_range, load_records, reported_span
 from trackside.plans.stations.matching import stations_clean
 from trackside.plans.weather.incremental import ArchiveMonthStore
@@ -14,7 +13,7 @@ from trackside.plans.weather.monthly import station_weather, without_positions
 from trackside.plans.weather.responses import check_responses, load_responses, set_malformed_aside
 from trackside.schemas import POSITION, SCHEMAS, STATION_MONTH
 from trackside.session import side_by_side
-from trackside.sinks.csv_tables import write_csv
+from trackside.sinks.handover import hand_over
 from trackside.sources.scratch import scratch_folder, store_and_measure
 from trackside.sources.tables import open_tables
 
@@ -66,7 +65,7 @@ def _write_weather(
         rows, measured = store_and_measure(rows, n_rows=F.count("*"))
         log.info("Weather for %d station-months", measured["n_rows"])
         if measured["n_rows"]:
-            write_csv(sort_rows(rows, STATION_MONTH), f"{output}/weather_monthly.csv")
+            hand_over(rows, f"{output}/weather_monthly", STATION_MONTH)
         return rows
 
     return side_by_side(spark, [build, lambda: set_malformed_aside(responses, output)])[0]

@@ -4,20 +4,24 @@ The input has one row per file, with its text in ``body``. Files are taken apart
 are read, by built-in expressions and without a shuffle.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackside.errors import BadDataError
 from trackside.functions.csv_text import field_under, header_fields, split_fields, split_records
-from trackside.functions.missing import token_to_null
+from trackside.functions.missing import present, token_to_null
+from trackside.sinks.parquet_tables import write_parquet
 from trackside.sources.deliveries import DATASETS, Dataset
+from trackside.sources.scratch import lasting_folder, store
 from trackside.sources.tables import load_landed_files
 
 # A table cannot have more columns than Spark's CSV reader accepts.
 MAX_COLUMNS = 20_480
-_FILES_IN_ERROR = 10_000
+_EXAMPLES_IN_ERROR = 100
+_PLACE = ["file_id", "dataset", "record_no"]
+_IS_UNUSABLE = "verdict != 'ok' OR is_overlong"
 
 
 def _per_dataset(setting: Callable[[Dataset], object]) -> Column:
@@ -42,7 +46,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _lines(files: DataFrame) -> DataFrame:
+def _lines(files: DataFrame, **per_file: Column) -> DataFrame:
     """One row per ``record``, the header having ``record_no`` 0.
 
     An unusable file stays in one piece, as a record without a number or fields.
@@ -52,6 +56,7 @@ def _lines(files: DataFrame) -> DataFrame:
     fields = F.when(is_ok, split_fields(F.col("record"), separator))
     return (
         inspect_files(files)
+        .withColumns(per_file)
         .select("*", F.posexplode(records).alias("record_no", "record"))
         .drop("body")
         .withColumn("record_no", F.when(is_ok, F.col("record_no").cast("bigint")))
@@ -62,7 +67,10 @@ def _lines(files: DataFrame) -> DataFrame:
 
 
 def check_files(files: DataFrame, strict: bool = False) -> DataFrame:
-    """One row per file with its verdict and record counts. ``strict`` fails on faulty files."""
+    """One row per file with its verdict and record counts.
+
+    ``strict`` fails on faulty files. All of them are written to a table that the error points to.
+    """
     is_ok = F.col("verdict") == "ok"
     report = (
         _lines(files)
@@ -81,10 +89,14 @@ def check_files(files: DataFrame, strict: bool = False) -> DataFrame:
 def _refuse(faulty: DataFrame) -> None:
     fault = F.when(F.col("verdict") == "ok", F.format_string("%d overlong records", "n_overlong"))
     fault = fault.otherwise(F.concat_ws(" ", "verdict", "absent_headers"))
-    line = F.format_string("%s (file %d): %s", "file_name", "file_id", fault)
-    if lines := [row[0] for row in faulty.orderBy("file_id").select(line).take(_FILES_IN_ERROR)]:
-        total = len(lines) if len(lines) < _FILES_IN_ERROR else faulty.count()
-        raise BadDataError("\n".join([f"{total} faulty files:", *lines]))
+    faulty = store(faulty.select("file_id", "file_name", fault.alias("fault")))
+    if total := faulty.count():
+        path = f"{lasting_folder(faulty.sparkSession, 'report')}/faulty_files.parquet"
+        first = write_parquet(faulty, path).orderBy("file_id").take(_EXAMPLES_IN_ERROR)
+        lines = [f"{name} (file {file_id}): {fault}" for file_id, name, fault in first]
+        raise BadDataError(
+            "\n".join([f"{total} faulty files:", *lines, f"All are listed in {path}"])
+        )
 
 
 def accepted_records(files: DataFrame, dataset: str) -> DataFrame:
@@ -96,17 +108,34 @@ def accepted_records(files: DataFrame, dataset: str) -> DataFrame:
 
 def rejects(files: DataFrame) -> DataFrame:
     """The files and records that cannot be used, whole and with the ``reason``."""
-    is_ok = F.col("verdict") == "ok"
-    unusable = _lines(files).where(~is_ok | F.col("is_overlong"))
-    return unusable.select(
-        "file_id",
-        "dataset",
-        "file_name",
-        "record_no",
-        F.when(is_ok, "overlong_record").otherwise(F.col("verdict")).alias("reason"),
-        "absent_headers",
-        F.col("record").alias("content"),
+    return _lines(files).where(_IS_UNUSABLE).select(*_PLACE, *_why_rejected())
+
+
+def sort_out(files: DataFrame, headers: Mapping[str, list[str]]) -> tuple[DataFrame, DataFrame]:
+    """The accepted records of all datasets and the ``rejects``, from parsing each file once.
+
+    A record's ``texts`` follow its dataset's ``headers``.
+    """
+    by_dataset = F.create_map(*(F.lit(part) for pair in headers.items() for part in pair))
+    wanted = F.try_element_at(by_dataset, "dataset")
+    places = F.transform(wanted, lambda header: F.array_position("header", header).cast("int") - 1)
+    texts = F.transform("places", lambda place: token_to_null(F.get("fields", place)))
+    lines = _lines(files, places=places).where("record_no IS DISTINCT FROM 0")
+    is_unusable = F.expr(_IS_UNUSABLE)
+    parsed = store(
+        lines.select(
+            *_PLACE,
+            F.when(~is_unusable, texts).alias("texts"),
+            F.when(is_unusable, F.struct(_why_rejected())).alias("why"),
+        )
     )
+    accepted, rejected = (parsed.where(present(name)) for name in ("texts", "why"))
+    return accepted.drop("why"), rejected.select(*_PLACE, "why.*")
+
+
+def _why_rejected() -> list[Column]:
+    reason = "IF(verdict = 'ok', 'overlong_record', verdict) AS reason"
+    return list(map(F.expr, ["file_name", reason, "absent_headers", "record AS content"]))
 
 
 def field(header: str) -> Column:
@@ -124,11 +153,12 @@ def delivered_headers(files: DataFrame) -> dict[str, list[str]]:
     usable = inspect_files(files).where("verdict = 'ok'")
     headers = usable.select("dataset", "file_id", F.posexplode("header").alias("place", "name"))
     first_seen = headers.groupBy("dataset", "name").agg(F.min(F.struct("file_id", "place")))
-    found = first_seen.toDF("dataset", "name", "seen").orderBy("seen").take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise BadDataError(f"The delivered files have more than {MAX_COLUMNS} different headers.")
+    number = F.row_number().over(Window.partitionBy("dataset").orderBy("seen"))
+    numbered = first_seen.toDF("dataset", "name", "seen").withColumn("seen", number)
     by_dataset = {}
-    for dataset, name, _ in found:
+    for dataset, name, place in numbered.where(F.col("seen") <= MAX_COLUMNS + 1).collect():
+        if place > MAX_COLUMNS:
+            raise BadDataError(f"The files of {dataset} have over {MAX_COLUMNS} different headers.")
         by_dataset.setdefault(dataset, []).append(name)
     return by_dataset
 

@@ -4,6 +4,7 @@ import sqlite3
 from collections.abc import Iterator, Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
+from functools import partial
 from typing import ClassVar, Protocol
 
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql.types import BooleanType, DataType, DoubleType, FloatType, Inte
 
 from trackside.errors import SettingsError
 from trackside.functions.expressions import column
+from trackside.sources.scratch import store_and_measure
 
 ROWS_PER_REQUEST = 500
 MAX_CONNECTIONS = 32
@@ -29,6 +31,13 @@ class Destination(Protocol):
         """Add the rows to the table and return how many were sent."""
 
 
+class Database(Destination, Protocol):
+    """A destination that can say what it holds."""
+
+    def census(self, spark: SparkSession, table: str) -> list[tuple[str, int, int]]:
+        """Each column's name, the table's rows and the column's nulls, counted by the database."""
+
+
 @dataclass(frozen=True)
 class JdbcDatabase:
     """A relational database such as PostgreSQL.
@@ -47,10 +56,17 @@ class JdbcDatabase:
             raise SettingsError("The database's JDBC URL is missing.")
 
     def append(self, table: str, rows: DataFrame, export_id: str) -> int:
-        n_rows = rows.count()
+        # Stored first, the rows are computed once and by all cores, however few tasks send them.
+        rows, measured = store_and_measure(rows, size=F.count("*"))
         writer = rows.write.options(batchsize=ROWS_PER_REQUEST, numPartitions=self.max_connections)
         writer.jdbc(self.url, table, mode="append", properties=dict(self.properties))
-        return n_rows
+        return measured["size"]
+
+    def census(self, spark: SparkSession, table: str) -> list[tuple[str, int, int]]:
+        read = partial(spark.read.jdbc, self.url, properties=dict(self.properties))
+        names = read(table).columns
+        n_rows, *n_null = read(f"({_census_query(table, names)}) census").first()
+        return [(name, n_rows, n) for name, n in zip(names, n_null, strict=True)]
 
 
 @dataclass(frozen=True)
@@ -102,15 +118,12 @@ class SqliteDatabase:
         ]
         return total_sent(rows.select(storable).mapInArrow(deliver, "sent bigint"))
 
-    def census(self, table: str) -> list[tuple[str, int, int]]:
-        """Each column's name, with the table's rows and the column's nulls as counted in SQL."""
+    def census(self, spark: SparkSession, table: str) -> list[tuple[str, int, int]]:
         with self.connect() as database:
             listed = database.execute("SELECT name FROM pragma_table_info(?)", [table])
             names = [name for (name,) in listed]
-            counts = ", ".join(f"count({_identifier(name)})" for name in names)
-            query = f"SELECT count(*), {counts} FROM {_identifier(table)}"
-            n_rows, *filled = database.execute(query).fetchone()
-        return [(name, n_rows, n_rows - n) for name, n in zip(names, filled, strict=True)]
+            n_rows, *n_null = database.execute(_census_query(_identifier(table), names)).fetchone()
+        return [(name, n_rows, n) for name, n in zip(names, n_null, strict=True)]
 
 
 @dataclass(frozen=True)
@@ -147,6 +160,14 @@ def total_sent(reports: DataFrame) -> int:
     return total.get["rows"] or 0
 
 
+def _census_query(table: str, names: list[str]) -> str:
+    nulls = (
+        f"count(CASE WHEN {_identifier(name)} IS NULL THEN 1 END) AS n_{place}"
+        for place, name in enumerate(names)
+    )
+    return f"SELECT count(*) AS n_rows, {', '.join(nulls)} FROM {table}"
+
+
 def _identifier(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 

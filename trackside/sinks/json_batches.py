@@ -17,6 +17,7 @@ from trackside.errors import ExportError, SettingsError
 from trackside.operators.columns import empty_table, without_nan
 from trackside.sinks.destinations import in_requests, total_sent
 from trackside.sources import filesystem
+from trackside.sources.scratch import store
 
 TIMEOUT_SECONDS = 120
 
@@ -59,19 +60,22 @@ class JsonBatches:
     ignores_repeats: ClassVar[bool] = False
 
     def append(self, table: str, rows: DataFrame, export_id: str) -> int:
+        receiver = self.receiver
+
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part, sent = f"{export_id}-{TaskContext.get().partitionId()}", 0
             for number, objects in enumerate(in_requests(batches), start=1):
                 payload = f"[{','.join(objects['json'].to_pylist())}]".encode()
                 request = Request(table, f"{part}-{number}", payload, TIMEOUT_SECONDS)
-                status, body = self.receiver(request)
+                status, body = receiver(request)
                 if not 200 <= status < 300:
                     raise ExportError(f"{table}, batch {request.batch_id}: status {status}: {body}")
                 sent += objects.num_rows
             yield pa.record_batch({"sent": [sent]})
 
         if self.max_connections:
-            rows = rows.coalesce(self.max_connections)
+            # Stored first, or the work that makes the rows would be squeezed into as few tasks.
+            rows = store(rows).coalesce(self.max_connections)
         return total_sent(as_json(rows).mapInArrow(send, "sent bigint"))
 
 

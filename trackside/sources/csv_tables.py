@@ -8,28 +8,36 @@ from pyspark.sql.types import DataType, DoubleType, LongType, StringType, Struct
 
 from trackside.errors import BadDataError, MissingInputError
 from trackside.functions.csv_text import field_under, header_fields, split_fields, split_records
-from trackside.functions.expressions import quoted
+from trackside.functions.expressions import column, quoted
 from trackside.functions.missing import token_to_null
 from trackside.functions.numbers import to_count, to_number
 from trackside.operators.columns import column_names, empty_table, require_columns
 from trackside.sources import filesystem
 
 DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-_DIALECT = {**DOUBLED_QUOTES, "multiLine": True}
+MULTI_LINE_SETTING = "spark.trackside.csv.multiLine"
 
 
 def read_csv_text(
-    spark: SparkSession, path: str, separator: str = ",", known: Mapping[str, str] | None = None
+    spark: SparkSession,
+    path: str,
+    separator: str = ",",
+    known: Mapping[str, str] | None = None,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """A CSV file, or a folder of files with one header, with every column as text.
 
     Headers in ``known`` get the column name given there. Nothing is inferred, so codes keep
-    their zeros. Quoted fields may span lines, which means that each file is read by one task:
-    large tables should come as many files.
+    their zeros. Quoted fields may span lines, which means that each file is read by one task.
+    If none does, turn ``multi_line`` or the session's ``MULTI_LINE_SETTING`` off, and a large file
+    is split.
     """
     if not filesystem.exists(spark, path):
         raise MissingInputError(f"Missing table: {path}")
-    header = [name or "" for name in spark.read.csv(path, sep=separator, **_DIALECT).first() or []]
+    if multi_line is None:
+        multi_line = spark.conf.get(MULTI_LINE_SETTING, "true").lower() != "false"
+    dialect = {**DOUBLED_QUOTES, "multiLine": multi_line}
+    header = [name or "" for name in spark.read.csv(path, sep=separator, **dialect).first() or []]
     distinct = column_names(header)
     text = spark.read.csv(
         path,
@@ -39,7 +47,7 @@ def read_csv_text(
         # Spark checks each file's header against these names, if they could be kept as they are.
         enforceSchema=distinct != header,
         mode="FAILFAST",
-        **_DIALECT,
+        **dialect,
     )
     return text.toDF(*column_names(header, known))
 
@@ -87,6 +95,25 @@ def leniently(text: Column, kind: DataType) -> Column:
     return token_to_null(text).try_cast(kind)
 
 
+def unreadable_values(text: DataFrame, columns: Iterable[StructField]) -> DataFrame:
+    """Each value that ``leniently`` loses, as ``delivered``, with its column and its record."""
+    by_type = {}
+    for field in columns:
+        value = F.struct(
+            F.lit(field.name).alias("column_name"), column(field.name).alias("delivered")
+        )
+        by_type.setdefault(field.dataType, []).append(value)
+
+    def lost(kind: DataType) -> Column:
+        given = F.filter(
+            F.array(by_type[kind]), lambda each: token_to_null(each.delivered).isNotNull()
+        )
+        return F.filter(given, lambda each: leniently(each.delivered, kind).isNull())
+
+    found = text.select(F.struct("*").alias("record"), F.inline(F.concat(*map(lost, by_type))))
+    return found.select("column_name", "delivered", F.to_json("record").alias("record"))
+
+
 def read_csv_files(spark: SparkSession, folder: str, pattern: str, schema: StructType) -> DataFrame:
     """Stack the files that match a glob pattern, each read against its own header.
 

@@ -72,7 +72,8 @@ def _read(spark: SparkSession, name: str, path: str, types: Mapping[str, DataTyp
     text = read_csv_text(spark, path, known=DATASETS[name].columns if name in DATASETS else None)
     fields = [StructField(c, types.get(c, StringType())) for c in text.columns]
     if name in LOOKUPS and "src_pos" not in text.columns:
-        # One task reads a file from top to bottom, so this pair sorts like the rows on disk.
-        place = F.struct("_metadata.file_path", F.monotonically_increasing_id().alias("row"))
+        # One task reads a block from top to bottom, so this sorts like the rows on disk.
+        block = ["_metadata.file_path", "_metadata.file_block_start"]
+        place = F.struct(*block, F.monotonically_increasing_id().alias("row"))
         text = text.withColumn("src_pos", place)
     return with_types(text, fields, leniently)
