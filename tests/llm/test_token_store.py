@@ -46,13 +46,25 @@ def test_odd_rows_come_back_whole_and_singly(spark, folder, library_ids):
     )
     known = sorted(doc_id for doc_id, _ in ROWS if doc_id is not None)
     assert [row.doc_id for row in stored] == [*known, None, None]
-    assert [row.start for row in stored[1:]] == np.cumsum([r.n_tokens for r in stored[:-1]]).tolist()
+    assert [row.start for row in stored[1:]] == np.cumsum(
+        [r.n_tokens for r in stored[:-1]]
+    ).tolist()
 
     wanted = [-9, -5, 0, 0, 17, 40, 2**63 - 1, None]
     fetched = fetch_documents(str(folder), spark.createDataFrame(zip(wanted), "doc_id bigint"))
     assert fetched.orderBy("start").collect() == [r for r in stored if r.doc_id in wanted[:-1]]
 
 
+def test_a_common_id_and_missing_ids_spread_over_shards(spark, vocabulary, tmp_path):
+    rows = [([n, 150, None][n % 3], prose(n, 5)) for n in range(300)]
+    documents = spark.createDataFrame(rows, DOCUMENTS)
+    write_token_store(documents, str(tmp_path), vocabulary, documents_per_shard=20)
+    assert max(tuples(spark.read.parquet(f"{tmp_path}/manifest.parquet"), "n_documents")) < (50,)
+    stored = [row.doc_id for row in read_token_store(spark, str(tmp_path)).sort("start").collect()]
+    assert stored == sorted(key for key, _ in rows if key is not None) + [None] * 100
+    assert fetch_documents(str(tmp_path), documents.where("doc_id = 150")).count() == 101
+
+
 def test_a_store_refuses_other_dictionaries_and_second_writes(spark, folder, vocabulary):
     with pytest.raises(SettingsError, match="not empty"):
         write_token_store(spark.createDataFrame([], DOCUMENTS), str(folder), vocabulary)

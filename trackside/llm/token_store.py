@@ -13,7 +13,10 @@ import hashlib
 import itertools
 import math
 import struct
+import zlib
 from collections.abc import Iterable, Iterator
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +28,15 @@ from trackside.errors import BadDataError
 from trackside.llm import files
 from trackside.llm.arrays import offsets_of, run_offsets, slices_within
 from trackside.llm.tables import id_and_text, load_documents
-from trackside.llm.tasks import Batches, binary_column, flat_bytes, map_rows, small_batches
-from trackside.llm.tokens import ENCODED_BYTES_AT_ONCE, Vocabulary
+from trackside.llm.tasks import (
+    Batches,
+    PerWorker,
+    binary_column,
+    flat_bytes,
+    map_rows,
+    small_batches,
+)
+from trackside.llm.tokens import ENCODED_BYTES_AT_ONCE, Encoder, Vocabulary
 from trackside.operators.ordering import with_total_before
 from trackside.sources.scratch import scratch_folder, store
 
@@ -37,11 +47,16 @@ DICTIONARY_BYTES = 2**17
 LEVEL = 3
 
 MAGIC = b"TOKZSTD1"
-INDEX_ENTRY = np.dtype([("doc_id", "<i8"), ("is_anonymous", "?"), ("stop", "<i8"), ("n_ids", "<i8")])
+INDEX_ENTRY = np.dtype(
+    [("doc_id", "<i8"), ("is_anonymous", "?"), ("stop", "<i8"), ("n_ids", "<i8")]
+)
 # The number of documents, the bytes per id, the dictionary's digest and MAGIC.
 FOOTER = "<qB32s8s"
 _FOOTER_BYTES = struct.calcsize(FOOTER)
-_MANIFEST = "shard int, first_doc_id bigint, n_documents bigint, n_tokens bigint, n_bytes bigint"
+_MANIFEST = (
+    "shard int, first_doc_id bigint, last_doc_id bigint, n_documents bigint, n_tokens bigint, "
+    "n_bytes bigint"
+)
 _DOCUMENT = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 _TOKENS_AT_ONCE = 2**20
 
@@ -65,8 +80,8 @@ def write_token_store(
     spark, texts = documents.sparkSession, id_and_text(documents)
     folder, id_type = files.new_folder(spark, folder), np.dtype(vocabulary.id_type)
     encoder = vocabulary.on_workers(spark)
-    n_documents, borders = _shard_borders(texts, documents_per_shard)
-    dictionary = _train_dictionary(texts, n_documents, sample_documents, encoder, id_type)
+    layout = _lay_out(texts, documents_per_shard)
+    dictionary = _train_dictionary(texts, layout.n_documents, sample_documents, encoder, id_type)
     with files.create_file(f"{folder}/dictionary.zdict") as file:
         file.write(dictionary)
 
@@ -74,9 +89,9 @@ def write_token_store(
         compressor = zstandard.ZstdCompressor(LEVEL, _loaded(dictionary), write_checksum=True)
         for batch in small_batches(batches, "text", ENCODED_BYTES_AT_ONCE):
             arrays = _serialized(encoder.get(), batch["text"], id_type)
-            places = batch["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
+            lots = np.array([zlib.crc32(array) for array in arrays])
             columns = {
-                "shard": np.searchsorted(borders, places).astype(np.int32),
+                "shard": layout.shards_of(batch["doc_id"], lots),
                 "doc_id": batch["doc_id"],
                 "n_ids": [len(array) // id_type.itemsize for array in arrays],
                 "frame": [compressor.compress(array) for array in arrays],
@@ -92,7 +107,7 @@ def write_token_store(
 
     frames = texts.mapInArrow(compress, "shard int, doc_id bigint, n_ids bigint, frame binary")
     order = ["shard", F.asc_nulls_last("doc_id"), "frame"]
-    ordered = frames.repartitionById(len(borders) + 1, "shard").sortWithinPartitions(*order)
+    ordered = frames.repartitionById(layout.n_shards, "shard").sortWithinPartitions(*order)
     shards = store(ordered.mapInArrow(write, _MANIFEST))
     manifest = with_total_before(shards, ["shard"], "n_tokens", "first_token")
     manifest.write.parquet(f"{folder}/manifest.parquet")
@@ -123,22 +138,29 @@ def fetch_documents(folder: str, wanted: DataFrame) -> DataFrame:
     """
     spark = wanted.sparkSession
     folder = files.qualified(spark, folder)
-    entries = _manifest(spark, folder).select("first_doc_id", "shard", "first_token").dropna()
-    # Three numbers for each shard file: the top level of the index.
-    top = np.array(sorted(entries.collect()), np.int64).reshape(-1, 3)
+    top = _manifest(spark, folder).select("shard", "first_token", "first_doc_id", "last_doc_id")
+    # Four numbers for each shard file: the top level of the index.
+    top = np.array(sorted(top.dropna().collect()), np.int64).reshape(-1, 4)
     shared_top = spark.sparkContext.broadcast(top.T.copy())
 
-    def fetch(rows: Iterator[tuple]) -> Iterator[tuple]:
-        first_ids, numbers, first_tokens = shared_top.value
-        by_shard = itertools.groupby(rows, lambda row: np.searchsorted(first_ids, row[0], "right"))
-        for place, ids in ((place - 1, ids) for place, ids in by_shard if place):
-            with files.open_file(_shard_path(folder, numbers[place])) as file:
-                shard = _Shard(file, folder, first_tokens[place])
-                for entry in (entry for (doc_id,) in ids for entry in shard.entries_of(doc_id)):
+    def route(ids: Iterator[tuple]) -> Iterator[tuple]:
+        numbers, first_tokens, first_ids, last_ids = shared_top.value
+        for (doc_id,) in ids:
+            for at in range(last_ids.searchsorted(doc_id), first_ids.searchsorted(doc_id, "right")):
+                yield numbers[at], first_tokens[at], doc_id
+
+    def fetch(routed: Iterator[tuple]) -> Iterator[tuple]:
+        for (number, first_token), rows in itertools.groupby(routed, itemgetter(0, 1)):
+            with files.open_file(_shard_path(folder, number)) as file:
+                shard = _Shard(file, folder, first_token)
+                for entry in (entry for *_, doc_id in rows for entry in shard.entries_of(doc_id)):
                     yield tuple(shard.read(slice(entry, entry + 1)).to_pylist()[0].values())
 
     ids = wanted.select(F.col("doc_id").cast("bigint")).dropna().distinct()
-    return map_rows(ids.orderBy("doc_id"), fetch, _DOCUMENT)
+    routed = map_rows(ids, route, "shard bigint, first_token bigint, doc_id bigint")
+    return map_rows(
+        routed.repartition("shard").sortWithinPartitions("shard", "doc_id"), fetch, _DOCUMENT
+    )
 
 
 def stored_token_ids(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
@@ -189,18 +211,34 @@ class _Shard:
         )
 
 
-def _shard_borders(texts: DataFrame, documents_per_shard: int) -> tuple[int, np.ndarray]:
-    """The number of documents, and the last id of every shard but the last."""
-    n_documents = texts.count()
+class _Layout(NamedTuple):
+    """The ids at which shards end. Those from ``len(borders) + 1`` on hold rows without an id."""
+
+    n_documents: int
+    n_shards: int
+    borders: np.ndarray
+
+    def shards_of(self, doc_ids: pa.Array, lots: np.ndarray) -> np.ndarray:
+        """An id that fills several shards is spread over them by lot."""
+        known, is_null = doc_ids.fill_null(0).to_numpy(), np.asarray(doc_ids.is_null())
+        first = np.where(is_null, len(self.borders) + 1, self.borders.searchsorted(known))
+        last = np.where(is_null, self.n_shards - 1, self.borders.searchsorted(known, "right"))
+        return (first + lots % (last - first + 1)).astype(np.int32)
+
+
+def _lay_out(texts: DataFrame, documents_per_shard: int) -> _Layout:
+    n_documents, n_known = texts.selectExpr("count(*)", "count(doc_id)").first()
     n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_shards = max(2, n_tasks, math.ceil(n_documents / documents_per_shard))
-    shares = [shard / n_shards for shard in range(1, n_shards)]
-    quantiles = texts.approxQuantile("doc_id", shares, min(0.001, 0.1 / n_shards))
-    return n_documents, np.unique(np.clip(quantiles, -(2.0**63), 2.0**63 - 1024).astype(np.int64))
+    n_ranges = max(2, n_tasks, math.ceil(n_known / documents_per_shard))
+    shares = ", ".join(f"{shard / n_ranges}D" for shard in range(1, n_ranges))
+    quantiles = f"approx_percentile(doc_id, array({shares}), {max(1000, 10 * n_ranges)})"
+    borders = np.array(texts.selectExpr(f"{quantiles} AS borders").first().borders or [], np.int64)
+    n_anonymous_shards = math.ceil((n_documents - n_known) / documents_per_shard)
+    return _Layout(n_documents, len(borders) + 1 + n_anonymous_shards, borders)
 
 
 def _train_dictionary(
-    texts: DataFrame, n_documents: int, sample_documents: int, encoder, id_type: np.dtype
+    texts: DataFrame, n_documents: int, sample_documents: int, encoder: PerWorker, id_type: np.dtype
 ) -> bytes:
     def serialize(batches: Batches) -> Batches:
         for batch in small_batches(batches, "text", ENCODED_BYTES_AT_ONCE):
@@ -218,7 +256,7 @@ def _train_dictionary(
         return b""
 
 
-def _serialized(encoder, texts: pa.Array, id_type: np.dtype) -> list[bytes]:
+def _serialized(encoder: Encoder, texts: pa.Array, id_type: np.dtype) -> list[bytes]:
     ids, offsets = encoder.encode(texts)
     ids = ids.astype(id_type)
     return [ids[start:stop].tobytes() for start, stop in itertools.pairwise(offsets.tolist())]
@@ -238,7 +276,12 @@ def _write_shard(
         for batch in batches:
             frames, offsets = flat_bytes(batch["frame"])
             doc_ids = batch["doc_id"]
-            fields = [doc_ids.fill_null(0), doc_ids.is_null(), n_bytes + offsets[1:], batch["n_ids"]]
+            fields = [
+                doc_ids.fill_null(0),
+                doc_ids.is_null(),
+                n_bytes + offsets[1:],
+                batch["n_ids"],
+            ]
             entries.append(np.rec.fromarrays(fields, dtype=INDEX_ENTRY))
             n_bytes += file.write(frames)
         index, digest = np.concatenate(entries), hashlib.sha256(dictionary).digest()
@@ -246,6 +289,7 @@ def _write_shard(
         n_bytes += file.write(struct.pack(FOOTER, len(index), id_type.itemsize, digest, MAGIC))
     return {
         "first_doc_id": None if index["is_anonymous"][0] else index["doc_id"][0],
+        "last_doc_id": None if index["is_anonymous"][-1] else index["doc_id"][-1],
         "n_documents": len(index),
         "n_tokens": index["n_ids"].sum(),
         "n_bytes": n_bytes,
