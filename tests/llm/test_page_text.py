@@ -18,7 +18,7 @@ PAGES = "page_id bigint, url string, html string"
 def bare_page(site: str, paragraphs: list[str]) -> str:
     """A page whose markup gives nothing away, so that only differencing can find the article."""
     article = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
-    return f"<div>Welcome to {site}</div><div>{article}</div><div><p>Small print of {site}</p></div>"
+    return f"<div>Welcome to {site}</div><div>{article}</div><div><p>Owned by {site}</p></div>"
 
 
 def extracted(page: str, *neighbours: str) -> list[str]:
@@ -32,7 +32,9 @@ def test_alignment_is_a_longest_common_subsequence(own, other):
     def longest(a: str, b: str) -> int:
         if not a or not b:
             return 0
-        return 1 + longest(a[1:], b[1:]) if a[0] == b[0] else max(longest(a[1:], b), longest(a, b[1:]))
+        return 1 + longest(a[1:], b[1:]) if a[0] == b[0] else max(
+            longest(a[1:], b), longest(a, b[1:])
+        )
 
     places, remaining = common_subsequence(own, other), iter(other)
     assert places == sorted(set(places))
@@ -41,7 +43,11 @@ def test_alignment_is_a_longest_common_subsequence(own, other):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from([*"<>/!-[]&#;=\"? a", "<p>", "</p>", "<li>", "<svg>", "</b>", "<![", "&#x"])))
+@given(
+    st.lists(
+        st.sampled_from([*"<>/!-[]&#;=\"? a", "<p>", "</p>", "<li>", "<svg>", "</b>", "<![", "&#x"])
+    )
+)
 def test_no_markup_is_too_broken_to_read(pieces):
     assert all(line == " ".join(line.split()) != "" for line in extracted("".join(pieces)))
 
@@ -54,10 +60,26 @@ def test_no_markup_is_too_broken_to_read(pieces):
         ("<p><b>a<br><p>b</p>c<ul><li>d<li>e</ul></div>", ["a", "b", "c", "d", "e"]),
         ("<header>h</header><nav>n</nav><p>a</p><aside>s</aside><form>f</form><footer>f", ["a"]),
         ("<p hidden>x</p><p style='display: none'>y<p>a <span class=ad>buy</span>b", ["a b"]),
-        ("<article><header><h1>t</h1></header><p>a<div id=userComments><p>c</div></article>x", ["t", "a"]),
-        ("<div class='page has-sidebar'><p>the text<div class=side-menu>m</div></div>", ["the text"]),
-        ("<h1>title</h1><div><a href=/>Home</a></div><div class=post>the text</div>", ["title", "the text"]),
+        (
+            "<article><header><h1>t</h1></header><p>a<div id=userComments><p>c</div></article>x",
+            ["t", "a"],
+        ),
+        (
+            "<div class='page has-sidebar'><p>the text<div class=side-menu>m</div></div>",
+            ["the text"],
+        ),
+        (
+            "<h1>title</h1><div><a href=/>Home</a></div><div class=post>the text</div>",
+            ["title", "the text"],
+        ),
         ("<article><p>see</p><p><a href=/x>this link</a></p></article>", ["see", "this link"]),
+        ("<form><div class=sidebar-left><nav>n</nav><article><h1>t</h1><p>a", ["t", "a"]),
+        ("<article><h1>t</h1>a<article>reply</article></article><article>teaser", ["t", "a"]),
+        (
+            "<div>buy</div><div><div><h1>t</h1></div><div>the long text</div></div>said",
+            ["t", "the long text"],
+        ),
+        ("<nav>a page</nav><footer>without an article</footer>", []),
     ],
 )
 def test_markup_of_a_lone_page(page, expected):
@@ -73,7 +95,9 @@ def test_shared_lines_go_unless_they_stand_within_the_article():
 
 
 def test_a_template_box_inside_a_marked_article_goes():
-    page, other = (f"<article><h1>t{n}</h1><div>Tell a friend</div><p>{prose(n, 9)}" for n in (1, 2))
+    page, other = (
+        f"<article><h1>t{n}</h1><div>Tell a friend</div><p>{prose(n, 9)}" for n in (1, 2)
+    )
     assert extracted(page, other) == ["t1", prose(1, 9)]
 
 

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -20,10 +21,11 @@ _UNSEEN = set(
 )
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
 _CLOSED_BY_SIBLING = [{"li"}, {"dd", "dt"}, {"td", "th"}, {"tr"}]
-_WRAPPERS = {"html", "body"}
-_BOXES = {"div", "section"}
+_ROOTS = {"html", "body"}
+_BOXES = {"article", "div", "section"}
 _FURNITURE_ROLES = set(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation "
+    "search".split()
 )
 # Words that sites commonly use in the class or id of what surrounds an article, and of the article.
 _FURNITURE_WORDS = set(
@@ -40,40 +42,55 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 
 class Line(NamedTuple):
-    """A block's text. Lines with the same ``setting`` are styled alike and share a container."""
+    """A block's text. Lines with the same ``setting`` stand side by side in one container.
+
+    ``tie`` counts the divisions and articles that hold both this line and the one before it.
+    """
 
     text: str
     zone: int
     setting: int
+    tie: int
     is_link: bool
     is_title: bool
 
 
 class _Element(NamedTuple):
     tag: str
+    number: int = 0
     zone: int = UNMARKED
     setting: int = 0
+    depth: int = 0
     is_seen: bool = True
     is_link: bool = False
 
 
 def page_lines(html: str) -> list[Line]:
-    """All visible lines in page order, references decoded and white space collapsed."""
-    reader = _LineReader()
-    reader.feed(html)
-    reader.close()
+    """All visible lines in page order, references decoded and white space collapsed.
+
+    Some sites wrap the whole page in a form, or in a class such as ``sidebar-left``. If that leaves
+    no title, what stands around the main content is not taken for furniture after all.
+    """
+    reader = _LineReader(html)
+    if reader.around_main and not any(x.is_title and x.zone != FURNITURE for x in reader.lines):
+        return _LineReader(html, reader.around_main).lines
     return reader.lines
 
 
 class _LineReader(HTMLParser):
     """Tracks the open elements, and forgives missing and stray end tags."""
 
-    def __init__(self):
+    def __init__(self, html: str, wrappers: Collection[int] = ()):
         super().__init__()
         self.lines: list[Line] = []
-        self._open, self._n_open, self._n_settings = [_Element("")], Counter(), 0
+        self.around_main: set[int] = set()
+        self._wrappers, self._n_elements = wrappers, 0
+        self._open, self._n_open = [_Element("")], Counter()
         self._blocks = [self._open[0]]
-        self._pieces, self._n_linked = [], 0
+        self._pieces, self._n_linked, self._tie = [], 0, 0
+        self.feed(html)
+        self.close()
+        self._end_line()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -88,6 +105,9 @@ class _LineReader(HTMLParser):
             self._n_open[tag] += 1
             if _is_block(tag):
                 self._blocks.append(self._open[-1])
+        is_main = tag == "main" or (tag == "h1" and self._n_open["article"])
+        if is_main and self._open[-1].zone == FURNITURE and not self.around_main:
+            self.around_main = {element.number for element in self._open}
 
     def handle_endtag(self, tag: str) -> None:
         closed = None
@@ -98,6 +118,7 @@ class _LineReader(HTMLParser):
                     self._end_line()
                 self._blocks.pop()
             self._n_open[self._open.pop().tag] -= 1
+        self._tie = min(self._tie, self._open[-1].depth)
 
     def handle_data(self, data: str) -> None:
         inner = self._open[-1]
@@ -109,25 +130,27 @@ class _LineReader(HTMLParser):
         """Browsers read ``<![`` as the start of a comment; the base class may fail on it."""
         return self.parse_bogus_comment(i, report)
 
-    def close(self) -> None:
-        super().close()
-        self._end_line()
-
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             block, is_link = self._blocks[-1], self._n_linked > 0.6 * len(text)
-            self.lines.append(Line(text, block.zone, block.setting, is_link, block.tag == "h1"))
+            place = block.zone, block.setting, self._tie
+            self.lines.append(Line(text, *place, is_link, block.tag == "h1"))
+            self._tie = block.depth
         self._pieces, self._n_linked = [], 0
 
     def _element(self, tag: str, attributes: dict[str, str]) -> _Element:
         outer = self._open[-1]
         is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
-        is_seen = outer.is_seen and tag not in _UNSEEN and (tag in _WRAPPERS or not is_hidden)
-        zone, setting = _zone(tag, attributes, outer.zone), outer.setting
-        if tag in _BOXES or zone != outer.zone or tag == "article":
-            setting = self._n_settings = self._n_settings + 1
+        is_seen = outer.is_seen and tag not in _UNSEEN and (tag in _ROOTS or not is_hidden)
+        number = self._n_elements = self._n_elements + 1
+        zone = _zone(tag, attributes, outer.zone, number in self._wrappers)
+        # By the HTML standard, an article within an article is a comment on it.
+        if tag == "article" and self._n_open[tag] and number not in self._wrappers:
+            zone = FURNITURE
+        setting = number if tag in _BOXES or zone != outer.zone else outer.setting
+        depth = outer.depth + (tag in ("article", "div") and outer.zone != ARTICLE)
         is_link = outer.is_link or (tag == "a" and "href" in attributes)
-        return _Element(tag, zone, setting, is_seen, is_link)
+        return _Element(tag, number, zone, setting, depth, is_seen, is_link)
 
 
 def _is_block(tag: str) -> bool:
@@ -138,15 +161,14 @@ def _is_closed_by(open_tag: str, tag: str) -> bool:
     return open_tag == "p" or any(open_tag in kin and tag in kin for kin in _CLOSED_BY_SIBLING)
 
 
-def _zone(tag: str, attributes: dict[str, str], outer: int) -> int:
-    if outer == FURNITURE or tag in _WRAPPERS:
+def _zone(tag: str, attributes: dict[str, str], outer: int, is_wrapper: bool) -> int:
+    if outer == FURNITURE or tag in _ROOTS:
         return outer
     role, words = attributes.get("role", "").lower(), _name_words(attributes)
     # An article's own header holds its title; any other header is the site's.
     is_site_header = (tag == "header" or "header" in words) and not words & _MAIN_WORDS
-    if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or words & _FURNITURE_WORDS:
-        return FURNITURE
-    if is_site_header and outer == UNMARKED:
+    is_marked = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or words & _FURNITURE_WORDS
+    if (is_marked or (is_site_header and outer == UNMARKED)) and not is_wrapper:
         return FURNITURE
     if "article" in (tag, role) or attributes.get("itemprop") == "articleBody":
         return ARTICLE

@@ -15,7 +15,7 @@ from bisect import bisect_left, bisect_right
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import chain, repeat
+from itertools import accumulate, chain, repeat
 from typing import NamedTuple
 
 import zstandard
@@ -31,7 +31,7 @@ from trackside.sources.tables import spread_if_small
 
 # How many pages on either side are looked at, in case the nearest ones are copies or empty.
 REACH = 4
-# A neighbour that has this share of a page's text is a copy of it, and says nothing of the template.
+# A neighbour that has this share of a page's text is a copy, and says nothing of the template.
 _COPY_SHARE = 0.9
 _URL = r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[.*?\]|[^/?#:]*)(?::\d*)?([^?#]*)"
 
@@ -45,7 +45,7 @@ class _Page(NamedTuple):
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url``, ``text`` and ``n_chars`` for each row of ``page_id``, ``url``, ``html``.
+    """For each row's ``html``: its ``page_id``, ``url``, main ``text`` and ``n_chars``.
 
     The text is the article's blocks in page order, parted by empty lines; ``main_lines`` has the
     rules. Null or empty HTML gives an empty text. A page with a null URL or without a neighbour
@@ -57,7 +57,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     borders = _range_borders(keyed.select("key"))
     parcel = "range int, key string, is_guest boolean, page_id bigint, url string, lines binary"
     parcels = map_rows(spread_if_small(keyed, "key"), partial(_parcels, borders), parcel)
-    ordered = parcels.repartitionById(len(borders) + 1, "range").sortWithinPartitions("key", "lines")
+    ranges = parcels.repartitionById(len(borders) + 1, "range")
+    ordered = ranges.sortWithinPartitions("key", "lines")
     texts = map_rows(ordered.drop("range"), _main_texts, "page_id bigint, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
@@ -67,8 +68,8 @@ def main_lines(lines: Sequence[Line], neighbours: Iterable[Sequence[Line]]) -> l
 
     Differencing alone would keep menus, adverts and comments that change from page to page, and
     would delete a sentence that two articles happen to share. So the markup is checked after it.
-    Lines marked as furniture go too, as do lists of links and whatever lies outside a marked
-    article. A shared line stays if it stands among the article's own, in the same container.
+    Lines marked as furniture go too, as do lists of links and whatever lies outside the article's
+    own element. A shared line stays if it stands among the article's own, in the same container.
     """
     shared = _template_places(lines, neighbours)
     own = [place for place, line in enumerate(lines) if place not in shared and _is_prose(line)]
@@ -76,7 +77,7 @@ def main_lines(lines: Sequence[Line], neighbours: Iterable[Sequence[Line]]) -> l
     if not any(lines[place].zone == ARTICLE for place in own):
         own += [place for place, line in enumerate(lines) if line.zone == ARTICLE]
     zone = _article_zone([lines[place] for place in own])
-    kept = {place for place in own if lines[place].zone >= zone}
+    kept = _beside_title(lines, {place for place in own if lines[place].zone >= zone})
     settings = {lines[place].setting for place in kept}
     span = range(min(kept, default=0), max(kept, default=0))
     for place in shared:
@@ -100,9 +101,10 @@ def _is_prose(line: Line) -> bool:
 def _template_places(lines: Sequence[Line], neighbours: Iterable[Sequence[Line]]) -> set[int]:
     texts = [line.text for line in lines]
     sizes = [len(line.text) * _is_prose(line) for line in lines]
+    titles = {place for place, line in enumerate(lines) if line.is_title}
     for neighbour in filter(None, neighbours):
         shared = common_subsequence(texts, [line.text for line in neighbour])
-        has_own_title = sum(line.is_title for line in lines) > sum(lines[p].is_title for p in shared)
+        has_own_title = not titles.issubset(shared)
         if has_own_title or sum(sizes[place] for place in shared) < _COPY_SHARE * sum(sizes):
             return set(shared)
     return set()
@@ -118,6 +120,26 @@ def _article_zone(own: Sequence[Line]) -> int:
     return ARTICLE
 
 
+def _beside_title(lines: Sequence[Line], own: set[int]) -> set[int]:
+    """The lines in the title's article, or in the smallest division around it with most text."""
+    titles = [place for place in sorted(own) if lines[place].is_title]
+    if not titles:
+        return own
+    start, stop = titles[0], titles[0] + 1
+    totals = [0, *accumulate(len(line.text) * (place in own) for place, line in enumerate(lines))]
+    is_marked = lines[start].zone == ARTICLE
+    needed = max(len(lines[start].text), 0 if is_marked else totals[-1] / 2)
+    ties = [-1, *(line.tie for line in lines[1:]), -1]
+    while totals[stop] - totals[start] <= needed or stop <= titles[-1]:
+        if (depth := max(ties[start], ties[stop])) < 0:
+            break
+        while ties[start] >= depth:
+            start -= 1
+        while ties[stop] >= depth:
+            stop += 1
+    return own.intersection(range(start, stop))
+
+
 def _sort_key() -> Column:
     """Host, path and id, parted by spaces, which sort before every character of a URL."""
     url = F.regexp_replace(or_empty("url"), r"[\x00-\x20]", "")
@@ -135,7 +157,9 @@ def _range_borders(keys: DataFrame) -> list[tuple[str, str, str]]:
     ranked = with_dense_rank(keys.distinct(), ["key"], "rank")
     n_keys = ranked.count()
     step = max(math.ceil(n_keys / n_tasks), 2 * REACH)
-    triples = [(at - REACH, at, min(at + REACH - 1, n_keys)) for at in range(step + 1, n_keys, step)]
+    triples = [
+        (at - REACH, at, min(at + REACH - 1, n_keys)) for at in range(step + 1, n_keys, step)
+    ]
     marks = ranked.where(F.col("rank").isin(list(chain.from_iterable(triples))))
     key_at = dict(marks.select("rank", "key").collect())
     return [tuple(key_at[rank] for rank in triple) for triple in triples]
