@@ -31,6 +31,7 @@ def measured_plainly(text: str | None) -> dict:
     n_repeat = len({at + k for at, w in enumerate(windows) if counts[w] > 1 for k in range(3)})
     shares = {name: n / max(word_chars, 1) for name, n in covered.items()}
     limits = [rules.max_line_coverage, *rules.max_gram_coverage.values()]
+    is_within = [n <= max(120, most * word_chars) for n, most in zip(covered.values(), limits)]
     base_failed = len(words) < 50 or 100 * n_repeat > 50 * len(words)
     return {
         "n_words": len(words),
@@ -39,7 +40,7 @@ def measured_plainly(text: str | None) -> dict:
         "n_dup_lines": len(again),
         "n_repeat_words": n_repeat,
         "base_failed": base_failed,
-        "kept": not base_failed and all(map(float.__le__, shares.values(), limits)),
+        "kept": not base_failed and all(is_within),
         **shares,
     }
 
@@ -61,7 +62,9 @@ def test_odd_long_and_repetitive_texts_match_a_plain_count(spark):
     mirrored = parity.translate(str.maketrans("ab", "ba"))
     long = prose(1, 120_000) + " " + prose(1, 500)
     texts = dict(enumerate([*ODD_TEXTS, *babble, f"{parity}\n{mirrored}", long]))
-    assert_as_measured_plainly(judge_documents(spark.createDataFrame(texts.items(), DOCUMENTS)), texts)
+    assert_as_measured_plainly(
+        judge_documents(spark.createDataFrame(texts.items(), DOCUMENTS)), texts
+    )
 
 
 @pytest.mark.parametrize(
@@ -69,7 +72,7 @@ def test_odd_long_and_repetitive_texts_match_a_plain_count(spark):
     [
         (prose(1, 49), True, False),
         (prose(1, 50), False, True),
-        (f"{prose(1, 8)}\n{prose(2, 80)}\n{prose(1, 8)}", False, True),
+        (f"{prose(1, 13)}\n{prose(2, 35)}\n{prose(1, 13)}", False, True),
         (f"{prose(1, 25)} {prose(2, 50)} {prose(1, 25)}", False, False),
         (f"{prose(1, 26)} {prose(2, 48)} {prose(1, 26)}", True, False),
     ],

@@ -27,12 +27,13 @@ _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 class QualityRules:
     """The most repetition that a kept text may have.
 
-    Short n-grams recur in any long prose, so they get more room than long ones. The limits leave
-    space for a heading or a notice that stands twice in a short text.
+    Short n-grams recur in any long prose, so they get more room than long ones. Up to
+    ``free_characters`` never break a limit: one sentence twice does not spoil a short text.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
+    free_characters: int = 120
     max_line_coverage: float = 0.20
     max_gram_coverage: Mapping[int, float] = field(
         default_factory=lambda: {3: 0.35, 4: 0.27, 5: 0.22, 6: 0.20, 8: 0.18, 10: 0.15}
@@ -103,7 +104,7 @@ def _judged(words: Words, rules: QualityRules) -> dict[str, np.ndarray]:
 
     limits = _limits(rules)
     coverages = {name: covered[name] / np.maximum(word_chars, 1) for name in limits}
-    is_within_limits = np.all([coverages[name] <= limits[name] for name in limits], axis=0)
+    broken = [(coverages[n] > limits[n]) & (covered[n] > rules.free_characters) for n in limits]
     is_mostly_repeats = 100 * n_repeat_words > rules.max_repeat_percent * words.counts
     base_failed = (words.counts < rules.min_words) | is_mostly_repeats
     symbols = np.flatnonzero(np.isin(words.characters, list(map(ord, SYMBOLS)), kind="sort"))
@@ -114,7 +115,7 @@ def _judged(words: Words, rules: QualityRules) -> dict[str, np.ndarray]:
         "n_dup_lines": np.bincount(words.owners[first_words], minlength=n_texts),
         "n_repeat_words": n_repeat_words,
         "base_failed": base_failed,
-        "kept": ~base_failed & is_within_limits,
+        "kept": ~base_failed & ~np.any(broken, axis=0),
         **coverages,
     }
 
