@@ -37,13 +37,23 @@ def digested_plainly(rows) -> list[tuple]:
         ("a {# gone #} b {#- gone -#} c {{- ' }} ' -}} d", "a  bc }} d"),
         ("{{ '<' + messages[0].content | trim | upper + '>\\n' }}", "<HI>\n"),
         ("{{ messages[-1]['role'] }}{{ messages[9].role | default('?') }}", "assistant?"),
-        ("{% for m in messages %}{{ loop.index ~ m.role[:1] ~ (',' if not loop.last) }}{% endfor %}", "1u,2a"),
+        (
+            "{% for m in messages %}{{ loop.index ~ m.role[:1] ~ (',' if not loop.last) }}"
+            "{% endfor %}",
+            "1u,2a",
+        ),
         ("{% for m in messages[1:] %}{{ loop.previtem is none }}{% endfor %}", "True"),
         ("{% if 1 > 2 %}a{% elif 'x' not in ['y'] and 5 % 2 == 1 %}b{% else %}c{% endif %}", "b"),
         ("{% set n = 1 %}{% if messages %}{% set n = 2 %}{% endif %}{{ n }}", "2"),
-        ("{% set n = 1 %}{% for m in messages %}{% set n = n + 1 %}{{ n }}{% endfor %}{{ n }}", "221"),
+        (
+            "{% set n = 1 %}{% for m in messages %}{% set n = n + 1 %}{{ n }}{% endfor %}{{ n }}",
+            "221",
+        ),
         ("{% set m = 'x' %}{% for m in ['a', 'b'] %}{{ m }}{% endfor %}{{ m }}", "abx"),
-        ("{% if not messages %}{{ raise_exception('never') }}{% endif %}{{ messages | length }}", "2"),
+        (
+            "{% if not messages %}{{ raise_exception('never') }}{% endif %}{{ messages | length }}",
+            "2",
+        ),
     ],
 )
 def test_the_language(source, expected):
@@ -51,7 +61,7 @@ def test_the_language(source, expected):
 
 
 def test_constants_and_dead_branches_are_folded_into_one_text():
-    source = "{{ bos | upper }}-{% if flag and messages %}{{ messages }}{% else %}{{ 1 + 2 }}{% endif %}"
+    source = "{{ bos | upper }}-{% if flag and messages %}no{% else %}{{ 1 + 2 }}{% endif %}"
     tree = Template(source, {"bos": "<s>", "flag": False}).tree
     assert tree.parts == (Node("write", None, (Node("constant", "<S>-3"),)),)
 
@@ -94,7 +104,9 @@ def test_generation_markers():
 def test_no_text_can_forge_a_turn(turns):
     text, spans = chat_template().render([{"role": r, "content": said} for r, said in turns])
     assert list(read_turns(text)) == turns
-    assert [unescape(text[a:b]) for a, b in spans] == [s for r, s in turns if r == "assistant" and s]
+    assert [unescape(text[a:b]) for a, b in spans] == [
+        s for r, s in turns if r == "assistant" and s
+    ]
     assert not any(mark in escape(said) for mark in CONTROL_STRINGS for _, said in turns)
 
 
@@ -107,7 +119,12 @@ def test_sample_conversations_are_read_back(spark, sample):
 @pytest.mark.parametrize("part_bytes", [2**22, 2000])
 def test_odd_rows_are_read_back_whole_or_in_parts(spark, part_bytes):
     rows = [(1, n, ["user", "assistant"][n % 2], text) for n, text in enumerate(ODD_TEXTS)]
-    rows += [(2, None, "user", "late"), (2, 0, None, "b"), (2, 0, "tool", "a"), (None, 0, "user", "x")]
+    rows += [
+        (2, None, "user", "late"),
+        (2, 0, None, "b"),
+        (2, 0, "tool", "a"),
+        (None, 0, "user", "x"),
+    ]
     rows += [(3, 0, "assistant", "again")] * 60 + [(4, 0, "assistant", prose(1, 200_000))]
     turns = with_clashing_columns(spark.createDataFrame(rows, TURNS))
     audit = audit_formatted(format_conversations(turns, chat_template(), part_bytes))
@@ -131,5 +148,8 @@ def test_refusals_are_reported_and_an_empty_table_gives_nothing(spark):
     template = Template("{{ raise_exception('No user.') if messages[0].role != 'user' else 'ok' }}")
     turns = spark.createDataFrame([(1, 0, "user", "a"), (2, 0, "assistant", "b")], TURNS)
     formatted = format_conversations(turns, template)
-    assert tuples(formatted, "conv_id", "text", "refusal") == [(1, "ok", None), (2, None, "No user.")]
+    assert tuples(formatted, "conv_id", "text", "refusal") == [
+        (1, "ok", None),
+        (2, None, "No user."),
+    ]
     assert audit_formatted(format_conversations(turns.limit(0), chat_template())).isEmpty()

@@ -37,7 +37,9 @@ def best_windows(documents, items) -> dict:
                 counts = Counter(own[at : at + len(shingles)])
                 window = {each: n * weights.get(each, 1) for each, n in counts.items()}
                 product = sum(value * item.get(each, 0) for each, value in window.items())
-                cosine = round(product / math.hypot(*item.values()) / math.hypot(*window.values()), 12)
+                cosine = round(
+                    product / math.hypot(*item.values()) / math.hypot(*window.values()), 12
+                )
                 if cosine >= best.get((doc_id, item_id), 0.8):
                     best[doc_id, item_id] = cosine
     return best
@@ -61,7 +63,9 @@ def test_sliding_fingerprints_equal_a_vote_in_each_window(size):
 def test_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     chance = np.random.default_rng(radius)
     stored = np.repeat(chance.integers(0, 2**64, 40, np.uint64), 2)
-    flips = [sum(1 << int(b) for b in chance.permutation(64)[: n % (radius + 3)]) for n in range(6000)]
+    flips = [
+        sum(1 << int(b) for b in chance.permutation(64)[: n % (radius + 3)]) for n in range(6000)
+    ]
     queries = chance.choice(stored, len(flips)) ^ np.array(flips, np.uint64)
     expected = np.nonzero(np.bitwise_count(queries[:, None] ^ stored) <= radius)
     assert np.array_equal(HammingIndex(stored, radius).search(queries), expected)
@@ -78,9 +82,13 @@ def test_recall_on_edited_and_cut_quotations(spark):
     items = [(n, prose(n, 25 + n)) for n in range(100)]
     quotes = [edited(text, n, 1 + n // 40) for n, text in items]
     quotes += [text[: int(0.87 * len(text))] for _, text in items]
-    rows = [(n, f"{prose(500 + n, 30)} {quote} {prose(900 + n, 30)}") for n, quote in enumerate(quotes)]
+    rows = [
+        (n, f"{prose(500 + n, 30)} {quote} {prose(900 + n, 30)}") for n, quote in enumerate(quotes)
+    ]
     found = find_contamination(
-        spark.createDataFrame(rows, DOCUMENTS), spark.createDataFrame(items, ITEMS), words_per_scan=2500
+        spark.createDataFrame(rows, DOCUMENTS), spark.createDataFrame(
+            items, ITEMS
+        ), words_per_scan=2500
     )
     expected, found = best_windows(rows, items), similarities(found)
     assert len(expected) > 150
@@ -120,7 +128,9 @@ def test_an_instruction_that_all_items_share_is_not_a_quotation(spark):
     instruction = prose(1, 60)
     items = [(n, f"{instruction} {prose(10 + n, 8)}") for n in range(60)]
     rows = [(1, f"{instruction} {prose(2, 30)}"), (2, items[7][1])]
-    found = find_contamination(spark.createDataFrame(rows, DOCUMENTS), spark.createDataFrame(items, ITEMS))
+    found = find_contamination(
+        spark.createDataFrame(rows, DOCUMENTS), spark.createDataFrame(items, ITEMS)
+    )
     assert similarities(found) == {(2, 7): 1.0}
 
 

@@ -64,8 +64,12 @@ def test_similarity_is_the_tf_idf_cosine(spark):
         return Counter([*words, *zip(words, words[1:], strict=False)])
 
     def vector(wording: str) -> dict:
-        having = {term: sum(term in terms(t) for _, t in templates) or 1.5 for term in terms(wording)}
-        return {t: (1 + math.log(n)) * (1 + math.log(3 / having[t])) for t, n in terms(wording).items()}
+        having = {
+            term: sum(term in terms(t) for _, t in templates) or 1.5 for term in terms(wording)
+        }
+        return {
+            t: (1 + math.log(n)) * (1 + math.log(3 / having[t])) for t, n in terms(wording).items()
+        }
 
     own, best = vector(text), vector(templates[0][1])
     cosine = sum(weight * best.get(term, 0) for term, weight in own.items())
@@ -74,7 +78,9 @@ def test_similarity_is_the_tf_idf_cosine(spark):
     assert (row.licence, row.similarity) == ("A", pytest.approx(cosine))
 
 
-@pytest.mark.parametrize("settings", [{}, {"spark.trackside.broadcastBytes": "0"}], ids=["small", "large"])
+@pytest.mark.parametrize(
+    "settings", [{}, {"spark.trackside.broadcastBytes": "0"}], ids=["small", "large"]
+)
 def test_files_inherit_from_the_nearest_licence_file(spark, configure, settings):
     configure(settings)
     gpl = f"GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\n{prose(1, 5000)}"

@@ -70,7 +70,9 @@ def test_sample_equals_comparing_all_pairs(spark, sample):
     assert tuples(jaccard_join(spark, sample)) == compared_pair_by_pair(rows)
 
 
-@pytest.mark.parametrize("settings", [{}, {"spark.trackside.broadcastBytes": "0"}], ids=["small", "large"])
+@pytest.mark.parametrize(
+    "settings", [{}, {"spark.trackside.broadcastBytes": "0"}], ids=["small", "large"]
+)
 def test_groups_larger_than_a_block_lose_no_link(spark, configure, settings):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7", **settings})
     base, ribbon, passage = prose(1, 200), prose(2, 700).split(), prose(3, 90)
@@ -86,7 +88,14 @@ def test_groups_larger_than_a_block_lose_no_link(spark, configure, settings):
 
 def test_odd_rows_get_a_class_and_one_of_each_stays(spark):
     text, long = prose(1, 100), prose(2, 60_000)
-    rows = [*enumerate(ODD_TEXTS), (20, None), (21, ""), (22, "ONE"), (30, long), (31, f"{long} end")]
+    rows = [
+        *enumerate(ODD_TEXTS),
+        (20, None),
+        (21, ""),
+        (22, "ONE"),
+        (30, long),
+        (31, f"{long} end"),
+    ]
     rows += [(40, text), (40, text), (None, f"{text} more"), (40, prose(3, 9))]
     rows += [(None, prose(4, 9)), (None, prose(4, 9)), (None, prose(5, 9))]
     documents = with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS))

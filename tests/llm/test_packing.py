@@ -64,7 +64,9 @@ def test_search_ends_where_no_exchange_helps(sizes):
 def test_sample_documents_are_packed_whole_and_tightly(spark, sample, library_ids):
     packed = packed_sequences(spark, sample)
     documents = load(spark, sample, "documents").collect()
-    pieces = [piece for row in documents for piece in cut_plainly(row.doc_id, library_ids(row.text))]
+    pieces = [
+        piece for row in documents for piece in cut_plainly(row.doc_id, library_ids(row.text))
+    ]
     assert tuples(packed, *PIECE) == in_order(pieces)
     assert len(fills_of(packed)) <= len(best_fit_decreasing([piece[3] for piece in pieces], 1024))
 

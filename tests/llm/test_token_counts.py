@@ -18,7 +18,9 @@ def counted_plainly(name: str, ids: list[int]) -> list[tuple]:
     return documents
 
 
-@pytest.mark.parametrize(("id_type", "block_bytes"), [("<u2", 2), ("<u2", 15), ("<u4", 64), ("<u4", 2**20)])
+@pytest.mark.parametrize(
+    ("id_type", "block_bytes"), [("<u2", 2), ("<u2", 15), ("<u4", 64), ("<u4", 2**20)]
+)
 def test_blocks_are_stitched_into_whole_documents(spark, tmp_path, id_type, block_bytes):
     chance = random.Random(3)
     contents = {

@@ -13,7 +13,13 @@ from trackside.errors import SettingsError
 from trackside.llm import tokens
 from trackside.llm.tokens import Vocabulary
 
-TRICKY = [*" \n\t\r'sa1.,<é\u00a0\u2003\u3000\u0085\x1c\u1680", "  ", "\n\n", "'ll", "<|endoftext|>"]
+TRICKY = [
+    *" \n\t\r'sa1.,<é\u00a0\u2003\u3000\u0085\x1c\u1680",
+    "  ",
+    "\n\n",
+    "'ll",
+    "<|endoftext|>",
+]
 
 
 def encoded(encoder, texts: list[str]) -> list[list[int]]:

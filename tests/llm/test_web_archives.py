@@ -38,10 +38,17 @@ def contents_of(package: bytes) -> dict[str, bytes]:
     return {each.name: b"".join(zip_directory.member_chunks(file, each)) for each in members}
 
 
-@pytest.mark.parametrize("zip64_limit", [zipfile.ZIP64_LIMIT, 500, 5], ids=["plain", "some", "zip64"])
+@pytest.mark.parametrize(
+    "zip64_limit", [zipfile.ZIP64_LIMIT, 500, 5], ids=["plain", "some", "zip64"]
+)
 def test_directory_locates_every_member(monkeypatch, zip64_limit):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", zip64_limit)
-    contents = {"a": b"", "dossier/é.warc": b"PK\x05\x06" * 300, "b": b"small", "c": b"x" * 3_000_000}
+    contents = {
+        "a": b"",
+        "dossier/é.warc": b"PK\x05\x06" * 300,
+        "b": b"small",
+        "c": b"x" * 3_000_000,
+    }
     with zipfile.ZipFile(buffer := io.BytesIO(), "w") as package:
         package.comment = b"a comment with PK\x05\x06" + bytes(30)
         for number, (name, content) in enumerate(contents.items()):
@@ -100,7 +107,9 @@ def test_equal_payloads_become_revisits_across_packages(spark, tmp_path):
 def test_packages_of_other_tools_are_read_with_or_without_an_index(spark, tmp_path):
     first, second = (gzip.compress(foreign_record(url, url.encode() * 3)) for url in "ab")
     places = [("a", 0, len(first)), ("b", len(first), len(second))]
-    entries = [{"url": u, "filename": "x.warc.gz", "offset": str(o), "length": n} for u, o, n in places]
+    entries = [
+        {"url": u, "filename": "x.warc.gz", "offset": str(o), "length": n} for u, o, n in places
+    ]
     index = "".join(f"key 20240101 {json.dumps(entry)}\n" for entry in entries).encode()
     with zipfile.ZipFile(tmp_path / "other.zip", "w") as package:
         package.writestr("indexes/index.cdx.gz", gzip.compress(b"!meta 0 {}\n" + index))
@@ -108,7 +117,12 @@ def test_packages_of_other_tools_are_read_with_or_without_an_index(spark, tmp_pa
         package.writestr("archive/x.warc.gz", first + second)
         package.writestr("archive/y.warc", foreign_record("c", b"") + foreign_record("d", b"\r\n"))
     records = fetch_records(locate_records(spark, str(tmp_path)))
-    assert tuples(records, "url", "payload") == [("a", b"aaa"), ("b", b"bbb"), ("c", b""), ("d", b"\r\n")]
+    assert tuples(records, "url", "payload") == [
+        ("a", b"aaa"),
+        ("b", b"bbb"),
+        ("c", b""),
+        ("d", b"\r\n"),
+    ]
 
     (tmp_path / "torn.wacz").write_bytes(b"PK\x03\x04 and no more")
     with pytest.raises(Exception, match="torn.wacz: There is no ZIP directory"):

@@ -6,7 +6,7 @@ from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackside.llm.chat_markup import read_turns, unescape
@@ -78,7 +78,7 @@ def audit_formatted(formatted: DataFrame) -> DataFrame:
     return map_rows(whole, _digests, _AUDIT).unionByName(map_rows(long, _digests, _AUDIT))
 
 
-def _messages():
+def _messages() -> Column:
     ordered = F.array_sort(F.collect_list(F.struct(*_ORDER)))
     return F.transform(ordered, lambda turn: turn.dropFields(*_ORDER[:2])).alias("messages")
 
@@ -135,7 +135,8 @@ def _render(template: Template, stretches: Iterator[tuple]) -> Iterator[tuple]:
 
 def _digests(formatted: Iterator[tuple]) -> Iterator[tuple]:
     for conv_id, parts in groupby(formatted, itemgetter(0)):
-        of_turns, of_loss, n_turns, loss_chars, n_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
+        of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
+        n_turns = loss_chars = n_chars = 0
         for _, text, spans in parts:
             turns = [f"{role}\n{said}\n" for role, said in read_turns(text)]
             learnt = "".join(unescape(text[span["start"] : span["end"]]) for span in spans)

@@ -150,7 +150,9 @@ def _scan(matcher: PerWorker["_Matcher"], batches: Batches) -> Batches:
         if found := matcher.get().matches(batch["text"].to_pylist()):
             rows, *figures = zip(*found, strict=True)
             columns = [batch["key"].take(list(rows)), *map(pa.array, figures, types)]
-            yield pa.record_batch(columns, ["key", "item_id", "similarity", "first_word", "n_words"])
+            yield pa.record_batch(
+                columns, ["key", "item_id", "similarity", "first_word", "n_words"]
+            )
 
 
 def _window_size(n_features: int, step: float) -> int:

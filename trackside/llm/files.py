@@ -33,7 +33,9 @@ def new_folder(spark: SparkSession, path: str) -> str:
 
 def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """``path`` and ``n_bytes`` of the non-empty files below a folder. None of them is opened."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    reader = spark.read.format("binaryFile").options(
+        pathGlobFilter=pattern, recursiveFileLookup=True
+    )
     return reader.load(folder).selectExpr("path", "length AS n_bytes")
 
 

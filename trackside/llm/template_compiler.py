@@ -3,6 +3,7 @@
 import operator
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import chain, groupby
 
 from trackside.llm.template_syntax import Node, TemplateError, parse
 
@@ -179,16 +180,21 @@ def _folded_call(name: str, operands: tuple[Node, ...], functions: Mapping[str,
 
 def _merged(statements: tuple[Node, ...]) -> tuple[Node, ...]:
     """Statements with inner blocks opened up, and neighbouring constant texts joined."""
-    merged, text = [], ""
-    flat = [each for part in statements for each in (part.parts if part.kind == "block" else [part])]
-    for statement in [*flat, None]:
-        match statement:
-            case Node("write", _, (Node("constant", str() | int() | None as constant),)):
-                text += _text(constant)
-            case _:
-                merged += [Node("write", None, (Node("constant", text),))] * bool(text) + [statement]
-                text = ""
-    return tuple(merged[:-1])
+    opened = (part.parts if part.kind == "block" else [part] for part in statements)
+    merged = []
+    for is_literal, run in groupby(chain.from_iterable(opened), _is_literal):
+        if not is_literal:
+            merged += run
+        elif text := "".join(_text(write.parts[0].value) for write in run):
+            merged.append(Node("write", None, (Node("constant", text),)))
+    return tuple(merged)
+
+
+def _is_literal(statement: Node) -> bool:
+    match statement:
+        case Node("write", _, (Node("constant", str() | int() | None),)):
+            return True
+    return False
 
 
 def _expression(node: Node, functions: Mapping[str, Callable]) -> Callable[[Scope], object]:

@@ -18,7 +18,9 @@ _TAG = re.compile(
         (?P<right>-?)(?P<end>[}%])\}""",
     re.DOTALL | re.VERBOSE,
 )
-_TOKEN = re.compile(r"""'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+"|\w+|[=!<>]=|\S""", re.DOTALL | re.ASCII)
+_TOKEN = re.compile(
+    r"""'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+"|\w+|[=!<>]=|\S""", re.DOTALL | re.ASCII
+)
 _ESCAPES = {"n": "\n", "r": "\r", "t": "\t"}
 _WORDS = {"true": True, "false": False, "none": None, "True": True, "False": False, "None": None}
 # Binary operators, from the loosest to the tightest.

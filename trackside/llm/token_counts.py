@@ -102,7 +102,9 @@ def _document_ends(
     first = block * block_ids
     with files.open_file(path) as file:
         size = min(block_ids, n_ids - first)
-        ids = np.frombuffer(file.read_at(size * id_type.itemsize, first * id_type.itemsize), id_type)
+        ids = np.frombuffer(
+            file.read_at(size * id_type.itemsize, first * id_type.itemsize), id_type
+        )
     ends = first + 1 + np.flatnonzero(ids == separator)
     if first + size == n_ids and ids[-1] != separator:
         return np.append(ends, n_ids), n_ids

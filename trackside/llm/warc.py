@@ -55,7 +55,9 @@ def plain_stream(chunks: Iterable[bytes]) -> BinaryIO:
     chunks = filter(None, chunks)
     first = next(chunks, b"")
     chunks = chain([first], chunks)
-    return io.BufferedReader(_Chunks(_gunzipped(chunks) if first.startswith(_GZIP_MAGIC) else chunks))
+    return io.BufferedReader(
+        _Chunks(_gunzipped(chunks) if first.startswith(_GZIP_MAGIC) else chunks)
+    )
 
 
 class _Chunks(io.RawIOBase):

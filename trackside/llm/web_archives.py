@@ -42,6 +42,9 @@ _ARCHIVE_NAME = "data.warc.gz"
 _ARCHIVE = re.compile(r"\.warc(\.gz)?$")
 _INDEX = re.compile(r"\.cdxj?(\.gz)?$")
 _URL_MARKS = "%/:?#[]@!$&'()*+,;="
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _LOCATION = "path string, offset bigint, length bigint, url string"
 _RECORD = (
     "record_id string, record_type string, page_id bigint, url string, date string, "
@@ -233,7 +236,12 @@ def _fill_package(
         offset = 0
         for capture in captures:
             record, target = _capture_record(date, *capture), _target(capture[1])
-            entry = {"url": target, "filename": _ARCHIVE_NAME, "offset": offset, "length": len(record)}
+            entry = {
+                "url": target,
+                "filename": _ARCHIVE_NAME,
+                "offset": offset,
+                "length": len(record),
+            }
             index.append(f"{_search_key(target)} {timestamp} {json.dumps(entry)}\n".encode())
             offset += len(record)
             yield record
@@ -276,8 +284,8 @@ def _capture_record(
         headers["WARC-Refers-To"] = _record_id(date, first_id, first_url, digest)
         headers["WARC-Refers-To-Target-URI"] = _target(first_url)
         headers["WARC-Refers-To-Date"] = date
-    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
-    return warc.compressed_record(headers, http % len(payload) + (b"" if is_revisit else payload))
+    block = _HTTP_HEAD % len(payload) + (b"" if is_revisit else payload)
+    return warc.compressed_record(headers, block)
 
 
 def _record_id(*identity) -> str:
