@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 
@@ -18,8 +19,8 @@ class JoinRules:
     """When two texts are linked, and how such pairs are found.
 
     Two texts become candidates if they agree in all values of one band. With the defaults, a pair
-    exactly at the threshold is lost with a chance of 4 in a million, and one at 0.85 with a chance
-    below 1 in 100 million. A lower threshold needs more bands, or fewer values in each.
+    exactly at the threshold is lost with a chance of 8 in a million, and one at 0.85 with a chance
+    of 2 in 100 million. A lower threshold needs more bands, or fewer values in each.
     """
 
     shingle_words: int = 5
@@ -58,13 +59,20 @@ def signatures(shingles: np.ndarray, starts: np.ndarray, n_values: int) -> np.nd
     return np.ascontiguousarray(minima.T, SIGNATURE_TYPE)
 
 
+def band_keys(values: np.ndarray, n_bands: int) -> np.ndarray:
+    """For each signature, one 64-bit hash for each of its bands."""
+    bands = values.reshape(len(values), n_bands, -1)
+    return bands @ scrambled(np.arange(bands.shape[2]))
+
+
 def chance_of_reaching(threshold: float, n_equal: int, n_compared: int) -> float:
     """The posterior chance, from a uniform prior, that the similarity reaches the threshold.
 
     The posterior is a beta distribution, and its tail equals a sum of binomial terms.
     """
     n = n_compared + 1
-    return sum(math.comb(n, k) * threshold**k * (1 - threshold) ** (n - k) for k in range(n_equal + 1))
+    terms = (math.comb(n, k) * threshold**k * (1 - threshold) ** (n - k) for k in range(n + 1))
+    return sum(islice(terms, n_equal + 1))
 
 
 class BayesianPruner:

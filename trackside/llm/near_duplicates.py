@@ -28,6 +28,7 @@ from trackside.llm.minhash import (
     SIGNATURE_TYPE,
     BayesianPruner,
     JoinRules,
+    band_keys,
     exact_jaccard,
     shingle_sets,
     signatures,
@@ -42,7 +43,9 @@ from trackside.sources.scratch import store
 NODES_PER_BLOCK = 256
 # A node with more shingles counts as several, which bounds the memory of a block too.
 _SHINGLES_PER_NODE = 2048
-_PAIRS_AT_ONCE = 2**16
+# Signatures are far smaller than shingle sets, so a block of a bucket holds several homes.
+_HOMES_PER_BLOCK = 4
+_PAIRS_AT_ONCE = 2**15
 # A node's side in a tile: within one block all meet all; otherwise the left meet the right.
 _WITHIN, _LEFT, _RIGHT = range(3)
 
@@ -123,23 +126,25 @@ def _candidate_visits(
     width = rules.values_per_band * SIGNATURE_TYPE.itemsize
     banded = nodes.selectExpr("*", f"explode(sequence(0, {rules.n_bands - 1})) AS band").selectExpr(
         "node",
+        "band",
         f"int(ceil(size / {_SHINGLES_PER_NODE})) AS load",
         f"xxhash64(band, substring(signature, band * {width} + 1, {width})) AS bucket",
     )
-    n_blocks = F.ceil(F.sum("load") / block_size).alias("n_blocks")
-    buckets = banded.groupBy("bucket").agg(F.count("*").alias("n_nodes"), n_blocks)
+    n_homes = F.ceil(F.sum("load") / block_size).alias("n_homes")
+    buckets = banded.groupBy("bucket").agg(F.count("*").alias("n_nodes"), n_homes)
     placed = Lookup(buckets.where("n_nodes > 1")).join_to(banded.drop("load"), ["bucket"], "inner")
-    own_buckets = F.collect_list(F.struct("n_nodes", "bucket", "n_blocks")).alias("buckets")
+    own_buckets = F.collect_list(F.struct("n_nodes", "bucket", "band", "n_homes")).alias("buckets")
     placed = placed.groupBy("node").agg(own_buckets).join(nodes.select("node", "signature"), "node")
 
-    largest, lot = F.array_max("buckets"), F.xxhash64("node")
-    home = F.xxhash64(largest["bucket"], F.pmod(lot, largest["n_blocks"])).alias("home")
-    placed = placed.select("node", "signature", home, F.inline("buckets"))
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    seats = _seat(F.pmod(lot, "n_blocks"), F.col("other"), F.col("bucket"))
-    tiles = _in_tiles(placed.select(*seats, "node", "home", "signature"))
-    visits = tiles.mapInArrow(partial(_prune, pruner), "node bigint, home bigint, other_home bigint")
-    return store(visits.distinct())
+    largest = F.array_max("buckets")
+    home = F.xxhash64(largest["bucket"], F.pmod(F.xxhash64("node"), largest["n_homes"]))
+    placed = placed.select("node", "signature", home.alias("home"), F.inline("buckets"))
+    n_blocks = F.ceil(F.col("n_nodes") / (block_size * _HOMES_PER_BLOCK))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+    seats = _seat(F.pmod("home", n_blocks), F.col("other"), F.col("bucket"))
+    tiles = _in_tiles(placed.select(*seats, "band", "node", "home", "signature"))
+    prune = partial(_prune, pruner, rules.n_bands)
+    return store(tiles.mapInArrow(prune, "node bigint, home bigint, other_home bigint").distinct())
 
 
 def _verified_links(
@@ -174,7 +179,9 @@ def _sketch(rules: JoinRules, batches: Batches) -> Batches:
     for batch in small_batches(batches, "text"):
         shingles, offsets = shingle_sets(batch["text"].to_pylist(), alphabet, rules.shingle_words)
         rows = np.flatnonzero(np.diff(offsets))
-        digests = [xxhash.xxh3_128_digest(shingles[offsets[row] : offsets[row + 1]]) for row in rows]
+        digests = [
+            xxhash.xxh3_128_digest(shingles[offsets[row] : offsets[row + 1]]) for row in rows
+        ]
         values = signatures(shingles, offsets[rows], rules.n_values)
         columns = {
             "key": batch["key"].take(rows),
@@ -192,15 +199,21 @@ def _shingle(rules: JoinRules, batches: Batches) -> Batches:
         yield pa.record_batch({"node": batch["node"], "shingles": binary_column(*sets)})
 
 
-def _prune(pruner: BayesianPruner, batches: Batches) -> Batches:
+def _prune(pruner: BayesianPruner, n_bands: int, batches: Batches) -> Batches:
+    """Similar nodes meet in most bands. A visit is reported only by the first that calls for it."""
     for batch in whole_groups(batches, "tile"):
         homes, home_numbers = np.unique(batch["home"].to_numpy(), return_inverse=True)
+        keys, bands = band_keys(_signatures_of(batch), n_bands), batch["band"].to_numpy()
+        called_for, known = [], []
         for left, right in _surviving_pairs(batch, pruner):
-            rows, partners = np.concatenate([left, right]), np.concatenate([right, left])
-            visits = np.sort(rows * len(homes) + home_numbers[partners])
-            rows, visited = np.divmod(visits[run_offsets(visits)[:-1]], len(homes))
-            visitors = batch.select(["node", "home"]).take(rows)
-            yield visitors.append_column("other_home", pa.array(homes[visited]))
+            met_before = (keys[left] == keys[right]).argmax(axis=1) < bands[left]
+            for rows, partners in ((left, right), (right, left)):
+                visits = rows * len(homes) + home_numbers[partners]
+                called_for.append(np.unique(visits[~met_before]))
+                known.append(np.unique(visits[met_before]))
+        new = np.setdiff1d(np.concatenate(called_for), np.concatenate(known))
+        visitors = batch.select(["node", "home"]).take(new // len(homes))
+        yield visitors.append_column("other_home", pa.array(homes[new % len(homes)]))
 
 
 def _verify(pruner: BayesianPruner, threshold: float, batches: Batches) -> Batches:
@@ -217,7 +230,8 @@ def _verify(pruner: BayesianPruner, threshold: float, batches: Batches) -> Batch
             np.add.at(n_links[tile], left, n_copies[tile][right])
             np.add.at(n_links[tile], right, n_copies[tile][left])
             labels[tile] = lowest_connected(nodes[tile], left, right)
-        yield pa.record_batch({"node": nodes, "label": labels, "n_links": n_links}).filter(n_links > 0)
+        verified = pa.record_batch({"node": nodes, "label": labels, "n_links": n_links})
+        yield verified.filter(n_links > 0)
 
 
 def _surviving_pairs(
@@ -225,7 +239,7 @@ def _surviving_pairs(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs of rows that meet in whole, sorted tiles and pass the pruner, some at a time."""
     sides, offsets = tiles["side"].to_numpy(), run_offsets(tiles["tile"].to_numpy())
-    values = flat_bytes(tiles["signature"])[0].view(SIGNATURE_TYPE).reshape(len(tiles), -1)
+    values = _signatures_of(tiles)
     rows, numbers = np.arange(len(tiles)), owners_of(np.diff(offsets))
     stops = offsets[numbers + 1]
     n_right = np.add.reduceat(sides == _RIGHT, offsets[:-1], dtype=np.int64)[numbers]
@@ -234,3 +248,7 @@ def _surviving_pairs(
         left = np.repeat(rows[some], n_partners[some])
         right = ranges(stops[some] - n_partners[some], n_partners[some])
         yield pruner.survivors(values, left, right)
+
+
+def _signatures_of(batch: pa.RecordBatch) -> np.ndarray:
+    return flat_bytes(batch["signature"])[0].view(SIGNATURE_TYPE).reshape(len(batch), -1)
