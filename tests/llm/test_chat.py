@@ -11,7 +11,7 @@ from tests.llm.corpus import ODD_TEXTS, in_order, prose, tuples, with_clashing_c
 from trackside.llm.chat import audit_formatted, format_conversations
 from trackside.llm.chat_markup import CONTROL_STRINGS, chat_template, escape, read_turns, unescape
 from trackside.llm.tables import load
-from trackside.llm.template_compiler import Template
+from trackside.llm.template_compiler import Stretch, Template
 from trackside.llm.template_syntax import Node, TemplateError
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -144,6 +144,19 @@ def test_parts_of_a_long_conversation_make_up_its_whole_text(spark):
     assert "".join(texts) == template.render([{"content": row[3]} for row in rows[90:]])[0]
 
 
+@pytest.mark.parametrize("places", ["1:", ":-1", "2:5", "9:"])
+def test_a_loop_over_a_slice_can_be_rendered_in_stretches(places):
+    template = Template(
+        f"<{{% for m in messages[{places}] %}}"
+        "{{ loop.index ~ loop.previtem.content ~ m.content ~ loop.last }};{% endfor %}>"
+    )
+    messages = [{"content": letter} for letter in "abcdefgh"]
+    parts = [
+        Stretch(messages[at : at + 2], at, 8, dict(enumerate(messages))) for at in (0, 2, 4, 6)
+    ]
+    assert "".join(template.render(part)[0] for part in parts) == template.render(messages)[0]
+
+
 def test_refusals_are_reported_and_an_empty_table_gives_nothing(spark):
     template = Template("{{ raise_exception('No user.') if messages[0].role != 'user' else 'ok' }}")
     turns = spark.createDataFrame([(1, 0, "user", "a"), (2, 0, "assistant", "b")], TURNS)

@@ -42,7 +42,8 @@ def format_conversations(
 
     A conversation above ``part_bytes`` is cut between turns and rendered by many tasks. Its parts
     in order make up exactly the text that it would have had as a whole. That needs a template with
-    one loop over ``messages`` that looks only at neighbours and at the first and last message.
+    one loop over ``messages`` or a slice of them, which looks only at neighbours and at the first
+    and last message; any other refuses the parts.
 
     Null texts and roles are empty. Turns with one number are ordered by role and text, turns
     without a number come last, and repeated rows all stay. Rows with a null ``conv_id`` form one

@@ -28,6 +28,16 @@ class Stretch:
     def __len__(self) -> int:
         return self.total
 
+    def __getitem__(self, places: slice) -> "Stretch":
+        start, stop, _ = places.indices(self.total)
+        own = self.messages[max(start - self.offset, 0) : max(stop - self.offset, 0)]
+        known = {**self.others, **dict(enumerate(self.messages, self.offset))}
+        others = {place - start: each for place, each in known.items() if start <= place < stop}
+        return Stretch(own, max(self.offset - start, 0), max(stop - start, 0), others)
+
+    def __iter__(self) -> Iterator[dict]:
+        raise TemplateError("Only a loop can go through a conversation this long.")
+
     def at(self, place: int) -> dict | None:
         """The message at a place in the whole conversation; None beyond its ends."""
         if 0 <= place - self.offset < len(self.messages):
@@ -40,6 +50,7 @@ class Stretch:
 @dataclass
 class _Output:
     is_open: bool = True
+    has_ending: bool = True
     pieces: list[str] = field(default_factory=list)
     length: int = 0
     spans: list[tuple[int, int]] = field(default_factory=list)
@@ -65,8 +76,10 @@ class Template:
 
     def render(self, messages: Sequence[dict] | Stretch) -> tuple[str, list[tuple[int, int]]]:
         """The text, and the start and end in code points of each ``generation`` block in it."""
-        is_stretch = isinstance(messages, Stretch)
-        output = _Output(is_open=not (is_stretch and messages.offset))
+        output = _Output()
+        if is_stretch := isinstance(messages, Stretch):
+            output.is_open = messages.offset == 0
+            output.has_ending = messages.offset + len(messages.messages) == messages.total
         try:
             self._run({**self._constants, "messages": messages}, output)
         except _MISUSE as error:
@@ -258,7 +271,7 @@ def _generation(body):
 
 def _loop(name: str, source, body):
     def run(scope: Scope, output: _Output) -> None:
-        given = source(scope) or []
+        given = [] if (value := source(scope)) is None else value
         items = given if isinstance(given, Stretch) else Stretch(list(given), 0, len(given))
         output.is_open |= items is given
         for place, item in enumerate(items.messages, items.offset):
@@ -274,7 +287,7 @@ def _loop(name: str, source, body):
             body({**scope, name: item, "loop": loop}, output)
         if items is given:
             output.n_stretch_loops += 1
-            output.is_open = items.offset + len(items.messages) == items.total
+            output.is_open = output.has_ending
 
     return run
 

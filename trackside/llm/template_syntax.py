@@ -3,7 +3,8 @@
 ``{{ value }}`` writes, ``{# ... #}`` is a comment, and a ``-`` inside a delimiter trims the white
 space beside it. The statements are ``if``/``elif``/``else``, ``for``, ``set`` and ``generation``,
 which marks what a model is to learn to write. There are no attributes, methods or imports: a dot
-only looks up a key, and filters and functions come from a fixed list.
+only looks up a key, and filters and functions come from a fixed list. A template can thus reach
+nothing but its messages and constants; its running time and memory are not limited.
 """
 
 import re
