@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from tests.building import read_rows, rows_of, table
 from tests.comparing import assert_same_table, defined
 from trackside import queries
+from trackside.functions.text import trigrams
 from trackside.operators.columns import small_table
 from trackside.operators.regression import panel_slopes
+from trackside.operators.similarity import similarity_candidates
 from trackside.plans.models.climate import TRAITS
 from trackside.plans.models.forecast import forecast_late_rates
 from trackside.plans.models.label_linking import link_labels
@@ -122,6 +124,18 @@ def test_labels_that_were_held_out_are_linked_back(spark, sample):
     assert (links["1.5"].problem, links["1.5"].src_pos) == ("unmatched", None)
 
 
+def test_name_candidates_grow_no_faster_than_the_tables(spark, sample):
+    def n_candidates(scale: str) -> int:
+        folder = str(Path(sample).with_name(scale))
+        names = load_entries(spark, folder).select("gare_clean").dropna()
+        unmatched = load_labels(spark, folder).join(names, "gare_clean", "anti")
+        keys = (side.selectExpr("gare_clean AS key").distinct() for side in (unmatched, names))
+        sets = (side.withColumn("tokens", trigrams(F.col("key"))) for side in keys)
+        return similarity_candidates(*sets, threshold=0.5).count()
+
+    assert n_candidates("sf0.1") <= 10 * n_candidates("sf0.01")
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_planted_namesakes_are_told_apart_by_place(spark, sample, scale):
     folder, chance = str(Path(sample).with_name(scale)), random.Random(4)

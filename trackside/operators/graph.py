@@ -1,6 +1,6 @@
 """Graph algorithms on tables of edges with the columns ``src`` and ``dst``.
 
-Each runs until it has converged, however long that takes. Several steps are chained into one
+Each runs until it has converged, however long that takes. One or several steps make up a
 Spark job, whose result is stored; that keeps plans short and makes a lost executor cost one job.
 """
 
@@ -141,11 +141,12 @@ def page_rank(
     }
 
     state = wiring.nodes.withColumns({"score": F.lit(0.0)} | dict.fromkeys(residuals, F.lit(1.0)))
-    last_step_only, bound = np.eye(len(residuals))[-1], None
+    last_step_only, bound, relay = np.eye(len(residuals))[-1], None, Relay()
     while True:
         for _ in range(_RANK_STEPS_PER_JOB):
             state = wiring.step(state, *combine)
-        state, measured = store_and_measure(state, **measures)
+        with relay.step():
+            state, measured = store_and_measure(state, **measures)
         if wiring.is_empty or measured["worst"] <= tolerance:
             return state.select("node", (score / F.lit(measured["total"])).alias("rank"))
         # Plain steps are certain to keep within this bound, so only they are used when behind it.

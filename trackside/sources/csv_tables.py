@@ -121,10 +121,9 @@ def read_csv_files(spark: SparkSession, folder: str, pattern: str, schema: Struc
     length or a value of the wrong type, fails the read. Text is taken as written. Each file
     is held in memory as one value, so this suits many moderate files.
     """
-    sizes = filesystem.sizes(spark, folder, pattern)
-    if not sizes:
+    if not filesystem.count_files(spark, folder, pattern):
         return empty_table(spark, schema)
-    if blank := [path for path, size in sizes.items() if not size]:
+    if blank := filesystem.empty_files(spark, folder, pattern):
         # Spark would pass over these without a word.
         raise BadDataError(f"Unreadable CSV in {', '.join(blank)}: no header")
     comma, body, origin = F.lit(","), F.col("value"), F.col("file")

@@ -38,14 +38,19 @@ def numbers_in_paths(spark: SparkSession, folder: str, pattern: str) -> list[int
     if not (statuses := _matches(spark, folder, pattern)):
         return []
     paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    listed = _as_text(spark, paths)
     common_start = paths[0].toString().rsplit("/", pattern.count("/") + 1)[0]
     return sorted(int(re.findall(r"\d+", rest)[-1]) for rest in listed.split(common_start)[1:])
 
 
-def sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
-    """The size in bytes of each file below the folder that matches a glob pattern."""
-    return {each.getPath().toString(): each.getLen() for each in _matches(spark, folder, pattern)}
+def empty_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The files without a byte that match a glob pattern, without a JVM call per file."""
+    listed = _as_text(spark, _matches(spark, folder, pattern) or None)
+    return re.findall(r"\{path=((?:(?!; isDirectory=).)*); isDirectory=false; length=0;", listed)
+
+
+def _as_text(spark: SparkSession, array) -> str:
+    return getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(array)
 
 
 def _matches(spark: SparkSession, folder: str, pattern: str):
