@@ -6,9 +6,10 @@ is built from Spark's own functions.
 """
 
 import json
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackside.llm.licence_templates import RESERVED, standard_templates
@@ -19,6 +20,8 @@ from trackside.sources.scratch import store
 MIN_SIMILARITY = 0.6
 UNRECOGNISED = "NOASSERTION"
 
+# A term that no template has weighs as much as one that half the licences have.
+_UNKNOWN_IDF = 1 + math.log(2)
 _LICENCE_FILE = r"(?i)^((un)?licen[sc]e|copying)([-_][\w-]*(\.\d+)?|\.lesser)?(\.(txt|md|rst))?$"
 # Every template's wording has one of these, so passages without any are not scored.
 CUES = r"licen[sc]|copyright|rights reserved|public domain|creative commons|cc[ -]by|cc0|gpl"
@@ -62,8 +65,11 @@ def scan_licences(
     )
     located = store(located.withColumn("wording", F.md5(F.array_join("passages", "\n\n"))))
 
-    passages = located.select("wording", F.explode("passages").alias("passage")).distinct()
-    matches = _best_templates(passages, templates or standard_templates(), min_similarity)
+    passages = located.select("wording", F.explode("passages").alias("passage"))
+    passages = passages.withColumn("digest", F.md5("passage"))
+    distinct = passages.drop("wording").distinct()
+    scores = _best_templates(distinct, templates or standard_templates(), min_similarity)
+    matches = _best_per(scores.join_to(passages.drop("passage"), ["digest"], "inner"), "wording")
     stated = matches.join_to(located.drop("passages"), ["wording"])
     licence = F.coalesce("licence", F.when(F.col("is_licence_file"), UNRECOGNISED))
     stated = stated.withColumn("licence", licence).withColumn("stated_in", F.col("path"))
@@ -87,24 +93,32 @@ def _passages(text: Column, is_licence_file: Column, cues: str) -> Column:
 
 
 def _term_frequencies(texts: DataFrame, text: str, *keys: str) -> DataFrame:
-    """The words and word pairs of each text, with ``tf`` growing as the log of their count."""
+    """Each text's words and word pairs, with ``tf`` as 1 + ln count, and its ``sum_of_squares``.
+
+    Terms are counted by sorting them within their row, so none of them is shuffled.
+    """
     plain = F.regexp_replace(F.regexp_replace(F.lower(text), _HOLDER, " "), _FILLER, "")
-    words = texts.select(*keys, F.regexp_extract_all(plain, F.lit(_WORD), 0).alias("words"))
     pairs = "transform(words, (word, i) -> concat(word, ' ', get(words, i + 1)))"
-    terms = words.selectExpr(*keys, f"explode(array_compact(concat(words, {pairs}))) AS term")
-    return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
+    run_ends = "transform(terms, (term, i) -> IF(term <=> get(terms, i + 1), NULL, i))"
+    entry = "struct(terms[last] AS term, 1 + ln(last - coalesce(get(ends, i - 1), -1)) AS tf)"
+    sum_of_squares = "aggregate(vector, 0D, (total, entry) -> total + entry.tf * entry.tf)"
+    return (
+        texts.select(*keys, F.regexp_extract_all(plain, F.lit(_WORD), 0).alias("words"))
+        .selectExpr(*keys, f"sort_array(array_compact(concat(words, {pairs}))) AS terms")
+        .selectExpr("*", f"array_compact({run_ends}) AS ends")
+        .selectExpr(*keys, f"transform(ends, (last, i) -> {entry}) AS vector")
+        .selectExpr("*", f"{sum_of_squares} AS sum_of_squares")
+        .selectExpr(*keys, "sum_of_squares", "inline_outer(vector)")
+    )
 
 
-def _best_templates(
-    passages: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float
-) -> Lookup:
-    """For each ``wording``, the ``licence`` and ``similarity`` of its best passage and template.
+def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> Lookup:
+    """Each ``term`` with its ``idf``, and ``postings`` of its weights in the templates.
 
-    A term's inverse frequency is taken over the licences, so that scores mean the same in any
-    corpus. A term that no template has weighs as much as one that half the licences have.
+    Inverse frequencies are taken over the licences, so that scores mean the same in any corpus.
     """
     listed = F.from_json(F.lit(json.dumps(templates)), "array<array<string>>")
-    listed = passages.sparkSession.range(0, 1, 1, 1).select(F.posexplode(listed))
+    listed = spark.range(0, 1, 1, 1).select(F.posexplode(listed))
     listed = listed.selectExpr("pos AS template", "col[0] AS licence", "col[1] AS text")
     n_licences = len({licence for licence, _ in templates})
     n_having = F.size(F.collect_set("licence").over(Window.partitionBy("term")))
@@ -113,20 +127,37 @@ def _best_templates(
     norm = F.sqrt(F.sum((F.col("tf") * F.col("idf")) ** 2).over(Window.partitionBy("template")))
     weighted = weighted.withColumn("unit_weight", F.col("tf") * F.col("idf") / norm)
     postings = F.collect_list(F.struct("template", "licence", "unit_weight")).alias("postings")
-    index = Lookup(weighted.groupBy("term", "idf").agg(postings))
-
-    numbered = passages.withColumn("part", F.xxhash64("passage"))
-    terms = index.join_to(_term_frequencies(numbered, "passage", "wording", "part"), ["term"])
-    terms = terms.withColumn("weight", F.col("tf") * F.coalesce("idf", 1 + F.log(F.lit(2))))
-    norms = terms.groupBy("wording", "part").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
-    products = terms.select("wording", "part", "weight", F.inline("postings"))
-    products = products.groupBy("wording", "part", "template", "licence")
-    products = products.agg(F.expr("sum(weight * unit_weight) AS product"))
-    scored = products.join(norms, ["wording", "part"])
-    scored = scored.withColumn("similarity", F.expr("round(product / norm, 9)"))
+    return Lookup(weighted.groupBy("term", "idf").agg(postings))
+
+
+def _best_templates(
+    passages: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float
+) -> Lookup:
+    """For each passage's ``digest``, the ``licence`` and ``similarity`` of its closest template.
+
+    Only the terms that some template has leave their row; the others count in the norm alone.
+    """
+    index = _template_index(passages.sparkSession, templates)
+    known = index.join_to(_term_frequencies(passages, "passage", "digest"), ["term"], "inner")
+    known_square = F.sum((F.col("tf") * F.col("idf")) ** 2)
+    unknown_square = _UNKNOWN_IDF**2 * (F.max("sum_of_squares") - F.sum(F.col("tf") ** 2))
+    vectors = known.groupBy("digest").agg(
+        F.sqrt(known_square).alias("known_norm"),
+        F.sqrt(known_square + unknown_square).alias("norm"),
+        F.collect_list(F.struct("term", "tf")).alias("vector"),
+    )
+    # No cosine can exceed the share of the norm that lies in known terms.
+    hopeful = vectors.where(F.expr("round(known_norm / norm, 9)") >= min_similarity)
+    terms = index.join_to(hopeful.select("digest", "norm", F.inline("vector")), ["term"], "inner")
+    products = terms.selectExpr("digest", "tf * idf / norm AS weight", "inline(postings)")
+    similarity = F.expr("round(sum(weight * unit_weight), 9) AS similarity")
+    scored = products.groupBy("digest", "template", "licence").agg(similarity)
+    return _best_per(scored.where(F.col("similarity") >= min_similarity), "digest")
+
+
+def _best_per(scored: DataFrame, key: str) -> Lookup:
     best = F.min_by(F.struct("licence", "similarity"), _preference()).alias("best")
-    close = scored.where(F.col("similarity") >= min_similarity)
-    return Lookup(close.groupBy("wording").agg(best).select("wording", "best.*"))
+    return Lookup(scored.groupBy(key).agg(best).select(key, "best.*"))
 
 
 def _nearest_licence_files(stated: DataFrame) -> Lookup:
