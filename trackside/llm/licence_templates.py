@@ -9,18 +9,28 @@ _NAMES = {
     "BSD-2-Clause": ["BSD 2-Clause License"],
     "BSD-3-Clause": ["BSD 3-Clause License"],
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International"],
+    "CC-BY-NC-4.0": [
+        "CC BY-NC 4.0",
+        "Creative Commons Attribution-NonCommercial 4.0 International",
+    ],
     "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0"],
     "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International"],
+    "CC-BY-ND-4.0": [
+        "CC BY-ND 4.0",
+        "Creative Commons Attribution-NoDerivatives 4.0 International",
+    ],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International"],
     "CC0-1.0": ["CC0 1.0 Universal"],
+    "GFDL-1.2": ["GNU Free Documentation License, version 1.2"],
+    "GFDL-1.3": ["GNU Free Documentation License, version 1.3"],
     "GPL-2.0": ["GNU General Public License, version 2", "GPLv2"],
     "GPL-3.0": ["GNU General Public License, version 3", "GPLv3"],
     "ISC": ["ISC License"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2"],
     "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPLv3"],
     "MIT": ["MIT License"],
+    "MPL-1.1": ["Mozilla Public License, Version 1.1"],
     "MPL-2.0": ["Mozilla Public License, Version 2.0"],
     "Unlicense": ["Unlicense"],
 }
@@ -62,14 +72,15 @@ _NOTICES = {
         "without fee is hereby granted, provided that the above copyright notice and this "
         "permission notice appear in all copies."
     ),
+    "LGPL-2.0": _GNU_NOTICE.format("Library General", "2"),
     "LGPL-2.1": _GNU_NOTICE.format("Lesser General", "2.1"),
     "LGPL-3.0": _GNU_NOTICE.format("Lesser General", "3"),
     "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         'software and associated documentation files (the "Software"), to deal in the Software '
         "without restriction, including without limitation the rights to use, copy, modify, merge, "
-        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons "
-        "to whom the Software is furnished to do so, subject to the following conditions:"
+        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+        "persons to whom the Software is furnished to do so, subject to the following conditions:"
     ),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a "
