@@ -88,7 +88,7 @@ def test_recall_on_edited_and_cut_quotations(spark):
     found = find_contamination(
         spark.createDataFrame(rows, DOCUMENTS), spark.createDataFrame(
             items, ITEMS
-        ), words_per_scan=2500
+        ), index_bytes=2**24
     )
     expected, found = best_windows(rows, items), similarities(found)
     assert len(expected) > 150

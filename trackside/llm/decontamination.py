@@ -3,12 +3,13 @@
 A window of each item size slides over every document, a word at a time. Windows whose SimHash
 lies within a Hamming radius of an item's are candidates, and the exact cosine of their weighted
 word shingles decides. The benchmark goes to the workers in blocks of bounded size, and the
-documents are scanned where they lie, once for each block.
+documents are scanned where they lie, once for each block. A block holds about 40,000 words at the
+default radius and 800,000 at radius 5, which still finds every exact quotation.
 """
 
 import math
 import unicodedata
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -27,7 +28,8 @@ from trackside.operators.joins import Lookup
 from trackside.operators.skew import splittable
 from trackside.sources.scratch import store, store_and_measure
 
-BENCHMARK_WORDS_PER_SCAN = 40_000
+INDEX_BYTES = 2**27
+_BYTES_PER_ITEM_WORD = 100
 # SimHash votes on word pairs: an edit spoils fewer of them than of longer shingles, and unlike
 # single words they leave unrelated texts of one language far apart.
 _FEATURE_WORDS = 2
@@ -54,7 +56,7 @@ def find_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
     rules: MatchRules = MatchRules(),
-    words_per_scan: int = BENCHMARK_WORDS_PER_SCAN,
+    index_bytes: int = INDEX_BYTES,
 ) -> DataFrame:
     """One row for each document row and each benchmark item that it quotes.
 
@@ -67,7 +69,7 @@ def find_contamination(
     may contain by chance. Null ids are passed on, repeated document rows are each reported, and
     repeated benchmark rows count once. Further columns are ignored.
     """
-    matches = _matches(documents, benchmark, rules, words_per_scan)
+    matches = _matches(documents, benchmark, rules, index_bytes)
     return matches.select("key.doc_id", "item_id", "similarity", "first_word", "n_words")
 
 
@@ -75,11 +77,11 @@ def drop_contaminated(
     documents: DataFrame,
     benchmark: DataFrame,
     rules: MatchRules = MatchRules(),
-    words_per_scan: int = BENCHMARK_WORDS_PER_SCAN,
+    index_bytes: int = INDEX_BYTES,
 ) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` finds nothing."""
     key = unused_name(documents, "key")
-    matches = _matches(documents, benchmark, rules, words_per_scan)
+    matches = _matches(documents, benchmark, rules, index_bytes)
     quoting = Lookup(matches.select(F.col("key").alias(key)).distinct())
     return quoting.join_to(documents.withColumn(key, row_key()), [key], "left_anti").drop(key)
 
@@ -90,11 +92,11 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _matches(
-    documents: DataFrame, benchmark: DataFrame, rules: MatchRules, words_per_scan: int
+    documents: DataFrame, benchmark: DataFrame, rules: MatchRules, index_bytes: int
 ) -> DataFrame:
     texts = documents.select(row_key().alias("key"), or_empty("text"))
     scans = []
-    for items in _blocks(_weighted_items(benchmark, rules), words_per_scan):
+    for items in _blocks(_weighted_items(benchmark, rules), rules, index_bytes):
         matcher = PerWorker(documents.sparkSession, partial(_Matcher, items, rules))
         scans.append(texts.mapInArrow(partial(_scan, matcher), f"key {ROW_KEY_TYPE}, {_MATCH}"))
     return reduce(DataFrame.unionByName, scans)
@@ -126,21 +128,29 @@ def _weighted_items(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     return long_enough.where("size > 0").join(shared, "digest", "left").drop("digest")
 
 
-def _blocks(items: DataFrame, words_per_scan: int) -> Iterator[list[tuple]]:
-    """The items in blocks of bounded size; one empty block if there are none.
+def _blocks(items: DataFrame, rules: MatchRules, index_bytes: int) -> Iterator[list[tuple]]:
+    """The items in blocks whose indexes fit ``index_bytes``; one empty block if there are none.
 
     They are ordered by size, so that each block needs windows of few sizes.
     """
+
+    def memory(n_windows: Counter, n_words: int) -> int:
+        indexes = (HammingIndex.most_bytes(n, rules.radius) for n in n_windows.values())
+        return sum(indexes) + _BYTES_PER_ITEM_WORD * n_words
+
     items, measured = store_and_measure(items, n_words=F.sum("size"))
-    n_parts = math.ceil((measured["n_words"] or 1) / words_per_scan)
-    block, n_words = [], 0
+    n_parts = math.ceil(memory(Counter(), measured["n_words"] or 1) / index_bytes)
+    block, n_windows, n_words = [], Counter(), 0
     for item in items.orderBy("size", "text").coalesce(n_parts).toLocalIterator():
-        if block and n_words + item["size"] > words_per_scan:
+        n_features = item["size"] + max(rules.shingle_words - _FEATURE_WORDS, 0)
+        size = _window_size(n_features, rules.size_step)
+        own_windows = Counter({size: n_features - size + 1})
+        if block and memory(n_windows + own_windows, n_words + n_features) > index_bytes:
             yield block
-            block, n_words = [], 0
+            block, n_windows, n_words = [], Counter(), 0
         n_items_with = {entry["shingle"]: entry["count"] for entry in item["shared"] or []}
         block.append((item["item_id"], item["text"], n_items_with))
-        n_words += item["size"]
+        n_windows, n_words = n_windows + own_windows, n_words + n_features
     yield block
 
 

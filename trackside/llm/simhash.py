@@ -1,5 +1,6 @@
 """64-bit SimHash of every window of a sequence, and an index that finds all close fingerprints."""
 
+import math
 from itertools import combinations
 
 import numpy as np
@@ -40,12 +41,15 @@ class HammingIndex:
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints, self._radius = fingerprints, radius
-        radii = [(radius - place) // len(_BLOCKS) for place in range(len(_BLOCKS))]
-        self._blocks = [
-            _Block(fingerprints, shift, width, block_radius)
-            for (shift, width), block_radius in zip(_BLOCKS, radii, strict=True)
-            if block_radius >= 0
-        ]
+        self._blocks = [_Block(fingerprints, *block) for block in _blocks_with_radii(radius)]
+
+    @staticmethod
+    def most_bytes(n_fingerprints: int, radius: int) -> int:
+        """A bound on the memory of an index: its bitmaps, and an entry for each close value."""
+        return sum(
+            2**width // 4 + 8 * n_fingerprints * sum(math.comb(width, n) for n in range(reach + 1))
+            for _, width, reach in _blocks_with_radii(radius)
+        )
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of the query and of the stored fingerprint for each close pair, once."""
@@ -58,6 +62,11 @@ class HammingIndex:
         return np.divmod(np.unique(np.concatenate(pairs)), len(self._fingerprints))
 
 
+def _blocks_with_radii(radius: int) -> list[tuple[int, int, int]]:
+    used = enumerate(_BLOCKS[: radius + 1])
+    return [(*block, (radius - place) // len(_BLOCKS)) for place, block in used]
+
+
 class _Block:
     """One block's table. A bitmap of the occupied values keeps lookups within the cache."""
 
