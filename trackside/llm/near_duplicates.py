@@ -8,8 +8,9 @@
 
 Pairs exist only inside tasks, a bounded number at a time, and are never shuffled. A large bucket
 is cut into blocks, and each pair of blocks is a *tile* of its own. For verification every node has
-one *home* block, a part of its largest bucket, and a pair belongs to the tile of its two homes.
-So each pair is verified once, and a text travels only to the few tiles where it has candidates.
+one *home* block, among those who share a bucket with the same lowest node, and a pair belongs to
+the tile of its two homes. So each pair is verified once, and a text travels only to the few tiles
+where it has candidates.
 """
 
 import itertools
@@ -127,18 +128,16 @@ def _candidate_visits(
     banded = nodes.selectExpr("*", f"explode(sequence(0, {rules.n_bands - 1})) AS band").selectExpr(
         "node",
         "band",
-        f"int(ceil(size / {_SHINGLES_PER_NODE})) AS load",
         f"xxhash64(band, substring(signature, band * {width} + 1, {width})) AS bucket",
     )
-    n_homes = F.ceil(F.sum("load") / block_size).alias("n_homes")
-    buckets = banded.groupBy("bucket").agg(F.count("*").alias("n_nodes"), n_homes)
-    placed = Lookup(buckets.where("n_nodes > 1")).join_to(banded.drop("load"), ["bucket"], "inner")
-    own_buckets = F.collect_list(F.struct("n_nodes", "bucket", "band", "n_homes")).alias("buckets")
-    placed = placed.groupBy("node").agg(own_buckets).join(nodes.select("node", "signature"), "node")
-
-    largest = F.array_max("buckets")
-    home = F.xxhash64(largest["bucket"], F.pmod(F.xxhash64("node"), largest["n_homes"]))
-    placed = placed.select("node", "signature", home.alias("home"), F.inline("buckets"))
+    buckets = banded.groupBy("bucket").agg(F.count("*").alias("n_nodes"), F.min("node").alias("low"))
+    placed = Lookup(buckets.where("n_nodes > 1")).join_to(banded, ["bucket"], "inner")
+    placed = placed.groupBy("node").agg(
+        F.min("low").alias("leader"),
+        F.collect_list(F.struct("bucket", "band", "n_nodes")).alias("buckets"),
+    )
+    placed = store(placed.join(nodes.select("node", "size", "signature"), "node"))
+    placed = _with_homes(placed, block_size).select("node", "signature", "home", F.inline("buckets"))
     n_blocks = F.ceil(F.col("n_nodes") / (block_size * _HOMES_PER_BLOCK))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
     seats = _seat(F.pmod("home", n_blocks), F.col("other"), F.col("bucket"))
@@ -147,6 +146,15 @@ def _candidate_visits(
     return store(tiles.mapInArrow(prune, "node bigint, home bigint, other_home bigint").distinct())
 
 
+def _with_homes(placed: DataFrame, block_size: int) -> DataFrame:
+    """Add ``home``: the nodes of one ``leader``, cut by lot into blocks if they are too many."""
+    load = F.sum(F.ceil(F.col("size") / _SHINGLES_PER_NODE))
+    crowded = placed.groupBy("leader").agg(F.ceil(load / block_size).alias("n_homes"))
+    lot = F.pmod(F.xxhash64("node"), F.coalesce("n_homes", F.lit(1)))
+    placed = Lookup(crowded.where("n_homes > 1")).join_to(placed, ["leader"])
+    return placed.withColumn("home", F.xxhash64("leader", lot))
+
+
 def _verified_links(
     texts: DataFrame, nodes: DataFrame, visits: DataFrame, rules: JoinRules, pruner: BayesianPruner
 ) -> DataFrame:
