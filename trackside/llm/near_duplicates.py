@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackside.llm.arrays import owners_of, ranges, run_offsets, slices_within
+from trackside.llm.arrays import offsets_of, owners_of, ranges, run_offsets, slices_within
 from trackside.llm.classes import lowest_connected, merge_labels
 from trackside.llm.minhash import (
     SIGNATURE_TYPE,
@@ -64,9 +64,8 @@ def near_duplicate_classes(
     a null or reused id takes part like any other, and a class without any id has a null
     ``class_id``. Long texts are compared whole. Further columns are ignored.
     """
-    linked = Lookup(_linked_rows(documents, rules, block_size))
-    classed = linked.join_to(documents.select(row_key().alias("key")), ["key"])
-    return classed.selectExpr(
+    rows, linked = _link(documents, rules, block_size)
+    return linked.join_to(rows, ["content"]).selectExpr(
         "key.doc_id", "coalesce(keeper, key).doc_id AS class_id", "coalesce(n_links, 0) AS n_links"
     )
 
@@ -76,8 +75,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, with all its columns, of each class of ``near_duplicate_classes``: the lowest id."""
     key, is_keeper = unused_name(documents, "key"), unused_name(documents, "is_keeper")
-    linked = _linked_rows(documents, rules, block_size).where("key != keeper OR n_rows > 1")
-    verdicts = Lookup(linked.selectExpr(f"key AS {key}", f"key = keeper AS {is_keeper}"))
+    rows, linked = _link(documents, rules, block_size)
+    copies = linked.join_to(rows, ["content"], "inner").groupBy("key", "keeper").count()
+    surplus = copies.where("key != keeper OR count > 1")
+    verdicts = Lookup(surplus.selectExpr(f"key AS {key}", f"key = keeper AS {is_keeper}"))
     judged = verdicts.join_to(documents.withColumn(key, row_key()), [key])
     kept = judged.where(F.isnull(is_keeper))
     if not verdicts.rows.where(is_keeper).isEmpty():
@@ -90,14 +91,13 @@ def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicate_classes(load_documents(spark, sf_dir))
 
 
-def _linked_rows(documents: DataFrame, rules: JoinRules, block_size: int) -> DataFrame:
-    """``key``, ``n_rows``, ``n_links`` and the class's ``keeper`` of the rows that have a link."""
+def _link(documents: DataFrame, rules: JoinRules, block_size: int) -> tuple[DataFrame, Lookup]:
+    """Each row's ``key`` and ``content``; and ``n_links`` and ``keeper`` of each linked content."""
     texts = documents.select(row_key().alias("key"), or_empty("text"))
     sketch = f"key {ROW_KEY_TYPE}, content binary, size bigint, signature binary"
     sketches = store(texts.mapInArrow(partial(_sketch, rules), sketch))
-    nodes = sketches.groupBy("content", "size", "signature").agg(
-        F.min("key").alias("key"), F.count("*").alias("n_copies")
-    )
+    nodes = sketches.where("size > 0").groupBy("content", "size", "signature")
+    nodes = nodes.agg(F.min("key").alias("key"), F.count("*").alias("n_copies"))
     nodes = store(nodes.withColumn("node", F.monotonically_increasing_id()))
 
     pruner = BayesianPruner(rules)
@@ -116,8 +116,7 @@ def _linked_rows(documents: DataFrame, rules: JoinRules, block_size: int) -> Dat
     members = store(members.where("n_links > 0"))
     keepers = members.groupBy("label").agg(F.min("key").alias("keeper"))
     members = members.drop("key").join(splittable(keepers), "label")
-    rows = sketches.groupBy("content", "key").agg(F.count("*").alias("n_rows"))
-    return rows.join(members, "content").select("key", "n_rows", "n_links", "keeper")
+    return sketches.select("key", "content"), Lookup(members.drop("label"))
 
 
 def _candidate_visits(
@@ -130,14 +129,16 @@ def _candidate_visits(
         "band",
         f"xxhash64(band, substring(signature, band * {width} + 1, {width})) AS bucket",
     )
-    buckets = banded.groupBy("bucket").agg(F.count("*").alias("n_nodes"), F.min("node").alias("low"))
+    summary = F.count("*").alias("n_nodes"), F.min("node").alias("lowest")
+    buckets = banded.groupBy("bucket").agg(*summary)
     placed = Lookup(buckets.where("n_nodes > 1")).join_to(banded, ["bucket"], "inner")
     placed = placed.groupBy("node").agg(
-        F.min("low").alias("leader"),
+        F.min("lowest").alias("leader"),
         F.collect_list(F.struct("bucket", "band", "n_nodes")).alias("buckets"),
     )
     placed = store(placed.join(nodes.select("node", "size", "signature"), "node"))
-    placed = _with_homes(placed, block_size).select("node", "signature", "home", F.inline("buckets"))
+    placed = _with_homes(placed, block_size)
+    placed = placed.select("node", "signature", "home", F.inline("buckets"))
     n_blocks = F.ceil(F.col("n_nodes") / (block_size * _HOMES_PER_BLOCK))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
     seats = _seat(F.pmod("home", n_blocks), F.col("other"), F.col("bucket"))
@@ -186,16 +187,13 @@ def _sketch(rules: JoinRules, batches: Batches) -> Batches:
     alphabet = all_but_white_space()
     for batch in small_batches(batches, "text"):
         shingles, offsets = shingle_sets(batch["text"].to_pylist(), alphabet, rules.shingle_words)
-        rows = np.flatnonzero(np.diff(offsets))
-        digests = [
-            xxhash.xxh3_128_digest(shingles[offsets[row] : offsets[row + 1]]) for row in rows
-        ]
-        values = signatures(shingles, offsets[rows], rules.n_values)
+        sets, sizes = np.split(shingles, offsets[1:-1]), np.diff(offsets)
+        values = signatures(shingles, offsets[:-1][sizes > 0], rules.n_values)
         columns = {
-            "key": batch["key"].take(rows),
-            "content": pa.array(digests, pa.binary()),
-            "size": np.diff(offsets)[rows],
-            "signature": binary_column(values, np.arange(len(rows) + 1) * rules.n_values),
+            "key": batch["key"],
+            "content": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
+            "size": sizes,
+            "signature": binary_column(values, offsets_of((sizes > 0) * rules.n_values)),
         }
         yield pa.record_batch(columns)
 
