@@ -94,6 +94,20 @@ def test_shared_lines_go_unless_they_stand_within_the_article():
     assert extracted(page, "", page, bare_page("x", [*own, "more"]), other) == own
 
 
+def test_a_second_neighbour_saves_a_last_line_that_is_shared_by_chance():
+    ends = [["A saying that two quote.", "Tell a friend"]] * 2 + [["Tell a friend"]]
+    pages = [bare_page("x", [prose(number, 30), *end]) for number, end in enumerate(ends)]
+    assert extracted(*pages) == [prose(0, 30), "A saying that two quote."]
+
+
+def test_an_article_republished_among_other_adverts_is_not_subtracted():
+    def page(story: int, advert: int) -> str:
+        body = f"<div><h1>t{story}</h1><p>{prose(story, 40)}</p></div>"
+        return f"<div>Welcome</div>{body}<div>{prose(advert, 15)}</div>"
+
+    assert extracted(page(1, 7), page(1, 8), page(2, 9)) == ["t1", prose(1, 40)]
+
+
 def test_a_template_box_inside_a_marked_article_goes():
     page, other = (
         f"<article><h1>t{n}</h1><div>Tell a friend</div><p>{prose(n, 9)}" for n in (1, 2)

@@ -71,19 +71,22 @@ def main_lines(lines: Sequence[Line], neighbours: Iterable[Sequence[Line]]) -> l
     Lines marked as furniture go too, as do lists of links and whatever lies outside the article's
     own element. A shared line stays if it stands among the article's own, in the same container.
     """
-    shared = _template_places(lines, neighbours)
+    alignments = _template_places(lines, neighbours)
+    shared = next(alignments, set())
+    # A marked article that is mostly shared is a copy of another, not a part of the template.
+    marked = {place: len(line.text) for place, line in enumerate(lines) if line.zone == ARTICLE}
+    is_copy = 2 * sum(marked.get(place, 0) for place in shared) > sum(marked.values())
+    shared -= {place for place in marked if is_copy or lines[place].is_title}
     own = [place for place, line in enumerate(lines) if place not in shared and _is_prose(line)]
-    # An article that has nothing of its own is a copy, not a part of the template.
-    if not any(lines[place].zone == ARTICLE for place in own):
-        own += [place for place, line in enumerate(lines) if line.zone == ARTICLE]
     zone = _article_zone([lines[place] for place in own])
     kept = _beside_title(lines, {place for place in own if lines[place].zone >= zone})
     settings = {lines[place].setting for place in kept}
     span = range(min(kept, default=0), max(kept, default=0))
-    for place in shared:
-        line = lines[place]
-        if line.setting in settings and (line.zone == ARTICLE or place in span) and _is_prose(line):
-            kept.add(place)
+    beside = {at for at in shared if lines[at].setting in settings and _is_prose(lines[at])}
+    # At the edge of an unmarked article, a second neighbour tells the template from a coincidence.
+    if at_edge := {place for place in beside if place not in marked and place not in span}:
+        beside -= at_edge & next(alignments, shared)
+    kept |= beside
     if not any(lines[place].is_title for place in kept):
         kept.update([place for place in own if lines[place].is_title and place < span.start][-1:])
     return [lines[place].text for place in sorted(kept)]
@@ -98,16 +101,21 @@ def _is_prose(line: Line) -> bool:
     return line.zone == ARTICLE or (line.zone != FURNITURE and (line.is_title or not line.is_link))
 
 
-def _template_places(lines: Sequence[Line], neighbours: Iterable[Sequence[Line]]) -> set[int]:
+def _template_places(
+    lines: Sequence[Line], neighbours: Iterable[Sequence[Line]]
+) -> Iterator[set[int]]:
+    """The places shared with each neighbour that is no copy; last those with the same title."""
     texts = [line.text for line in lines]
     sizes = [len(line.text) * _is_prose(line) for line in lines]
-    titles = {place for place, line in enumerate(lines) if line.is_title}
+    titles, doubtful = {place for place, line in enumerate(lines) if line.is_title}, []
     for neighbour in filter(None, neighbours):
-        shared = common_subsequence(texts, [line.text for line in neighbour])
-        has_own_title = not titles.issubset(shared)
-        if has_own_title or sum(sizes[place] for place in shared) < _COPY_SHARE * sum(sizes):
-            return set(shared)
-    return set()
+        shared = set(common_subsequence(texts, [line.text for line in neighbour]))
+        has_own_text = sum(sizes[place] for place in shared) < _COPY_SHARE * sum(sizes)
+        if titles - shared or (has_own_text and not titles):
+            yield shared
+        elif has_own_text:
+            doubtful.append(shared)
+    yield from doubtful
 
 
 def _article_zone(own: Sequence[Line]) -> int:
