@@ -11,7 +11,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackside.llm.arrays import owners_of, ranges
@@ -19,12 +19,12 @@ from trackside.llm.bins import Bins, best_fit_decreasing, improve_by_exchanges
 from trackside.llm.tables import id_and_text, load_documents
 from trackside.llm.tasks import Batches, binary_column, small_batches
 from trackside.llm.tokens import ENCODED_BYTES_AT_ONCE, Vocabulary
+from trackside.operators.ordering import with_total_before
 from trackside.sources.scratch import store, store_and_measure
 
 SEQUENCE_LENGTH = 1024
 PIECES_PER_GROUP = 4096
 _GROUPS_THAT_MEET = 8
-_GROUPS_PER_DEAL = 64
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 _PIECE_COLUMNS = ["doc_id", "piece", "start", "length", "ids_crc32"]
 _PLACED = f"{_PIECE}, sequence_id bigint, offset bigint, group bigint, is_settled boolean"
@@ -80,7 +80,7 @@ def pack_pieces(
     if (measured["longest"] or 0) > capacity:
         raise ValueError(f"A piece of {measured['longest']} tokens exceeds {capacity}.")
     n_groups = first_n_groups = max(1, math.ceil(measured["n_rows"] / group_size))
-    pending, levels = _dealt(pieces, n_groups, capacity), []
+    pending, levels = _dealt(pieces, n_groups), []
 
     def search(group: pa.Table) -> pa.Table:
         return _searched(group, capacity, first_n_groups, group_size // _GROUPS_THAT_MEET)
@@ -123,23 +123,14 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pack_pieces(cut_documents(load_documents(spark, sf_dir), Vocabulary()))
 
 
-def _dealt(pieces: DataFrame, n_groups: int, capacity: int) -> DataFrame:
-    """Add ``group``: the pieces are dealt out like cards, in order of length.
-
-    A piece first falls by hash to one of many dealers, each serving a few groups, so that no
-    task sees more than a bounded number of pieces however common a length is.
-    """
-    n_dealers = math.ceil(n_groups / _GROUPS_PER_DEAL)
+def _dealt(pieces: DataFrame, n_groups: int) -> DataFrame:
+    """Add ``group``: the pieces are ranked by length, range by range, and dealt out like cards."""
+    if n_groups == 1:
+        return pieces.withColumn("group", F.lit(0).cast("bigint"))
     counted = pieces.groupBy(*_PIECE_COLUMNS).count()
-    counted = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
-    dealer = F.pmod(F.xxhash64(*_PIECE_COLUMNS, "copy"), F.lit(n_dealers))
-    # Full pieces are by far the most common, so they are dealt from many piles.
-    pile = F.expr(f"IF(length < {capacity}, length, length + ids_crc32 % length)")
-    turn = F.row_number().over(Window.partitionBy("dealer", "pile").orderBy(*_PIECE_COLUMNS))
-    n_served = F.expr(f"({n_groups} - dealer + {n_dealers - 1}) div {n_dealers}")
-    seat = F.pmod(turn + F.hash("pile").cast("bigint"), n_served)
-    piled = counted.withColumns({"dealer": dealer, "pile": pile})
-    return piled.select(*_PIECE_COLUMNS, (F.col("dealer") + seat * n_dealers).alias("group"))
+    ranked = with_total_before(counted, ["length", *_PIECE_COLUMNS], "count", "before")
+    ranks = ranked.selectExpr("*", "explode(sequence(before, before + count - 1)) AS rank")
+    return ranks.select(*_PIECE_COLUMNS, (F.col("rank") % n_groups).alias("group"))
 
 
 def _in_groups(pieces: DataFrame, n_groups: int):
