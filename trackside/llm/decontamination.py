@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from trackside.llm.arrays import offsets_of, ranges
 from trackside.llm.simhash import HammingIndex, SlidingSimHash
 from trackside.llm.tables import ROW_KEY_TYPE, load, load_documents, or_empty, row_key, unused_name
-from trackside.llm.tasks import Batches, PerWorker, small_batches
+from trackside.llm.tasks import Batches, PerWorker, prefer_small_batches, small_batches
 from trackside.llm.words import Words, letters_and_digits
 from trackside.operators.joins import Lookup
 from trackside.operators.skew import splittable
@@ -94,6 +94,7 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _matches(
     documents: DataFrame, benchmark: DataFrame, rules: MatchRules, index_bytes: int
 ) -> DataFrame:
+    prefer_small_batches(documents.sparkSession)
     texts = documents.select(row_key().alias("key"), or_empty("text"))
     scans = []
     for items in _blocks(_weighted_items(benchmark, rules), rules, index_bytes):

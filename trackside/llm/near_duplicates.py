@@ -35,7 +35,14 @@ from trackside.llm.minhash import (
     signatures,
 )
 from trackside.llm.tables import ROW_KEY_TYPE, load_documents, or_empty, row_key, unused_name
-from trackside.llm.tasks import Batches, binary_column, flat_bytes, small_batches, whole_groups
+from trackside.llm.tasks import (
+    Batches,
+    binary_column,
+    flat_bytes,
+    prefer_small_batches,
+    small_batches,
+    whole_groups,
+)
 from trackside.llm.words import all_but_white_space
 from trackside.operators.joins import Lookup
 from trackside.operators.skew import splittable
@@ -93,6 +100,7 @@ def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _link(documents: DataFrame, rules: JoinRules, block_size: int) -> tuple[DataFrame, Lookup]:
     """Each row's ``key`` and ``content``; and ``n_links`` and ``keeper`` of each linked content."""
+    prefer_small_batches(documents.sparkSession)
     texts = documents.select(row_key().alias("key"), or_empty("text"))
     sketch = f"key {ROW_KEY_TYPE}, content binary, size bigint, signature binary"
     sketches = store(texts.mapInArrow(partial(_sketch, rules), sketch))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trackside.llm.arrays import ranges, run_offsets, scrambled
 from trackside.llm.tables import load_documents, or_empty
-from trackside.llm.tasks import small_batches
+from trackside.llm.tasks import prefer_small_batches, small_batches
 from trackside.llm.words import Words, all_but_white_space
 
 SYMBOLS = "#*$%&|<>"
@@ -68,12 +68,14 @@ def judge_documents(documents: DataFrame, rules: QualityRules = QualityRules())
     A null or empty text has all figures 0 and is not kept. Long texts are measured whole. Each
     row is judged alone, whatever its id and however often it repeats; other columns are ignored.
     """
+    prefer_small_batches(documents.sparkSession)
     signals = repetition_signals(F.col("text"), rules).alias("signals")
     return documents.select("doc_id", signals).select("doc_id", "signals.*")
 
 
 def drop_repetitive(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``judge_documents`` keeps, with all their columns."""
+    prefer_small_batches(documents.sparkSession)
     return documents.where(repetition_signals(or_empty("text"), rules)["kept"])
 
 

@@ -18,7 +18,8 @@ Batches = Iterator[pa.RecordBatch]
 
 # Small enough for the arrays made from it to stay in a core's cache.
 TEXT_BYTES_AT_ONCE = 2**18
-_OUTPUT_BYTES_AT_ONCE = 2**22
+_BATCH_BYTES = 2**22
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BYTES_PER_ROW = 512
 
 
@@ -36,6 +37,16 @@ class PerWorker(Generic[T]):
         return state["value"]
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Lower the size of Arrow batches for the session, unless it has been chosen.
+
+    Each task holds several copies of a batch outside the heap, in the JVM and in Python. At
+    Spark's 64 MB, batches of text take hundreds of megabytes that no memory setting accounts for.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+
+
 def small_batches(batches: Batches, column: str, max_bytes: int = TEXT_BYTES_AT_ONCE) -> Batches:
     """Cut batches between rows, so that each holds a bounded amount of ``column`` or one row."""
     for batch in batches:
@@ -76,6 +87,7 @@ def map_rows(
     rows: DataFrame, convert: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
     """Stream each partition's rows through a generator, as tuples carried in Arrow batches."""
+    prefer_small_batches(rows.sparkSession)
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
@@ -88,7 +100,7 @@ def map_rows(
 
 def _tuples(batches: Batches) -> Iterator[tuple]:
     for batch in filter(len, batches):
-        step = max(1, len(batch) * _OUTPUT_BYTES_AT_ONCE // max(batch.nbytes, 1))
+        step = max(1, len(batch) * _BATCH_BYTES // max(batch.nbytes, 1))
         for start in range(0, len(batch), step):
             columns = batch.slice(start, step).columns
             yield from zip(*(column.to_pylist() for column in columns), strict=True)
@@ -99,7 +111,7 @@ def _bounded_lists(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
     for row in rows:
         held.append(row)
         size += _BYTES_PER_ROW + sum(len(v) for v in row if isinstance(v, (str, bytes, np.ndarray)))
-        if size >= _OUTPUT_BYTES_AT_ONCE:
+        if size >= _BATCH_BYTES:
             yield held
             held, size = [], 0
     if held:

@@ -13,12 +13,13 @@ from tokenizers import Tokenizer
 
 from trackside.errors import SettingsError
 from trackside.llm.arrays import offsets_of, ranges
-from trackside.llm.tasks import PerWorker, binary_column, flat_bytes
+from trackside.llm.tasks import PerWorker, flat_bytes, prefer_small_batches
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
-ENCODED_BYTES_AT_ONCE = 2**21
-_REMEMBERED_BYTES = 48 * 2**20
+ENCODED_BYTES_AT_ONCE = 2_500_000
+_REMEMBERED_BYTES = 56 * 2**20
+_PARTS_AT_ONCE = 512
 # In UTF-8, all white space beyond ASCII begins with one of these bytes.
 _WHITE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
@@ -46,11 +47,12 @@ class Encoder:
         """The ids of non-null texts end to end, each closed by the end id, and their offsets."""
         data, text_offsets = flat_bytes(texts)
         cuts = self._cuts(data, text_offsets)
-        parts = binary_column(data, cuts).dictionary_encode()
-        known = self._ids_of(parts.dictionary)
-        known_offsets, which = known.offsets.to_numpy(), parts.indices.to_numpy()
-        sizes = np.diff(known_offsets).take(which)
-        ids = known.values.to_numpy().take(ranges(known_offsets.take(which), sizes))
+        parts = pc.dictionary_encode(
+            _parts_between(data, cuts), memory_pool=pa.system_memory_pool()
+        )
+        slots = self._slots_of(parts.dictionary)
+        distinct_ids, distinct_sizes = _gathered(*self._ids.arrays(), slots)
+        ids, sizes = _gathered(distinct_ids, offsets_of(distinct_sizes), parts.indices.to_numpy())
         offsets = offsets_of(sizes)[np.searchsorted(cuts, text_offsets)]
         closed = np.insert(ids, offsets[1:], self._end_id).astype("<u4", copy=False)
         return closed, offsets + np.arange(len(offsets))
@@ -66,28 +68,48 @@ class Encoder:
         is_cut[marks[self._opens_word[data[marks]] & _IS_LETTER[data[marks - 1]]]] = True
         return np.flatnonzero(is_cut)
 
-    def _ids_of(self, parts: pa.Array) -> pa.ListArray:
-        if self._parts.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+    def _slots_of(self, parts: pa.Array) -> np.ndarray:
+        """Where the ids of each distinct part are remembered. Unknown parts are learnt first."""
+        if self._parts.n_bytes + self._ids.n_bytes > _REMEMBERED_BYTES:
             self._forget()
-        wanted_as = pc.index_in(self._parts, value_set=parts).fill_null(-1).to_numpy()
+        look_up = partial(pc.index_in, value_set=parts, memory_pool=pa.system_memory_pool())
+        wanted_as = look_up(_parts_between(*self._parts.arrays()))
         slots = np.full(len(parts), -1)
-        slots[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
-        if len(unknown := np.flatnonzero(slots < 0)):
-            slots[unknown] = len(self._parts) + np.arange(len(unknown))
-            self._learn(parts.take(unknown))
-        return self._ids.take(slots)
-
-    def _learn(self, parts: pa.Array, at_once: int = 4096) -> None:
-        texts, learnt = parts.cast(pa.string()).to_numpy(zero_copy_only=False).tolist(), []
-        for start in range(0, len(texts), at_once):
-            some = texts[start : start + at_once]
-            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            learnt.append(pa.array([each.ids for each in encoded], self._ids.type))
-        self._parts = pa.concat_arrays([self._parts, parts])
-        self._ids = pa.concat_arrays([self._ids, *learnt])
+        slots[wanted_as.drop_null()] = np.flatnonzero(wanted_as.is_valid())
+        unknown = np.flatnonzero(slots < 0)
+        slots[unknown] = len(wanted_as) + np.arange(len(unknown))
+        for start in range(0, len(unknown), _PARTS_AT_ONCE):
+            self._learn(parts.take(unknown[start : start + _PARTS_AT_ONCE]))
+        return slots
+
+    def _learn(self, parts: pa.Array) -> None:
+        texts = parts.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = pa.array([each.ids for each in encoded], pa.large_list(pa.uint32()))
+        self._parts.extend(*flat_bytes(parts))
+        self._ids.extend(ids.values.to_numpy(), ids.offsets.to_numpy())
 
     def _forget(self) -> None:
-        self._parts, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+        self._parts, self._ids = _Lists(np.uint8), _Lists(np.uint32)
+
+
+class _Lists:
+    """Short lists end to end, in buffers that grow in place instead of being copied."""
+
+    def __init__(self, value_type: type):
+        self._type, self._values, self._offsets = value_type, bytearray(), bytearray(8)
+
+    @property
+    def n_bytes(self) -> int:
+        return len(self._values) + len(self._offsets)
+
+    def arrays(self) -> tuple[np.ndarray, np.ndarray]:
+        """Views of the values and offsets. They must be let go before the next ``extend``."""
+        return np.frombuffer(self._values, self._type), np.frombuffer(self._offsets, np.int64)
+
+    def extend(self, values: np.ndarray, offsets: np.ndarray) -> None:
+        self._offsets += (offsets[1:] + len(self._values) // values.itemsize).tobytes()
+        self._values += values.tobytes()
 
 
 class Vocabulary:
@@ -115,9 +137,24 @@ class Vocabulary:
 
     def on_workers(self, spark: SparkSession) -> PerWorker[Encoder]:
         """An encoder for each Python worker, which remembers words from task to task."""
+        prefer_small_batches(spark)
         return PerWorker(spark, self.encoder)
 
 
+def _parts_between(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def _gathered(
+    values: np.ndarray, offsets: np.ndarray, which: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen lists end to end, and their sizes."""
+    starts = offsets.take(which)
+    sizes = offsets.take(which + 1) - starts
+    return values.take(ranges(starts, sizes)), sizes
+
+
 def _word_openers(definition: dict) -> np.ndarray:
     """For each byte, whether a text may be cut at the space or line break before it."""
     splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
