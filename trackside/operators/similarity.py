@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trackside.operators.columns import stack
 from trackside.operators.joins import Lookup, lookup_join
-from trackside.sources.scratch import store
+from trackside.sources.scratch import store, store_and_measure
 
 _SIDES = ["left", "right"]
 # A probe that more sets of one side have is cut into blocks, which meet in separate tasks.
@@ -49,7 +49,7 @@ def similarity_candidates(
     A probe is two rare tokens and the size band of the right set; bands double in width. A left
     set visits each band that can hold a partner, with fewer probes where more overlap is needed.
     """
-    ordered, size = _rarest_first(left, right), F.size("tokens")
+    (ordered, most_holders), size = _rarest_first(left, right), F.size("tokens")
     smallest_partner = F.greatest(F.ceil(size * threshold - _SLACK), F.lit(1))
     bands = F.sequence(_band(smallest_partner), _band(F.floor(size / threshold + _SLACK)))
     partner = F.greatest(smallest_partner, F.expr("shiftleft(1L, band)"))
@@ -59,7 +59,7 @@ def similarity_candidates(
     return _join_in_blocks(
         _token_pairs(left, overlap, threshold),
         _token_pairs(right, smallest_partner, threshold),
-        block_size,
+        block_size if most_holders > block_size else None,
     )
 
 
@@ -100,18 +100,21 @@ def nested_sets(left: DataFrame, right: DataFrame, block_size: int = SETS_PER_BL
 
     Each set probes with its rarest token as the inner one, and with all tokens as the outer one.
     """
-    tokens = _rarest_first(left, right).selectExpr("*", "posexplode(tokens) AS (place, token)")
+    ordered, most_holders = _rarest_first(left, right)
+    tokens = ordered.selectExpr("*", "posexplode(tokens) AS (place, token)")
     roles = tokens.selectExpr(
         "*", "explode(IF(place = 0, array(true, false), array(false))) AS inner"
     )
     probes = roles.withColumn("probe", F.expr("xxhash64(token, inner = (side = 'left'))"))
-    pairs = _join_in_blocks(*(_side(probes, side) for side in _SIDES), block_size)
+    sides = (_side(probes, side) for side in _SIDES)
+    pairs = _join_in_blocks(*sides, block_size if most_holders > block_size else None)
     smaller = F.least(F.size("left_tokens"), F.size("right_tokens"))
     nested = pairs.where(F.size(F.array_intersect("left_tokens", "right_tokens")) == smaller)
     return nested.select("left_key", "right_key").distinct()
 
 
-def _rarest_first(left: DataFrame, right: DataFrame) -> DataFrame:
+def _rarest_first(left: DataFrame, right: DataFrame) -> tuple[DataFrame, int]:
+    """The sets with their tokens in order, and how many sets hold the commonest token."""
     sides = zip(_SIDES, [left, right], strict=True)
     both = store(stack(sets.withColumn("side", F.lit(side)) for side, sets in sides))
     members = both.select("side", "key", F.explode("tokens").alias("token"))
@@ -123,30 +126,39 @@ def _rarest_first(left: DataFrame, right: DataFrame) -> DataFrame:
         for place, word in enumerate(_BITMAP_WORDS)
     ]
     sets = counted.withColumn("bit", bit).groupBy("side", "key")
-    return store(sets.agg(in_order.alias("tokens"), *bitmap))
+    sets = sets.agg(in_order.alias("tokens"), *bitmap, F.max("count").alias("n_holders"))
+    sets, measured = store_and_measure(sets, most_holders=F.max("n_holders"))
+    return sets.drop("n_holders"), measured["most_holders"] or 0
 
 
 def _side(sets: DataFrame, side: str) -> DataFrame:
     return sets.where(F.col("side") == side)
 
 
-def _join_in_blocks(left: DataFrame, right: DataFrame, block_size: int) -> DataFrame:
-    """Join on ``probe``. Each block of a common probe's one side meets each of the other's."""
+def _join_in_blocks(left: DataFrame, right: DataFrame, block_size: int | None) -> DataFrame:
+    """Join on ``probe``. ``block_size`` is None if no probe can be common enough to be cut."""
+    sides, keys = [left, right], ["probe"]
+    if block_size:
+        sides, keys = _with_blocks(sides, block_size), ["probe", "left_block", "right_block"]
     carried = ["key", "tokens", *_BITMAP_WORDS]
-    n_blocks = (
-        f"ceil(count_if(side = '{side}') / {block_size}) AS {side}_blocks" for side in _SIDES
+    left, right = (
+        probes.selectExpr(*keys, *(f"{name} AS {side}_{name}" for name in carried))
+        for side, probes in zip(_SIDES, sides, strict=True)
     )
-    counted = stack(each.select("probe", "side") for each in (left, right)).groupBy("probe")
-    common = Lookup(counted.agg(*map(F.expr, n_blocks)).where("left_blocks * right_blocks > 1"))
+    # Spark estimates a size from before the explosion, and might broadcast on that guess.
+    return left.hint("merge").join(right, keys)
+
 
-    def seated(probes: DataFrame, side: str, other: str) -> DataFrame:
-        return common.join_to(probes, ["probe"]).selectExpr(
-            "probe",
-            *(f"{name} AS {side}_{name}" for name in carried),
+def _with_blocks(sides: list[DataFrame], block_size: int) -> list[DataFrame]:
+    """Seat each set in one block of its own side, once for every block of the other side."""
+    counted = stack(probes.select("probe", "side") for probes in sides).groupBy("probe")
+    sizes = (f"ceil(count_if(side = '{side}') / {block_size}) AS {side}_blocks" for side in _SIDES)
+    common = Lookup(counted.agg(*map(F.expr, sizes)).where("left_blocks * right_blocks > 1"))
+    return [
+        common.join_to(probes, ["probe"]).selectExpr(
+            "*",
             f"pmod(hash(key), coalesce({side}_blocks, 1)) AS {side}_block",
             f"explode(sequence(0L, coalesce({other}_blocks, 1) - 1)) AS {other}_block",
         )
-
-    # Spark estimates a size from before the explosion, and might broadcast on that guess.
-    left, right = seated(left, *_SIDES).hint("merge"), seated(right, *reversed(_SIDES))
-    return left.join(right, ["probe", "left_block", "right_block"])
+        for probes, side, other in zip(sides, _SIDES, reversed(_SIDES), strict=True)
+    ]

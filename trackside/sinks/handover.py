@@ -1,19 +1,24 @@
 """Handing a table from one stage to the next."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from trackside.operators.ordering import sort_rows
+from trackside.session import side_by_side
 from trackside.sinks.csv_tables import write_csv
 from trackside.sinks.parquet_tables import write_parquet
 
 
 def hand_over(rows: DataFrame, stem: str, order: Sequence[str] = ()) -> None:
-    """Replace ``<stem>.parquet`` and ``<stem>.csv``.
+    """Replace ``<stem>.parquet`` and ``<stem>.csv`` by rows that are cheap to compute twice.
 
     The next stage reads the Parquet table, in which types survive and empty text is not null. The
     CSV is for people and other tools, and is sorted by ``order``.
     """
-    stored = write_parquet(rows, f"{stem}.parquet")
-    write_csv(sort_rows(stored, order) if order else stored, f"{stem}.csv")
+    writes = [
+        partial(write_parquet, rows, f"{stem}.parquet"),
+        partial(write_csv, sort_rows(rows, order) if order else rows, f"{stem}.csv"),
+    ]
+    side_by_side(rows.sparkSession, writes)
