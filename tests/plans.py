@@ -1,7 +1,9 @@
 """Looking at how Spark runs a query."""
 
-from collections.abc import Iterator
+import json
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -29,15 +31,24 @@ def written_plans() -> Iterator[list[str]]:
         yield plans
 
 
-def rows_read_by(spark: SparkSession, action) -> int:
-    """How many rows the tasks of an action read from files, from Spark's own task events."""
-    context = spark.sparkContext._jsc.sc()
-    first = context.dagScheduler().nextJobId()
-    action()
-    context.listenerBus().waitUntilEmpty()
-    jobs = map(
-        spark.sparkContext.statusTracker().getJobInfo,
-        range(first, context.dagScheduler().nextJobId()),
+def rows_read_by(spark: SparkSession, action: Callable[[], object], folder: Path) -> int:
+    """How many rows the tasks of an action read from files, by an event log in a new folder."""
+    folder.mkdir()
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+    logger = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
     )
-    stages = {stage for job in jobs if job for stage in job.stageIds}
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    context.listenerBus().waitUntilEmpty()
+    logger.start()
+    context.addSparkListener(logger)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(logger)
+        logger.stop()
+    events = map(json.loads, (folder / "events").read_bytes().splitlines())
+    metrics = (event["Task Metrics"] for event in events if event.get("Task Metrics"))
+    return sum(each["Input Metrics"]["Records Read"] for each in metrics)

@@ -21,6 +21,7 @@ from trackside.operators.skew import salted_join
 from trackside.plans.stations.matching import load_entries, load_label_rules
 from trackside.schemas import SCHEMAS
 from trackside.sinks.batches import KeyedTable
+from trackside.sinks.slots import ROWS_PER_PAGE
 from trackside.streaming.landing import FileLoader
 from trackside.streaming.punctuality import CorrectedTotals, UnmatchedLabelWatch
 from trackside.streaming.runner import catch_up, each_batch, replay_table, watch_folder
@@ -125,9 +126,11 @@ def test_a_small_batch_reads_no_more_from_a_larger_store(spark, tmp_path, name,
         arriving.deliver(arrow_table(table, [row(number) for number in range(n_stored)]))
         catch_up(job)
         arriving.deliver(arrow_table(table, [row(7)]))
-        return rows_read_by(spark, lambda: catch_up(job))
+        return rows_read_by(spark, lambda: catch_up(job), root / "log")
 
-    assert 0 < rows_read(5 * n_rows) <= 2 * rows_read(n_rows)
+    # In each of up to two tables, the key may lie in a file's short last page or in a full one.
+    page = 16 if name == "weather_responses" else ROWS_PER_PAGE
+    assert 0 < rows_read(5 * n_rows) <= rows_read(n_rows) + 2 * page
 
 
 def test_gales_meet_every_record_of_a_hub_with_many_salts(spark, awkward, monkeypatch):
