@@ -13,6 +13,7 @@ from trackside.errors import SettingsError, TracksideError
 from trackside.jobs.export import ExportStyle, export
 from trackside.jobs.extract import extract
 from trackside.jobs.run import STAGES, Run
+from trackside.jobs.sync import sync
 from trackside.jobs.transform import transform
 from trackside.jobs.weather import weather
 from trackside.plans.punctuality.history import CurrentRecordStore
@@ -56,15 +57,20 @@ def _execute(
 ) -> None:
     match options.command:
         case "extract":
-            report = extract(spark, options.deliveries, options.raw, options.strict)
+            folders = options.deliveries, options.raw
+            report = extract(spark, *folders, options.strict, numbered=options.numbered)
             report.show(_REPORT_ROWS, truncate=False)
         case "transform":
-            report = transform(spark, options.raw, options.processed, options.lists)
+            folders = options.raw, options.processed, options.lists
+            report = transform(spark, *folders, options.published_headers)
             report.show(_REPORT_ROWS, truncate=False)
         case "weather":
-            weather(spark, options.processed, options.archive, options.batches, options.strict)
+            folders = options.processed, options.archive, options.batches
+            weather(spark, *folders, options.strict, options.published_headers)
         case "export":
             export(spark, options.processed, destination, _style(options))
+        case "sync":
+            sync(spark, options.processed, destination, _style(options))
         case "run":
             run = Run(spark, options.inputs, options.folder, destination, _style(options))
             run.proceed(options.until)
@@ -126,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     extracting = command("extract", "land delivered CSV files as raw tables", "deliveries", "raw")
+    extracting.add_argument("--numbered", action="store_true", help="keep each record's origin")
     transforming = command("transform", "match labels to stations and places", "raw", "processed")
     transforming.add_argument("--lists", help="folder of the two label lists, if not the raw one")
     weathering = command("weather", "compute monthly weather per station", "processed", "archive")
@@ -133,13 +140,15 @@ def _parser() -> argparse.ArgumentParser:
     for checking in (extracting, weathering):
         checking.add_argument("--strict", action="store_true", help="fail on faulty input")
     exporting = command("export", "append the final tables to a destination", "processed")
+    syncing = command("sync", "send a destination only what has changed", "processed")
     running = command("run", "run or resume all four stages", "inputs", "folder")
     running.add_argument("--until", choices=STAGES, default=STAGES[-1], help="last stage to run")
-    for sending in (exporting, running):
+    for sending in (exporting, syncing, running):
         sending.add_argument("--to", required=True, choices=["jdbc", "rest", "sqlite", "parquet"])
         sending.add_argument("--at", help="the destination's URL or path")
         sending.add_argument("--as-delivered", action="store_true", help="leave figures as text")
-        sending.add_argument("--published-headers", action="store_true", help="as in the files")
+    for writing in (transforming, weathering, exporting, syncing, running):
+        writing.add_argument("--published-headers", action="store_true", help="as in the files")
     merging = command("merge", "merge records into the current ones", "delivery", "store")
     refreshing = command("refresh", "update monthly weather with readings", "delivery", "store")
     for loading in (merging, refreshing):

@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 from urllib.parse import urlparse
@@ -21,7 +21,8 @@ from trackside.sinks.destinations import Database, Destination, SqliteDatabase
 from trackside.sinks.json_batches import FolderReceiver, JsonBatches
 from trackside.sinks.parquet_tables import write_parquet
 from trackside.sources.csv_tables import leniently, unreadable_values, with_types
-from trackside.sources.deliveries import DATASETS, PUNCTUALITY
+from trackside.sources.deliveries import PUNCTUALITY
+from trackside.sources.headers import with_published_headers
 from trackside.sources.scratch import scratch_folder, store_and_measure
 from trackside.sources.tables import open_table, open_tables, spread_if_small
 
@@ -42,13 +43,6 @@ SHORT_NAMES = {
     "mean_delay_15_air": "retard_moyen_trains_retard_15_vol",
 }
 
-# The names that the publishers use, apart from those three.
-PUBLISHED_NAMES = {"month_start": "Date"} | {
-    name: header
-    for dataset in (PUNCTUALITY, "gares")
-    for header, name in DATASETS[dataset].columns.items()
-    if name not in SHORT_NAMES
-}
 UNREADABLE_FIGURES = "unreadable_figures"
 
 
@@ -66,34 +60,49 @@ def export(
     processed: str,
     destination: Destination,
     style: ExportStyle = ExportStyle(),
+    only: Collection[str] = tuple(EXPORTED_TABLES),
 ) -> dict[str, int]:
     """Append the tables of the ``processed`` folder in order; return the rows sent per table.
 
-    Nothing is sent unless all four exist, and nothing more after a failure. This only appends:
+    Nothing is sent unless they all exist, and nothing more after a failure. This only appends:
     a second export doubles the rows. Figures go as numbers. One that cannot be read, such as
     ``12,5``, is null there, and goes with its whole record to the table ``UNREADABLE_FIGURES``.
     """
-    return send_tables(open_final_tables(spark, processed, style), destination, uuid.uuid4().hex)
+    tables = open_final_tables(spark, processed, style, only)
+    return send_tables(tables, destination, uuid.uuid4().hex)
 
 
 def open_final_tables(
-    spark: SparkSession, processed: str, style: ExportStyle = ExportStyle()
+    spark: SparkSession,
+    processed: str,
+    style: ExportStyle = ExportStyle(),
+    only: Collection[str] = tuple(EXPORTED_TABLES),
+    keep_empty: bool = False,
 ) -> dict[str, DataFrame]:
-    """The tables to send, under their exported names. One error names all that are absent."""
-    stored = open_tables(spark, dict.fromkeys(EXPORTED_TABLES.values(), processed), types={})
-    tables, unreadable = {}, []
-    for name, source in EXPORTED_TABLES.items():
+    """The tables to send, under their exported names. One error names all that are absent.
+
+    Unreadable figures are counted per column in the log. If there are none, their table is left
+    out unless ``keep_empty``.
+    """
+    sources = {name: source for name, source in EXPORTED_TABLES.items() if name in only}
+    stored = open_tables(spark, dict.fromkeys(sources.values(), processed), types={})
+    tables, unreadable, counts = {}, [], {}
+    for name, source in sources.items():
         rows = stored[source]
         if (figures := _figures_in_text(rows)) and not style.as_delivered:
             unreadable.append(
                 unreadable_values(rows, figures).withColumn("table_name", F.lit(name))
             )
+            counts |= {f.name: F.count_if(F.col("column_name") == f.name) for f in figures}
             rows = with_types(rows, figures, leniently)
-        tables[name] = rows.withColumnsRenamed(PUBLISHED_NAMES if style.published_headers else {})
+        if style.published_headers:
+            rows = with_published_headers(rows, but=SHORT_NAMES)
+        tables[name] = rows
     if unreadable:
-        set_aside, measured = store_and_measure(stack(unreadable), size=F.count("*"))
-        if measured["size"]:
-            log.warning("%d figures are unreadable; see %s", measured["size"], UNREADABLE_FIGURES)
+        set_aside, per_column = store_and_measure(stack(unreadable), **counts)
+        for name in filter(per_column.get, counts):
+            log.warning("%s: %d unreadable; see %s", name, per_column[name], UNREADABLE_FIGURES)
+        if keep_empty or any(per_column.values()):
             tables[UNREADABLE_FIGURES] = set_aside
     return tables
 
@@ -103,10 +112,9 @@ def _figures_in_text(rows: DataFrame) -> list[StructField]:
     return [StructField(name, kind) for name, kind in declared if kind not in (None, StringType())]
 
 
-def process_for_export(spark: SparkSession, raw: str, processed: str) -> None:
+def write_final_tables(inputs: dict[str, DataFrame], responses: DataFrame, processed: str) -> None:
     """Write just the four tables that the export needs, without the reports and the CSV copies."""
-    inputs = open_raw_tables(spark, raw, raw)
-    records, responses = inputs[PUNCTUALITY], open_table(spark, raw, "weather_packed")
+    spark, records = responses.sparkSession, inputs[PUNCTUALITY]
 
     def write(name: str, rows: DataFrame) -> DataFrame:
         return write_parquet(rows, f"{processed}/{EXPORTED_TABLES[name]}.parquet")
@@ -143,6 +151,14 @@ def send_tables(
     return sent
 
 
+def embedded_database(spark: SparkSession, folder: str | None = None) -> SqliteDatabase:
+    """A database for trials in the folder, or in scratch space. Either must be a shared mount."""
+    location = urlparse(folder or scratch_folder(spark, "database"), scheme="file")
+    if location.scheme != "file":
+        raise SettingsError("Give a database, or a shared mount as output for an embedded one.")
+    return SqliteDatabase(f"{location.path}/trackside.sqlite")
+
+
 def export_database(
     spark: SparkSession, folder: str, output: str | None = None, database: Database | None = None
 ) -> DataFrame:
@@ -150,13 +166,9 @@ def export_database(
 
     On a cluster, give a ``JdbcDatabase``. The default is an embedded one in the ``output`` folder.
     """
-    if database is None:
-        location = urlparse(output or scratch_folder(spark, "database"), scheme="file")
-        if location.scheme != "file":
-            raise SettingsError("Give a database, or a shared mount as output for an embedded one.")
-        database = SqliteDatabase(f"{location.path}/trackside.sqlite")
-    processed = scratch_folder(spark, "processed")
-    process_for_export(spark, folder, processed)
+    database = database or embedded_database(spark, output)
+    processed, inputs = scratch_folder(spark, "processed"), open_raw_tables(spark, folder, folder)
+    write_final_tables(inputs, open_table(spark, folder, "weather_packed"), processed)
     sent = export(spark, processed, database)
     counts = [(name, *column) for name in sent for column in database.census(spark, name)]
     report = "table_name string, column_name string, n_rows bigint, n_null bigint"

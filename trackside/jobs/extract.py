@@ -1,6 +1,7 @@
 """Stage 1: land the delivered CSV files as four raw tables."""
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from trackside.functions.numbers import sum_or_zero
 from trackside.operators.columns import small_table
 from trackside.operators.profile import column_census
 from trackside.plans.landing.records import check_files, delivered_headers, sort_out
+from trackside.schemas import RECORD_ORIGIN
 from trackside.session import side_by_side
 from trackside.sinks.csv_tables import write_csv
 from trackside.sinks.parquet_tables import write_parquet
@@ -25,43 +27,62 @@ log = logging.getLogger(__name__)
 _REPORT = "dataset string, column_name string, n_rows bigint, n_missing bigint, n_chars bigint"
 
 
-def extract(spark: SparkSession, deliveries: str, raw: str, strict: bool = False) -> DataFrame:
+def extract(
+    spark: SparkSession,
+    deliveries: str,
+    raw: str,
+    strict: bool = False,
+    datasets: Sequence[str] = (),
+    numbered: bool = False,
+) -> DataFrame:
     """Replace the four tables in the ``raw`` folder, and report on each column as read back.
 
     ``deliveries`` holds either a ``landed_files`` table or one folder of CSV files per dataset.
     Files are stacked by header name and text is left as delivered. Whatever cannot be used goes
     to ``rejected.parquet`` with the reason, or with ``strict`` stops the stage before it writes.
+
+    If ``datasets`` are named, only they are landed: with all their known headers, and even if no
+    file came. If ``numbered``, each record starts with its ``file_id`` and its ``record_no``.
     """
     if find_table(spark, deliveries, "landed_files"):
         files = load_landed_files(spark, deliveries)
     else:
         files = read_inbox(spark, deliveries)
+    if datasets:
+        files = files.where(F.col("dataset").isin(*datasets))
     if strict:
         check_files(files, strict=True)
     headers = delivered_headers(files)
-    if absent := [dataset for dataset in DATASETS if dataset not in headers]:
+    for name in datasets:
+        headers[name] = list(dict.fromkeys([*headers.get(name, []), *DATASETS[name].columns]))
+    wanted, origin = datasets or DATASETS, RECORD_ORIGIN if numbered else []
+    if absent := [dataset for dataset in wanted if dataset not in headers]:
         raise MissingInputError(f"No usable file was delivered for: {', '.join(absent)}")
 
     records, rejected = sort_out(files, headers)
     set_aside = partial(write_parquet, rejected, f"{raw}/rejected.parquet")
-    landings = [partial(_land, records, dataset, headers[dataset], raw) for dataset in DATASETS]
+    landings = [partial(_land, records, name, origin, headers[name], raw) for name in wanted]
     *reports, _ = side_by_side(spark, [*landings, set_aside])
     return small_table(spark, [row for report in reports for row in report], _REPORT)
 
 
-def _land(records: DataFrame, dataset: str, headers: list[str], raw: str) -> list[tuple]:
+def _land(
+    records: DataFrame, dataset: str, origin: list[str], headers: list[str], raw: str
+) -> list[tuple]:
     path = f"{raw}/{dataset}.csv"
     records = records.where(F.col("dataset") == dataset)
     if dataset in LOOKUPS:
         # The order of a lookup table's rows later decides between repeated keys.
         records = records.orderBy("file_id", "record_no")
-    write_csv(records.select([F.get("texts", i).alias(h) for i, h in enumerate(headers)]), path)
+    texts = (F.get("texts", place).alias(header) for place, header in enumerate(headers))
+    write_csv(records.select(*origin, *texts), path)
 
     written = read_csv_text(records.sparkSession, path)
     census = column_census(written, n_chars=lambda each: sum_or_zero(F.length(quoted(each.name))))
     columns = written.agg(census).first()[0]
     log.info("Landed %s: %d rows, %d columns", dataset, columns[0].n_rows, len(columns))
-    return [(dataset, h, c.n_rows, c.n_missing, c.n_chars) for h, c in zip(headers, columns)]
+    named = zip([*origin, *headers], columns)
+    return [(dataset, name, c.n_rows, c.n_missing, c.n_chars) for name, c in named]
 
 
 def extract_raw_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -15,10 +15,8 @@ from trackside.jobs.weather import weather
 from trackside.operators.columns import stack
 from trackside.schemas import schema_of
 from trackside.sinks.destinations import Destination, ParquetFolder
-from trackside.sinks.handover import hand_over
 from trackside.sources.filesystem import read_marker, write_marker
 from trackside.sources.scratch import scratch_folder
-from trackside.sources.tables import find_table
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +47,7 @@ class Run:
         """Run the unfinished stages up to and including ``until``, and return their names."""
         work = {
             "extract": lambda: extract(self.spark, self.inputs, self.raw),
-            "transform": lambda: transform(self.spark, self.raw, self.processed, self.inputs),
+            "transform": self._transform,
             "weather": self._weather,
             "export": self._export,
         }
@@ -61,11 +59,13 @@ class Run:
             self._note(stage, _FINISHED)
         return pending
 
+    def _transform(self) -> None:
+        transform(self.spark, self.raw, self.processed, self.inputs, self.style.published_headers)
+
     def _weather(self) -> None:
-        rows = weather(self.spark, self.processed, self.inputs, self.batches)
-        if not find_table(self.spark, self.processed, "weather_monthly"):
-            # Having no weather must not hold back the other three tables.
-            hand_over(rows, f"{self.processed}/weather_monthly")
+        folders = self.processed, self.inputs, self.batches
+        published = self.style.published_headers
+        weather(self.spark, *folders, published_headers=published, write_empty=True)
 
     def _export(self) -> None:
         if not (export_id := self._noted("export_id")):

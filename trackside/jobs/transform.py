@@ -30,16 +30,24 @@ LISTS = ["station_aliases", "foreign_labels"]
 REPORT = "table_name string, column_name string, n_rows bigint, n_missing bigint"
 
 
-def transform(spark: SparkSession, raw: str, processed: str, lists: str | None = None) -> DataFrame:
+def transform(
+    spark: SparkSession,
+    raw: str,
+    processed: str,
+    lists: str | None = None,
+    published_headers: bool = False,
+) -> DataFrame:
     """Replace the four tables in the ``processed`` folder, and report on each of their columns.
 
     ``lists`` is the folder of the alias and foreign-label lists, if it is not ``raw``. All
-    inputs are checked before anything is written.
+    inputs are checked before anything is written. With ``published_headers`` the tables bear
+    names such as ``Gare de départ``, which the later stages accept too.
     """
     inputs = open_raw_tables(spark, raw, lists or raw)
 
     def write(name: str, rows: DataFrame) -> list[tuple]:
-        return [(name, *column) for column in _write_counting(rows, f"{processed}/{name}")]
+        census = _write_counting(rows, f"{processed}/{name}", published_headers)
+        return [(name, *column) for column in census]
 
     def write_station_tables() -> list[tuple]:
         writes = [partial(write, *table) for table in station_tables(inputs).items()]
@@ -51,6 +59,12 @@ def transform(spark: SparkSession, raw: str, processed: str, lists: str | None =
     return small_table(spark, of_records + of_stations, REPORT)
 
 
+def hand_records_on(spark: SparkSession, raw: str, processed: str) -> None:
+    """Only the part of the stage that needs no lookup: the punctuality records, as delivered."""
+    (records,) = open_tables(spark, {"regularite_liaisons": raw}, types={}).values()
+    _write_counting(records, f"{processed}/regularite_liaisons_clean", published_headers=False)
+
+
 def open_raw_tables(spark: SparkSession, raw: str, lists: str) -> dict[str, DataFrame]:
     """The stage's six inputs. One error names all absent tables, or else all absent columns."""
     folders = dict.fromkeys(DATASETS, raw) | dict.fromkeys(LISTS, lists)
@@ -77,9 +91,10 @@ def station_tables(inputs: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def _write_counting(rows: DataFrame, stem: str) -> list[Row]:
+def _write_counting(rows: DataFrame, stem: str, published_headers: bool) -> list[Row]:
     seen = Observation()
-    hand_over(without_nan(rows.observe(seen, column_census(rows).alias("census"))), stem)
+    observed = rows.observe(seen, column_census(rows).alias("census"))
+    hand_over(without_nan(observed), stem, published_headers=published_headers)
     return seen.get["census"]
 
 

@@ -1,6 +1,7 @@
 """Stage 3: monthly weather for every located station, over the punctuality table's span."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from trackside.schemas import POSITION, SCHEMAS, STATION_MONTH
 from trackside.session import side_by_side
 from trackside.sinks.handover import hand_over
 from trackside.sources.scratch import scratch_folder, store_and_measure
-from trackside.sources.tables import open_tables
+from trackside.sources.tables import find_table, open_tables
 
 log = logging.getLogger(__name__)
 
@@ -27,18 +28,50 @@ _REQUIRED = {
 }
 
 
+class WeatherRun(NamedTuple):
+    """The ``weather_monthly`` table and, if a store was used, the ``units`` that it was made from.
+
+    Those have the ``run_no``, and keep their position, ``n_days`` and ``stored_by``.
+    """
+
+    monthly: DataFrame
+    units: DataFrame | None
+
+
 def weather(
     spark: SparkSession,
     processed: str,
     archive: str,
     batches: str | None = None,
     strict: bool = False,
+    published_headers: bool = False,
+    write_empty: bool = False,
 ) -> DataFrame:
-    """Add ``weather_monthly`` to the ``processed`` folder, and return it.
+    """The table of ``run_weather``.
+
+    Without rows nothing is written, unless ``write_empty`` asks that the folder have a table in any
+    case, so that having no weather doesn't hold back the export of the others.
+    """
+    rows = run_weather(spark, processed, archive, batches, strict, published_headers).monthly
+    if write_empty and not find_table(spark, processed, "weather_monthly"):
+        hand_over(rows, f"{processed}/weather_monthly", published_headers=published_headers)
+    return rows
+
+
+def run_weather(
+    spark: SparkSession,
+    processed: str,
+    archive: str,
+    batches: str | None = None,
+    strict: bool = False,
+    published_headers: bool = False,
+) -> WeatherRun:
+    """Add ``weather_monthly`` to the ``processed`` folder, if it has any rows.
 
     ``archive`` is the folder of ``weather_packed``. With a ``batches`` folder, finished months
-    are kept there as the run goes, and later runs reuse them. ``strict`` fails on an unreadable
-    date or a ragged response, which are otherwise passed over and set aside.
+    are kept there as the run goes, and later runs reuse them whatever their archive holds.
+    ``strict`` fails on an unreadable date or a ragged response, which are otherwise passed over
+    and set aside. ``published_headers`` writes ``Gare de départ`` and ``Date``.
     """
     inputs = open_tables(spark, dict.fromkeys(_REQUIRED, processed) | {"weather_packed": archive})
     require_columns({name: (rows, _REQUIRED[name]) for name, rows in inputs.items()})
@@ -47,26 +80,32 @@ def weather(
         date_range(records, strict=True)
         check_responses(responses, strict=True)
     stations = stations.select(_STATION).dropna().distinct()
-    return _write_weather(records, stations, responses, processed, batches)
+    return _write_weather(records, stations, responses, processed, batches, published_headers)
 
 
 def _write_weather(
-    records: DataFrame, stations: DataFrame, responses: DataFrame, output: str, batches: str | None
-) -> DataFrame:
+    records: DataFrame,
+    stations: DataFrame,
+    responses: DataFrame,
+    output: str,
+    batches: str | None = None,
+    published_headers: bool = False,
+) -> WeatherRun:
     spark = records.sparkSession
 
-    def build() -> DataFrame:
+    def build() -> WeatherRun:
         if batches:
             kept = ArchiveMonthStore(spark, batches)
-            run_no = kept.units.next_batch_id() + 1
-            rows = without_positions(kept.run(run_no, stations, responses, reported_span(records)))
+            run_no = kept.begin_run()
+            units = kept.run(run_no, stations, responses, reported_span(records))
+            rows, units = without_positions(units), units.select(F.lit(run_no).alias("run_no"), "*")
         else:
-            rows = station_weather(stations, records, responses)
+            rows, units = station_weather(stations, records, responses), None
         rows, measured = store_and_measure(rows, n_rows=F.count("*"))
         log.info("Weather for %d station-months", measured["n_rows"])
         if measured["n_rows"]:
-            hand_over(rows, f"{output}/weather_monthly", STATION_MONTH)
-        return rows
+            hand_over(rows, f"{output}/weather_monthly", STATION_MONTH, published_headers)
+        return WeatherRun(rows, units)
 
     return side_by_side(spark, [build, lambda: set_malformed_aside(responses, output)])[0]
 
@@ -78,5 +117,4 @@ def weather_monthly(spark: SparkSession, folder: str, output: str | None = None)
         stations_clean(spark, folder),
         load_responses(spark, folder),
         output or scratch_folder(spark, "weather"),
-        batches=None,
-    )
+    ).monthly

@@ -1,12 +1,20 @@
-"""Adding the departure station's geography or weather to each punctuality record."""
+"""Adding its stations' geography or weather to each punctuality record."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trackside.operators.joins import lookup_join
+from trackside.operators.joins import Lookup, lookup_join
 from trackside.plans.punctuality.records import load_records, with_month
 from trackside.plans.stations.geography import load_label_areas
-from trackside.plans.weather.monthly import load_station_weather, one_row_per_month
-from trackside.schemas import MEASURES, STATION_MONTH, TRAIN_COUNTS
+from trackside.plans.stations.matching import (
+    load_entries,
+    load_label_rules,
+    locate_labels,
+    matchable_labels,
+)
+from trackside.plans.weather.monthly import load_station_weather, one_row_per_month, station_weather
+from trackside.plans.weather.responses import load_responses
+from trackside.schemas import MEASURES, ROUTE, STATION_MONTH, TRAIN_COUNTS
 
 
 def with_geography(records: DataFrame, label_areas: DataFrame) -> DataFrame:
@@ -25,6 +33,18 @@ def with_weather(records: DataFrame, weather: DataFrame) -> DataFrame:
     return enriched.select(*columns, "n_weather", *MEASURES)
 
 
+def with_weather_at_both_ends(records: DataFrame, weather: DataFrame) -> DataFrame:
+    """Like ``with_weather``, in ``dep_`` columns for the departure and ``arr_`` for the arrival."""
+    columns = ["record_id", "service", *ROUTE, "month_start", *TRAIN_COUNTS]
+    enriched = with_month(records).select(columns).distinct()
+    monthly = Lookup(one_row_per_month(weather))
+    for end, label in zip(["dep", "arr"], ROUTE, strict=True):
+        figures = {name: f"{end}_{name}" for name in ["n_weather", *MEASURES]}
+        enriched = monthly.join_to(enriched, [label, "month_start"], gare_depart=label, **figures)
+        columns += figures.values()
+    return enriched.fillna(0, ["dep_n_weather", "arr_n_weather"]).select(columns)
+
+
 def punctuality_with_geography(spark: SparkSession, folder: str) -> DataFrame:
     """Every punctuality record once, with its departure's commune, department and region."""
     return with_geography(load_records(spark, folder), load_label_areas(spark, folder))
@@ -33,3 +53,16 @@ def punctuality_with_geography(spark: SparkSession, folder: str) -> DataFrame:
 def punctuality_with_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Every punctuality record once, with that month's weather at its departure station."""
     return with_weather(load_records(spark, folder), load_station_weather(spark, folder))
+
+
+def punctuality_with_arrival_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Every punctuality record once, with that month's weather at both ends of its route.
+
+    A label at which trains only arrive is screened, aliased and matched as a departure would be.
+    """
+    records = load_records(spark, folder)
+    ends = records.select(F.explode(F.array(*ROUTE)).alias("gare_depart"))
+    labels = matchable_labels(ends, load_label_rules(spark, folder))
+    stations = locate_labels(labels, load_entries(spark, folder))
+    weather = station_weather(stations, records, load_responses(spark, folder))
+    return with_weather_at_both_ends(records, weather)

@@ -35,6 +35,13 @@ class ArchiveMonthStore:
         self.units = BatchTable(spark, folder, schema)
         self._units_per_batch = units_per_batch
 
+    def begin_run(self) -> int:
+        """Take the next run number, from 1. A run counts even if it stops or stores nothing."""
+        spark, folder = self.units.spark, self.units.path
+        run_no = max(filesystem.numbers_in_paths(spark, folder, "_run-*"), default=0) + 1
+        filesystem.write_marker(spark, f"{folder}/_run-{run_no:06d}")
+        return run_no
+
     def run(self, run_no: int, stations: DataFrame, responses: DataFrame, span: Span) -> DataFrame:
         """Compute and store the absent units, batch by batch, and return all wanted units.
 

@@ -1,5 +1,6 @@
 """All ready-made queries. Each takes a session and a folder of tables, and returns a DataFrame."""
 
+from trackside.jobs.audit import export_delivered_figures
 from trackside.jobs.export import export_database, export_json_batches
 from trackside.jobs.extract import extract_raw_tables
 from trackside.jobs.run import full_run
@@ -41,7 +42,11 @@ from trackside.plans.punctuality.sketches import (
     approx_delay_quantiles,
     approx_distinct_routes,
 )
-from trackside.plans.reports.enrichment import punctuality_with_geography, punctuality_with_weather
+from trackside.plans.reports.enrichment import (
+    punctuality_with_arrival_weather,
+    punctuality_with_geography,
+    punctuality_with_weather,
+)
 from trackside.plans.reports.territory import (
     department_monthly_weather,
     station_month_mart,
@@ -124,6 +129,7 @@ __all__ = [
     "disrupted_month_classifier",
     "duplicate_lookup_keys",
     "export_database",
+    "export_delivered_figures",
     "export_json_batches",
     "extract_raw_tables",
     "extreme_weather_days",
@@ -149,6 +155,7 @@ __all__ = [
     "punctuality_date_range",
     "punctuality_revision_history",
     "punctuality_rule_violations",
+    "punctuality_with_arrival_weather",
     "punctuality_with_geography",
     "punctuality_with_weather",
     "rolling_weather_week",

@@ -19,6 +19,7 @@ POSITION_MONTH = [*POSITION, "month_start"]
 STATION_MONTH = ["gare_depart", "month_start"]
 ROUTE = ["gare_depart", "gare_arrivee"]
 ROUTE_MONTH = ["service", *ROUTE, "month_start"]
+RECORD_ORIGIN = ["file_id", "record_no"]
 TRAIN_COUNTS = ["trains_planned", "trains_cancelled", "late_arrivals"]
 
 CAUSE_PERCENTAGES = [
@@ -124,7 +125,7 @@ SCHEMAS = {
 }
 
 # A column name means the same type in every flat table, which is how CSV gets its types.
-COLUMN_TYPES = {"month_start": _DATE} | {
+COLUMN_TYPES = {"month_start": _DATE, "record_no": _LONG} | {
     field.name: field.dataType
     for schema in SCHEMAS.values()
     for field in schema

@@ -5,20 +5,26 @@ from collections.abc import Iterator, Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
 from functools import partial
-from typing import ClassVar, Protocol
+from typing import ClassVar, Protocol, runtime_checkable
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, DataType, DoubleType, FloatType, IntegralType, StructType
 
 from trackside.errors import SettingsError
 from trackside.functions.expressions import column
+from trackside.operators.columns import empty_table
+from trackside.operators.joins import lookup_join
+from trackside.sources import filesystem
 from trackside.sources.scratch import store_and_measure
 
 ROWS_PER_REQUEST = 500
 MAX_CONNECTIONS = 32
+ADDRESS = "_address"
+_SPARK_TYPES = {"INTEGER": "bigint", "REAL": "double", "TEXT": "string"}
 
 
 class Destination(Protocol):
@@ -31,7 +37,25 @@ class Destination(Protocol):
         """Add the rows to the table and return how many were sent."""
 
 
-class Database(Destination, Protocol):
+class Readable(Destination, Protocol):
+    """A destination whose rows can be read back."""
+
+    def read(self, spark: SparkSession, table: str, columns: StructType) -> DataFrame:
+        """Some columns of all that the table holds."""
+
+
+@runtime_checkable
+class Editable(Destination, Protocol):
+    """A destination from which single rows can be deleted."""
+
+    def held(self, spark: SparkSession, table: str, columns: StructType) -> DataFrame:
+        """Some columns of each row, and its ``ADDRESS``. An absent table has no rows."""
+
+    def delete(self, table: str, addresses: DataFrame, export_id: str) -> None:
+        """Take the rows at these addresses out of the table."""
+
+
+class Database(Readable, Protocol):
     """A destination that can say what it holds."""
 
     def census(self, spark: SparkSession, table: str) -> list[tuple[str, int, int]]:
@@ -62,6 +86,11 @@ class JdbcDatabase:
         writer.jdbc(self.url, table, mode="append", properties=dict(self.properties))
         return measured["size"]
 
+    def read(self, spark: SparkSession, table: str, columns: StructType) -> DataFrame:
+        """Over one connection, unless the properties name a ``partitionColumn`` and its bounds."""
+        rows = spark.read.jdbc(self.url, table, properties=dict(self.properties))
+        return rows.select(_typed_as(columns))
+
     def census(self, spark: SparkSession, table: str) -> list[tuple[str, int, int]]:
         read = partial(spark.read.jdbc, self.url, properties=dict(self.properties))
         names = read(table).columns
@@ -88,13 +117,17 @@ class SqliteDatabase:
         """A connection that waits for its turn for up to an hour."""
         return closing(sqlite3.connect(self.path, timeout=3600, isolation_level=None))
 
-    def append(self, table: str, rows: DataFrame, export_id: str) -> int:
-        kinds = {f.name: _sqlite_type(f.dataType) for f in rows.schema}
-        columns = ", ".join(f"{_identifier(name)} {kind}" for name, kind in kinds.items())
+    def create(self, table: str, columns: StructType) -> None:
+        """Add an empty table. One that exists is left as it is."""
+        layout = f"{_identifier(table)} ({_sqlite_columns(columns)})"
         with self.connect() as database:
-            database.execute(f"CREATE TABLE IF NOT EXISTS {_identifier(table)} ({columns})")
+            database.execute(f"CREATE TABLE IF NOT EXISTS {layout}")
             database.execute("CREATE TABLE IF NOT EXISTS _delivered (part TEXT PRIMARY KEY)")
-        names = ", ".join(map(_identifier, kinds))
+
+    def append(self, table: str, rows: DataFrame, export_id: str) -> int:
+        self.create(table, rows.schema)
+        kinds = {f.name: _sqlite_type(f.dataType) for f in rows.schema}
+        columns, names = _sqlite_columns(rows.schema), ", ".join(map(_identifier, kinds))
         stage = f"INSERT INTO temp.staged VALUES ({', '.join('?' * len(kinds))})"
         publish = f"INSERT INTO main.{_identifier(table)} ({names}) SELECT * FROM temp.staged"
 
@@ -118,6 +151,44 @@ class SqliteDatabase:
         ]
         return total_sent(rows.select(storable).mapInArrow(deliver, "sent bigint"))
 
+    def read(self, spark: SparkSession, table: str, columns: StructType) -> DataFrame:
+        return self.held(spark, table, columns).drop(ADDRESS)
+
+    def held(self, spark: SparkSession, table: str, columns: StructType) -> DataFrame:
+        """Each task reads a range of row ids."""
+        source, last = _identifier(table), 0
+        with self.connect() as database:
+            if database.execute("SELECT 1 FROM pragma_table_info(?)", [table]).fetchone():
+                (last,) = database.execute(f"SELECT ifnull(max(rowid), 0) FROM {source}").fetchone()
+        names = ", ".join(f"{source}.{_identifier(name)}" for name in columns.names)
+        question = f"SELECT {names}, rowid FROM {source} WHERE rowid > ? AND rowid <= ?"
+        kinds = [*(_SPARK_TYPES[_sqlite_type(f.dataType)] for f in columns), "bigint"]
+        stored = StructType.fromDDL(", ".join(f"c{i} {kind}" for i, kind in enumerate(kinds)))
+        layout, step = to_arrow_schema(stored), last // MAX_CONNECTIONS + ROWS_PER_REQUEST
+
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with self.connect() as database:
+                for start in (start for batch in batches for start in batch["id"].to_pylist()):
+                    found = database.execute(question, [start, start + step])
+                    while rows := found.fetchmany(ROWS_PER_REQUEST):
+                        yield pa.record_batch(list(zip(*rows, strict=True)), schema=layout)
+
+        rows = spark.range(0, last, step).mapInArrow(fetch, stored).toDF(*columns.names, ADDRESS)
+        return rows.select(*_typed_as(columns), ADDRESS)
+
+    def delete(self, table: str, addresses: DataFrame, export_id: str) -> None:
+        statement = f"DELETE FROM {_identifier(table)} WHERE rowid = ?"
+
+        def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with self.connect() as database:
+                for request in in_requests(batches):
+                    database.execute("BEGIN IMMEDIATE")
+                    database.executemany(statement, zip(request[ADDRESS].to_pylist()))
+                    database.commit()
+                    yield pa.record_batch({"sent": [len(request)]})
+
+        total_sent(addresses.mapInArrow(remove, "sent bigint"))
+
     def census(self, spark: SparkSession, table: str) -> list[tuple[str, int, int]]:
         with self.connect() as database:
             listed = database.execute("SELECT name FROM pragma_table_info(?)", [table])
@@ -128,7 +199,11 @@ class SqliteDatabase:
 
 @dataclass(frozen=True)
 class ParquetFolder:
-    """A folder of Parquet tables, where each export is a partition of its own."""
+    """A folder of Parquet tables, where each export is a partition of its own.
+
+    Files are never changed. Deleted rows are listed under ``deleted_rows``, so a table that has
+    been synchronised must be opened with ``read``, which leaves them out.
+    """
 
     path: str
     ignores_repeats: ClassVar[bool] = True
@@ -141,7 +216,23 @@ class ParquetFolder:
 
     def read(self, spark: SparkSession, table: str, columns: StructType) -> DataFrame:
         """Some columns of all exports of a table. A column that an export lacks is null."""
-        return spark.read.schema(columns).parquet(f"{self.path}/{table}", recursiveFileLookup=True)
+        return self.held(spark, table, columns).drop(ADDRESS)
+
+    def held(self, spark: SparkSession, table: str, columns: StructType) -> DataFrame:
+        """A row's address is the name of its file and its place there."""
+        folder, deleted = f"{self.path}/{table}", f"{self.path}/deleted_rows/{table}"
+        if not filesystem.exists(spark, folder):
+            return empty_table(spark, columns).withColumn(ADDRESS, F.lit(""))
+        rows = spark.read.schema(columns).parquet(folder, recursiveFileLookup=True)
+        place = F.concat_ws("#", "_metadata.file_name", "_metadata.row_index")
+        rows = rows.withColumn(ADDRESS, place)
+        if not filesystem.exists(spark, deleted):
+            return rows
+        gone = spark.read.schema(f"{ADDRESS} string").parquet(deleted, recursiveFileLookup=True)
+        return lookup_join(rows, gone, [ADDRESS], "anti")
+
+    def delete(self, table: str, addresses: DataFrame, export_id: str) -> None:
+        addresses.write.parquet(f"{self.path}/deleted_rows/{table}/{export_id}", mode="append")
 
 
 def in_requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,6 +263,14 @@ def _identifier(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
+def _typed_as(columns: StructType) -> list[Column]:
+    return [column(f.name).cast(f.dataType).alias(f.name) for f in columns]
+
+
+def _sqlite_columns(columns: StructType) -> str:
+    return ", ".join(f"{_identifier(f.name)} {_sqlite_type(f.dataType)}" for f in columns)
+
+
 def _sqlite_type(kind: DataType) -> str:
     if isinstance(kind, IntegralType | BooleanType):
         return "INTEGER"

@@ -9,16 +9,22 @@ from trackside.operators.ordering import sort_rows
 from trackside.session import side_by_side
 from trackside.sinks.csv_tables import write_csv
 from trackside.sinks.parquet_tables import write_parquet
+from trackside.sources.headers import with_published_headers
 
 
-def hand_over(rows: DataFrame, stem: str, order: Sequence[str] = ()) -> None:
+def hand_over(
+    rows: DataFrame, stem: str, order: Sequence[str] = (), published_headers: bool = False
+) -> None:
     """Replace ``<stem>.parquet`` and ``<stem>.csv`` by rows that are cheap to compute twice.
 
     The next stage reads the Parquet table, in which types survive and empty text is not null. The
     CSV is for people and other tools, and is sorted by ``order``.
     """
+    ordered = sort_rows(rows, order) if order else rows
+    if published_headers:
+        rows, ordered = with_published_headers(rows), with_published_headers(ordered)
     writes = [
         partial(write_parquet, rows, f"{stem}.parquet"),
-        partial(write_csv, sort_rows(rows, order) if order else rows, f"{stem}.csv"),
+        partial(write_csv, ordered, f"{stem}.csv"),
     ]
     side_by_side(rows.sparkSession, writes)

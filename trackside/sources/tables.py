@@ -14,6 +14,7 @@ from trackside.session import side_by_side
 from trackside.sources import filesystem
 from trackside.sources.csv_tables import leniently, read_csv_text, with_types
 from trackside.sources.deliveries import DATASETS, LOOKUPS
+from trackside.sources.headers import PROCESSED_TABLES, with_plain_names
 
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 _BYTES_WORTH_A_TASK = 64 * 2**10
@@ -52,6 +53,7 @@ def open_tables(
     """Open each named table in its folder, or fail with one error that names all absent ones.
 
     CSV columns are text unless they are in ``types``; a value that doesn't fit becomes null.
+    Published headers give way to the library's names.
     """
     paths = {name: find_table(spark, folder, name) for name, folder in folders.items()}
     if absent := [f"{name} (in {folders[name]})" for name, path in paths.items() if not path]:
@@ -67,9 +69,13 @@ def find_table(spark: SparkSession, folder: str, name: str) -> str | None:
 
 
 def _read(spark: SparkSession, name: str, path: str, types: Mapping[str, DataType]) -> DataFrame:
+    def plainly_named(rows: DataFrame) -> DataFrame:
+        return with_plain_names(rows, name) if name in PROCESSED_TABLES else rows
+
     if path.endswith(".parquet"):
-        return spark.read.parquet(path)
-    text = read_csv_text(spark, path, known=DATASETS[name].columns if name in DATASETS else None)
+        return plainly_named(spark.read.parquet(path))
+    known = DATASETS[name].columns if name in DATASETS else None
+    text = plainly_named(read_csv_text(spark, path, known=known))
     fields = [StructField(c, types.get(c, StringType())) for c in text.columns]
     if name in LOOKUPS and "src_pos" not in text.columns:
         # One task reads a block from top to bottom, so this sorts like the rows on disk.
