@@ -127,8 +127,10 @@ def _dealt(pieces: DataFrame, n_groups: int) -> DataFrame:
     """Add ``group``: the pieces are ranked by length, range by range, and dealt out like cards."""
     if n_groups == 1:
         return pieces.withColumn("group", F.lit(0).cast("bigint"))
-    counted = pieces.groupBy(*_PIECE_COLUMNS).count()
-    ranked = with_total_before(counted, ["length", *_PIECE_COLUMNS], "count", "before")
+    # Copies are counted per input split, so that no task has to spell out all those of one row.
+    counted = pieces.withColumn("split", F.spark_partition_id()).groupBy(*_PIECE_COLUMNS, "split")
+    order = ["length", *_PIECE_COLUMNS, "split"]
+    ranked = with_total_before(counted.count(), order, "count", "before")
     ranks = ranked.selectExpr("*", "explode(sequence(before, before + count - 1)) AS rank")
     return ranks.select(*_PIECE_COLUMNS, (F.col("rank") % n_groups).alias("group"))
 
