@@ -1,5 +1,6 @@
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -13,7 +14,9 @@ from tests.llm.corpus import (
     tuples,
     with_clashing_columns,
 )
+from trackside.llm import near_duplicates
 from trackside.llm.classes import merge_labels
+from trackside.llm.cores import consensus, is_in_core
 from trackside.llm.minhash import (
     BayesianPruner,
     JoinRules,
@@ -86,6 +89,39 @@ def test_groups_larger_than_a_block_lose_no_link(spark, configure, settings):
     assert tuples(classes) == compared_pair_by_pair(rows)
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9])
+def test_all_sets_of_a_core_reach_the_threshold_with_each_other(threshold):
+    chance = random.Random(1)
+    sets = [
+        {*chance.sample(range(100), chance.randint(80, 100)), *range(n, n + chance.randrange(20))}
+        for n in range(100, 40_000, 100)
+    ]
+    arrays = [np.array(sorted(each), np.uint64) for each in sets]
+    centre = consensus(arrays)
+    core = [each for each, array in zip(sets, arrays) if is_in_core(array, centre, threshold)]
+    assert 5 < len(core) < len(sets)
+    assert min(len(a & b) / len(a | b) for a, b in combinations(core, 2)) >= threshold
+
+
+def test_a_crowd_of_near_copies_is_linked_without_verifying_pairs(spark):
+    texts = [edited(prose(1, 200), seed, 1) for seed in range(3000)]
+    documents = spark.createDataFrame(list(enumerate(texts + texts[:50])), DOCUMENTS)
+    verified_links = near_duplicates._verified_links
+    with patch.object(near_duplicates, "_verified_links", wraps=verified_links) as verification:
+        assert set(tuples(near_duplicate_classes(documents))) == {(n, 0, 3049) for n in range(3050)}
+    _, _, visits, *_ = verification.call_args.args
+    assert visits.isEmpty()
+
+
+def test_links_between_two_cores_and_their_fringes_are_counted_once(spark):
+    first = prose(1, 300)
+    bases = [first, edited(first, 999, 5), edited(first, 998, 14)]
+    texts = [edited(bases[n % 3], n, 4 if n % 7 == 0 else 1) for n in range(300)]
+    rows = list(enumerate(texts + texts[::9]))
+    classes = near_duplicate_classes(spark.createDataFrame(rows, DOCUMENTS), block_size=6)
+    assert tuples(classes) == compared_pair_by_pair(rows)
+
+
 def test_odd_rows_get_a_class_and_one_of_each_stays(spark):
     text, long = prose(1, 100), prose(2, 60_000)
     rows = [

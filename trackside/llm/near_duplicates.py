@@ -11,6 +11,9 @@ is cut into blocks, and each pair of blocks is a *tile* of its own. For verifica
 one *home* block, among those who share a bucket with the same lowest node, and a pair belongs to
 the tile of its two homes. So each pair is verified once, and a text travels only to the few tiles
 where it has candidates.
+
+A group that fills several homes is first searched for a core of near copies (see ``cores``). The
+links within a core are counted at once, and its nodes are paired only with those outside it.
 """
 
 import itertools
@@ -25,6 +28,7 @@ from pyspark.sql import functions as F
 
 from trackside.llm.arrays import offsets_of, owners_of, ranges, run_offsets, slices_within
 from trackside.llm.classes import lowest_connected, merge_labels
+from trackside.llm.cores import CORES, find_cores, sets_of
 from trackside.llm.minhash import (
     SIGNATURE_TYPE,
     BayesianPruner,
@@ -44,7 +48,8 @@ from trackside.llm.tasks import (
     whole_groups,
 )
 from trackside.llm.words import all_but_white_space
-from trackside.operators.joins import Lookup
+from trackside.operators.columns import empty_table
+from trackside.operators.joins import Lookup, lookup_join
 from trackside.operators.skew import splittable
 from trackside.sources.scratch import store
 
@@ -109,8 +114,9 @@ def _link(documents: DataFrame, rules: JoinRules, block_size: int) -> tuple[Data
     nodes = store(nodes.withColumn("node", F.monotonically_increasing_id()))
 
     pruner = BayesianPruner(rules)
-    visits = _candidate_visits(nodes, rules, pruner, block_size)
-    links = _verified_links(texts, nodes, visits, rules, pruner)
+    placed, cores = _with_homes(_in_buckets(nodes, rules), texts, rules, block_size)
+    visits = _candidate_visits(placed, rules, pruner, block_size)
+    links = _verified_links(texts, nodes, visits, rules, pruner).union(cores)
 
     n_partners = links.groupBy("node").agg(F.sum("n_links").alias("n_partners"))
     members = merge_labels(links).join(n_partners, "node")
@@ -127,10 +133,8 @@ def _link(documents: DataFrame, rules: JoinRules, block_size: int) -> tuple[Data
     return sketches.select("key", "content"), Lookup(members.drop("label"))
 
 
-def _candidate_visits(
-    nodes: DataFrame, rules: JoinRules, pruner: BayesianPruner, block_size: int
-) -> DataFrame:
-    """``node``, its ``home``, and each ``other_home`` in which it has a surviving candidate."""
+def _in_buckets(nodes: DataFrame, rules: JoinRules) -> DataFrame:
+    """The nodes that share any ``buckets``, each with the lowest node in those as ``leader``."""
     width = rules.values_per_band * SIGNATURE_TYPE.itemsize
     banded = nodes.selectExpr("*", f"explode(sequence(0, {rules.n_bands - 1})) AS band").selectExpr(
         "node",
@@ -144,24 +148,58 @@ def _candidate_visits(
         F.min("lowest").alias("leader"),
         F.collect_list(F.struct("bucket", "band", "n_nodes")).alias("buckets"),
     )
-    placed = store(placed.join(nodes.select("node", "size", "signature"), "node"))
-    placed = _with_homes(placed, block_size)
-    placed = placed.select("node", "signature", "home", F.inline("buckets"))
-    n_blocks = F.ceil(F.col("n_nodes") / (block_size * _HOMES_PER_BLOCK))
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-    seats = _seat(F.pmod("home", n_blocks), F.col("other"), F.col("bucket"))
-    tiles = _in_tiles(placed.select(*seats, "band", "node", "home", "signature"))
-    prune = partial(_prune, pruner, rules.n_bands)
-    return store(tiles.mapInArrow(prune, "node bigint, home bigint, other_home bigint").distinct())
+    return store(placed.join(nodes.drop("content"), "node"))
 
 
-def _with_homes(placed: DataFrame, block_size: int) -> DataFrame:
-    """Add ``home``: the nodes of one ``leader``, cut by lot into blocks if they are too many."""
+def _with_homes(
+    placed: DataFrame, texts: DataFrame, rules: JoinRules, block_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The nodes with their ``home`` and ``core``, and the links within the cores.
+
+    The nodes of one ``leader`` are cut by lot into homes if they are too many. A home lies either
+    wholly inside a core or wholly outside.
+    """
     load = F.sum(F.ceil(F.col("size") / _SHINGLES_PER_NODE))
-    crowded = placed.groupBy("leader").agg(F.ceil(load / block_size).alias("n_homes"))
+    groups = placed.groupBy("leader").agg(F.ceil(load / block_size).alias("n_homes"))
+    crowded = Lookup(groups.where("n_homes > 1"))
     lot = F.pmod(F.xxhash64("node"), F.coalesce("n_homes", F.lit(1)))
-    placed = Lookup(crowded.where("n_homes > 1")).join_to(placed, ["leader"])
-    return placed.withColumn("home", F.xxhash64("leader", lot))
+    placed = crowded.join_to(placed, ["leader"]).withColumn("lot", lot)
+    cores = empty_table(placed.sparkSession, CORES)
+    if not crowded.is_empty:
+        in_crowds = placed.where("n_homes > 1").select("node", "key", "n_copies", "leader", "lot")
+        cores = store(find_cores(store(_with_shingles(in_crowds, texts, rules)), rules.threshold))
+    placed = placed.join(cores.select("node", "core"), "node", "left")
+    return placed.withColumn("home", F.xxhash64("leader", "lot", F.isnull("core"))), cores
+
+
+def _candidate_visits(
+    placed: DataFrame, rules: JoinRules, pruner: BayesianPruner, block_size: int
+) -> DataFrame:
+    """``node``, its ``home``, and each ``other_home`` in which it has a surviving candidate."""
+    placed = placed.select("node", "signature", "home", "core", F.inline("buckets"))
+    seats = _seat(F.col("block"), F.col("other_block"), F.col("bucket"))
+    columns = ["band", "node", "home", "signature", F.coalesce("core", "node").alias("core")]
+    tiles = _in_tiles(_with_blocks(placed, block_size).select(*seats, *columns))
+    prune = partial(_prune, pruner, rules.n_bands)
+    return store(tiles.mapInArrow(prune, "node bigint, home bigint, other_home bigint").distinct())
+
+
+def _with_blocks(placed: DataFrame, block_size: int) -> DataFrame:
+    """Add a node's ``block`` in the bucket, and each ``other_block`` that it has to meet there.
+
+    A bucket's largest core has blocks of its own, which never meet each other.
+    """
+    shares = placed.where("core IS NOT NULL").groupBy("bucket", "core").count()
+    large = shares.where(F.col("count") > block_size).groupBy("bucket")
+    largest = large.agg(F.max(F.struct("count", "core")).alias("largest"))
+    n_inside, capacity = F.coalesce("largest.count", F.lit(0)), block_size * _HOMES_PER_BLOCK
+    n_inner, n_outer = F.ceil(n_inside / capacity), F.ceil((F.col("n_nodes") - n_inside) / capacity)
+    is_inside = F.col("core") == F.col("largest.core")
+    block = F.when(is_inside, n_outer + F.pmod("home", n_inner)).otherwise(F.pmod("home", n_outer))
+    n_met = F.when(is_inside, n_outer).otherwise(n_outer + n_inner)
+    other_blocks = F.explode(F.sequence(F.lit(0), n_met - 1))
+    meeting = lookup_join(placed, largest, ["bucket"]).where(n_met > 0)
+    return meeting.select("*", block.alias("block"), other_blocks.alias("other_block"))
 
 
 def _verified_links(
@@ -169,15 +207,19 @@ def _verified_links(
 ) -> DataFrame:
     """For each ``node`` and tile: its ``n_links`` there, and a ``label`` for what they connect."""
     wanted = store(nodes.join(visits.select("node").distinct(), "node"))
-    texts = Lookup(wanted.select("key", "node")).join_to(texts, ["key"], "inner").drop("key")
-    sets = texts.mapInArrow(partial(_shingle, rules), "node bigint, shingles binary")
-    sets = sets.dropDuplicates(["node"]).join(wanted, "node").join(visits, "node")
+    sets = _with_shingles(wanted, texts, rules).join(visits, "node")
     seats = _seat(F.col("home"), F.col("other_home"))
     tiles = _in_tiles(sets.select(*seats, "node", "n_copies", "signature", "shingles"))
     verify = partial(_verify, pruner, rules.threshold)
     return store(tiles.mapInArrow(verify, "node bigint, label bigint, n_links bigint"))
 
 
+def _with_shingles(nodes: DataFrame, texts: DataFrame, rules: JoinRules) -> DataFrame:
+    texts = lookup_join(texts, nodes.select("key", "node"), ["key"], "inner").drop("key")
+    sets = texts.mapInArrow(partial(_shingle, rules), "node bigint, shingles binary")
+    return sets.dropDuplicates(["node"]).join(nodes, "node")
+
+
 def _seat(own_block: Column, other_block: Column, *scope: Column) -> list[Column]:
     """The tile in which two blocks meet, and the side that the first of them takes."""
     tile = F.xxhash64(*scope, F.least(own_block, other_block), F.greatest(own_block, other_block))
@@ -219,7 +261,7 @@ def _prune(pruner: BayesianPruner, n_bands: int, batches: Batches) -> Batches:
         homes, home_numbers = np.unique(batch["home"].to_numpy(), return_inverse=True)
         keys, bands = band_keys(_signatures_of(batch), n_bands), batch["band"].to_numpy()
         called_for, known = [], []
-        for left, right in _surviving_pairs(batch, pruner):
+        for left, right in _surviving_pairs(batch, batch["core"].to_numpy(), pruner):
             met_before = (keys[left] == keys[right]).argmax(axis=1) < bands[left]
             for rows, partners in ((left, right), (right, left)):
                 visits = rows * len(homes) + home_numbers[partners]
@@ -232,13 +274,12 @@ def _prune(pruner: BayesianPruner, n_bands: int, batches: Batches) -> Batches:
 
 def _verify(pruner: BayesianPruner, threshold: float, batches: Batches) -> Batches:
     for batch in whole_groups(batches, "tile"):
-        data, offsets = flat_bytes(batch["shingles"])
-        sets = np.split(data.view(np.uint64), offsets[1:-1] // 8)
+        sets = sets_of(batch["shingles"])
         nodes, n_copies = batch["node"].to_numpy(), batch["n_copies"].to_numpy()
         labels, n_links = nodes.copy(), np.zeros(len(batch), np.int64)
         for start, stop in itertools.pairwise(run_offsets(batch["tile"].to_numpy()).tolist()):
             tile = slice(start, stop)
-            left, right = np.hstack(list(_surviving_pairs(batch[tile], pruner)))
+            left, right = np.hstack(list(_surviving_pairs(batch[tile], nodes[tile], pruner)))
             is_link = exact_jaccard(sets[tile], left, right) >= threshold
             left, right = left[is_link], right[is_link]
             np.add.at(n_links[tile], left, n_copies[tile][right])
@@ -249,9 +290,9 @@ def _verify(pruner: BayesianPruner, threshold: float, batches: Batches) -> Batch
 
 
 def _surviving_pairs(
-    tiles: pa.RecordBatch, pruner: BayesianPruner
+    tiles: pa.RecordBatch, cores: np.ndarray, pruner: BayesianPruner
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of rows that meet in whole, sorted tiles and pass the pruner, some at a time."""
+    """The pairs from different cores that meet in whole, sorted tiles and pass the pruner."""
     sides, offsets = tiles["side"].to_numpy(), run_offsets(tiles["tile"].to_numpy())
     values = _signatures_of(tiles)
     rows, numbers = np.arange(len(tiles)), owners_of(np.diff(offsets))
@@ -261,7 +302,8 @@ def _surviving_pairs(
     for some in slices_within(n_partners, _PAIRS_AT_ONCE):
         left = np.repeat(rows[some], n_partners[some])
         right = ranges(stops[some] - n_partners[some], n_partners[some])
-        yield pruner.survivors(values, left, right)
+        is_open = cores[left] != cores[right]
+        yield pruner.survivors(values, left[is_open], right[is_open])
 
 
 def _signatures_of(batch: pa.RecordBatch) -> np.ndarray:
